@@ -20,10 +20,6 @@ class Files:
             return []
         return sorted(e.getPath().getName() for e in self._system.listStatus(self._path(folder)))
 
-    def make_folder(self, path: str) -> None:
-        """Create a folder and its parents."""
-        self._system.mkdirs(self._path(path))
-
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

@@ -32,7 +32,8 @@ def _replay(rows: DataFrame, batch: Column, batches: int) -> Iterator[DataFrame]
     folder = scratch_folder(spark, "replay")
     files = Files(spark, folder)
     rows.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/waiting")
-    files.make_folder(f"{folder}/landed")
+    # An empty file gives the job a first batch, and so its tables, even if there are no rows.
+    rows.limit(0).write.parquet(f"{folder}/landed/start")
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     stream = reader.parquet(f"{folder}/landed")
     for number in range(batches):

@@ -145,14 +145,18 @@ class VersionedTable:
         return self._publish(draft, base, rows.schema, base.folders + written, batch, notes)
 
     def replace(
-        self, rows: DataFrame, batch: Batch | None = None, base: Version | None = None
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        base: Version | None = None,
+        notes: dict | None = None,
     ) -> int:
-        """Make ``rows`` the whole table."""
+        """Like :meth:`append`, but ``rows`` become the whole table."""
         base = base or self.current()
         if base.stored_in(batch):
             return base.stored_in(batch)
         draft, written = self._write_draft(rows, base, REWRITTEN)
-        return self._publish(draft, base, rows.schema, written, batch)
+        return self._publish(draft, base, rows.schema, written, batch, notes)
 
     def replace_partitions(
         self, rows: DataFrame, base: Version, check: Callable[[DataFrame], None] | None = None
