@@ -65,13 +65,18 @@ def side_totals(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("wallet_address").agg(latest_alias(), *side_measures())
 
 
+def scorecard_totals(ledger: DataFrame) -> DataFrame:
+    """For each wallet that has sold: :func:`side_totals` beside :func:`sell_records`."""
+    return side_totals(ledger).join(sell_records(ledger), "wallet_address")
+
+
 def win_rate() -> Column:
     """The winning share of :func:`sell_records` in percent, as ``win_rate``."""
     return percentage(F.col("successful_sells"), F.col("total_sells")).alias("win_rate")
 
 
 def scorecard_from_totals(totals: DataFrame) -> DataFrame:
-    """The scorecard's columns, from those of :func:`sell_records` and :func:`side_totals`."""
+    """The scorecard's columns, from those of :func:`scorecard_totals`."""
     mean_buy = rounded_ratio(F.col("sol_bought"), F.greatest("buys", F.lit(1)))
     return totals.select(
         "wallet_address",
@@ -90,8 +95,7 @@ def scorecard_from_totals(totals: DataFrame) -> DataFrame:
 
 def wallet_scorecard(ledger: DataFrame) -> DataFrame:
     """All-time win rate, volumes, gain and return of every wallet that has sold, ranked by return."""
-    totals = sell_records(ledger).join(side_totals(ledger), "wallet_address")
-    return rank_wallets(scorecard_from_totals(totals), "roi_percentage")
+    return rank_wallets(scorecard_from_totals(scorecard_totals(ledger)), "roi_percentage")
 
 
 def in_horizon(days: int, as_of: datetime) -> Column:

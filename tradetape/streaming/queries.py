@@ -7,6 +7,7 @@ checkpoint for the next.
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradetape.ingest.loading import OUTCOME_COLUMNS
 from tradetape.schemas import TRADE_COLUMNS
@@ -38,6 +39,23 @@ def live_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().select(OUTCOME_COLUMNS)
 
 
+def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message that the listener stores, with how often it arrived and how often it is stored."""
+    ledger = empty_ledger(spark)
+    _listen_to_end(data_dir, ledger)
+    received = tables.live_messages(spark, data_dir).groupBy("message_id").count()
+    stored = ledger.read().groupBy("message_id").count()
+    return received.join(stored, "message_id").toDF("message_id", "times_received", "times_stored")
+
+
+def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of the ledger that the listener writes to, however long ago they are."""
+    ledger = empty_ledger(spark)
+    _listen_to_end(data_dir, ledger)
+    days = ledger.read().groupBy("trade_date")
+    return days.agg(F.count("*").alias("trades"), F.min("timestamp").alias("first_at"))
+
+
 def stream_top_wallet_buys(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each live buy by a wallet with a strong scorecard."""
     alerts = VersionedTable(spark, scratch_folder(spark, "alerts"))
