@@ -42,9 +42,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} is not {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """Fail unless ``result`` is what ``statement`` gives on the data folder."""
-    assert_same_rows(result.toArrow(), run_sql(data_dir, statement))
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
+    """Fail unless ``result`` is what ``statement`` gives on the data folder. Returns its length."""
+    expected = run_sql(data_dir, statement)
+    assert_same_rows(result.toArrow(), expected)
+    return expected.num_rows
 
 
 def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:

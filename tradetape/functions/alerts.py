@@ -31,9 +31,8 @@ ANY_PNL_PATTERN = r"[📈📉]PnL: \*\*([+-]?[0-9][0-9,]*\.?[0-9]*)\*\* SOL"
 SUFFIX_EXPONENTS = {"K": "E3", "M": "E6", "B": "E9"}
 
 
-def is_non_trade(description: Column) -> Column:
-    """Whether the text mentions a transfer or another non-trade, even inside a longer word."""
-    capitals = F.upper(description)
+def is_non_trade(capitals: Column) -> Column:
+    """Whether upper-cased text mentions a transfer or another non-trade, even inside a word."""
     return reduce(or_, [capitals.contains(phrase) for phrase in NON_TRADE_PHRASES])
 
 

@@ -42,9 +42,10 @@ def with_skip_reason(embeds: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("embed_pos") < 0, NO_EMBEDS)
         .when(description.isNull() | (description == ""), EMPTY_DESCRIPTION)
-        .when(alerts.is_non_trade(description), EXCLUDED)
+        .when(alerts.is_non_trade(F.col("capitals")), EXCLUDED)
     )
-    return with_costly_columns(embeds, {"skip_reason": reason})
+    upper_cased = embeds.withColumn("capitals", F.upper(description))
+    return with_costly_columns(upper_cased, {"skip_reason": reason}).drop("capitals")
 
 
 def with_alert_fields(embeds: DataFrame) -> DataFrame:

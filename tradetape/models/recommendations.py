@@ -7,6 +7,7 @@ from tradetape.functions.trades import POSITION, is_buy
 from tradetape.operators.graph import bipartite_communities
 from tradetape.operators.ordered import numbered
 from tradetape.operators.rows import first_rows
+from tradetape.operators.skew import HotKeys, lookup_join
 from tradetape.workspace import materialize
 
 SWEEPS = 2
@@ -25,12 +26,9 @@ def recommend_tokens(bought: DataFrame, wallets: DataFrame, places: int = 10) ->
     memberships = bought.selectExpr("wallet_address AS item", "contract_address AS group")
     tastes = bipartite_communities(memberships, SWEEPS).withColumnRenamed("item", "wallet_address")
     overall = bought.groupBy("contract_address").agg(F.count("*").alias("buyers"))
-    local = (
-        bought.join(tastes, "wallet_address")
-        .groupBy("community", "contract_address")
-        .agg(F.count("*").alias("local_buyers"))
-        .join(overall, "contract_address")
-    )
+    busy_wallets, busy_tokens = (HotKeys.of(bought, key) for key in POSITION)
+    by_community = busy_wallets.join(bought, tastes).groupBy("community", "contract_address")
+    local = busy_tokens.join(by_community.agg(F.count("*").alias("local_buyers")), overall)
     in_own_chart = {"tier": F.lit(1)}
     in_overall_chart = {"tier": F.lit(2), "community": F.lit(0)}
     charts = numbered(
@@ -41,15 +39,15 @@ def recommend_tokens(bought: DataFrame, wallets: DataFrame, places: int = 10) ->
     )
 
     wallets = wallets.select("wallet_address")
-    owned = bought.join(wallets, "wallet_address", "left_semi")
+    owned = busy_wallets.join(bought, wallets, "left_semi")
     spare_ranks = numbered(owned, "rank", [F.col("contract_address")], ["wallet_address"])
     ranks = spare_ranks.select("wallet_address", (F.col("rank") + places).alias("rank")).union(
         wallets.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(places))))
     )
     readers = tastes.withColumns(in_own_chart).unionByName(wallets.withColumns(in_overall_chart))
+    wanted = materialize(busy_wallets.join(ranks, readers))
     offers = (
-        ranks.join(readers, "wallet_address")
-        .join(charts, ["tier", "community", "rank"])
+        lookup_join(wanted, charts, ["tier", "community", "rank"])
         .groupBy(POSITION)
         .agg(F.min(F.struct("tier", "rank")).alias("merit"))
         .join(bought, POSITION, "left_anti")

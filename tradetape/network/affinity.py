@@ -9,6 +9,7 @@ from tradetape.functions.times import HOUR, period_number
 from tradetape.functions.trades import POSITION, is_buy
 from tradetape.operators.graph import bipartite_communities
 from tradetape.operators.pairs import overlapping_pairs
+from tradetape.operators.skew import lookup_join
 from tradetape.workspace import materialize
 
 
@@ -84,20 +85,20 @@ def wallet_communities(ledger: DataFrame, window_hours: int = 24, sweeps: int =
         .distinct()
     )
     labelled = materialize(
-        occasions.join(bipartite_communities(occasions, sweeps), "item", "left").select(
+        lookup_join(occasions, bipartite_communities(occasions, sweeps), "item", "left").select(
             "item", "group", F.coalesce("community", F.xxhash64("item")).alias("community")
         )
     )
     together = labelled.groupBy("community", "group").count().where("count > 1")
     wallets = materialize(
-        labelled.join(together, ["community", "group"], "left")
+        lookup_join(labelled, together, ["community", "group"], "left")
         .groupBy(F.col("item").alias("wallet_address"), "community")
         .agg(F.count("*").alias("occasions"), (F.count("count") / F.count("*")).alias("cohesion"))
     )
     communities = wallets.groupBy("community").agg(
         F.min("wallet_address").alias("community_id"), F.count("*").alias("community_size")
     )
-    return wallets.join(communities, "community").select(
+    return lookup_join(wallets, communities, "community").select(
         "wallet_address", "community_id", "community_size", "occasions", "cohesion"
     )
 
@@ -107,7 +108,7 @@ def _sets(bought: DataFrame, owner: str, element: str, min_size: int) -> DataFra
     sizes = bought.groupBy(owner).agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     item = F.struct("size", F.col(owner).alias("address"))
     return materialize(
-        bought.join(sizes, owner).select(item.alias("item"), F.col(element).alias("group"))
+        lookup_join(bought, sizes, owner).select(item.alias("item"), F.col(element).alias("group"))
     )
 
 

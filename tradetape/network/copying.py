@@ -7,6 +7,7 @@ from tradetape.functions.times import SECOND, epoch_micros, period_number
 from tradetape.functions.trades import net_sol
 from tradetape.operators.graph import connected_components, nearest_sinks, page_rank
 from tradetape.operators.pairs import overlapping_pairs
+from tradetape.operators.skew import lookup_join
 from tradetape.reports.positions import entries
 from tradetape.workspace import materialize, write_step
 
@@ -29,18 +30,15 @@ def copy_trade_pairs(
         "follower_net_sol": F.col("a.net_sol"),
     }
     breadth = entered.groupBy(F.col("item").alias("item_a")).count()
-    return (
-        _copies(entered, within_seconds, min_copies, sums)
-        .join(breadth, "item_a")
-        .select(
-            F.col("item_b").alias("leader"),
-            F.col("item_a").alias("follower"),
-            F.col("shared").alias("copied_contracts"),
-            F.col("count").alias("follower_contracts"),
-            (F.col("delay") / F.col("shared") / SECOND).alias("mean_delay_seconds"),
-            "leader_net_sol",
-            "follower_net_sol",
-        )
+    copies = materialize(_copies(entered, within_seconds, min_copies, sums))
+    return lookup_join(copies, breadth, "item_a").select(
+        F.col("item_b").alias("leader"),
+        F.col("item_a").alias("follower"),
+        F.col("shared").alias("copied_contracts"),
+        F.col("count").alias("follower_contracts"),
+        (F.col("delay") / F.col("shared") / SECOND).alias("mean_delay_seconds"),
+        "leader_net_sol",
+        "follower_net_sol",
     )
 
 
@@ -63,7 +61,7 @@ def copy_rings(links: DataFrame, ledger: DataFrame) -> DataFrame:
         F.count("*").alias("ring_size"),
         F.sum("net_sol").alias("ring_net_sol"),
     )
-    return members.drop("net_sol").join(rings, "component").drop("component")
+    return lookup_join(members.drop("net_sol"), rings, "component").drop("component")
 
 
 def wallet_influence(links: DataFrame, iterations: int = 20) -> DataFrame:

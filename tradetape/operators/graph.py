@@ -1,7 +1,8 @@
-"""Graph algorithms as repeated joins and aggregations.
+"""Graph algorithms as repeated joins and aggregations, over stored edges from source to target.
 
 No step gathers a node's neighbours: each is an aggregation with a partial result per task, or a
-join onto one row per node. Every iteration is written out, so a lost executor costs only one.
+join onto one row per node in which hubs are salted. Every iteration is written out, so losing an
+executor costs part of one iteration.
 """
 
 from itertools import count
@@ -9,11 +10,21 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradetape.operators.skew import HotKeys, lookup_join
 from tradetape.workspace import write_step
 
+# A search that is not over after this many iterations starts to jump over chains.
+SHALLOW_SEARCH = 6
+
+
+def degrees(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its number of ``incoming`` and ``outgoing`` edges."""
+    ends = edges.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, incoming, outgoing)")
+    return ends.groupBy("node").agg(*[F.sum(side).alias(side) for side in ("incoming", "outgoing")])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges ``source``-``target`` with a label of its ``component``.
+    """Each ``node`` with a label of its ``component``, whatever the direction of the edges.
 
     Every node merges into the neighbour with the lowest hash, until no edge is left. The order is
     new each time, so the graph shrinks by a constant factor even along a chain. (Bögeholz, Brand
@@ -32,10 +43,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         )
         merges.append(merge)
+        merged = lookup_join(edges, merge.toDF("source", "a"), "source")
+        merged = HotKeys.of(edges, "target").join(merged, merge.toDF("target", "b"))
         edges, left = write_step(
-            edges.join(merge.toDF("source", "a"), "source")
-            .join(merge.toDF("target", "b"), "target")
-            .where("a <> b")
+            merged.where("a <> b")
             .select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target"))
             .distinct()
         )
@@ -44,20 +55,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop()
     for merge in reversed(merges):
-        components = merge.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        onward = lookup_join(merge, components.toDF("component", "final"), "component", "left")
+        components = onward.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its number of ``incoming`` and ``outgoing`` edges."""
-    ends = edges.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, incoming, outgoing)")
-    return ends.groupBy("node").agg(*[F.sum(side).alias(side) for side in ("incoming", "outgoing")])
-
-
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """The :func:`degrees` of the weighted edges with each node's PageRank ``score``.
+    """The :func:`degrees` of edges that have a ``weight``, with each node's PageRank ``score``.
 
     A node without outgoing edges spreads its score over all. A score is therefore a ``floor`` that
     all nodes share plus what came along edges, and only the second part has to be stored.
@@ -65,47 +69,58 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     nodes, size = write_step(degrees(edges))
     if not size["rows"]:
         return nodes.withColumn("score", F.lit(0.0))
-    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    edges = edges.withColumnRenamed("source", "node")
+    hubs = HotKeys.of(edges, "node")
+    outflows = edges.groupBy("node").agg(F.sum("weight").alias("outflow"))
     shares, _ = write_step(
-        edges.join(outflows, "source").selectExpr("source AS node", "target", "weight / outflow AS share")
+        hubs.join(edges, outflows).selectExpr("node", "target", "weight / outflow AS share")
     )
 
     floor = 1 / size["rows"]
+    inflow = F.coalesce("inflow", F.lit(0.0))
     inflows = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     for _ in range(iterations):
-        handed_on = F.col("share") * (F.coalesce("inflow", F.lit(0.0)) + floor) * damping
         inflows, totals = write_step(
-            shares.join(inflows, "node", "left")
+            hubs.join(shares, inflows, "left")
             .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(handed_on).alias("inflow")),
+            .agg(F.sum(F.col("share") * (inflow + floor) * damping).alias("inflow")),
             inflow=F.sum("inflow"),
         )
         floor = (1 - totals["inflow"]) / size["rows"]
-    score = F.coalesce("inflow", F.lit(0.0)) + floor
-    return nodes.join(inflows, "node", "left").select(*nodes.columns, score.alias("score"))
+    return nodes.join(inflows, "node", "left").withColumn("score", inflow + floor).drop("inflow")
 
 
 def nearest_sinks(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with the nearest ``sink`` (a node without outgoing edges) and the ``hops`` to it.
+    """Each ``node`` with the nearest ``sink``, a node without outgoing edges, and the ``hops``.
 
     Of equally near sinks the lowest is taken; both are null where none can be reached. The search
-    runs backwards from all sinks at once and goes on for as long as it finds new nodes.
+    runs backwards from all sinks at once, until no node finds a better way. If it turns out to be
+    deep, edges start to jump over chains, so that a chain takes logarithmic time.
     """
-    nodes, _ = write_step(degrees(edges))
-    reached = nodes.where("outgoing = 0").selectExpr("node", "0 AS hops", "node AS sink")
-    for hops in count(1):
-        frontier = reached.where(F.col("hops") == hops - 1).withColumnRenamed("node", "target")
-        further = edges.join(frontier, "target").selectExpr("source AS node", "hops + 1 AS hops", "sink")
+    nodes, size = write_step(degrees(edges))
+    jumps = edges.selectExpr("source", "target", "1L AS length")
+    hubs = HotKeys.of(jumps, "target")
+    sinks = nodes.where("outgoing = 0")
+    reached = frontier = sinks.selectExpr("node", "0L AS hops", "node AS sink")
+    for iteration in count(1):
+        offers = hubs.join(jumps, frontier.withColumnRenamed("node", "target"))
         reached, found = write_step(
-            reached.union(further)
+            reached.withColumn("is_new", F.lit(False))
+            .union(offers.selectExpr("source", "hops + length", "sink", "true"))
             .groupBy("node")
-            .agg(F.min(F.struct("hops", "sink")).alias("best"))
+            .agg(F.min(F.struct("hops", "sink", "is_new")).alias("best"))
             .select("node", "best.*"),
-            farthest=F.max("hops"),
+            improved=F.count_if("is_new"),
         )
-        if found["farthest"] != hops:
+        if not found["improved"]:
             break
-    return nodes.join(reached, "node", "left").select("node", "sink", "hops")
+        if iteration < SHALLOW_SEARCH:
+            frontier = reached.where("is_new")
+        else:
+            # The new edges have not been tried from any node yet.
+            jumps, left = write_step(_jump_chains(jumps, hubs).where(f"length < {size['rows']}"))
+            hubs, frontier = HotKeys.of(jumps, "target", left["rows"]), reached
+    return nodes.join(reached, "node", "left").selectExpr("node", "sink", "int(hops) AS hops")
 
 
 def bipartite_communities(memberships: DataFrame, sweeps: int) -> DataFrame:
@@ -119,26 +134,44 @@ def bipartite_communities(memberships: DataFrame, sweeps: int) -> DataFrame:
 
     :param memberships: stored rows, unique in ``item`` and ``group``.
     """
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("group_degree"))
-    shared, size = write_step(memberships.join(sizes.where("group_degree > 1"), "group"))
+    rows = memberships.count()
+    hubs = {side: HotKeys.of(memberships, side, rows) for side in ("item", "group")}
+    groups = memberships.groupBy("group").agg(F.count("*").alias("group_degree"))
+    shared, size = write_step(hubs["group"].join(memberships, groups.where("group_degree > 1")))
     items = shared.groupBy("item").agg(F.count("*").alias("item_degree"))
-    edges, _ = write_step(shared.join(items, "item"))
+    edges, _ = write_step(hubs["item"].join(shared, items))
 
-    def adopt(labels: DataFrame, giver: str, taker: str) -> DataFrame:
-        volumes = labels.groupBy("label").agg(F.sum(f"{giver}_degree").alias("volume"))
-        by_chance = F.col(f"{taker}_degree") * (F.col("volume") / max(size["rows"], 1))
+    def adopt(offers: DataFrame, side: str) -> DataFrame:
+        """Each node's best label, from one offer per edge."""
+        node = [side, f"{side}_degree"]
+        by_chance = F.col(f"{side}_degree") * (F.col("volume") / max(size["rows"], 1))
         choice = F.min(F.struct((by_chance - F.col("count")).alias("shortfall"), "label"))
-        adopted, _ = write_step(
-            edges.join(labels.select(giver, "label"), giver)
-            .groupBy(taker, f"{taker}_degree", "label")
-            .count()
-            .join(volumes, "label")
-            .groupBy(taker, f"{taker}_degree")
-            .agg(choice["label"].alias("label"))
-        )
-        return adopted
-
-    labels = items.withColumn("label", F.xxhash64("item"))
-    for _ in range(sweeps):
-        labels = adopt(adopt(labels, "item", "group"), "group", "item")
+        votes = offers.groupBy(*node, "label", "volume").count()
+        return write_step(votes.groupBy(node).agg(choice["label"].alias("label")))[0]
+
+    def offer(labels: DataFrame, side: str) -> DataFrame:
+        """The edges with the label of one end, and the number of edges that carry that label."""
+        volumes = labels.groupBy("label").agg(F.sum(f"{side}_degree").alias("volume"))
+        return hubs[side].join(edges, lookup_join(labels.select(side, "label"), volumes, "label"))
+
+    offers = edges.withColumns({"label": F.xxhash64("item"), "volume": F.col("item_degree")})
+    labels = adopt(offer(adopt(offers, "group"), "group"), "item")
+    for _ in range(sweeps - 1):
+        labels = adopt(offer(adopt(offer(labels, "item"), "group"), "group"), "item")
     return labels.select("item", F.col("label").alias("community"))
+
+
+def _jump_chains(jumps: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Extend each edge past its target, where that has only one way on."""
+    only_ways = (
+        jumps.groupBy("source")
+        .agg(F.count("*").alias("ways"), F.min(F.struct("target", "length")).alias("onward"))
+        .where("ways = 1")
+        .withColumnRenamed("source", "target")
+    )
+    return (
+        hubs.join(jumps, only_ways, "left")
+        .groupBy("source", F.coalesce("onward.target", "target").alias("target"))
+        .agg(F.min(F.expr("length + coalesce(onward.length, 0)")).alias("length"))
+        .where("source <> target")
+    )

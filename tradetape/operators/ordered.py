@@ -12,20 +12,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tradetape.session import parallelism
+from tradetape.operators.rows import with_costly_columns
+from tradetape.operators.skew import slice_sample
 from tradetape.workspace import materialize_counted
 
-SLICE_ROWS_SETTING = "spark.tradetape.minSliceRows"
-DEFAULT_SLICE_ROWS = 20_000
-MAX_SLICES = 50_000
-SAMPLES_PER_SLICE = 20
-
 _SLICE = "_slice"
-_UNSPLIT = -1
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -93,17 +88,16 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_split: bool
+    split_slices: Sequence[int]
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
     ) -> OrderedGroups:
         """Group rows that are cheap to read more than once, such as those of a stored table."""
-        slices = _slice_numbers(rows, keys, order, rows.count() if count is None else count)
-        if slices is None:
-            return cls(rows, keys, order, False)
-        return cls(rows.withColumn(_SLICE, slices), keys, order, True)
+        cuts = _sample_cuts(rows, keys, order, count)
+        sliced, split_slices = _with_slices(rows, _point(keys, order), cuts) if cuts else (rows, [])
+        return cls(sliced, keys, order, split_slices)
 
     @classmethod
     def of_result(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -118,12 +112,12 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add a column for each scan. A later call can use them and needs no new shuffle."""
-        partition = [*self.keys, _SLICE] if self.is_split else self.keys
+        partition = [*self.keys, _SLICE] if self.split_slices else self.keys
         window = Window.partitionBy(*partition).orderBy(*self.order)
         local = self.sliced.withColumns(
             {name: _fold_over(scan, scan.value, window) for name, scan in scans.items()}
         )
-        if not self.is_split:
+        if not self.split_slices:
             return replace(self, sliced=local)
 
         merged = {}
@@ -131,7 +125,7 @@ class OrderedGroups:
             combine = F.coalesce if scan.end == Window.unboundedFollowing else scan.fold.combine
             value = combine(F.col(f"_carried_{name}"), F.col(name))
             merged[name] = value.cast(local.schema[name].dataType) if scan.fold is SUM else value
-        # One row per slice of a split group: at most twice MAX_SLICES, whatever the data.
+        # One row per slice of a split group: a few per task of the cluster, whatever the data.
         carried = local.join(F.broadcast(self._carried(scans)), _SLICE, "left")
         return replace(self, sliced=carried.withColumns(merged).select(local.columns))
 
@@ -139,7 +133,7 @@ class OrderedGroups:
         """For each slice of a split group, what the group's other slices add to each scan."""
         place = F.struct(*self.order)
         totals = (
-            self.sliced.where(F.col(_SLICE) != _UNSPLIT)
+            self.sliced.where(f"{_SLICE} IN ({','.join(map(str, self.split_slices))})")
             .groupBy(*self.keys, _SLICE)
             .agg(*[s.fold.over_slice(s.value, place).alias(name) for name, s in scans.items()])
         )
@@ -186,50 +180,62 @@ def totals_before(
     )
 
 
-def _fold_over(scan: Scan, value: Column, window) -> Column:
+def _fold_over(scan: Scan, value: Column, window: WindowSpec) -> Column:
     frame = window.rowsBetween(Window.unboundedPreceding, scan.end)
     return scan.fold.over_window(value).over(frame)
 
 
-def _slice_numbers(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int
-) -> Column | None:
-    """An expression for each row's slice, or None if no group is large enough to split.
+def _sample_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None
+) -> dict[str, list[str]]:
+    """The groups that are too large for one slice, each with the places at which to cut it.
 
-    The slice depends on the row's values alone, so a task that is run again finds the same one.
+    Both come in sorted order and as JSON, which carries values of any type back into a plan.
     """
-    spark = rows.sparkSession
-    smallest = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(smallest, count // min(2 * parallelism(spark), MAX_SLICES))
-    if count <= slice_rows:
-        return None
-
-    group = F.struct(*keys)
-    point = F.struct(group.alias("group"), F.struct(*order).alias("place"))
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
+    sampled = slice_sample(rows, count)
+    if sampled is None:
+        return {}
+    sample, stride = sampled
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     picked = (
-        rows.sample(stride / slice_rows, seed=0)
-        .select(point.alias("point"), rank.alias("rank"))
+        sample.select(_point(keys, order).alias("point"), rank.alias("rank"))
         .where(F.col("rank") % stride == 0)
+        .agg(F.sort_array(F.collect_list("point")).alias("points"))
+        .select(F.inline("points"))
+        .select(F.to_json("group", _EXACT_JSON), F.to_json("place", _EXACT_JSON))
     )
-    cut_count, cut_text = picked.agg(
-        F.count("*"), F.to_json(F.sort_array(F.collect_list("point")), _EXACT_JSON)
-    ).first()
-    if not cut_count:
-        return None
-    cuts = F.from_json(F.lit(cut_text), ArrayType(picked.schema["point"].dataType), _EXACT_JSON)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
-
-    def number(passed: Column) -> Column:
-        # Between two cuts lie the last slice of one group (even) and the first of the next (odd).
-        return (
-            F.when(F.get(cuts, passed - 1)["group"] == group, 2 * passed)
-            .when(F.get(cuts, passed)["group"] == group, 2 * passed + 1)
-            .otherwise(_UNSPLIT)
-        )
+    cuts: dict[str, list[str]] = {}
+    for group, place in picked.collect():
+        cuts.setdefault(group, []).append(place)
+    return cuts
+
 
-    halving_steps = [2**power for power in reversed(range(cut_count.bit_length()))]
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance, number)
+def _with_slices(
+    rows: DataFrame, point: Column, cuts: dict[str, list[str]]
+) -> tuple[DataFrame, list[int]]:
+    """Add each row's slice, the number of boundaries before it; also list those of split groups.
+
+    A slice depends on the row's values alone, so a task that is run again finds the same one.
+    """
+    boundaries, split_slices = [], []
+    for group, places in cuts.items():
+        inner = [f'"edge":0,"place":{place}' for place in places]
+        split_slices += range(len(boundaries) + 1, len(boundaries) + len(inner) + 2)
+        boundaries += [f'{{"group":{group},{rest}}}' for rest in ('"edge":-1', *inner, '"edge":1')]
+
+    # A binary search, in which each step is given just the boundaries that it can ask about.
+    search = rows.withColumns({"_point": point, "_path": F.lit(0)})
+    points = ArrayType(search.schema["_point"].dataType)
+    for power in reversed(range(len(boundaries).bit_length())):
+        level = ",".join(boundaries[2**power - 1 :: 2 ** (power + 1)])
+        boundary = F.get(F.from_json(F.lit(f"[{level}]"), points, _EXACT_JSON), "_path")
+        turn = F.when(boundary <= F.col("_point"), 1).otherwise(0)
+        search = search.withColumn("_path", 2 * F.col("_path") + turn)
+    sliced = with_costly_columns(search, {_SLICE: F.col("_path")})
+    return sliced.drop("_point", "_path"), split_slices
+
+
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Where a row stands among all rows. An ``edge`` of -1 or 1 is before or after a whole group."""
+    group, place = F.struct(*keys).alias("group"), F.struct(*order).alias("place")
+    return F.struct(group, F.lit(0).alias("edge"), place)

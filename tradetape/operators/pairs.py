@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetape.operators.ordered import numbered
+from tradetape.operators.skew import HotKeys, broadcast_if_small, lookup_join
 from tradetape.session import parallelism
 from tradetape.workspace import materialize, materialize_counted
 
@@ -13,7 +14,6 @@ TILE_ROWS_SETTING = "spark.tradetape.tileRows"
 DEFAULT_TILE_ROWS = 1_000
 CROWD_ROWS_SETTING = "spark.tradetape.crowdRows"
 DEFAULT_CROWD_ROWS = 150
-MAX_BROADCAST_KEYS = 100_000
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,8 +38,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     )
     if not crowded_keys:
         return left.join(right, keys)
-    if crowded_keys <= MAX_BROADCAST_KEYS:
-        grids = F.broadcast(grids)
+    grids = broadcast_if_small(grids, crowded_keys)
     tile = [*keys, "_row", "_column"]
 
     def spread(rows: DataFrame, own: str, every: str) -> DataFrame:
@@ -94,27 +93,29 @@ def overlapping_pairs(
         F.col("item").alias("item_b"), "group", cell.alias("cell"), whole.alias("b")
     )
 
-    def measured(joined: DataFrame) -> DataFrame:
+    def measured(joined: DataFrame, *carried: str) -> DataFrame:
         values = [value.alias(name) for name, value in sums.items()]
-        return joined.where(matches).select(*pair, needed.alias("needed"), *values)
+        return joined.where(matches).select(*pair, needed.alias("needed"), *carried, *values)
 
-    def added_up(found: DataFrame) -> DataFrame:
-        return found.groupBy(*pair, "needed").agg(*[F.sum(name).alias(name) for name in sums])
+    def added_up(found: DataFrame, *carried: str) -> DataFrame:
+        return found.groupBy(*pair, "needed", *carried).agg(*[F.sum(n).alias(n) for n in sums])
 
     limit = needed if least_needed is None else least_needed
     aside = _most_crowded(firsts, seconds, limit - 1)
     if aside is None:
         totals = added_up(measured(_by_cell(firsts).join(seconds, ["group", "cell"])))
     else:
-        probes = _by_cell(firsts.join(aside, ["item_a", "group"], "left_anti"))
         unchecked = aside.groupBy("item_a").agg(F.count("*").alias("unchecked"))
+        kept = firsts.join(aside, ["item_a", "group"], "left_anti")
+        probes = materialize(HotKeys.of(firsts, "item_a").join(kept, unchecked, "left"))
+        met = tiled_join(_by_cell(probes), seconds, ["group", "cell"])
         hopeful = materialize(
-            added_up(measured(tiled_join(probes, seconds, ["group", "cell"])))
-            .join(unchecked, "item_a", "left")
+            added_up(measured(met, "unchecked"), "unchecked")
             .where("shared + coalesce(unchecked, 0) >= needed")
             .drop("unchecked")
         )
-        looked_up = hopeful.select(pair).join(aside, "item_a").join(seconds, ["item_b", "group"])
+        questions = materialize(tiled_join(hopeful.select(pair), aside, ["item_a"]))
+        looked_up = lookup_join(questions, seconds, ["item_b", "group"])
         totals = added_up(hopeful.unionByName(measured(looked_up)))
     return totals.where("shared >= needed").drop("needed")
 
@@ -133,7 +134,7 @@ def _most_crowded(firsts: DataFrame, seconds: DataFrame, spare: Column) -> DataF
         return None
     company = (
         _by_cell(firsts)
-        .join(crowds, ["group", "cell"])
+        .join(broadcast_if_small(crowds, found), ["group", "cell"])
         .groupBy("item_a", "group", "a")
         .agg(F.sum("count").alias("company"))
     )

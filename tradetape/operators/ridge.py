@@ -1,9 +1,10 @@
 """Ridge regression on two categorical factors whose levels are too many for one machine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetape.errors import ConvergenceError
+from tradetape.operators.skew import HotKeys
 from tradetape.workspace import write_step
 
 MAX_ITERATIONS = 500
@@ -24,14 +25,15 @@ def two_way_effects(observations: DataFrame, penalty: float, tolerance: float =
     rows, _ = write_step(_levels(observations, "row"))
     columns, _ = write_step(_levels(observations, "column"))
     # Iterations shuffle these compact ids instead of the levels' names.
-    cells, _ = write_step(
-        observations.join(rows.select("row", "row_id"), "row")
-        .join(columns.select("column", "column_id"), "column")
-        .select("row_id", "column_id")
-    )
+    cells = observations
+    for factor, levels in (("row", rows), ("column", columns)):
+        ids = levels.select(factor, f"{factor}_id")
+        cells = HotKeys.of(observations, factor, overall["rows"]).join(cells, ids)
+    cells, _ = write_step(cells.select("row_id", "column_id"))
+    busy_rows, busy_columns = (HotKeys.of(cells, key, overall["rows"]) for key in cells.columns)
 
     def summed_per_row(column_effects: DataFrame) -> DataFrame:
-        joined = cells.join(column_effects, "column_id")
+        joined = busy_columns.join(cells, column_effects)
         return joined.groupBy("row_id").agg(F.sum("b").alias("coupled"))
 
     size = F.col("count") + penalty
@@ -50,7 +52,7 @@ def two_way_effects(observations: DataFrame, penalty: float, tolerance: float =
     alpha = gamma = None
     for _ in range(MAX_ITERATIONS):
         column_effects = (
-            cells.join(state.select("row_id", step.alias("step")), "row_id")
+            busy_rows.join(cells, state.select("row_id", step.alias("step")))
             .groupBy("column_id")
             .agg((F.sum("step") / (F.count("*") + penalty)).alias("b"))
         )
@@ -77,7 +79,7 @@ def _levels(observations: DataFrame, factor: str) -> DataFrame:
     return totals.withColumn(f"{factor}_id", F.monotonically_increasing_id())
 
 
-def _advance(state: DataFrame, step, alpha: float, beta: float) -> DataFrame:
+def _advance(state: DataFrame, step: Column, alpha: float, beta: float) -> DataFrame:
     turned = state.withColumns(
         {
             "direction": step + beta * F.col("direction"),

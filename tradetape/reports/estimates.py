@@ -92,7 +92,7 @@ def approx_hold_quantiles(ledger: DataFrame, percents: Sequence[int] = (10, 50,
         .withColumn("weight", F.expr(run_length))
         .select(*POSITION, "micros", "is_buy", "buys", "rank", "weight")
     )
-    pairs = trades.where(~is_buy).groupBy("contract_address").agg(F.sum("buys").alias("pairs"))
+    pairs = trades.where(~is_buy).groupBy("contract_address").agg(F.sum("buys").alias("exact"))
 
     middles = trades.where("rank % weight = weight div 2")
     trade = F.struct("micros", "rank", "weight")
@@ -111,9 +111,13 @@ def approx_hold_quantiles(ledger: DataFrame, percents: Sequence[int] = (10, 50,
         for p in percents
     ]
     return (
-        OrderedGroups.of_result(histogram, ["contract_address"], ["seconds"])
-        .scan(reached=so_far(SUM, F.col("weight")), total=overall(SUM, F.col("weight")))
-        .rows.join(pairs, "contract_address")
+        OrderedGroups.of_result(histogram.unionByName(pairs, True), ["contract_address"], ["seconds"])
+        .scan(
+            reached=so_far(SUM, F.col("weight")),
+            total=overall(SUM, F.col("weight")),
+            pairs=overall(SUM, F.col("exact")),
+        )
+        .rows.where(F.col("seconds").isNotNull())
         .groupBy("contract_address", "pairs")
         .agg(*[value.alias(f"p{p}_seconds") for p, value in zip(percents, quantiles, strict=True)])
     )

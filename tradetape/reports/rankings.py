@@ -7,6 +7,7 @@ from tradetape.functions.numbers import percentage
 from tradetape.functions.trades import net_sol, sol_total, trade_date, trade_week
 from tradetape.operators.ordered import OrderedGroups, group_size, numbered, row_number
 from tradetape.operators.rows import first_rows
+from tradetape.operators.skew import lookup_join
 from tradetape.reports.positions import entries
 from tradetape.reports.wallets import attach_alias
 from tradetape.workspace import materialize
@@ -102,7 +103,7 @@ def early_buyers(ledger: DataFrame, first: int = 3, min_wallets: int = 10) -> Da
     """How often each wallet was among the ``first`` to buy a token that ``min_wallets`` bought."""
     entered = materialize(entries(ledger))
     popular = entered.groupBy("contract_address").count().where(F.col("count") >= min_wallets)
-    counted = entered.join(popular, "contract_address", "left_semi")
+    counted = lookup_join(entered, popular, "contract_address", "left_semi")
     earliest = first_rows(
         entered, ["contract_address"], ["entered_at", "wallet_address"], first, "place"
     )

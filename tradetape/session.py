@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint something in every batch; Spark drops what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A few hundred day folders are listed faster directly than by a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # Recording the Python call site of every expression dominates the planning of a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

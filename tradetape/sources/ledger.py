@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,12 @@ from tradetape.functions.times import naive_utc, time_literal
 from tradetape.functions.trades import trade_date
 from tradetape.operators.rows import first_row
 from tradetape.schemas import LEDGER
+from tradetape.session import parallelism
 from tradetape.sources.versioned import ADDED, VERSION, Batch, Version, VersionedTable
 
 STORED_LEDGER = StructType([*LEDGER]).add("trade_date", "date")
+MIN_FILE_ROWS = 100_000
+MAX_FILE_ROWS = 2_000_000
 MAX_ID_RANGES = 16
 
 
@@ -24,7 +28,7 @@ def ledger_rows(trades: DataFrame) -> DataFrame:
     """Shape trades to the ledger's columns and types, followed by ``trade_date``.
 
     Without an ``id`` column each row gets a random UUID, and without a ``timestamp`` column the
-    current UTC time.
+    current UTC time. Do not shuffle new ids: a task that runs again may deal them out differently.
     """
     defaults = {"id": F.expr("uuid()"), "timestamp": time_literal()}
     complete = trades.withColumns({n: v for n, v in defaults.items() if n not in trades.columns})
@@ -34,10 +38,31 @@ def ledger_rows(trades: DataFrame) -> DataFrame:
 
 def new_messages_only(trades: DataFrame, stored: DataFrame) -> DataFrame:
     """The trades whose message is not among the ``stored`` ledger rows."""
-    known = stored.select("message_id").where(F.col("message_id").isNotNull())
+    known = stored.select("message_id").dropna().distinct()
     return trades.join(known, "message_id", "left_anti")
 
 
+def count_by_day(trades: DataFrame) -> dict[date, int]:
+    """The number of trades on each day."""
+    return dict(trades.groupBy(trade_date()).count().collect())
+
+
+def plan_files(spark: SparkSession, day_rows: dict[date, int]) -> dict[date, int]:
+    """How many files to write for each day: few, yet enough for all tasks to share a busy day."""
+    fair_share = sum(day_rows.values()) // (2 * parallelism(spark))
+    file_rows = min(max(fair_share, MIN_FILE_ROWS), MAX_FILE_ROWS)
+    return {day: ceil(rows / file_rows) for day, rows in day_rows.items()}
+
+
+def spread_over_files(rows: DataFrame, files: dict[date, int]) -> DataFrame:
+    """Partition trades so that writing them gives each day at most its number of ``files``."""
+    busy = ", ".join(f"DATE '{day}', {count}" for day, count in files.items() if count > 1)
+    key = "id" if "id" in rows.columns else "message_id"
+    parts = [F.pmod(F.xxhash64(key), F.expr(f"map({busy})")[trade_date()])] if busy else []
+    tasks = min(sum(files.values()), max([parallelism(rows.sparkSession), *files.values()]))
+    return rows.repartition(max(tasks, 1), trade_date(), *parts)
+
+
 class Ledger(VersionedTable):
     """The ledger at ``path``. It reads as empty until the first write creates it."""
 
@@ -59,7 +84,9 @@ class Ledger(VersionedTable):
 
     def load(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Store trusted rows as they are, without looking for messages that are stored already."""
-        return self.append(ledger_rows(rows), batch, self._writable())
+        base = self._writable()
+        files = plan_files(self.spark, count_by_day(rows))
+        return self.append(ledger_rows(spread_over_files(rows, files)), batch, base)
 
     def insert(
         self,
@@ -78,15 +105,14 @@ class Ledger(VersionedTable):
         base = self._writable()
         if base.stored_in(batch):
             return base.stored_in(batch)
+        id_range = F.array(F.min("message_id"), F.max("message_id"))
+        days = offers.groupBy(trade_date()).agg(F.count("*"), id_range).collect()
         trades = first_row(offers, ["message_id"], arrival)
-        if base.folders:
-            trades = new_messages_only(trades, self.read(base).where(_among_ids_of(offers)))
-        return self.append(ledger_rows(trades), batch, base, notes)
-
-    def read_days(self, days: Collection[date], at: Version | None = None) -> DataFrame:
-        """The rows of some days; no other day is touched."""
-        wanted = {day.isoformat() for day in days}
-        return self.read(at, lambda day: day in wanted)
+        if base.folders and days:
+            nearby = self.read(base).where(_message_id_within(ids for _, _, ids in days))
+            trades = new_messages_only(trades, nearby)
+        files = plan_files(self.spark, {day: rows for day, rows, _ in days})
+        return self.append(ledger_rows(spread_over_files(trades, files)), batch, base, notes)
 
     def read_trailing(self, days: int, as_of: datetime | None = None) -> DataFrame:
         """The rows from ``days`` times 24 hours before ``as_of`` on; no earlier day is touched."""
@@ -110,15 +136,14 @@ class Ledger(VersionedTable):
         return current
 
 
-def _among_ids_of(offers: DataFrame) -> Column:
-    """A few ranges that cover every offered message id.
+def _message_id_within(id_ranges: Iterable[Sequence[int]]) -> Column:
+    """A condition on ``message_id`` that covers all ``id_ranges`` with a few wider ones.
 
     Ids rise with time and the ledger is kept by day, so Parquet statistics let the search for
     stored messages skip nearly all of it, even if some offers are months late.
     """
-    by_day = offers.groupBy(trade_date()).agg(F.min("message_id"), F.max("message_id"))
     ranges: list[list[int]] = []
-    for low, high in sorted((low, high) for _, low, high in by_day.collect()):
+    for low, high in sorted(id_ranges):
         if ranges and low <= ranges[-1][1]:
             ranges[-1][1] = max(ranges[-1][1], high)
         else:

@@ -139,8 +139,6 @@ class VersionedTable:
         base = base or self.current()
         if base.stored_in(batch):
             return base.stored_in(batch)
-        if self._partition_by:
-            rows = rows.hint("rebalance", self._partition_by)
         draft, written = self._write_draft(rows, base, ADDED)
         return self._publish(draft, base, rows.schema, base.folders + written, batch, notes)
 
@@ -182,8 +180,10 @@ class VersionedTable:
         return [f"{self.path}/{folder}" for folder in sorted(ever_used - in_use)]
 
     def _numbers(self) -> list[int]:
-        names = self._files.names(self.path)
-        return [int(name.split("=")[1]) for name in names if name.startswith(f"{VERSION}=")]
+        names = [name for name in self._files.names(self.path) if not name.startswith(("_", "."))]
+        if not all(name.startswith(f"{VERSION}=") for name in names):
+            raise StorageError(f"{self.path} holds something other than a versioned table")
+        return [int(name.split("=")[1]) for name in names]
 
     def _new_draft(self) -> str:
         return f"{self.path}/_draft-{uuid.uuid4().hex}"
@@ -237,12 +237,20 @@ class KeyedTable:
         return self._changes.current()
 
     def read(self, at: Version | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows of a version; with ``matching``, those that agree with it on its key columns."""
-        changes = self._changes.read_versioned(at)
+        """The rows of a version; with ``matching``, only those whose keys occur in it."""
+        changes = self.changes(at)
         if matching is not None:
-            shared = [key for key in self.keys if key in matching.columns]
-            changes = changes.join(matching, shared, "left_semi")
-        return self._newest(changes).select(self._columns)
+            changes = changes.join(matching, self.keys, "left_semi")
+        return self.resolve(changes)
+
+    def changes(self, at: Version | None = None) -> DataFrame:
+        """All stored changes, for narrowing down before they are given to :meth:`resolve`."""
+        return self._changes.read_versioned(at)
+
+    def resolve(self, changes: DataFrame) -> DataFrame:
+        """The rows that some :meth:`changes` leave."""
+        newest = first_row(changes, self.keys, [F.desc(VERSION)])
+        return newest.where(~F.col(self.REMOVED)).select(self._columns)
 
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, base: Version | None = None
@@ -255,12 +263,8 @@ class KeyedTable:
             self._changes.append(changes, batch, base)
         else:
             latest = changes.withColumn(VERSION, F.lit(base.number + 1))
-            whole = self._newest(self._changes.read_versioned(base).unionByName(latest))
-            self._changes.replace(whole, batch, base)
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        newest = first_row(changes, self.keys, [F.desc(VERSION)])
-        return newest.where(~F.col(self.REMOVED)).drop(VERSION)
+            whole = self.resolve(self.changes(base).unionByName(latest))
+            self._changes.replace(whole.withColumn(self.REMOVED, F.lit(False)), batch, base)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -7,10 +7,16 @@ being fast, and the tests hold the Spark jobs to them.
 import re
 from pathlib import Path
 
+_PACKAGE = Path(__file__).parent
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def has_sql_spec(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return any(_PACKAGE.glob(f"*/sql/{name}.sql"))
+
+
 def sql_spec(name: str) -> str:
     """The statement in ``name``.sql, with each ``{{other}}`` replaced by that file's statement."""
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
+    (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")
     return _INCLUDE.sub(lambda match: f"\n{sql_spec(match[1])}", path.read_text(encoding="utf-8"))

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tradetape.errors import require
 from tradetape.sources.versioned import Batch, KeyedTable, VersionedTable
 
+DEDUPLICATION_SALTS = 64
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -52,12 +54,22 @@ def store_stream(
     return for_each_batch(results, store, checkpoint, until_idle, "update" if is_keyed else "append")
 
 
+def first_sightings(values: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, apart from its ``id``, in the batch in which it first occurs.
+
+    A stream is not deduplicated before its shuffle, so a first pass under a salt of the id keeps
+    all the copies of a very frequent value from meeting in one task.
+    """
+    salted = values.withColumn("id", F.pmod(F.xxhash64("id"), F.lit(DEDUPLICATION_SALTS)))
+    return salted.dropDuplicates().drop("id").dropDuplicates()
+
+
 def with_first_sightings(trades: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The trades, plus one row with ``first_sighting`` for each new value of ``column`` per key.
 
     Counting those rows is an exact distinct count, which a stream cannot do by itself. Unlike a set
     per key, the values seen are spread over the state of all tasks.
     """
-    firsts = trades.select(*keys, column).dropDuplicates()
+    firsts = first_sightings(trades.select(*keys, column, "id"))
     marked = firsts.select(*keys, F.lit(True).alias("first_sighting"))
     return trades.unionByName(marked, allowMissingColumns=True)

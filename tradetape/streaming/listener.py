@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradetape.errors import require
 from tradetape.functions.trades import is_buy
+from tradetape.ingest.extract import EMBED
 from tradetape.ingest.loading import Load, load_messages
 from tradetape.ingest.rules import LIVE, Rules, admitted
+from tradetape.operators.skew import broadcast_if_small
 from tradetape.reports.wallets import sell_records, win_rate
 from tradetape.sources.ledger import Ledger
 from tradetape.sources.messages import Channel
@@ -62,8 +64,21 @@ def listen(
 
 
 def log_outcomes(log: VersionedTable) -> FollowUp:
-    """A follow-up that records why each embed was saved or skipped."""
-    return lambda load, batch: log.append(load.outcomes(), batch)
+    """A follow-up that records why each embed was saved or skipped.
+
+    The copy of a delivery that landed twice is not logged again, even if it comes in a later batch.
+    """
+
+    def record(load: Load, batch: Batch) -> None:
+        base, outcomes = log.current(), load.outcomes()
+        if base.number:
+            # Parquet statistics then pass over all of the log but its newest end.
+            earliest = load.judged.agg(F.min("ingest_seq")).first()[0]
+            logged = log.read(base).where(F.col("ingest_seq") >= F.lit(earliest))
+            outcomes = outcomes.join(logged, EMBED, "left_anti")
+        log.append(outcomes, batch, base)
+
+    return record
 
 
 def strong_wallets(ledger: DataFrame, min_sells: int = 10, min_win_rate: int = 60) -> DataFrame:
@@ -80,6 +95,7 @@ def alert_on_buys(wallets: DataFrame, alerts: VersionedTable) -> FollowUp:
     watch_list = VersionedTable(alerts.spark, f"{alerts.path}/_watch_list")
     watch_list.replace(wallets, Batch("first start"))
     watched = watch_list.read()
+    watched = broadcast_if_small(watched, watched.count())
 
     def raise_alerts(load: Load, batch: Batch) -> None:
         buys = load.added.where(is_buy()).join(watched, "wallet_address")

@@ -16,6 +16,7 @@ from tradetape.functions.trades import (
     sol_total,
     trade_week,
 )
+from tradetape.operators.skew import lookup_join
 from tradetape.sources.versioned import Batch, KeyedTable, VersionedTable
 from tradetape.streaming.batches import for_each_batch
 from tradetape.workspace import materialize
@@ -67,31 +68,31 @@ class LiveOpenPositions:
             stored = self._positions.read(base, matching=touched)
             states = materialize(touched.join(stored, POSITION, "left"))
             self._positions.upsert(self._totals(states, trades.select(logged)), batch, base)
-        self._log.append(trades.select(*logged, trade_week().alias("week")), batch)
+        by_week = trades.select(*logged, trade_week().alias("week")).hint("rebalance", "week")
+        self._log.append(by_week, batch)
 
     def _totals(self, states: DataFrame, trades: DataFrame) -> DataFrame:
         """The new rows of the touched positions, from their stored ``states`` and the batch."""
         last_close = F.greatest("closed", "closing")
         stays = F.col("closed").eqNullSafe(last_close)
         marks = states.select(*POSITION, last_close.alias("closed"))
+        marked = lookup_join(trades, marks, POSITION)
 
         cut_into = states.where(~stays & (F.col("last_trade_at") >= F.col("closing.timestamp")))
         since = cut_into.select("closing.timestamp").agg(F.min(trade_week())).first()[0]
         if since is not None:
             earlier = self._log.read(partitions=lambda week: date.fromisoformat(week) >= since)
-            trades = trades.unionByName(earlier.join(cut_into, POSITION, "left_semi").drop("week"))
+            new_marks = cut_into.select(*POSITION, last_close.alias("closed"))
+            marked = marked.unionByName(lookup_join(earlier.drop("week"), new_marks, POSITION))
 
-        current = (
-            trades.join(marks, POSITION)
-            .where(F.col("closed").isNull() | (F.struct(*TRADE_ORDER) > F.col("closed")))
-            .select(
-                *POSITION,
-                F.when(is_buy(), F.col("timestamp")).alias("opened_at"),
-                F.col("timestamp").alias("last_trade_at"),
-                F.lit(1).alias("trades"),
-                F.when(is_buy(), F.col("amount_sol")).alias("sol_in"),
-                F.when(is_sell(), F.col("amount_sol")).alias("sol_out"),
-            )
+        is_current = F.col("closed").isNull() | (F.struct(*TRADE_ORDER) > F.col("closed"))
+        current = marked.where(is_current).select(
+            *POSITION,
+            F.when(is_buy(), F.col("timestamp")).alias("opened_at"),
+            F.col("timestamp").alias("last_trade_at"),
+            F.lit(1).alias("trades"),
+            F.when(is_buy(), F.col("amount_sol")).alias("sol_in"),
+            F.when(is_sell(), F.col("amount_sol")).alias("sol_out"),
         )
         return (
             current.unionByName(states.where(stays).select(*POSITION, *SHOWN))

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tradetape.functions.times import MINUTE, duration
-from tradetape.functions.trades import sol_flow, sol_total
+from tradetape.functions.trades import POSITION, sol_flow, sol_total
 from tradetape.operators.ordered import MAX, OrderedGroups, before, so_far
-from tradetape.sources.versioned import Batch, KeyedTable, VersionedTable
+from tradetape.operators.skew import lookup_join
+from tradetape.sources.versioned import Batch, KeyedTable, Version, VersionedTable
 from tradetape.streaming.batches import for_each_batch
 from tradetape.workspace import materialize
 
@@ -56,61 +57,59 @@ class LiveSessions:
             F.col("timestamp").alias("end"),
             F.lit(1).alias("trades"),
             sol_flow().alias("net_sol"),
-            F.lit("trade").alias("kind"),
+            F.lit(None).cast("timestamp_ntz").alias("stored_start"),
         )
         if base.number:
             pieces = materialize(pieces)
             pieces = pieces.unionByName(self._stored_pieces(pieces, base), allowMissingColumns=True)
-        pieces = self._with_session_start(pieces)
 
-        kind = F.col("kind")
-        by_token = materialize(
-            pieces.groupBy(*SESSION, "contract_address", F.when(kind == "session", F.col("start")).alias("was"))
+        # One row for each token of a merged session, and one for each stored session in it.
+        parts = materialize(
+            self._with_session_start(pieces)
+            .groupBy(*SESSION, "contract_address", "stored_start")
             .agg(
                 F.min("start").alias("start"),
                 F.max("end").alias("end"),
                 F.sum("trades").alias("trades"),
                 F.sum("net_sol").alias("net_sol"),
-                F.bool_and(kind == "trade").alias("is_new_visit"),
+                (F.count("id") == F.count("*")).alias("is_new_visit"),
             )
         )
-        visits = by_token.where("is_new_visit").select("wallet_address", "contract_address", "start")
-        self._visits.append(visits, batch)
+        self._visits.append(parts.where("is_new_visit").select(*POSITION, "start"), batch)
 
-        merged = by_token.groupBy(SESSION).agg(
+        merged = parts.groupBy(SESSION).agg(
             F.max("end").alias("session_end"),
             F.sum("trades").alias("trades"),
             F.count("contract_address").alias("contracts"),
             sol_total(F.col("net_sol")).alias("net_sol"),
             F.lit(False).alias(KeyedTable.REMOVED),
         )
-        absorbed = by_token.where(F.col("was") != F.col("session_start")).select(
+        absorbed = parts.where(F.col("stored_start") != F.col("session_start")).select(
             "wallet_address",
-            F.col("was").alias("session_start"),
+            F.col("stored_start").alias("session_start"),
             F.lit(True).alias(KeyedTable.REMOVED),
         )
         self._sessions.upsert(merged.unionByName(absorbed, allowMissingColumns=True), batch, base)
 
-    def _stored_pieces(self, trades: DataFrame, base) -> DataFrame:
+    def _stored_pieces(self, trades: DataFrame, base: Version) -> DataFrame:
         """The stored sessions that the trades may extend or join, and the visits within them."""
-        reach = _spans(trades)
+        earliest, latest = F.col("earliest"), F.col("latest")
+        # A session only ever grows, so wherever an old row of it is near, its newer ones are too.
+        is_near = (F.col("session_end") + self._gap >= earliest) | F.col(KeyedTable.REMOVED)
+        changes = lookup_join(self._sessions.changes(base), _spans(trades), "wallet_address")
+        nearby = changes.where(is_near & (F.col("session_start") - self._gap <= latest))
         sessions = materialize(
-            self._sessions.read(base, matching=reach)
+            self._sessions.resolve(nearby)
+            .withColumn("stored_start", F.col("session_start"))
             .withColumnsRenamed({"session_start": "start", "session_end": "end"})
-            .join(reach, "wallet_address")
-            .where(F.col("end") + self._gap >= F.col("earliest"))
-            .where(F.col("start") - self._gap <= F.col("latest"))
-            .select("wallet_address", "start", "end", "trades", "net_sol")
+            .drop("contracts")
         )
         visits = (
-            self._visits.read()
-            .join(_spans(sessions), "wallet_address")
-            .where(F.col("start").between(F.col("earliest"), F.col("latest")))
-            .select("wallet_address", "contract_address", "start", F.col("start").alias("end"))
-        )
-        return sessions.withColumn("kind", F.lit("session")).unionByName(
-            visits.withColumn("kind", F.lit("visit")), allowMissingColumns=True
+            lookup_join(self._visits.read(), _spans(sessions), "wallet_address")
+            .where(F.col("start").between(earliest, latest))
+            .select(*POSITION, "start", F.col("start").alias("end"))
         )
+        return sessions.unionByName(visits, allowMissingColumns=True)
 
     def _with_session_start(self, pieces: DataFrame) -> DataFrame:
         """Merge intervals: one starts a session if all before it ended more than a gap earlier."""

@@ -18,7 +18,7 @@ from tradetape.functions.trades import (
 )
 from tradetape.reports.wallets import scorecard_from_totals
 from tradetape.sources.versioned import KeyedTable
-from tradetape.streaming.batches import store_stream, with_first_sightings
+from tradetape.streaming.batches import first_sightings, store_stream, with_first_sightings
 
 
 class LiveTotals:
@@ -62,11 +62,11 @@ class LiveScorecard(LiveTotals):
             "total_contracts_traded": F.col("contract_address"),
         }
         # The three distinct counts share one store of the values that have been seen.
-        firsts = (
+        firsts = first_sightings(
             trades.where(is_sell())
-            .unpivot("wallet_address", [v.alias(n) for n, v in counted.items()], "counter", "value")
+            .withColumns(counted)
+            .unpivot(["wallet_address", "id"], list(counted), "counter", "value")
             .where(F.col("value").isNotNull())
-            .dropDuplicates()
         )
         totals = (
             trades.unionByName(firsts, allowMissingColumns=True)

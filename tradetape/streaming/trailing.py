@@ -85,7 +85,8 @@ class LiveTrailingReport:
         )
         self._report.replace(report, batch, base, notes={"as_of": as_of.isoformat()})
         counted = trades.where(in_horizon(max(self._horizons), as_of))
-        self._recent.append(counted.withColumn("trade_date", trade_date()), batch)
+        by_day = counted.withColumn("trade_date", trade_date()).hint("rebalance", "trade_date")
+        self._recent.append(by_day, batch)
 
     def _amounts(self, trades: DataFrame, amount: Column, applies_to) -> DataFrame:
         """Each trade's ``amount`` under the sums of its side, in the horizons that it applies to."""

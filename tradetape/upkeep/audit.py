@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradetape.operators.skew import lookup_join
 from tradetape.schemas import ALERT_FIELDS, SOL_TOTAL, TICKER_LENGTH
+from tradetape.sources.ledger import new_messages_only
+from tradetape.workspace import materialize
 
 # What a single row can be flagged for. A null number breaks no range.
 ROW_RULES = {
@@ -26,9 +29,9 @@ def audit_findings(ledger: DataFrame) -> DataFrame:
     """One row for each rule that a ledger row breaks: its ``id``, its wallet and the ``rule``."""
     broken = F.array(*[F.when(F.expr(condition), rule) for rule, condition in ROW_RULES.items()])
     own = ledger.select("id", "wallet_address", F.explode(broken).alias("rule"))
-    with_message = ledger.where(F.col("message_id").isNotNull())
+    with_message = ledger.select("id", "wallet_address", "message_id").dropna(subset="message_id")
     repeated_ids = with_message.groupBy("message_id").count().where("count > 1")
-    repeats = with_message.join(repeated_ids, "message_id", "left_semi")
+    repeats = lookup_join(with_message, repeated_ids, "message_id", "left_semi")
     return own.where(F.col("rule").isNotNull()).union(
         repeats.select("id", "wallet_address", F.lit(REPEATED_MESSAGE_ID))
     )
@@ -61,8 +64,11 @@ def reconcile(ledger: DataFrame, rebuilt: DataFrame) -> DataFrame:
         .when(old == new, "same")
         .otherwise("differs")
     )
+    # Not a full join, which could not split a message id that is stored very often.
+    today = materialize(rebuilt.select("message_id", compared.alias("new")))
     return (
-        stored.join(rebuilt.select("message_id", compared.alias("new")), "message_id", "full")
+        lookup_join(stored, today, "message_id", "left")
+        .unionByName(new_messages_only(today, stored), allowMissingColumns=True)
         .withColumn("status", status)
         .select(
             "message_id",

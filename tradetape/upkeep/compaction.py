@@ -2,7 +2,6 @@
 
 from collections import Counter
 from datetime import date
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +9,11 @@ from pyspark.sql import functions as F
 from tradetape.errors import StorageError
 from tradetape.functions.trades import sol_total
 from tradetape.schemas import LEDGER_COLUMNS
-from tradetape.session import parallelism
-from tradetape.sources.ledger import Ledger
+from tradetape.sources.ledger import Ledger, plan_files, spread_over_files
 from tradetape.sources.versioned import Version
 
-ROWS_PER_FILE = 2_000_000
 
-
-def compact(ledger: Ledger, rows_per_file: int = ROWS_PER_FILE) -> list[date]:
+def compact(ledger: Ledger) -> list[date]:
     """Rewrite every day that has more files than its rows need, and return those days.
 
     The new files take the place of the old ones all at once, and only after they were read back and
@@ -26,8 +22,9 @@ def compact(ledger: Ledger, rows_per_file: int = ROWS_PER_FILE) -> list[date]:
     base = ledger.current()
     stored = ledger.read(base)
     files = files_per_day(stored)
-    before = _fingerprints(stored.where(F.col("trade_date").isin([d for d in files if files[d] > 1])))
-    needed = {day: ceil(rows / rows_per_file) for day, (rows, _) in before.items()}
+    fragmented = [day for day, count in files.items() if count > 1]
+    before = _fingerprints(stored.where(F.col("trade_date").isin(fragmented)))
+    needed = plan_files(ledger.spark, {day: rows for day, (rows, _) in before.items()})
     days = sorted(day for day in needed if needed[day] < files[day])
     if not days:
         return []
@@ -36,11 +33,8 @@ def compact(ledger: Ledger, rows_per_file: int = ROWS_PER_FILE) -> list[date]:
         if _fingerprints(rewritten) != {day: before[day] for day in days}:
             raise StorageError(f"Compacting {ledger.path} would change rows; nothing was replaced")
 
-    parts = F.map_from_arrays(F.lit(days), F.lit([needed[day] for day in days]))
-    part = F.pmod(F.xxhash64("id"), parts[F.col("trade_date")])
-    tasks = max(parallelism(ledger.spark), *needed.values())
     rows = stored.where(F.col("trade_date").isin(days))
-    ledger.replace_partitions(rows.repartition(tasks, "trade_date", part), base, check)
+    ledger.replace_partitions(spread_over_files(rows, needed), base, check)
     return days
 
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tradetape.functions.trades import last_row
 from tradetape.sources.versioned import Batch, KeyedTable
+from tradetape.streaming.batches import for_each_batch
 from tradetape.workspace import materialize
 
 _SCHEMA = """
@@ -51,6 +53,10 @@ class WalletDirectory:
         )
         self._table.upsert(merged, batch, base)
 
+    def follow(self, trades: DataFrame, checkpoint: str, until_idle: bool = False) -> StreamingQuery:
+        """Start merging each batch of a stream of ledger rows."""
+        return for_each_batch(trades, self.merge, checkpoint, until_idle)
+
     def read(self) -> DataFrame:
         """Each wallet with its latest alias, when it was first and last seen, and its trades."""
         return self._table.read().select(

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from tradetape.functions.times import SECOND, duration, micros_between
 from tradetape.functions.trades import POSITION, TRADE_ORDER
 from tradetape.operators.ordered import LAST, MAX, OrderedGroups, before, so_far
-from tradetape.sources.ledger import STORED_LEDGER, Ledger
+from tradetape.sources.ledger import (
+    STORED_LEDGER,
+    Ledger,
+    count_by_day,
+    plan_files,
+    spread_over_files,
+)
 from tradetape.workspace import materialize
 
 SAME_TRADE = [*POSITION, "action", "amount_sol"]
@@ -47,21 +53,22 @@ def repair_market_caps(ledger: Ledger, trades: DataFrame) -> DataFrame:
     """
     trades = materialize(trades)
     base = ledger.current()
+    stored = ledger.read(base)
     caps = trades.where(F.col("true_cap").isNotNull()).select("message_id", "true_cap")
     updates = materialize(
-        ledger.read(base)
-        .join(caps, "message_id")
+        stored.join(caps, "message_id")
         .where(~F.col("market_cap").eqNullSafe(F.col("true_cap")))
         .select("id", "trade_date", "true_cap")
     )
     days = [day for (day,) in updates.select("trade_date").distinct().collect()]
     if days:
+        affected = stored.where(F.col("trade_date").isin(days))
+        files = plan_files(ledger.spark, count_by_day(affected))
         repaired = (
-            ledger.read_days(days, base)
-            .join(updates.drop("trade_date"), "id", "left")
+            affected.join(updates.drop("trade_date"), "id", "left")
             .withColumn("market_cap", F.coalesce("true_cap", "market_cap"))
             .select(STORED_LEDGER.names)
         )
-        ledger.replace_partitions(repaired.hint("rebalance", "trade_date"), base)
+        ledger.replace_partitions(spread_over_files(repaired, files), base)
     ledger.insert(trades.withColumn("market_cap", F.col("true_cap")), ["timestamp"])
     return updates.select("id")
