@@ -1,7 +1,7 @@
 """Find the ready-made queries: functions of a session and a data folder that return a DataFrame."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +20,11 @@ QUERY_MODULES = (
 )
 
 
-def ready_made_queries() -> dict[str, Query]:
+def ready_made_queries(modules: Sequence[str] = QUERY_MODULES) -> dict[str, Query]:
     """The public functions of the query modules, by name."""
     return {
         name: function
-        for module in QUERY_MODULES
+        for module in modules
         for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
         if function.__module__ == module and not name.startswith("_")
     }
