@@ -7,9 +7,13 @@ import pytest
 
 from tests.awkward_data import awkward_tables
 from tests.builders import write_data_folder
-from tradetape.operators.pairs import CROWD_ROWS_SETTING, TILE_ROWS_SETTING
-from tradetape.operators.skew import SLICE_ROWS_SETTING
-from tradetape.session import build_session
+from tradetape.session import (
+    CROWD_ROWS,
+    MAX_BROADCAST_ROWS,
+    MIN_SLICE_ROWS,
+    TILE_ROWS,
+    build_session,
+)
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -59,10 +63,10 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def everything_is_hot(spark):
-    """Treat a handful of rows as a hot key, so that small data takes the paths meant for skew."""
-    settings = {SLICE_ROWS_SETTING: 2, TILE_ROWS_SETTING: 4, CROWD_ROWS_SETTING: 2}
-    for name, rows in settings.items():
-        spark.conf.set(name, rows)
+    """Treat a handful of rows as many, so that small data takes the paths meant for large data."""
+    thresholds = {MIN_SLICE_ROWS: 2, TILE_ROWS: 4, CROWD_ROWS: 2, MAX_BROADCAST_ROWS: 2}
+    for threshold, rows in thresholds.items():
+        spark.conf.set(threshold.setting, rows)
     yield
-    for name in settings:
-        spark.conf.unset(name)
+    for threshold in thresholds:
+        spark.conf.unset(threshold.setting)

@@ -14,8 +14,9 @@ from tradetape.errors import ConcurrentWriteError, SettingsError, StorageError
 from tradetape.schemas import LEDGER_COLUMNS
 from tradetape.sources import tables
 from tradetape.sources.jdbc import JdbcLedger
+from tradetape.sources.keyed import KeyedTable
 from tradetape.sources.ledger import Ledger, ledger_rows
-from tradetape.sources.versioned import Batch, KeyedTable, VersionedTable
+from tradetape.sources.versioned import Batch, VersionedTable
 from tradetape.workspace import scratch_folder, shared_folder
 
 DAY = 24 * 3600

@@ -81,7 +81,7 @@ def test_the_directory_counts_a_load_once_and_keeps_the_newer_alias(spark, tmp_p
     }
     directory = WalletDirectory(spark, tmp_path)
     for name in ("newer", "older", "newer", "other", "older"):
-        directory.merge(ledger_frame(spark, loads[name]), Batch(name))
+        directory.update(ledger_frame(spark, loads[name]), Batch(name))
     assert sorted(directory.read().collect()) == [
         ("A", " New ", START, START.replace(second=5), 3),
         ("B", "b", START, START, 1),

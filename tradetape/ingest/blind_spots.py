@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradetape.functions.alerts import any_pnl
 from tradetape.functions.trades import is_sell, sol_total
-from tradetape.ingest.extract import ARRIVAL_ORDER, distinct_deliveries, read_embeds
+from tradetape.ingest.extract import ARRIVAL_ORDER, EMBED, distinct_deliveries, read_embeds
 from tradetape.ingest.rules import (
     BACKFILL,
     LIVE,
@@ -87,6 +87,8 @@ def lost_embed_trades(history: DataFrame, channels: Sequence[Channel]) -> DataFr
     # The rank is also cut before the shuffle, so a message delivered very often stays small.
     kept_delivery = (
         valid_trades(judged, *ARRIVAL_ORDER)
+        .select(*EMBED, "timestamp", *identity)
+        .distinct()
         .withColumn("delivery", F.rank().over(message.orderBy("ingest_seq")))
         .where(F.col("delivery") == 1)
         .withColumn("kept_embed_pos", F.min("embed_pos").over(message))

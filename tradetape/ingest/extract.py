@@ -7,6 +7,7 @@ from tradetape.functions import alerts
 from tradetape.functions.times import utc_time
 from tradetape.operators.rows import with_costly_columns
 from tradetape.schemas import ALERT_FIELDS
+from tradetape.session import parallelism
 
 # A delivery is one arrival of a message; a message that arrives again may have been edited.
 DELIVERY = ["message_id", "ingest_seq"]
@@ -17,12 +18,23 @@ NO_EMBEDS = "no_embeds"
 EMPTY_DESCRIPTION = "empty_description"
 EXCLUDED = "excluded"
 
+# Input in this many files is parsed where it lies, however large the cluster.
+MANY_FILES = 64
+
 
 def distinct_deliveries(messages: DataFrame) -> DataFrame:
     """Drop the copies of rows that landed more than once."""
     return messages.dropDuplicates(DELIVERY)
 
 
+def spread_for_parsing(messages: DataFrame) -> DataFrame:
+    """Deal out messages that lie in too few files to keep all cores busy; others stay in place."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.isStreaming or len(messages.inputFiles()) >= min(cores, MANY_FILES):
+        return messages
+    return messages.repartition(parallelism(messages.sparkSession))
+
+
 def explode_embeds(messages: DataFrame) -> DataFrame:
     """One row per embed, with its ``embed_pos`` and ``description``; -1 marks having none."""
     exploded = messages.select(

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tradetape.functions.times import SECOND, utc_time
 from tradetape.functions.trades import is_buy, is_sell, trade_date
-from tradetape.ingest.extract import DELIVERY, distinct_deliveries, extract_trades
+from tradetape.ingest.extract import (
+    DELIVERY,
+    EMBED,
+    distinct_deliveries,
+    read_embeds,
+    spread_for_parsing,
+)
 from tradetape.operators.ordered import MAX, SUM, OrderedGroups, so_far
 from tradetape.schemas import ALERT_FIELDS
 from tradetape.sources.messages import Channel, in_channels
@@ -42,7 +48,8 @@ def ingest_counts(sources: dict[str, DataFrame], channels: DataFrame) -> DataFra
 
 
 def field_coverage_daily(messages: DataFrame, prior_days: int = 7) -> DataFrame:
-    """How often each field was found per day, and in the days before. A drop means a new layout."""
+    """How often each field was found per day and in the days before. A drop means a new layout."""
+    has_field = [F.isnotnull(field).alias(f"has_{field}") for field in ALERT_FIELDS]
     one_sided = {"market_cap": is_buy(), "sold_percent": is_sell(), "pnl": is_sell()}
     tallies = []
     for field in ALERT_FIELDS:
@@ -51,22 +58,23 @@ def field_coverage_daily(messages: DataFrame, prior_days: int = 7) -> DataFrame:
             F.struct(
                 F.lit(field).alias("field"),
                 F.count_if(is_expected).alias("expected"),
-                F.count_if(is_expected & F.col(field).isNotNull()).alias("found"),
+                F.count_if(is_expected & F.col(f"has_{field}")).alias("found"),
             )
         )
     # A group of this window has one row per day.
     prior = Window.partitionBy("field").orderBy(F.unix_date("alert_date"))
     prior = prior.rangeBetween(-prior_days, -1)
+    prior_coverage = F.try_divide(F.sum("found").over(prior), F.sum("expected").over(prior))
     return (
-        extract_trades(messages)
+        read_embeds(spread_for_parsing(messages))
         .where(F.col("skip_reason").isNull())
-        .groupBy(trade_date().alias("alert_date"))
+        .select(*EMBED, trade_date().alias("alert_date"), "action", *has_field)
+        .distinct()
+        .groupBy("alert_date")
         .agg(F.array(*tallies).alias("tallies"))
         .select("alert_date", F.inline("tallies"))
         .withColumn("coverage", F.try_divide("found", "expected"))
-        .withColumn(
-            "prior_coverage", F.try_divide(F.sum("found").over(prior), F.sum("expected").over(prior))
-        )
+        .withColumn("prior_coverage", prior_coverage)
     )
 
 
@@ -98,7 +106,7 @@ def listener_gaps(history: DataFrame, live: DataFrame, channels: Sequence[Channe
 
 def delivery_lateness(live: DataFrame, late_after_seconds: int = 600) -> DataFrame:
     """Per channel and day, the repeated deliveries and how far first ones lagged the channel."""
-    deliveries = materialize(distinct_deliveries(live.select("channel_id", *DELIVERY, "created_at")))
+    deliveries = materialize(distinct_deliveries(live.drop("author_id", "embeds")))
     firsts = deliveries.groupBy("message_id").agg(
         F.min("ingest_seq").alias("ingest_seq"), F.lit(True).alias("is_first")
     )

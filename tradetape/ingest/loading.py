@@ -1,4 +1,4 @@
-"""The step that every load of messages shares: judge them, store the new trades, account for all."""
+"""What every load of messages does: judge them, store the new trades, and account for all."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradetape.errors import ConcurrentWriteError
 from tradetape.ingest.extract import ARRIVAL_ORDER, EMBED
 from tradetape.ingest.rules import Rules, first_trades, judge_messages
 from tradetape.ingest.validate import VALID, valid_trades
@@ -19,7 +18,6 @@ from tradetape.workspace import materialize
 SAVED = "saved"
 DUPLICATE = "duplicate"
 OUTCOME_COLUMNS = [*EMBED, "outcome", "missing_fields"]
-INSERT_ATTEMPTS = 5
 
 
 @dataclass(frozen=True)
@@ -57,8 +55,8 @@ class Load:
 
     def report(self) -> LoadReport:
         """Count the messages read and the outcomes."""
-        verdicts = self.judged.groupBy("verdict").agg(F.count("*"), F.expr("count_if(embed_pos < 1)"))
-        counted = verdicts.collect()
+        verdicts = self.judged.select(*EMBED, "verdict").distinct().groupBy("verdict")
+        counted = verdicts.agg(F.count("*"), F.count_if(F.col("embed_pos") < 1)).collect()
         outcomes = {verdict: embeds for verdict, embeds, _ in counted}
         outcomes[SAVED] = self.added.count()
         outcomes[DUPLICATE] = outcomes.pop(VALID, 0) - outcomes[SAVED]
@@ -72,7 +70,8 @@ def judge_once(messages: DataFrame, rules: Rules) -> DataFrame:
     """Judge messages and store the verdicts, so that no text is parsed a second time."""
     unless_valid = F.when(F.col("verdict") != VALID, F.col("description")).alias("description")
     judged = judge_messages(messages, rules)
-    return materialize(judged.select(*EMBED, "verdict", "missing_fields", "trade", unless_valid))
+    kept = [*EMBED, "timestamp", "verdict", "missing_fields", "trade", unless_valid]
+    return materialize(judged.select(kept))
 
 
 def outcome_log(judged: DataFrame, saved: DataFrame) -> DataFrame:
@@ -82,8 +81,13 @@ def outcome_log(judged: DataFrame, saved: DataFrame) -> DataFrame:
         .when(F.col("is_saved"), SAVED)
         .otherwise(DUPLICATE)
     )
-    marked = judged.join(saved.select(*EMBED, F.lit(True).alias("is_saved")), EMBED, "left")
-    return marked.withColumn("outcome", outcome).select(*OUTCOME_COLUMNS, "description")
+    return (
+        judged.drop("trade")
+        .distinct()
+        .join(saved.select(*EMBED, F.lit(True).alias("is_saved")), EMBED, "left")
+        .withColumn("outcome", outcome)
+        .select(*OUTCOME_COLUMNS, "timestamp", "description")
+    )
 
 
 def load_messages(
@@ -93,15 +97,7 @@ def load_messages(
     batch: Batch | None = None,
     notes: dict | None = None,
 ) -> Load:
-    """Store the trades of messages that the ledger does not hold yet.
-
-    If another job writes to the ledger meanwhile, the trades are offered again to its new state.
-    """
+    """Store the trades of messages that the ledger does not hold yet."""
     judged = judge_once(messages, rules)
     offers = valid_trades(judged, *ARRIVAL_ORDER)
-    for _ in range(INSERT_ATTEMPTS - 1):
-        try:
-            return Load(judged, ledger, ledger.insert(offers, ARRIVAL_ORDER, batch, notes))
-        except ConcurrentWriteError:
-            continue
     return Load(judged, ledger, ledger.insert(offers, ARRIVAL_ORDER, batch, notes))

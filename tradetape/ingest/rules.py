@@ -13,6 +13,7 @@ from tradetape.ingest.extract import (
     EXCLUDED,
     distinct_deliveries,
     read_embeds,
+    spread_for_parsing,
 )
 from tradetape.ingest.validate import (
     MALFORMED_NUMBER,
@@ -68,8 +69,13 @@ def judge_embeds(candidates: DataFrame, rules: Rules) -> DataFrame:
 
 
 def judge_messages(messages: DataFrame, rules: Rules) -> DataFrame:
-    """Read and judge every embed of each delivery."""
-    return judge_embeds(read_embeds(distinct_deliveries(messages)), rules)
+    """Read and judge every embed. Those of a row that landed twice may come twice.
+
+    Only a cut-off needs each delivery once and in one place. So a backfill, which has the most
+    text to read, does not shuffle it.
+    """
+    arrange = distinct_deliveries if rules.stop_at_bad_embed else spread_for_parsing
+    return judge_embeds(read_embeds(arrange(messages)), rules)
 
 
 def first_trades(judged: DataFrame, *extra: str | Column) -> DataFrame:

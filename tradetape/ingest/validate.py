@@ -1,6 +1,6 @@
 """Decide which candidate trades the ledger can hold, and convert those to its types."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,32 +47,27 @@ def validate_trades(
     """
     readers = dict.fromkeys(NUMBER_TYPES, plain_number) | {"market_cap": read_market_cap}
     digits = F.struct(*[read(F.col(name)).alias(name) for name, read in readers.items()])
-    values = F.struct(
-        *[F.col(f"_digits.{name}").try_cast(kind).alias(name) for name, kind in NUMBER_TYPES.items()]
-    )
+    casts = [F.col("_digits")[n].try_cast(kind).alias(n) for n, kind in NUMBER_TYPES.items()]
     parsed = with_costly_columns(candidates, {"_digits": digits})
-    parsed = with_costly_columns(parsed, {"_values": values, "_missing": _missing_fields()})
+    parsed = with_costly_columns(parsed, {"_values": F.struct(*casts), "_missing": _missing()})
 
+    is_malformed = _any_of(STRICT_NUMBERS, "{0} <> '' AND _digits.{0} IS NULL")
+    overflows = _any_of(NUMBER_TYPES, "_digits.{0} IS NOT NULL AND _values.{0} IS NULL")
     verdict = (
-        F.when(_any_of(STRICT_NUMBERS, "{0} <> '' AND _digits.{0} IS NULL"), MALFORMED_NUMBER)
+        F.when(is_malformed, MALFORMED_NUMBER)
         .when(F.col("_missing") != "", MISSING_FIELDS)
-        .when(~F.col("action").isin(*ACTIONS), OUT_OF_RANGE)
-        .when(_any_of(NUMBER_TYPES, "_digits.{0} IS NOT NULL AND _values.{0} IS NULL"), OUT_OF_RANGE)
+        .when(~F.col("action").isin(*ACTIONS) | overflows, OUT_OF_RANGE)
         .otherwise(VALID)
     )
     converted = {name: f"_values.{name}" for name in NUMBER_TYPES}
     converted["ticker"] = F.substring("ticker", 1, TICKER_LENGTH).alias("ticker")
     trade = F.struct(*[converted.get(name, name) for name in TRADE_COLUMNS])
-    return (
-        parsed.withColumn("verdict", verdict)
-        .withColumns(
-            {
-                "missing_fields": F.when(F.col("verdict") == MISSING_FIELDS, F.col("_missing")),
-                "trade": F.when(F.col("verdict") == VALID, trade),
-            }
-        )
-        .drop("_digits", "_values", "_missing")
-    )
+    details = {
+        "missing_fields": F.when(F.col("verdict") == MISSING_FIELDS, F.col("_missing")),
+        "trade": F.when(F.col("verdict") == VALID, trade),
+    }
+    judged = with_costly_columns(with_costly_columns(parsed, {"verdict": verdict}), details)
+    return judged.drop("_digits", "_values", "_missing")
 
 
 def valid_trades(judged: DataFrame, *extra: str | Column) -> DataFrame:
@@ -80,11 +75,11 @@ def valid_trades(judged: DataFrame, *extra: str | Column) -> DataFrame:
     return judged.where(F.col("verdict") == VALID).select("trade.*", *extra)
 
 
-def _any_of(names, condition: str) -> Column:
+def _any_of(names: Iterable[str], condition: str) -> Column:
     return F.expr(" OR ".join(f"({condition.format(name)})" for name in names))
 
 
-def _missing_fields() -> Column:
+def _missing() -> Column:
     """The required fields that are null, empty or zero, joined with commas."""
     present = {
         "message_id": F.col("message_id") != 0,
@@ -92,4 +87,5 @@ def _missing_fields() -> Column:
         "amount_sol": ~is_zero(F.col("_digits.amount_sol")),
         "timestamp": F.col("timestamp").isNotNull(),
     }
-    return F.concat_ws(",", *[F.when(is_there, None).otherwise(n) for n, is_there in present.items()])
+    absent = [F.when(is_there, None).otherwise(name) for name, is_there in present.items()]
+    return F.concat_ws(",", *absent)

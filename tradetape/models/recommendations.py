@@ -7,11 +7,15 @@ from tradetape.functions.trades import POSITION, is_buy
 from tradetape.operators.graph import bipartite_communities
 from tradetape.operators.ordered import numbered
 from tradetape.operators.rows import first_rows
-from tradetape.operators.skew import HotKeys, lookup_join
-from tradetape.workspace import materialize
+from tradetape.operators.skew import lookup_join
+from tradetape.workspace import materialize, row_count
 
 SWEEPS = 2
 
+# A wallet reads the chart of its own community first, and then the chart of all wallets.
+CHART = ["tier", "community"]
+OWN_CHART, OVERALL_CHART = 1, 2
+
 
 def recommend_tokens(bought: DataFrame, wallets: DataFrame, places: int = 10) -> DataFrame:
     """For each of ``wallets``, the best ``places`` tokens that it has not bought yet.
@@ -22,32 +26,14 @@ def recommend_tokens(bought: DataFrame, wallets: DataFrame, places: int = 10) ->
     work stays linear in the purchases.
 
     :param bought: stored rows, one for each wallet and token that it bought.
+    :param wallets: stored rows, one for each ``wallet_address``.
     """
-    memberships = bought.selectExpr("wallet_address AS item", "contract_address AS group")
-    tastes = bipartite_communities(memberships, SWEEPS).withColumnRenamed("item", "wallet_address")
-    overall = bought.groupBy("contract_address").agg(F.count("*").alias("buyers"))
-    busy_wallets, busy_tokens = (HotKeys.of(bought, key) for key in POSITION)
-    by_community = busy_wallets.join(bought, tastes).groupBy("community", "contract_address")
-    local = busy_tokens.join(by_community.agg(F.count("*").alias("local_buyers")), overall)
-    in_own_chart = {"tier": F.lit(1)}
-    in_overall_chart = {"tier": F.lit(2), "community": F.lit(0)}
-    charts = numbered(
-        local.withColumns(in_own_chart).unionByName(overall.withColumns(in_overall_chart), True),
-        "rank",
-        [-F.col("local_buyers"), -F.col("buyers"), F.col("contract_address")],
-        ["tier", "community"],
-    )
-
-    wallets = wallets.select("wallet_address")
-    owned = busy_wallets.join(bought, wallets, "left_semi")
-    spare_ranks = numbered(owned, "rank", [F.col("contract_address")], ["wallet_address"])
-    ranks = spare_ranks.select("wallet_address", (F.col("rank") + places).alias("rank")).union(
-        wallets.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(places))))
-    )
-    readers = tastes.withColumns(in_own_chart).unionByName(wallets.withColumns(in_overall_chart))
-    wanted = materialize(busy_wallets.join(ranks, readers))
+    tastes = _tastes(bought)
+    readers = _under_charts(tastes, wallets.select("wallet_address"))
+    ranks = materialize(_ranks_to_read(bought, wallets, places))
+    wanted = materialize(lookup_join(ranks, readers, "wallet_address"))
     offers = (
-        lookup_join(wanted, charts, ["tier", "community", "rank"])
+        lookup_join(wanted, _charts(bought, tastes), [*CHART, "rank"])
         .groupBy(POSITION)
         .agg(F.min(F.struct("tier", "rank")).alias("merit"))
         .join(bought, POSITION, "left_anti")
@@ -63,9 +49,10 @@ def backtest_recommendations(ledger: DataFrame, min_tokens: int = 5, places: int
     random one, is hidden.
     """
     purchases = materialize(ledger.where(is_buy()).groupBy(POSITION).agg(F.min("id").alias("id")))
+    token = F.min_by("contract_address", "id").alias("contract_address")
     hidden = materialize(
         purchases.groupBy("wallet_address")
-        .agg(F.min_by("contract_address", "id").alias("contract_address"), F.count("*").alias("tokens"))
+        .agg(token, F.count("*").alias("tokens"))
         .where(F.col("tokens") >= min_tokens)
     )
     remaining = materialize(purchases.join(hidden, POSITION, "left_anti").select(POSITION))
@@ -76,3 +63,40 @@ def backtest_recommendations(ledger: DataFrame, min_tokens: int = 5, places: int
             "wallet_address", "place", "contract_address", F.isnotnull("tokens").alias("is_hidden")
         )
     )
+
+
+def _tastes(bought: DataFrame) -> DataFrame:
+    """The ``community`` of each wallet that has a token in common with another."""
+    item, group = (F.xxhash64(address) for address in POSITION)
+    communities = bipartite_communities(bought.select(item, group).toDF("item", "group"), SWEEPS)
+    wallets = bought.select("wallet_address").distinct().withColumn("item", item)
+    return materialize(wallets.join(communities, "item").drop("item"))
+
+
+def _charts(bought: DataFrame, tastes: DataFrame) -> DataFrame:
+    """The tokens of each community, and all tokens, with their ``rank`` by number of buyers."""
+    overall = materialize(bought.groupBy("contract_address").agg(F.count("*").alias("buyers")))
+    local = materialize(
+        lookup_join(bought, tastes, "wallet_address", table_rows=row_count(tastes))
+        .groupBy("community", "contract_address")
+        .agg(F.count("*").alias("local_buyers"))
+    )
+    local = lookup_join(local, overall, "contract_address", table_rows=row_count(overall))
+    order = [-F.col("local_buyers"), -F.col("buyers"), F.col("contract_address")]
+    return numbered(_under_charts(local, overall), "rank", order, CHART)
+
+
+def _under_charts(by_community: DataFrame, overall: DataFrame) -> DataFrame:
+    return by_community.withColumn("tier", F.lit(OWN_CHART)).unionByName(
+        overall.withColumns({"tier": F.lit(OVERALL_CHART), "community": F.lit(0)})
+    )
+
+
+def _ranks_to_read(bought: DataFrame, wallets: DataFrame, places: int) -> DataFrame:
+    """For each wallet the ranks up to ``places``, and one more for each token that it owns."""
+    addresses = wallets.select("wallet_address")
+    owned = lookup_join(bought, addresses, "wallet_address", "semi", row_count(wallets))
+    spare = numbered(owned, "rank", [F.col("contract_address")], ["wallet_address"])
+    return spare.select("wallet_address", (F.col("rank") + places).alias("rank")).union(
+        addresses.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(places))))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetape.functions.trades import is_buy, is_sell, is_win
-from tradetape.workspace import write_step
+from tradetape.workspace import observed, write_step
 
 FEATURES = ("log_trades", "log_size", "buy_share", "win_share")
 MAX_UNEXPLAINED = 0.5
@@ -20,7 +20,7 @@ def wallet_segments(ledger: DataFrame, segments: int = 6) -> DataFrame:
     the variance unexplained; the best try is kept.
     """
     win_share = F.try_divide(F.count_if(is_win()), F.count_if(is_sell()))
-    wallets, moments = write_step(
+    wallets = write_step(
         ledger.groupBy("wallet_address").agg(
             F.log(F.count("*")).alias("log_trades"),
             F.log1p(F.sum(F.abs("amount_sol")).cast("double") / F.count("*")).alias("log_size"),
@@ -30,6 +30,7 @@ def wallet_segments(ledger: DataFrame, segments: int = 6) -> DataFrame:
         **{f"mean_{name}": F.avg(name) for name in FEATURES},
         **{f"spread_{name}": F.stddev_pop(name) for name in FEATURES},
     )
+    moments = observed(wallets)
     standardised = [
         (F.col(name) - moments[f"mean_{name}"]) / moments[f"spread_{name}"]
         for name in FEATURES

@@ -10,7 +10,7 @@ from tradetape.functions.trades import POSITION, is_buy
 from tradetape.operators.graph import bipartite_communities
 from tradetape.operators.pairs import overlapping_pairs
 from tradetape.operators.skew import lookup_join
-from tradetape.workspace import materialize
+from tradetape.workspace import materialize, row_count
 
 
 def purchases(ledger: DataFrame) -> DataFrame:
@@ -73,32 +73,32 @@ def wallet_communities(ledger: DataFrame, window_hours: int = 24, sweeps: int =
     An occasion is a token in a window of time. Windows overlap by half, so two trades that are less
     than half a window apart always share one. A community is named after its lowest address, and a
     wallet that fits none is its own. ``cohesion`` is the share of a wallet's occasions on which
-    another member of its community traded too.
+    another member of its community traded too. The search works on 64-bit hashes of wallets and
+    occasions; a collision would only put two wallets in one community.
     """
     half = period_number(F.col("timestamp"), window_hours * HOUR // 2)
+    item = F.xxhash64("wallet_address").alias("item")
+    wallets = materialize(ledger.select("wallet_address").distinct().select("*", item))
     occasions = materialize(
         ledger.withColumn("window", F.explode(F.array(half - 1, half)))
-        .select(
-            F.col("wallet_address").alias("item"),
-            F.struct("contract_address", "window").alias("group"),
-        )
+        .select(item, F.xxhash64("contract_address", "window").alias("group"))
         .distinct()
     )
-    labelled = materialize(
-        lookup_join(occasions, bipartite_communities(occasions, sweeps), "item", "left").select(
-            "item", "group", F.coalesce("community", F.xxhash64("item")).alias("community")
-        )
-    )
+    labels = bipartite_communities(occasions, sweeps)
+    labelled = lookup_join(occasions, labels, "item", "left", row_count(wallets))
+    labelled = materialize(labelled.withColumn("community", F.coalesce("community", "item")))
+
     together = labelled.groupBy("community", "group").count().where("count > 1")
-    wallets = materialize(
-        lookup_join(labelled, together, ["community", "group"], "left")
-        .groupBy(F.col("item").alias("wallet_address"), "community")
+    members = materialize(
+        lookup_join(labelled, together, ["community", "group"], "left", row_count(labelled) // 2)
+        .groupBy("item", "community")
         .agg(F.count("*").alias("occasions"), (F.count("count") / F.count("*")).alias("cohesion"))
+        .join(wallets, "item")
     )
-    communities = wallets.groupBy("community").agg(
+    communities = members.groupBy("community").agg(
         F.min("wallet_address").alias("community_id"), F.count("*").alias("community_size")
     )
-    return lookup_join(wallets, communities, "community").select(
+    return lookup_join(members, communities, "community", table_rows=row_count(members)).select(
         "wallet_address", "community_id", "community_size", "occasions", "cohesion"
     )
 
@@ -106,10 +106,9 @@ def wallet_communities(ledger: DataFrame, window_hours: int = 24, sweeps: int =
 def _sets(bought: DataFrame, owner: str, element: str, min_size: int) -> DataFrame:
     """The elements of each owner's set as memberships. Items sort by the size of their sets."""
     sizes = bought.groupBy(owner).agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    sized = lookup_join(bought, sizes, owner, table_rows=row_count(bought) // max(min_size, 1))
     item = F.struct("size", F.col(owner).alias("address"))
-    return materialize(
-        lookup_join(bought, sizes, owner).select(item.alias("item"), F.col(element).alias("group"))
-    )
+    return materialize(sized.select(item.alias("item"), F.col(element).alias("group")))
 
 
 def _in_address_order() -> tuple[Column, Column]:

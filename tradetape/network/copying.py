@@ -9,7 +9,7 @@ from tradetape.operators.graph import connected_components, nearest_sinks, page_
 from tradetape.operators.pairs import overlapping_pairs
 from tradetape.operators.skew import lookup_join
 from tradetape.reports.positions import entries
-from tradetape.workspace import materialize, write_step
+from tradetape.workspace import materialize, row_count, write_step
 
 COPY_SECONDS = 60
 MIN_COPIES = 3
@@ -31,7 +31,7 @@ def copy_trade_pairs(
     }
     breadth = entered.groupBy(F.col("item").alias("item_a")).count()
     copies = materialize(_copies(entered, within_seconds, min_copies, sums))
-    return lookup_join(copies, breadth, "item_a").select(
+    return lookup_join(copies, breadth, "item_a", table_rows=row_count(entered)).select(
         F.col("item_b").alias("leader"),
         F.col("item_a").alias("follower"),
         F.col("shared").alias("copied_contracts"),
@@ -47,8 +47,7 @@ def follow_links(
 ) -> DataFrame:
     """The stored graph of copy trading: ``source`` follows ``target`` in ``weight`` tokens."""
     copies = _copies(_entries(ledger, within_seconds), within_seconds, min_copies)
-    links, _ = write_step(copies.toDF("source", "target", "weight"))
-    return links
+    return write_step(copies.toDF("source", "target", "weight"))
 
 
 def copy_rings(links: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -61,7 +60,8 @@ def copy_rings(links: DataFrame, ledger: DataFrame) -> DataFrame:
         F.count("*").alias("ring_size"),
         F.sum("net_sol").alias("ring_net_sol"),
     )
-    return lookup_join(members.drop("net_sol"), rings, "component").drop("component")
+    in_rings = lookup_join(members, rings, "component", table_rows=row_count(members) // 2)
+    return in_rings.drop("component", "net_sol")
 
 
 def wallet_influence(links: DataFrame, iterations: int = 20) -> DataFrame:

@@ -10,8 +10,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradetape.operators.skew import HotKeys, lookup_join
-from tradetape.workspace import write_step
+from tradetape.operators.skew import lookup_join, repeated_lookup
+from tradetape.workspace import observed, row_count, write_step
 
 # A search that is not over after this many iterations starts to jump over chains.
 SHALLOW_SEARCH = 6
@@ -37,25 +37,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct(F.xxhash64(F.lit(level), end).alias("hash"), F.col(end).alias("node"))
             for end in ("source", "target")
         )
-        merge, _ = write_step(
+        merge = write_step(
             both_ways.groupBy(F.col("source").alias("node")).agg(
                 F.min(F.least(own, other))["node"].alias("component")
             )
         )
         merges.append(merge)
-        merged = lookup_join(edges, merge.toDF("source", "a"), "source")
-        merged = HotKeys.of(edges, "target").join(merged, merge.toDF("target", "b"))
-        edges, left = write_step(
+        merged = edges
+        for end, label in (("source", "a"), ("target", "b")):
+            merged = lookup_join(merged, merge.toDF(end, label), end, table_rows=row_count(merge))
+        edges = write_step(
             merged.where("a <> b")
             .select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target"))
             .distinct()
         )
-        if not left["rows"]:
+        if not row_count(edges):
             break
 
     components = merges.pop()
     for merge in reversed(merges):
-        onward = lookup_join(merge, components.toDF("component", "final"), "component", "left")
+        finals = components.toDF("component", "final")
+        onward = lookup_join(merge, finals, "component", "left", row_count(merge))
         components = onward.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
@@ -66,27 +68,29 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     A node without outgoing edges spreads its score over all. A score is therefore a ``floor`` that
     all nodes share plus what came along edges, and only the second part has to be stored.
     """
-    nodes, size = write_step(degrees(edges))
-    if not size["rows"]:
+    nodes = write_step(degrees(edges))
+    size = row_count(nodes)
+    if not size:
         return nodes.withColumn("score", F.lit(0.0))
-    edges = edges.withColumnRenamed("source", "node")
-    hubs = HotKeys.of(edges, "node")
-    outflows = edges.groupBy("node").agg(F.sum("weight").alias("outflow"))
-    shares, _ = write_step(
-        hubs.join(edges, outflows).selectExpr("node", "target", "weight / outflow AS share")
+    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    shares = write_step(
+        lookup_join(edges, outflows, "source", table_rows=size).selectExpr(
+            "source AS node", "target", "weight / outflow AS share"
+        )
     )
 
-    floor = 1 / size["rows"]
+    floor = 1 / size
     inflow = F.coalesce("inflow", F.lit(0.0))
     inflows = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    for _ in range(iterations):
-        inflows, totals = write_step(
-            hubs.join(shares, inflows, "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * (inflow + floor) * damping).alias("inflow")),
-            inflow=F.sum("inflow"),
-        )
-        floor = (1 - totals["inflow"]) / size["rows"]
+    with repeated_lookup(shares, "node", size) as shares_with:
+        for _ in range(iterations):
+            inflows = write_step(
+                shares_with(inflows, "left")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("share") * (inflow + floor) * damping).alias("inflow")),
+                inflow=F.sum("inflow"),
+            )
+            floor = (1 - observed(inflows)["inflow"]) / size
     return nodes.join(inflows, "node", "left").withColumn("score", inflow + floor).drop("inflow")
 
 
@@ -97,14 +101,15 @@ def nearest_sinks(edges: DataFrame) -> DataFrame:
     runs backwards from all sinks at once, until no node finds a better way. If it turns out to be
     deep, edges start to jump over chains, so that a chain takes logarithmic time.
     """
-    nodes, size = write_step(degrees(edges))
+    nodes = write_step(degrees(edges))
+    size = frontier_size = row_count(nodes)
     jumps = edges.selectExpr("source", "target", "1L AS length")
-    hubs = HotKeys.of(jumps, "target")
     sinks = nodes.where("outgoing = 0")
     reached = frontier = sinks.selectExpr("node", "0L AS hops", "node AS sink")
     for iteration in count(1):
-        offers = hubs.join(jumps, frontier.withColumnRenamed("node", "target"))
-        reached, found = write_step(
+        targets = frontier.withColumnRenamed("node", "target")
+        offers = lookup_join(jumps, targets, "target", table_rows=frontier_size)
+        reached = write_step(
             reached.withColumn("is_new", F.lit(False))
             .union(offers.selectExpr("source", "hops + length", "sink", "true"))
             .groupBy("node")
@@ -112,14 +117,15 @@ def nearest_sinks(edges: DataFrame) -> DataFrame:
             .select("node", "best.*"),
             improved=F.count_if("is_new"),
         )
-        if not found["improved"]:
+        improved = observed(reached)["improved"]
+        if not improved:
             break
         if iteration < SHALLOW_SEARCH:
-            frontier = reached.where("is_new")
+            frontier, frontier_size = reached.where("is_new"), improved
         else:
             # The new edges have not been tried from any node yet.
-            jumps, left = write_step(_jump_chains(jumps, hubs).where(f"length < {size['rows']}"))
-            hubs, frontier = HotKeys.of(jumps, "target", left["rows"]), reached
+            jumps = write_step(_jump_chains(jumps, size))
+            frontier, frontier_size = reached, size
     return nodes.join(reached, "node", "left").selectExpr("node", "sink", "int(hops) AS hops")
 
 
@@ -132,36 +138,42 @@ def bipartite_communities(memberships: DataFrame, sweeps: int) -> DataFrame:
     cost is linear in the memberships, as the items of a group are never paired. Items that share
     no group are left out.
 
-    :param memberships: stored rows, unique in ``item`` and ``group``.
+    :param memberships: stored rows, unique in ``item`` and ``group``. Both should be hashes, which
+        are compact and break ties at random.
     """
-    rows = memberships.count()
-    hubs = {side: HotKeys.of(memberships, side, rows) for side in ("item", "group")}
-    groups = memberships.groupBy("group").agg(F.count("*").alias("group_degree"))
-    shared, size = write_step(hubs["group"].join(memberships, groups.where("group_degree > 1")))
-    items = shared.groupBy("item").agg(F.count("*").alias("item_degree"))
-    edges, _ = write_step(hubs["item"].join(shared, items))
+    edges, nodes = memberships, {}
+    for side, least in (("group", 2), ("item", 1)):
+        degree = edges.groupBy(side).count().where(F.col("count") >= least)
+        degree = write_step(degree.toDF(side, f"{side}_degree"))
+        nodes[side] = row_count(degree)
+        edges = write_step(lookup_join(edges, degree, side, table_rows=nodes[side]))
 
     def adopt(offers: DataFrame, side: str) -> DataFrame:
         """Each node's best label, from one offer per edge."""
         node = [side, f"{side}_degree"]
-        by_chance = F.col(f"{side}_degree") * (F.col("volume") / max(size["rows"], 1))
+        by_chance = F.col(f"{side}_degree") * (F.col("volume") / max(row_count(edges), 1))
         choice = F.min(F.struct((by_chance - F.col("count")).alias("shortfall"), "label"))
         votes = offers.groupBy(*node, "label", "volume").count()
-        return write_step(votes.groupBy(node).agg(choice["label"].alias("label")))[0]
+        return write_step(votes.groupBy(node).agg(choice["label"].alias("label")))
 
-    def offer(labels: DataFrame, side: str) -> DataFrame:
-        """The edges with the label of one end, and the number of edges that carry that label."""
+    def with_volume(labels: DataFrame, side: str) -> DataFrame:
+        """Each node's label, and the number of edges that carry that label."""
         volumes = labels.groupBy("label").agg(F.sum(f"{side}_degree").alias("volume"))
-        return hubs[side].join(edges, lookup_join(labels.select(side, "label"), volumes, "label"))
-
-    offers = edges.withColumns({"label": F.xxhash64("item"), "volume": F.col("item_degree")})
-    labels = adopt(offer(adopt(offers, "group"), "group"), "item")
-    for _ in range(sweeps - 1):
-        labels = adopt(offer(adopt(offer(labels, "item"), "group"), "group"), "item")
+        return lookup_join(labels, volumes, "label", table_rows=nodes[side]).drop(f"{side}_degree")
+
+    offers = edges.withColumns({"label": F.col("item"), "volume": F.col("item_degree")})
+    with (
+        repeated_lookup(edges, "group", nodes["group"]) as offered_by_groups,
+        repeated_lookup(edges, "item", nodes["item"]) as offered_by_items,
+    ):
+        for sweeps_left in reversed(range(sweeps)):
+            labels = adopt(offered_by_groups(with_volume(adopt(offers, "group"), "group")), "item")
+            if sweeps_left:
+                offers = offered_by_items(with_volume(labels, "item"))
     return labels.select("item", F.col("label").alias("community"))
 
 
-def _jump_chains(jumps: DataFrame, hubs: HotKeys) -> DataFrame:
+def _jump_chains(jumps: DataFrame, nodes: int) -> DataFrame:
     """Extend each edge past its target, where that has only one way on."""
     only_ways = (
         jumps.groupBy("source")
@@ -170,8 +182,8 @@ def _jump_chains(jumps: DataFrame, hubs: HotKeys) -> DataFrame:
         .withColumnRenamed("source", "target")
     )
     return (
-        hubs.join(jumps, only_ways, "left")
+        lookup_join(jumps, only_ways, "target", "left", nodes)
         .groupBy("source", F.coalesce("onward.target", "target").alias("target"))
         .agg(F.min(F.expr("length + coalesce(onward.length, 0)")).alias("length"))
-        .where("source <> target")
+        .where(f"source <> target AND length < {nodes}")
     )

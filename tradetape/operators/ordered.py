@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tradetape.operators.rows import with_costly_columns
-from tradetape.operators.skew import slice_sample
-from tradetape.workspace import materialize_counted
+from tradetape.operators.skew import hot_key_sample
+from tradetape.workspace import materialize
 
+_Cuts = dict[str, list[str]]
 _SLICE = "_slice"
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -91,19 +92,16 @@ class OrderedGroups:
     split_slices: Sequence[int]
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
-    ) -> OrderedGroups:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Group rows that are cheap to read more than once, such as those of a stored table."""
-        cuts = _sample_cuts(rows, keys, order, count)
+        cuts = _sample_cuts(rows, keys, order)
         sliced, split_slices = _with_slices(rows, _point(keys, order), cuts) if cuts else (rows, [])
         return cls(sliced, keys, order, split_slices)
 
     @classmethod
     def of_result(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Group the result of a join or an aggregation, which is computed only once."""
-        stored, count = materialize_counted(rows)
-        return cls.of(stored, keys, order, count)
+        return cls.of(materialize(rows), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -185,34 +183,32 @@ def _fold_over(scan: Scan, value: Column, window: WindowSpec) -> Column:
     return scan.fold.over_window(value).over(frame)
 
 
-def _sample_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None
-) -> dict[str, list[str]]:
-    """The groups that are too large for one slice, each with the places at which to cut it.
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts:
+    """The groups that are too large for one task, each with the places at which to cut it.
 
     Both come in sorted order and as JSON, which carries values of any type back into a plan.
     """
-    sampled = slice_sample(rows, count)
-    if sampled is None:
+    sample = hot_key_sample(rows)
+    if sample is None:
         return {}
-    sample, stride = sampled
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    members = Window.partitionBy(*keys)
+    is_cut = F.row_number().over(members.orderBy(*order)) % sample.stride == 0
+    # At most one point per slice is left, so a few for each task of the cluster.
     picked = (
-        sample.select(_point(keys, order).alias("point"), rank.alias("rank"))
-        .where(F.col("rank") % stride == 0)
+        sample.rows.withColumn("_is_cut", is_cut & sample.is_hot(F.count("*").over(members)))
+        .where("_is_cut")
+        .select(_point(keys, order).alias("point"))
         .agg(F.sort_array(F.collect_list("point")).alias("points"))
         .select(F.inline("points"))
         .select(F.to_json("group", _EXACT_JSON), F.to_json("place", _EXACT_JSON))
     )
-    cuts: dict[str, list[str]] = {}
+    cuts: _Cuts = {}
     for group, place in picked.collect():
         cuts.setdefault(group, []).append(place)
     return cuts
 
 
-def _with_slices(
-    rows: DataFrame, point: Column, cuts: dict[str, list[str]]
-) -> tuple[DataFrame, list[int]]:
+def _with_slices(rows: DataFrame, point: Column, cuts: _Cuts) -> tuple[DataFrame, list[int]]:
     """Add each row's slice, the number of boundaries before it; also list those of split groups.
 
     A slice depends on the row's values alone, so a task that is run again finds the same one.

@@ -6,14 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetape.operators.ordered import numbered
-from tradetape.operators.skew import HotKeys, broadcast_if_small, lookup_join
-from tradetape.session import parallelism
-from tradetape.workspace import materialize, materialize_counted
-
-TILE_ROWS_SETTING = "spark.tradetape.tileRows"
-DEFAULT_TILE_ROWS = 1_000
-CROWD_ROWS_SETTING = "spark.tradetape.crowdRows"
-DEFAULT_CROWD_ROWS = 150
+from tradetape.operators.skew import Sample, broadcast_if_small, lookup_join
+from tradetape.session import CROWD_ROWS, TILE_ROWS, parallelism
+from tradetape.workspace import materialize, row_count
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,21 +19,21 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     twice, and their rows should be distinct, since a row's tile is a hash of its values.
     """
     spark, keys = left.sparkSession, list(keys)
-    tile_rows = int(spark.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS)))
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(
         right.select(*keys, F.lit(False))
     )
-    grids, crowded_keys = materialize_counted(
-        sides.groupBy(keys)
+    sample = Sample.of(sides, TILE_ROWS.get(spark))
+    grids = materialize(
+        sample.rows.groupBy(keys)
         .agg(
-            F.ceil(F.count_if("is_left") / tile_rows).alias("_rows"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_columns"),
+            sample.slices(F.count_if("is_left")).alias("_rows"),
+            sample.slices(F.count_if(~F.col("is_left"))).alias("_columns"),
         )
         .where("_rows * _columns > 1")
     )
-    if not crowded_keys:
+    if not row_count(grids):
         return left.join(right, keys)
-    grids = broadcast_if_small(grids, crowded_keys)
+    grids = broadcast_if_small(grids)
     tile = [*keys, "_row", "_column"]
 
     def spread(rows: DataFrame, own: str, every: str) -> DataFrame:
@@ -106,8 +101,8 @@ def overlapping_pairs(
         totals = added_up(measured(_by_cell(firsts).join(seconds, ["group", "cell"])))
     else:
         unchecked = aside.groupBy("item_a").agg(F.count("*").alias("unchecked"))
-        kept = firsts.join(aside, ["item_a", "group"], "left_anti")
-        probes = materialize(HotKeys.of(firsts, "item_a").join(kept, unchecked, "left"))
+        counted = lookup_join(firsts, unchecked, "item_a", "left", row_count(aside))
+        probes = materialize(counted.join(broadcast_if_small(aside), ["item_a", "group"], "anti"))
         met = tiled_join(_by_cell(probes), seconds, ["group", "cell"])
         hopeful = materialize(
             added_up(measured(met, "unchecked"), "unchecked")
@@ -115,7 +110,9 @@ def overlapping_pairs(
             .drop("unchecked")
         )
         questions = materialize(tiled_join(hopeful.select(pair), aside, ["item_a"]))
-        looked_up = lookup_join(questions, seconds, ["item_b", "group"])
+        looked_up = lookup_join(
+            questions, seconds, ["item_b", "group"], table_rows=row_count(memberships)
+        )
         totals = added_up(hopeful.unionByName(measured(looked_up)))
     return totals.where("shared >= needed").drop("needed")
 
@@ -126,15 +123,13 @@ def _by_cell(firsts: DataFrame) -> DataFrame:
 
 def _most_crowded(firsts: DataFrame, seconds: DataFrame, spare: Column) -> DataFrame | None:
     """Each item's ``spare`` memberships with the most company; None if nothing is crowded."""
-    crowd_rows = int(firsts.sparkSession.conf.get(CROWD_ROWS_SETTING, str(DEFAULT_CROWD_ROWS)))
-    crowds, found = materialize_counted(
-        seconds.groupBy("group", "cell").count().where(F.col("count") > crowd_rows)
-    )
-    if not found:
+    is_crowded = F.col("count") > CROWD_ROWS.get(firsts.sparkSession)
+    crowds = materialize(seconds.groupBy("group", "cell").count().where(is_crowded))
+    if not row_count(crowds):
         return None
     company = (
         _by_cell(firsts)
-        .join(broadcast_if_small(crowds, found), ["group", "cell"])
+        .join(broadcast_if_small(crowds), ["group", "cell"])
         .groupBy("item_a", "group", "a")
         .agg(F.sum("count").alias("company"))
     )

@@ -1,11 +1,13 @@
 """Ridge regression on two categorical factors whose levels are too many for one machine."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetape.errors import ConvergenceError
-from tradetape.operators.skew import HotKeys
-from tradetape.workspace import write_step
+from tradetape.operators.skew import lookup_join, repeated_lookup
+from tradetape.workspace import observed, row_count, write_step
 
 MAX_ITERATIONS = 500
 
@@ -21,52 +23,64 @@ def two_way_effects(observations: DataFrame, penalty: float, tolerance: float =
     :param tolerance: the most by which any effect may miss the exact minimum.
     :return: each ``row`` with its ``count`` of observations, their ``mean`` and its ``effect``.
     """
-    observations, overall = write_step(observations, mean=F.avg("y"))
-    rows, _ = write_step(_levels(observations, "row"))
-    columns, _ = write_step(_levels(observations, "column"))
+    observations = write_step(observations, mean=F.avg("y"))
+    rows = write_step(_levels(observations, "row"))
+    columns = write_step(_levels(observations, "column"))
     # Iterations shuffle these compact ids instead of the levels' names.
     cells = observations
     for factor, levels in (("row", rows), ("column", columns)):
         ids = levels.select(factor, f"{factor}_id")
-        cells = HotKeys.of(observations, factor, overall["rows"]).join(cells, ids)
-    cells, _ = write_step(cells.select("row_id", "column_id"))
-    busy_rows, busy_columns = (HotKeys.of(cells, key, overall["rows"]) for key in cells.columns)
-
-    def summed_per_row(column_effects: DataFrame) -> DataFrame:
-        joined = busy_columns.join(cells, column_effects)
-        return joined.groupBy("row_id").agg(F.sum("b").alias("coupled"))
-
-    size = F.col("count") + penalty
-    excess = F.col("count") * (F.col("mean") - (overall["mean"] or 0.0))
-    first_effects = columns.select("column_id", (excess / size).alias("b"))
-    state, _ = write_step(
-        rows.join(summed_per_row(first_effects), "row_id").select(
-            "row_id",
-            "count",
-            (excess - F.col("coupled")).alias("residual"),
-            *[F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")],
+        cells = write_step(
+            lookup_join(cells, ids, factor, table_rows=row_count(levels)).drop(factor, "y")
         )
-    )
 
-    step = F.col("residual") / size
+    with (
+        repeated_lookup(cells, "row_id", row_count(rows)) as cells_with_rows,
+        repeated_lookup(cells, "column_id", row_count(columns)) as cells_with_columns,
+    ):
+
+        def summed_per_row(column_effects: DataFrame) -> DataFrame:
+            joined = cells_with_columns(column_effects)
+            return joined.groupBy("row_id").agg(F.sum("b").alias("coupled"))
+
+        def coupling(steps: DataFrame) -> DataFrame:
+            shrunken_mean = (F.sum("step") / (F.count("*") + penalty)).alias("b")
+            return summed_per_row(cells_with_rows(steps).groupBy("column_id").agg(shrunken_mean))
+
+        size = F.col("count") + penalty
+        excess = F.col("count") * (F.col("mean") - (observed(observations)["mean"] or 0.0))
+        first_effects = columns.select("column_id", (excess / size).alias("b"))
+        equations = rows.join(summed_per_row(first_effects), "row_id").select(
+            "row_id", size.alias("size"), (excess - F.col("coupled")).alias("residual")
+        )
+        # The system's diagonal exceeds the rest of its row by the penalty, which bounds the error.
+        effects = _solve(equations, coupling, tolerance * penalty)
+    return rows.join(effects, "row_id").drop("row_id")
+
+
+def _solve(
+    equations: DataFrame, coupling: Callable[[DataFrame], DataFrame], max_residual: float
+) -> DataFrame:
+    """Find each row's ``effect`` such that ``size * effect - coupled`` equals its ``residual``.
+
+    :param coupling: gives each row's ``coupled`` for a ``step`` in every row's effect.
+    """
+    zeros = dict.fromkeys(["effect", "direction", "direction_image"], F.lit(0.0))
+    state = write_step(equations.withColumns(zeros))
+    step = F.col("residual") / F.col("size")
     alpha = gamma = None
     for _ in range(MAX_ITERATIONS):
-        column_effects = (
-            busy_rows.join(cells, state.select("row_id", step.alias("step")))
-            .groupBy("column_id")
-            .agg((F.sum("step") / (F.count("*") + penalty)).alias("b"))
-        )
-        state, sums = write_step(
-            state.join(summed_per_row(column_effects), "row_id")
+        state = write_step(
+            state.join(coupling(state.select("row_id", step.alias("step"))), "row_id")
             .withColumn("step_image", F.col("residual") - F.col("coupled"))
             .drop("coupled"),
             gamma=F.sum(F.col("residual") * step),
             delta=F.sum(F.col("step_image") * step),
             worst=F.max(F.abs("residual")),
         )
-        # The system's diagonal exceeds the rest of its row by the penalty, which bounds the error.
-        if (sums["worst"] or 0.0) <= tolerance * penalty:
-            return rows.join(state.select("row_id", "effect"), "row_id").drop("row_id")
+        sums = observed(state)
+        if (sums["worst"] or 0.0) <= max_residual:
+            return state.select("row_id", "effect")
         beta = 0.0 if gamma is None else sums["gamma"] / gamma
         gamma = sums["gamma"]
         alpha = gamma / (sums["delta"] - (beta * gamma / alpha if beta else 0.0))

@@ -1,4 +1,4 @@
-"""How much one task may be given, and a lookup join that salts the keys which exceed it.
+"""How much of one key a task may be given, and lookup joins that keep to it.
 
 Spark splits a skewed join by itself only where both sides come straight from a shuffle and nothing
 relies on their partitioning. Joining rows to an aggregate of themselves never qualifies.
@@ -6,84 +6,145 @@ relies on their partitioning. Joining rows to an aggregate of themselves never q
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradetape.session import parallelism
-from tradetape.workspace import materialize_counted
+from tradetape.session import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS, parallelism
+from tradetape.workspace import materialize, row_count
 
-SLICE_ROWS_SETTING = "spark.tradetape.minSliceRows"
-DEFAULT_SLICE_ROWS = 20_000
+# A key is hot if it has more than a task's fair share of all rows. It is then cut into slices.
+SLICES_PER_TASK = 2
 MAX_SLICES = 50_000
-SAMPLES_PER_SLICE = 20
-MAX_BROADCAST_ROWS = 100_000
+SAMPLES_PER_SLICE = 50
 
 
-def slice_sample(rows: DataFrame, count: int | None = None) -> tuple[DataFrame, int] | None:
-    """A sample to find large groups with, and how many of its rows stand for a full slice.
+class Sample(NamedTuple):
+    """Random rows to estimate the sizes of groups by; ``stride`` of them stand for one slice.
 
-    A slice is the most of one group that a task should get: half a task's fair share of all rows.
-    The sample's size depends on the cluster, not on the data. None if everything fits one slice.
+    A sample only ever decides where work is done. No result depends on it.
     """
-    count = rows.count() if count is None else count
-    slice_rows = _slice_rows(rows.sparkSession, count)
-    if count <= slice_rows:
-        return None
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
-    return rows.sample(stride / slice_rows, seed=0), stride
 
+    rows: DataFrame
+    stride: int
 
-def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    """Have narrow rows broadcast if their known ``count`` allows it; otherwise they are shuffled."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+    @classmethod
+    def of(cls, rows: DataFrame, slice_rows: int) -> Sample:
+        """A sample that is dense enough to tell how many slices of that size a group fills."""
+        stride = min(SAMPLES_PER_SLICE, slice_rows)
+        return cls(rows.sample(stride / slice_rows, seed=0), stride)
+
+    def slices(self, sampled: Column) -> Column:
+        """The slices that a group fills, from its number of ``sampled`` rows."""
+        return F.greatest(F.ceil(sampled / self.stride), F.lit(1))
+
+    def is_hot(self, sampled: Column) -> Column:
+        """Whether a group with that many ``sampled`` rows is too much for one task."""
+        return self.slices(sampled) > SLICES_PER_TASK
+
+
+def hot_key_sample(rows: DataFrame) -> Sample | None:
+    """A sample whose size depends on the cluster, not on the data. None if no key can be hot."""
+    spark, count = rows.sparkSession, row_count(rows)
+    slices = min(SLICES_PER_TASK * parallelism(spark), MAX_SLICES)
+    slice_rows = max(MIN_SLICE_ROWS.get(spark), count // slices)
+    return Sample.of(rows, slice_rows) if count > SLICES_PER_TASK * slice_rows else None
+
+
+def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Have narrow rows broadcast if they are few; otherwise their join is left to a shuffle.
+
+    :param at_most: a bound on their number. Without one they are counted.
+    """
+    count = row_count(rows) if at_most is None else at_most
+    return F.broadcast(rows) if _can_broadcast(rows.sparkSession, count) else rows
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``keys`` that fill more than a slice, each with its number of ``salts``."""
+    """The hot values of ``keys``, each with its number of ``salts``; None if there are none."""
 
     keys: list[str]
     salts: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: str | Sequence[str], count: int | None = None) -> HotKeys:
+    def of(cls, rows: DataFrame, keys: str | Sequence[str]) -> HotKeys:
         """Find the hot keys of stored rows. One finding serves any number of joins."""
         keys = [keys] if isinstance(keys, str) else list(keys)
-        sampled = slice_sample(rows, count)
-        if sampled is None:
+        sample = hot_key_sample(rows)
+        if sample is None:
             return cls(keys, None)
-        sample, stride = sampled
-        slices = sample.groupBy(keys).agg(F.ceil(F.count("*") / stride).alias("_salts"))
-        salts, found = materialize_counted(slices.where("_salts > 1"))
-        return cls(keys, broadcast_if_small(salts, found) if found else None)
+        hot = sample.rows.groupBy(keys).count().where(sample.is_hot(F.col("count")))
+        salts = materialize(hot.select(*keys, sample.slices(F.col("count")).alias("_salts")))
+        return cls(keys, broadcast_if_small(salts) if row_count(salts) else None)
+
+    @property
+    def salted_keys(self) -> list[str]:
+        """The columns on which :meth:`deal` and :meth:`repeat` meet."""
+        return self.keys if self.salts is None else [*self.keys, "_salt"]
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Deal out the rows of each hot key over its salts, by a hash of their values."""
+        return self._salted(rows, lambda salts: F.pmod(F.xxhash64(*rows.columns), salts))
+
+    def repeat(self, table: DataFrame) -> DataFrame:
+        """Repeat the row of each hot key for each of its salts."""
+        return self._salted(table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows to a table with one row per key; ``how`` is inner, left, semi or anti.
+        """Join rows to a table with one row per key; ``how`` is inner, left, semi or anti."""
+        return self.deal(rows).join(self.repeat(table), self.salted_keys, how).drop("_salt")
 
-        The rows of a hot key are dealt out over its salts, and its table row is repeated for each.
-        """
+    def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         if self.salts is None:
-            return rows.join(table, self.keys, how)
-        salts = F.coalesce("_salts", F.lit(1))
-        dealt = F.pmod(F.xxhash64(*rows.columns), salts)
-        repeated = F.explode(F.sequence(F.lit(0), salts - 1))
-        left, right = (
-            side.join(self.salts, self.keys, "left").withColumn("_salt", salt).drop("_salts")
-            for side, salt in ((rows, dealt), (table, repeated))
-        )
-        return left.join(right, [*self.keys, "_salt"], how).drop("_salt")
+            return rows
+        marked = rows.join(self.salts, self.keys, "left")
+        return marked.withColumn("_salt", salt(F.coalesce("_salts", F.lit(1)))).drop("_salts")
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | list[str],
+    how: str = "inner",
+    table_rows: int | None = None,
 ) -> DataFrame:
-    """Join stored, mostly distinct rows to a table with one row per key, however hot a key is."""
+    """Join stored, mostly distinct rows to a table with one row per key, however hot a key is.
+
+    :param table_rows: a bound on the table's rows, if one is known. A table that is small by it is
+        broadcast. Otherwise both sides are shuffled, with their hot keys salted.
+    """
+    if table_rows is not None and _can_broadcast(rows.sparkSession, table_rows):
+        return rows.join(F.broadcast(table), keys, how)
     return HotKeys.of(rows, keys).join(rows, table, how)
 
 
-def _slice_rows(spark: SparkSession, count: int) -> int:
-    smallest = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    return max(smallest, count // min(2 * parallelism(spark), MAX_SLICES))
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str, table_rows: int) -> Iterator[Callable]:
+    """A :func:`lookup_join`, as a function of the table, for every step of an iterative job.
+
+    Unless the tables are small enough to broadcast, the stored ``rows`` are salted, shuffled and
+    sorted once and cached like that, so that each step moves only its table. What a lost executor
+    held is rebuilt from storage.
+    """
+    spark = rows.sparkSession
+    if _can_broadcast(spark, table_rows):
+        yield lambda table, how="inner": rows.join(F.broadcast(table), key, how)
+        return
+    hot = HotKeys.of(rows, key)
+    keys = hot.salted_keys
+    placed = hot.deal(rows).repartition(parallelism(spark), *keys).sortWithinPartitions(keys)
+    try:
+        # Spark plans with the partitioning of a cache only once that has been filled.
+        placed.persist().count()
+        yield lambda table, how="inner": placed.join(hot.repeat(table), keys, how).drop("_salt")
+    finally:
+        placed.unpersist()
+
+
+def _can_broadcast(spark: SparkSession, count: int) -> bool:
+    return count <= MAX_BROADCAST_ROWS.get(spark)

@@ -7,9 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tradetape.errors import require
-from tradetape.functions.times import naive_utc
 from tradetape.ingest.backfill import backfill
-from tradetape.reports.wallets import trailing_pnl, trailing_roi, wallet_scorecard
+from tradetape.reports.wallets import wallet_reports
 from tradetape.sources.ledger import Ledger
 from tradetape.sources.messages import choose_channels
 from tradetape.sources.versioned import publish
@@ -42,12 +41,7 @@ def publish_reports(
 
     All three are made from one version of the ledger, whatever is added to it meanwhile.
     """
-    rows, as_of = ledger.read(), naive_utc(as_of)
-    reports = {
-        "wallet_scorecard": wallet_scorecard(rows),
-        "trailing_pnl": trailing_pnl(rows, as_of),
-        "trailing_roi": trailing_roi(rows, as_of),
-    }
+    reports = wallet_reports(ledger.read(), as_of)
     return {name: publish(report, f"{reports_path}/{name}") for name, report in reports.items()}
 
 

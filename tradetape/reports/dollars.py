@@ -7,7 +7,7 @@ from tradetape.functions.times import HOUR, from_epoch_micros, period_number
 from tradetape.functions.trades import is_buy, is_sell
 from tradetape.operators.ordered import MAX, OrderedGroups, group_size, row_number, so_far
 from tradetape.operators.skew import broadcast_if_small
-from tradetape.workspace import materialize_counted
+from tradetape.workspace import materialize
 
 
 def sol_usd_rate(ledger: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def sol_usd_rate(ledger: DataFrame) -> DataFrame:
 def wallet_usd_flows(ledger: DataFrame) -> DataFrame:
     """Each wallet's buys and sells in dollars. Those without a dollar value get their hour's rate."""
     hour = period_number(F.col("hour_start"), HOUR).alias("hour")
-    rates, hours = materialize_counted(sol_usd_rate(ledger).select(hour, "usd_per_sol"))
+    rates = materialize(sol_usd_rate(ledger).select(hour, "usd_per_sol"))
     has_usd = F.col("amount_usd").isNotNull()
     stated = (
         ledger.where(has_usd)
@@ -43,7 +43,7 @@ def wallet_usd_flows(ledger: DataFrame) -> DataFrame:
         ledger.where(~has_usd)
         .groupBy("wallet_address", "action", period_number(F.col("timestamp"), HOUR).alias("hour"))
         .agg(F.sum("amount_sol").alias("sol"), F.count("*").alias("trades"))
-        .join(broadcast_if_small(rates, hours), "hour")
+        .join(broadcast_if_small(rates), "hour")
         .withColumn("usd", F.col("sol") * F.col("usd_per_sol"))
     )
     usd, trades = F.col("usd"), F.col("trades")

@@ -10,7 +10,7 @@ from tradetape.operators.rows import first_rows
 from tradetape.operators.skew import lookup_join
 from tradetape.reports.positions import entries
 from tradetape.reports.wallets import attach_alias
-from tradetape.workspace import materialize
+from tradetape.workspace import materialize, row_count
 
 
 def weekly_leaderboard(ledger: DataFrame, places: int = 10) -> DataFrame:
@@ -103,7 +103,8 @@ def early_buyers(ledger: DataFrame, first: int = 3, min_wallets: int = 10) -> Da
     """How often each wallet was among the ``first`` to buy a token that ``min_wallets`` bought."""
     entered = materialize(entries(ledger))
     popular = entered.groupBy("contract_address").count().where(F.col("count") >= min_wallets)
-    counted = lookup_join(entered, popular, "contract_address", "left_semi")
+    at_most = row_count(entered) // max(min_wallets, 1)
+    counted = lookup_join(entered, popular, "contract_address", "semi", at_most)
     earliest = first_rows(
         entered, ["contract_address"], ["entered_at", "wallet_address"], first, "place"
     )

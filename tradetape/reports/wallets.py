@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tradetape.functions.numbers import percentage, rounded_ratio, two_places
 from tradetape.functions.times import naive_utc, time_literal
 from tradetape.functions.trades import (
+    POSITION,
     gain,
     is_buy,
     is_sell,
@@ -23,6 +24,7 @@ from tradetape.functions.trades import (
     sol_where,
 )
 from tradetape.operators.ordered import numbered
+from tradetape.workspace import materialize
 
 HORIZONS = (1, 7, 30)
 
@@ -49,13 +51,18 @@ def rank_wallets(report: DataFrame, metric: str) -> DataFrame:
 
 def sell_records(ledger: DataFrame) -> DataFrame:
     """For each wallet that has sold: its distinct sell messages, winning ones and tokens sold."""
+    # One row per sell message and one per token sold, so that plain counts of them are distinct.
+    sets = [["wallet_address", "message_id"], POSITION]
     return (
         ledger.where(is_sell())
+        .withColumn("won", is_win())
+        .groupingSets(sets, *POSITION, "message_id")
+        .agg(F.bool_or("won").alias("won"))
         .groupBy("wallet_address")
         .agg(
-            F.count_distinct(F.when(is_win(), F.col("message_id"))).alias("successful_sells"),
-            F.count_distinct("message_id").alias("total_sells"),
-            F.count_distinct("contract_address").alias("total_contracts_traded"),
+            F.count(F.when(F.col("won"), F.col("message_id"))).alias("successful_sells"),
+            F.count("message_id").alias("total_sells"),
+            F.count("contract_address").alias("total_contracts_traded"),
         )
     )
 
@@ -94,8 +101,8 @@ def scorecard_from_totals(totals: DataFrame) -> DataFrame:
 
 
 def wallet_scorecard(ledger: DataFrame) -> DataFrame:
-    """All-time win rate, volumes, gain and return of every wallet that has sold, ranked by return."""
-    return rank_wallets(scorecard_from_totals(scorecard_totals(ledger)), "roi_percentage")
+    """All-time win rate, volumes, gain and return of each wallet that has sold, best first."""
+    return _ranked_scorecard(scorecard_totals(ledger))
 
 
 def in_horizon(days: int, as_of: datetime) -> Column:
@@ -107,13 +114,7 @@ def trailing_flows(
     ledger: DataFrame, as_of: datetime | None = None, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """For every wallet ever seen: its latest alias, ``bought_<N>d`` and ``sold_<N>d``."""
-    as_of = naive_utc(as_of)
-    sums = []
-    for days in horizons:
-        recent = in_horizon(days, as_of)
-        sums.append(sol_where(recent & is_buy()).alias(f"bought_{days}d"))
-        sums.append(sol_where(recent & is_sell()).alias(f"sold_{days}d"))
-    return ledger.groupBy("wallet_address").agg(latest_alias(), *sums)
+    return ledger.groupBy("wallet_address").agg(latest_alias(), *_trailing_sums(as_of, horizons))
 
 
 def pnl_columns(horizons: Sequence[int] = HORIZONS) -> list[Column]:
@@ -129,16 +130,47 @@ def roi_columns(horizons: Sequence[int] = HORIZONS) -> list[Column]:
 def trailing_pnl(
     ledger: DataFrame, as_of: datetime | None = None, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
-    """Each wallet's net SOL flow in the days before ``as_of`` (default: now), ranked on the longest."""
-    flows = trailing_flows(ledger, as_of, horizons)
-    report = flows.select("wallet_address", "wallet_alias", *pnl_columns(horizons))
-    return rank_wallets(report, f"pnl_{max(horizons)}d")
+    """Each wallet's net SOL flow in the days before ``as_of``, which defaults to now.
+
+    Wallets are ranked on the longest horizon.
+    """
+    return _ranked_trailing(trailing_flows(ledger, as_of, horizons), "pnl", horizons)
 
 
 def trailing_roi(
     ledger: DataFrame, as_of: datetime | None = None, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """Like :func:`trailing_pnl`, as a percentage of the buys in each horizon."""
-    flows = trailing_flows(ledger, as_of, horizons)
-    report = flows.select("wallet_address", "wallet_alias", *roi_columns(horizons))
-    return rank_wallets(report, f"roi_{max(horizons)}d")
+    return _ranked_trailing(trailing_flows(ledger, as_of, horizons), "roi", horizons)
+
+
+def wallet_reports(
+    ledger: DataFrame, as_of: datetime | None = None, horizons: Sequence[int] = HORIZONS
+) -> dict[str, DataFrame]:
+    """All three reports by name. They share one aggregation of the ledger's aliases and sums."""
+    measures = [latest_alias(), *side_measures(), *_trailing_sums(as_of, horizons)]
+    totals = materialize(ledger.groupBy("wallet_address").agg(*measures))
+    return {
+        "wallet_scorecard": _ranked_scorecard(totals.join(sell_records(ledger), "wallet_address")),
+        "trailing_pnl": _ranked_trailing(totals, "pnl", horizons),
+        "trailing_roi": _ranked_trailing(totals, "roi", horizons),
+    }
+
+
+def _trailing_sums(as_of: datetime | None, horizons: Sequence[int]) -> list[Column]:
+    as_of = naive_utc(as_of)
+    return [
+        sol_where(in_horizon(days, as_of) & is_side).alias(f"{side}_{days}d")
+        for days in horizons
+        for side, is_side in (("bought", is_buy()), ("sold", is_sell()))
+    ]
+
+
+def _ranked_scorecard(totals: DataFrame) -> DataFrame:
+    return rank_wallets(scorecard_from_totals(totals), "roi_percentage")
+
+
+def _ranked_trailing(flows: DataFrame, figure: str, horizons: Sequence[int]) -> DataFrame:
+    columns = {"pnl": pnl_columns, "roi": roi_columns}[figure](horizons)
+    report = flows.select("wallet_address", "wallet_alias", *columns)
+    return rank_wallets(report, f"{figure}_{max(horizons)}d")

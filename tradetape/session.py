@@ -1,28 +1,65 @@
-"""The Spark session of the command line. Library functions work in any session."""
+"""The Spark session of the command line, and the settings that the library reads in any session."""
+
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# These have to be known when Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Streams checkpoint something in every batch; Spark drops what is no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression dominates the planning of a micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has chosen otherwise.
+PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split the hot keys of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams checkpoint something in every batch; Spark drops what is no longer in use.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A few hundred day folders are listed faster directly than by a job with a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-    # Recording the Python call site of every expression dominates the planning of a micro-batch.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No row is too late, so streaming state only grows: keep it on disk, and save just its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+class Threshold(NamedTuple):
+    """A number of rows that chooses between two plans for the same result."""
+
+    setting: str
+    default: int
+
+    def get(self, spark: SparkSession) -> int:
+        """Its value in a session."""
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# The smallest slice that a hot key is cut into.
+MIN_SLICE_ROWS = Threshold("spark.tradetape.minSliceRows", 20_000)
+# The most rows of addresses and figures that are broadcast.
+MAX_BROADCAST_ROWS = Threshold("spark.tradetape.maxBroadcastRows", 100_000)
+# The side of a tile in a many-to-many join.
+TILE_ROWS = Threshold("spark.tradetape.tileRows", 1_000)
+# The size from which a search for pairs sets a group aside instead of pairing its members.
+CROWD_ROWS = Threshold("spark.tradetape.crowdRows", 150)
+
+
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session; without ``master`` it runs wherever ``spark-submit`` says."""
     builder = SparkSession.builder.appName("tradetape")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for name, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradetape.errors import StorageError
+from tradetape.errors import ConcurrentWriteError, StorageError
 from tradetape.functions.times import naive_utc, time_literal
 from tradetape.functions.trades import trade_date
 from tradetape.operators.rows import first_row
@@ -22,6 +24,18 @@ STORED_LEDGER = StructType([*LEDGER]).add("trade_date", "date")
 MIN_FILE_ROWS = 100_000
 MAX_FILE_ROWS = 2_000_000
 MAX_ID_RANGES = 16
+INSERT_ATTEMPTS = 5
+
+# The note that holds the lowest and highest message id of each day.
+_IDS_BY_DAY = "message ids by day"
+
+
+class Day(NamedTuple):
+    """The number of trades on a day, and the range of their message ids if they have any."""
+
+    rows: int
+    lowest_id: int | None
+    highest_id: int | None
 
 
 def ledger_rows(trades: DataFrame) -> DataFrame:
@@ -42,9 +56,10 @@ def new_messages_only(trades: DataFrame, stored: DataFrame) -> DataFrame:
     return trades.join(known, "message_id", "left_anti")
 
 
-def count_by_day(trades: DataFrame) -> dict[date, int]:
-    """The number of trades on each day."""
-    return dict(trades.groupBy(trade_date()).count().collect())
+def days_of(trades: DataFrame) -> dict[date, Day]:
+    """What the trades come to on each calendar day."""
+    measures = F.count("*"), F.min("message_id"), F.max("message_id")
+    return {day: Day(*rest) for day, *rest in trades.groupBy(trade_date()).agg(*measures).collect()}
 
 
 def plan_files(spark: SparkSession, day_rows: dict[date, int]) -> dict[date, int]:
@@ -54,8 +69,9 @@ def plan_files(spark: SparkSession, day_rows: dict[date, int]) -> dict[date, int
     return {day: ceil(rows / file_rows) for day, rows in day_rows.items()}
 
 
-def spread_over_files(rows: DataFrame, files: dict[date, int]) -> DataFrame:
-    """Partition trades so that writing them gives each day at most its number of ``files``."""
+def spread_over_files(rows: DataFrame, day_rows: dict[date, int]) -> DataFrame:
+    """Partition trades so that writing them gives no day more files than :func:`plan_files`."""
+    files = plan_files(rows.sparkSession, day_rows)
     busy = ", ".join(f"DATE '{day}', {count}" for day, count in files.items() if count > 1)
     key = "id" if "id" in rows.columns else "message_id"
     parts = [F.pmod(F.xxhash64(key), F.expr(f"map({busy})")[trade_date()])] if busy else []
@@ -64,7 +80,10 @@ def spread_over_files(rows: DataFrame, files: dict[date, int]) -> DataFrame:
 
 
 class Ledger(VersionedTable):
-    """The ledger at ``path``. It reads as empty until the first write creates it."""
+    """The ledger at ``path``. It reads as empty until the first write creates it.
+
+    Trades are added by :meth:`insert` or :meth:`load`, which note each day's range of message ids.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORED_LEDGER, partition_by="trade_date")
@@ -84,9 +103,7 @@ class Ledger(VersionedTable):
 
     def load(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Store trusted rows as they are, without looking for messages that are stored already."""
-        base = self._writable()
-        files = plan_files(self.spark, count_by_day(rows))
-        return self.append(ledger_rows(spread_over_files(rows, files)), batch, base)
+        return self._store(rows, days_of(rows), batch, self._writable())
 
     def insert(
         self,
@@ -97,22 +114,23 @@ class Ledger(VersionedTable):
     ) -> int:
         """Store each message's first offer by ``arrival``, unless the ledger holds that message.
 
-        Stored rows never change, so offering the same trades again adds nothing.
+        Stored rows never change, so offering the same trades again adds nothing. If another job
+        writes to the ledger meanwhile, the trades are offered again to its new state.
 
         :param offers: valid trades. They are read twice, so they should be stored or cheap.
         :return: the number of the version that holds the new rows.
         """
-        base = self._writable()
-        if base.stored_in(batch):
-            return base.stored_in(batch)
-        id_range = F.array(F.min("message_id"), F.max("message_id"))
-        days = offers.groupBy(trade_date()).agg(F.count("*"), id_range).collect()
-        trades = first_row(offers, ["message_id"], arrival)
-        if base.folders and days:
-            nearby = self.read(base).where(_message_id_within(ids for _, _, ids in days))
-            trades = new_messages_only(trades, nearby)
-        files = plan_files(self.spark, {day: rows for day, rows, _ in days})
-        return self.append(ledger_rows(spread_over_files(trades, files)), batch, base, notes)
+        days, trades = days_of(offers), first_row(offers, ["message_id"], arrival)
+
+        def attempt() -> int:
+            base = self._writable()
+            known = self.read_messages_within(_id_ranges(days).values(), base)
+            return self._store(new_messages_only(trades, known), days, batch, base, notes)
+
+        for _ in range(INSERT_ATTEMPTS - 1):
+            with suppress(ConcurrentWriteError):
+                return attempt()
+        return attempt()
 
     def read_trailing(self, days: int, as_of: datetime | None = None) -> DataFrame:
         """The rows from ``days`` times 24 hours before ``as_of`` on; no earlier day is touched."""
@@ -120,11 +138,44 @@ class Ledger(VersionedTable):
         recent = self.read(partitions=lambda day: date.fromisoformat(day) >= start.date())
         return recent.where(F.col("timestamp") >= time_literal(start))
 
+    def read_messages_within(
+        self, id_ranges: Iterable[Sequence[int]], at: Version | None = None
+    ) -> DataFrame:
+        """At least the rows whose message id is in one of the ranges, whatever their date.
+
+        Ids rise with time, so only a few days can hold such rows, and only those are opened. The
+        cost of a micro-batch therefore does not grow with the ledger.
+        """
+        at, wanted = at or self.current(), _few_ranges(id_ranges)
+        ids_by_day = at.notes.get(_IDS_BY_DAY, {})
+
+        def may_hold_any(day: str) -> bool:
+            ids = ids_by_day.get(day)
+            return any(ids is None or (low <= ids[1] and ids[0] <= high) for low, high in wanted)
+
+        is_wanted = " OR ".join(f"message_id BETWEEN {low} AND {high}" for low, high in wanted)
+        return self.read(at, may_hold_any).where(is_wanted or "false")
+
     def stream(self) -> DataFrame:
         """Every trade once, as it is added. Compaction and repairs send nothing again."""
         reader = self.spark.readStream.schema(LEDGER).option("recursiveFileLookup", True)
         return reader.parquet(f"{self.path}/{VERSION}=*/{ADDED}")
 
+    def _store(
+        self,
+        trades: DataFrame,
+        days: dict[date, Day],
+        batch: Batch | None,
+        base: Version,
+        notes: dict | None = None,
+    ) -> int:
+        ids_by_day = dict(base.notes.get(_IDS_BY_DAY, {}))
+        for day, ids in _id_ranges(days).items():
+            ends = [*ids, *ids_by_day.get(day, [])]
+            ids_by_day[day] = [min(ends), max(ends)]
+        rows = ledger_rows(spread_over_files(trades, {day: days[day].rows for day in days}))
+        return self.append(rows, batch, base, {_IDS_BY_DAY: ids_by_day, **(notes or {})})
+
     def _missing_columns(self, version: Version) -> list[str]:
         return [name for name in STORED_LEDGER.names if name not in self.schema(version).names]
 
@@ -136,12 +187,12 @@ class Ledger(VersionedTable):
         return current
 
 
-def _message_id_within(id_ranges: Iterable[Sequence[int]]) -> Column:
-    """A condition on ``message_id`` that covers all ``id_ranges`` with a few wider ones.
+def _id_ranges(days: dict[date, Day]) -> dict[str, tuple[int, int]]:
+    return {str(day): (low, high) for day, (_, low, high) in days.items() if low is not None}
 
-    Ids rise with time and the ledger is kept by day, so Parquet statistics let the search for
-    stored messages skip nearly all of it, even if some offers are months late.
-    """
+
+def _few_ranges(id_ranges: Iterable[Sequence[int]]) -> list[list[int]]:
+    """Cover all ``id_ranges`` with few enough wider ones to hand to a Parquet scan as a filter."""
     ranges: list[list[int]] = []
     for low, high in sorted(id_ranges):
         if ranges and low <= ranges[-1][1]:
@@ -151,4 +202,4 @@ def _message_id_within(id_ranges: Iterable[Sequence[int]]) -> Column:
     while len(ranges) > MAX_ID_RANGES:
         closest = min(range(1, len(ranges)), key=lambda i: ranges[i][0] - ranges[i - 1][1])
         ranges[closest - 1][1] = ranges.pop(closest)[1]
-    return F.expr(" OR ".join(f"message_id BETWEEN {a} AND {b}" for a, b in ranges) or "false")
+    return ranges

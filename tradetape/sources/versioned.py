@@ -1,7 +1,8 @@
 """Parquet tables that change all at once and never lose a file.
 
-Each write goes to a hidden folder and becomes ``version=N`` by one rename, together with a short
-manifest of the folders that make up the table from then on::
+Plain Parquet cannot save a cursor together with its rows, spot a replayed batch, or swap in a
+compacted day while it is being read. So each write goes to a hidden folder and becomes ``version=N``
+by one rename, together with a short list of the folders that make up the table from then on::
 
     version=1/kind=added/trade_date=2024-01-30/part-....parquet
     version=2/kind=rewritten/trade_date=2024-01-30/part-....parquet
@@ -16,7 +17,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -25,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tradetape.errors import ConcurrentWriteError, StorageError, require
-from tradetape.operators.rows import first_row
 from tradetape.sources.files import Files
 
 VERSION = "version"
@@ -59,6 +60,19 @@ class Version:
         return version if latest >= batch.number else None
 
 
+class _Draft(NamedTuple):
+    """Files where no reader looks yet, in ``folders`` under ``path``."""
+
+    path: str
+    schema: StructType
+    folders: list[str]
+
+
+def partition_of(folder: str) -> str:
+    """The value of the partition that one of a version's folders belongs to."""
+    return folder.rsplit("=", 1)[1]
+
+
 class VersionedTable:
     """A table at ``path``. With a ``schema`` it reads as empty until it is first written."""
 
@@ -77,8 +91,13 @@ class VersionedTable:
         self._files = Files(spark, self.path)
 
     def current(self) -> Version:
-        """The newest version."""
-        return self.version(max(self._numbers(), default=0))
+        """The newest version. Numbers have no gaps, so it is found without listing them all."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        if beyond == 1:
+            self._refuse_other_data()
+        return self.version(bisect_left(range(beyond), True, beyond // 2 + 1, key=self._lacks) - 1)
 
     def version(self, number: int) -> Version:
         """The version with that number."""
@@ -101,7 +120,7 @@ class VersionedTable:
     ) -> DataFrame:
         """Like :meth:`read`, with the number of the version that wrote each row in ``version``."""
         at = at or self.current()
-        chosen = [f for f in at.folders if partitions is None or partitions(f.rsplit("=", 1)[1])]
+        chosen = [f for f in at.folders if partitions is None or partitions(partition_of(f))]
         schema = StructType([*self.schema(at), StructField(VERSION, IntegerType())])
         if not chosen:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
@@ -139,8 +158,7 @@ class VersionedTable:
         base = base or self.current()
         if base.stored_in(batch):
             return base.stored_in(batch)
-        draft, written = self._write_draft(rows, base, ADDED)
-        return self._publish(draft, base, rows.schema, base.folders + written, batch, notes)
+        return self._publish(self._write(rows, ADDED), base, base.folders, batch, notes)
 
     def replace(
         self,
@@ -153,120 +171,80 @@ class VersionedTable:
         base = base or self.current()
         if base.stored_in(batch):
             return base.stored_in(batch)
-        draft, written = self._write_draft(rows, base, REWRITTEN)
-        return self._publish(draft, base, rows.schema, written, batch, notes)
+        return self._publish(self._write(rows, REWRITTEN), base, [], batch, notes)
 
     def replace_partitions(
         self, rows: DataFrame, base: Version, check: Callable[[DataFrame], None] | None = None
     ) -> int:
-        """Replace the partitions that occur in ``rows``, unless ``check`` raises on the new files."""
-        draft, written = self._write_draft(rows, base, REWRITTEN)
+        """Put ``rows`` in place of what their partitions held in ``base``.
+
+        What was appended meanwhile stays, so a long rewrite can run beside a stream.
+
+        :param check: is given the new files, and can raise an error to keep the old ones.
+        """
+        draft = self._write(rows, REWRITTEN)
         if check:
-            check(self.spark.read.schema(rows.schema).parquet(f"{draft}/{REWRITTEN}"))
-        replaced = {folder.rsplit("/", 1)[1] for folder in written}
-        kept = [folder for folder in base.folders if folder.rsplit("/", 1)[1] not in replaced]
-        return self._publish(draft, base, rows.schema, kept + written)
+            check(self.spark.read.schema(rows.schema).parquet(f"{draft.path}/{REWRITTEN}"))
+        partitions = set(map(partition_of, draft.folders))
+        replaced = {folder for folder in base.folders if partition_of(folder) in partitions}
+        latest = self.current()
+        if not replaced.issubset(latest.folders):
+            raise ConcurrentWriteError(f"Another job rewrote these partitions of {self.path} first")
+        kept = [folder for folder in latest.folders if folder not in replaced]
+        return self._publish(draft._replace(schema=self.schema(latest)), latest, kept)
 
     def declare(self, schema: StructType) -> int:
         """Set the table's columns without touching its files. A new column is null in old rows."""
         base = self.current()
-        return self._publish(self._new_draft(), base, schema, base.folders)
+        return self._publish(_Draft(self._draft_path(), schema, []), base, base.folders)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that only older versions use, for a retention job to clear away."""
-        versions = [self.version(number) for number in sorted(self._numbers())]
-        ever_used = {folder for version in versions for folder in version.folders}
-        in_use = set(versions[-1].folders) if versions else set()
-        return [f"{self.path}/{folder}" for folder in sorted(ever_used - in_use)]
-
-    def _numbers(self) -> list[int]:
-        names = [name for name in self._files.names(self.path) if not name.startswith(("_", "."))]
-        if not all(name.startswith(f"{VERSION}=") for name in names):
+        newest = self.current()
+        ever_used = {f for number in range(newest.number) for f in self.version(number).folders}
+        return [f"{self.path}/{folder}" for folder in sorted(ever_used - set(newest.folders))]
+
+    def _lacks(self, number: int) -> bool:
+        return not self._files.exists(f"{self.path}/{VERSION}={number}")
+
+    def _refuse_other_data(self) -> None:
+        if not all(n.startswith(("_", ".", f"{VERSION}=")) for n in self._files.names(self.path)):
             raise StorageError(f"{self.path} holds something other than a versioned table")
-        return [int(name.split("=")[1]) for name in names]
 
-    def _new_draft(self) -> str:
+    def _draft_path(self) -> str:
         return f"{self.path}/_draft-{uuid.uuid4().hex}"
 
-    def _write_draft(self, rows: DataFrame, base: Version, kind: str) -> tuple[str, list[str]]:
-        """Write rows where no reader looks; return that place and the folders' future names."""
-        draft, future = self._new_draft(), f"{VERSION}={base.number + 1}/{kind}"
-        rows.write.parquet(f"{draft}/{kind}", partitionBy=self._partition_by)
+    def _write(self, rows: DataFrame, kind: str) -> _Draft:
+        path = self._draft_path()
+        rows.write.parquet(f"{path}/{kind}", partitionBy=self._partition_by)
         if not self._partition_by:
-            return draft, [future]
-        return draft, [f"{future}/{n}" for n in self._files.names(f"{draft}/{kind}") if "=" in n]
+            return _Draft(path, rows.schema, [kind])
+        names = self._files.names(f"{path}/{kind}")
+        return _Draft(path, rows.schema, [f"{kind}/{name}" for name in names if "=" in name])
 
     def _publish(
         self,
-        draft: str,
+        draft: _Draft,
         base: Version,
-        schema: StructType,
-        folders: list[str],
+        kept: list[str],
         batch: Batch | None = None,
         notes: dict | None = None,
     ) -> int:
+        """Make the version after ``base`` out of its ``kept`` folders and those of the draft."""
         number = base.number + 1
-        batches = {**base.batches, **({batch.writer: [batch.number, number]} if batch else {})}
-        version = Version(number, schema.jsonValue(), folders, batches, base.notes | (notes or {}))
-        self._files.write_text(f"{draft}/{_MANIFEST}", json.dumps(asdict(version)))
-        if not self._files.publish(draft, f"{self.path}/{VERSION}={number}"):
+        version = Version(
+            number=number,
+            schema=draft.schema.jsonValue(),
+            folders=kept + [f"{VERSION}={number}/{folder}" for folder in draft.folders],
+            batches=base.batches | ({batch.writer: [batch.number, number]} if batch else {}),
+            notes=base.notes | (notes or {}),
+        )
+        self._files.write_text(f"{draft.path}/{_MANIFEST}", json.dumps(asdict(version)))
+        if not self._files.publish(draft.path, f"{self.path}/{VERSION}={number}"):
             raise ConcurrentWriteError(f"Another job wrote version {number} of {self.path} first")
         return number
 
 
-class KeyedTable:
-    """A table with one row per key, in which rows are inserted, updated and removed.
-
-    A change writes only the rows that it touches, and reading takes each key's newest row. Once
-    enough changes have piled up, the next one writes the table afresh.
-    """
-
-    MAX_CHANGES = 16
-    REMOVED = "removed"
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str
-    ):
-        self.keys = list(keys)
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._columns = schema.names
-        self._changes = VersionedTable(spark, path, StructType([*schema]).add(self.REMOVED, "boolean"))
-
-    def current(self) -> Version:
-        """The newest version."""
-        return self._changes.current()
-
-    def read(self, at: Version | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows of a version; with ``matching``, only those whose keys occur in it."""
-        changes = self.changes(at)
-        if matching is not None:
-            changes = changes.join(matching, self.keys, "left_semi")
-        return self.resolve(changes)
-
-    def changes(self, at: Version | None = None) -> DataFrame:
-        """All stored changes, for narrowing down before they are given to :meth:`resolve`."""
-        return self._changes.read_versioned(at)
-
-    def resolve(self, changes: DataFrame) -> DataFrame:
-        """The rows that some :meth:`changes` leave."""
-        newest = first_row(changes, self.keys, [F.desc(VERSION)])
-        return newest.where(~F.col(self.REMOVED)).select(self._columns)
-
-    def upsert(
-        self, rows: DataFrame, batch: Batch | None = None, base: Version | None = None
-    ) -> None:
-        """Store rows, one per key. Where a column ``removed`` is true, the key is taken out."""
-        base = base or self.current()
-        removed = F.col(self.REMOVED) if self.REMOVED in rows.columns else F.lit(False)
-        changes = rows.select(*self._columns, removed.alias(self.REMOVED))
-        if len(base.folders) < self.MAX_CHANGES:
-            self._changes.append(changes, batch, base)
-        else:
-            latest = changes.withColumn(VERSION, F.lit(base.number + 1))
-            whole = self.resolve(self.changes(base).unionByName(latest))
-            self._changes.replace(whole.withColumn(self.REMOVED, F.lit(False)), batch, base)
-
-
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path``, and return them as stored."""
     table = VersionedTable(rows.sparkSession, path)

@@ -1,5 +1,6 @@
 """What the streaming jobs share: sinks that take each batch once, and exact distinct counts."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradetape.errors import require
-from tradetape.sources.versioned import Batch, KeyedTable, VersionedTable
+from tradetape.sources.keyed import KeyedTable
+from tradetape.sources.versioned import Batch, VersionedTable
 
 DEDUPLICATION_SALTS = 64
 
 
+class LiveTable(ABC):
+    """A stored table that is kept current from a stream of ledger rows."""
+
+    @abstractmethod
+    def follow(self, trades: DataFrame, checkpoint: str, until_idle=False) -> StreamingQuery:
+        """Start updating the table. The trades may come in any order."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+
+
+class MergedTable(LiveTable):
+    """A live table that needs no streaming state, as each batch is merged into what is stored."""
+
+    def follow(self, trades: DataFrame, checkpoint: str, until_idle=False) -> StreamingQuery:
+        return for_each_batch(trades, self.update, checkpoint, until_idle)
+
+    @abstractmethod
+    def update(self, trades: DataFrame, batch: Batch) -> None:
+        """Take in some ledger rows, unless the table has had their ``batch`` already."""
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, Batch], object],
@@ -51,7 +76,8 @@ def store_stream(
         else:
             table.append(rows, batch)
 
-    return for_each_batch(results, store, checkpoint, until_idle, "update" if is_keyed else "append")
+    output_mode = "update" if is_keyed else "append"
+    return for_each_batch(results, store, checkpoint, until_idle, output_mode)
 
 
 def first_sightings(values: DataFrame) -> DataFrame:

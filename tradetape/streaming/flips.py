@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tradetape.functions.times import SECOND, epoch_micros, period_number, whole_seconds
 from tradetape.functions.trades import POSITION, is_buy, is_sell
 from tradetape.sources.versioned import VersionedTable
-from tradetape.streaming.batches import store_stream
+from tradetape.streaming.batches import LiveTable, store_stream
 
 _SCHEMA = """
     buy_id string, sell_id string, wallet_address string, contract_address string,
@@ -16,14 +16,14 @@ _SCHEMA = """
 """
 
 
-class LiveQuickFlips:
+class LiveQuickFlips(LiveTable):
     """The stored pairs of a buy and a sell of one position at most ``within_seconds`` later."""
 
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = 300):
         self._table = VersionedTable(spark, path, StructType.fromDDL(_SCHEMA))
         self._within = within_seconds * SECOND
 
-    def follow(self, trades: DataFrame, checkpoint: str, until_idle: bool = False) -> StreamingQuery:
+    def follow(self, trades: DataFrame, checkpoint: str, until_idle=False) -> StreamingQuery:
         """Start appending each pair as soon as both its rows have arrived, in either order."""
         return store_stream(self.pairs(trades), self._table, checkpoint, until_idle)
 

@@ -94,8 +94,7 @@ def alert_on_buys(wallets: DataFrame, alerts: VersionedTable) -> FollowUp:
     """
     watch_list = VersionedTable(alerts.spark, f"{alerts.path}/_watch_list")
     watch_list.replace(wallets, Batch("first start"))
-    watched = watch_list.read()
-    watched = broadcast_if_small(watched, watched.count())
+    watched = broadcast_if_small(watch_list.read())
 
     def raise_alerts(load: Load, batch: Batch) -> None:
         buys = load.added.where(is_buy()).join(watched, "wallet_address")

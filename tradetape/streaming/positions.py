@@ -1,10 +1,9 @@
 """A live table of the tokens that each wallet still holds."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tradetape.functions.trades import (
@@ -17,11 +16,13 @@ from tradetape.functions.trades import (
     trade_week,
 )
 from tradetape.operators.skew import lookup_join
-from tradetape.sources.versioned import Batch, KeyedTable, VersionedTable
-from tradetape.streaming.batches import for_each_batch
-from tradetape.workspace import materialize
+from tradetape.sources.keyed import KeyedTable
+from tradetape.sources.versioned import Batch, Version, VersionedTable
+from tradetape.streaming.batches import MergedTable
+from tradetape.workspace import materialize, observed, row_count
 
-SHOWN = ["opened_at", "last_trade_at", "trades", "sol_in", "sol_out"]
+LOGGED = [*POSITION, *TRADE_ORDER, "action", "amount_sol"]
+TOTALS = ["opened_at", "last_trade_at", "trades", "sol_in", "sol_out"]
 
 _POSITIONS = """
     wallet_address string, contract_address string,
@@ -35,7 +36,7 @@ _TRADES = """
 """
 
 
-class LiveOpenPositions:
+class LiveOpenPositions(MergedTable):
     """The positions with a buy since their last full sell, stored at ``path``.
 
     Each position keeps the place of that sell and the totals of the rows after it, so most batches
@@ -47,43 +48,41 @@ class LiveOpenPositions:
         self._positions = KeyedTable(spark, f"{path}/positions", POSITION, _POSITIONS)
         self._log = VersionedTable(spark, f"{path}/trades", StructType.fromDDL(_TRADES), "week")
 
-    def follow(self, trades: DataFrame, checkpoint: str, until_idle: bool = False) -> StreamingQuery:
-        """Start updating the table from a stream of ledger rows, which may come in any order."""
-        return for_each_batch(trades, self.update, checkpoint, until_idle)
-
     def read(self) -> DataFrame:
         """The positions that are open as of the last finished batch."""
         return self._positions.read().where(F.col("opened_at").isNotNull()).drop("closed")
 
     def update(self, trades: DataFrame, batch: Batch) -> None:
         """Take in one batch. Positions are written first, as they must not find it in the log."""
-        logged = [*POSITION, *TRADE_ORDER, "action", "amount_sol"]
-        trades = materialize(trades.select(*logged, "sold_percent"))
+        trades = materialize(trades.select(*LOGGED, "sold_percent"))
         base = self._positions.current()
         if not base.stored_in(batch):
-            place = F.struct(*TRADE_ORDER)
-            touched = trades.groupBy(POSITION).agg(
-                F.max(F.when(is_full_sell(), place)).alias("closing")
-            )
-            stored = self._positions.read(base, matching=touched)
-            states = materialize(touched.join(stored, POSITION, "left"))
-            self._positions.upsert(self._totals(states, trades.select(logged)), batch, base)
-        by_week = trades.select(*logged, trade_week().alias("week")).hint("rebalance", "week")
+            self._positions.upsert(self._totals(trades, base), batch, base)
+        by_week = trades.select(*LOGGED, trade_week().alias("week")).hint("rebalance", "week")
         self._log.append(by_week, batch)
 
-    def _totals(self, states: DataFrame, trades: DataFrame) -> DataFrame:
-        """The new rows of the touched positions, from their stored ``states`` and the batch."""
-        last_close = F.greatest("closed", "closing")
+    def _totals(self, trades: DataFrame, base: Version) -> DataFrame:
+        """The new rows of the positions that a batch touches."""
+        closing = F.max(F.when(is_full_sell(), F.struct(*TRADE_ORDER))).alias("closing")
+        touched = materialize(trades.groupBy(POSITION).agg(closing))
+        last_close = F.greatest("closed", "closing").alias("closed")
         stays = F.col("closed").eqNullSafe(last_close)
-        marks = states.select(*POSITION, last_close.alias("closed"))
-        marked = lookup_join(trades, marks, POSITION)
+        is_cut_into = ~stays & (F.col("last_trade_at") >= F.col("closing.timestamp"))
+        states = materialize(
+            touched.join(self._positions.read(base, matching=touched), POSITION, "left"),
+            cuts=F.count_if(is_cut_into),
+            first_cut=F.min(F.when(is_cut_into, F.col("closing.timestamp").cast("date"))),
+        )
+        marks = states.select(*POSITION, last_close)
+        marked = lookup_join(trades, marks, POSITION, table_rows=row_count(states))
 
-        cut_into = states.where(~stays & (F.col("last_trade_at") >= F.col("closing.timestamp")))
-        since = cut_into.select("closing.timestamp").agg(F.min(trade_week())).first()[0]
-        if since is not None:
-            earlier = self._log.read(partitions=lambda week: date.fromisoformat(week) >= since)
-            new_marks = cut_into.select(*POSITION, last_close.alias("closed"))
-            marked = marked.unionByName(lookup_join(earlier.drop("week"), new_marks, POSITION))
+        found = observed(states)
+        if found["cuts"]:
+            since = found["first_cut"] - timedelta(days=6)
+            log = self._log.read(partitions=lambda week: date.fromisoformat(week) >= since)
+            cuts = states.where(is_cut_into).select(*POSITION, last_close)
+            earlier = lookup_join(log, cuts, POSITION, table_rows=found["cuts"])
+            marked = marked.unionByName(earlier, allowMissingColumns=True)
 
         is_current = F.col("closed").isNull() | (F.struct(*TRADE_ORDER) > F.col("closed"))
         current = marked.where(is_current).select(
@@ -95,7 +94,7 @@ class LiveOpenPositions:
             F.when(is_sell(), F.col("amount_sol")).alias("sol_out"),
         )
         return (
-            current.unionByName(states.where(stays).select(*POSITION, *SHOWN))
+            current.unionByName(states.where(stays).select(*POSITION, *TOTALS))
             .unionByName(marks, allowMissingColumns=True)
             .groupBy(POSITION)
             .agg(

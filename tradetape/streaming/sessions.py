@@ -2,27 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tradetape.functions.times import MINUTE, duration
 from tradetape.functions.trades import POSITION, sol_flow, sol_total
 from tradetape.operators.ordered import MAX, OrderedGroups, before, so_far
 from tradetape.operators.skew import lookup_join
-from tradetape.sources.versioned import Batch, KeyedTable, Version, VersionedTable
-from tradetape.streaming.batches import for_each_batch
-from tradetape.workspace import materialize
+from tradetape.sources.keyed import KeyedTable
+from tradetape.sources.versioned import Batch, Version, VersionedTable
+from tradetape.streaming.batches import MergedTable
+from tradetape.workspace import materialize, observed, row_count
 
 SESSION = ["wallet_address", "session_start"]
 
+# Parquet skips files by a date but not by a zone-less time, so both tables also carry a day.
 _SESSIONS = """
     wallet_address string, session_start timestamp_ntz, session_end timestamp_ntz, trades bigint,
-    contracts bigint, net_sol decimal(38,6)
+    contracts bigint, net_sol decimal(38,6), last_day date
 """
-_VISITS = "wallet_address string, contract_address string, start timestamp_ntz"
+_VISITS = "wallet_address string, contract_address string, start timestamp_ntz, day date"
 
 
-class LiveSessions:
+class LiveSessions(MergedTable):
     """Sessions, which end when a wallet pauses for more than ``gap_minutes``, stored at ``path``.
 
     Spark's session windows cannot take in arbitrarily late rows without putting out every session
@@ -36,13 +37,9 @@ class LiveSessions:
         self._visits = VersionedTable(spark, f"{path}/visits", StructType.fromDDL(_VISITS))
         self._gap = duration(gap_minutes * MINUTE)
 
-    def follow(self, trades: DataFrame, checkpoint: str, until_idle: bool = False) -> StreamingQuery:
-        """Start updating the table from a stream of ledger rows, which may come in any order."""
-        return for_each_batch(trades, self.update, checkpoint, until_idle)
-
     def read(self) -> DataFrame:
         """The sessions as of the last finished batch, those that may still go on included."""
-        return self._sessions.read()
+        return self._sessions.read().drop("last_day")
 
     def update(self, trades: DataFrame, batch: Batch) -> None:
         """Take in one batch. Visits are written first, since meeting them again changes nothing."""
@@ -60,8 +57,7 @@ class LiveSessions:
             F.lit(None).cast("timestamp_ntz").alias("stored_start"),
         )
         if base.number:
-            pieces = materialize(pieces)
-            pieces = pieces.unionByName(self._stored_pieces(pieces, base), allowMissingColumns=True)
+            pieces = self._with_stored_pieces(pieces, base)
 
         # One row for each token of a merged session, and one for each stored session in it.
         parts = materialize(
@@ -75,7 +71,8 @@ class LiveSessions:
                 (F.count("id") == F.count("*")).alias("is_new_visit"),
             )
         )
-        self._visits.append(parts.where("is_new_visit").select(*POSITION, "start"), batch)
+        visits = parts.where("is_new_visit").select(*POSITION, "start")
+        self._visits.append(visits.withColumn("day", F.col("start").cast("date")), batch)
 
         merged = parts.groupBy(SESSION).agg(
             F.max("end").alias("session_end"),
@@ -87,29 +84,37 @@ class LiveSessions:
         absorbed = parts.where(F.col("stored_start") != F.col("session_start")).select(
             "wallet_address",
             F.col("stored_start").alias("session_start"),
+            F.col("end").alias("session_end"),
             F.lit(True).alias(KeyedTable.REMOVED),
         )
-        self._sessions.upsert(merged.unionByName(absorbed, allowMissingColumns=True), batch, base)
+        changes = merged.unionByName(absorbed, allowMissingColumns=True)
+        last_day = F.col("session_end").cast("date")
+        self._sessions.upsert(changes.withColumn("last_day", last_day), batch, base)
 
-    def _stored_pieces(self, trades: DataFrame, base: Version) -> DataFrame:
-        """The stored sessions that the trades may extend or join, and the visits within them."""
+    def _with_stored_pieces(self, trades: DataFrame, base: Version) -> DataFrame:
+        """Add the stored sessions that the trades may extend or join, and the visits in those."""
         earliest, latest = F.col("earliest"), F.col("latest")
+        trades = materialize(trades, since=(F.min("start") - self._gap).cast("date"))
         # A session only ever grows, so wherever an old row of it is near, its newer ones are too.
-        is_near = (F.col("session_end") + self._gap >= earliest) | F.col(KeyedTable.REMOVED)
-        changes = lookup_join(self._sessions.changes(base), _spans(trades), "wallet_address")
-        nearby = changes.where(is_near & (F.col("session_start") - self._gap <= latest))
+        nearby = (
+            _beside_spans(self._sessions.changes(base), "last_day", trades)
+            .where(F.col("session_end") + self._gap >= earliest)
+            .where(F.col("session_start") - self._gap <= latest)
+        )
         sessions = materialize(
             self._sessions.resolve(nearby)
             .withColumn("stored_start", F.col("session_start"))
             .withColumnsRenamed({"session_start": "start", "session_end": "end"})
-            .drop("contracts")
+            .drop("contracts", "last_day"),
+            since=F.min("start").cast("date"),
         )
         visits = (
-            lookup_join(self._visits.read(), _spans(sessions), "wallet_address")
+            _beside_spans(self._visits.read(), "day", sessions)
             .where(F.col("start").between(earliest, latest))
             .select(*POSITION, "start", F.col("start").alias("end"))
         )
-        return sessions.unionByName(visits, allowMissingColumns=True)
+        stored = sessions.unionByName(visits, allowMissingColumns=True)
+        return trades.unionByName(stored, allowMissingColumns=True)
 
     def _with_session_start(self, pieces: DataFrame) -> DataFrame:
         """Merge intervals: one starts a session if all before it ended more than a gap earlier."""
@@ -122,7 +127,10 @@ class LiveSessions:
         )
 
 
-def _spans(pieces: DataFrame) -> DataFrame:
-    return pieces.groupBy("wallet_address").agg(
+def _beside_spans(stored: DataFrame, day: str, pieces: DataFrame) -> DataFrame:
+    """The recent rows of the wallets among ``pieces``, beside each wallet's time span in them."""
+    spans = pieces.groupBy("wallet_address").agg(
         F.min("start").alias("earliest"), F.max("end").alias("latest")
     )
+    recent = stored.where(F.col(day) >= observed(pieces)["since"])
+    return lookup_join(recent, spans, "wallet_address", table_rows=row_count(pieces))

@@ -3,6 +3,8 @@
 Each batch is aggregated within its tasks first, and only the rows that it changes are written.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,11 +19,16 @@ from tradetape.functions.trades import (
     trade_hour,
 )
 from tradetape.reports.wallets import scorecard_from_totals
-from tradetape.sources.versioned import KeyedTable
-from tradetape.streaming.batches import first_sightings, store_stream, with_first_sightings
+from tradetape.sources.keyed import KeyedTable
+from tradetape.streaming.batches import (
+    LiveTable,
+    first_sightings,
+    store_stream,
+    with_first_sightings,
+)
 
 
-class LiveTotals:
+class LiveTotals(LiveTable):
     """A stored table at ``path`` that a streaming aggregation keeps current."""
 
     KEYS: list[str]
@@ -30,17 +37,15 @@ class LiveTotals:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, self.KEYS, self.SCHEMA)
 
-    def follow(self, trades: DataFrame, checkpoint: str, until_idle: bool = False) -> StreamingQuery:
-        """Start updating the table from a stream of ledger rows, which may come in any order."""
+    def follow(self, trades: DataFrame, checkpoint: str, until_idle=False) -> StreamingQuery:
         return store_stream(self.aggregate(trades), self._table, checkpoint, until_idle)
 
     def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
         return self._table.read()
 
+    @abstractmethod
     def aggregate(self, trades: DataFrame) -> DataFrame:
         """The table's rows for ``trades``, which can be a stream or a table."""
-        raise NotImplementedError
 
 
 class LiveScorecard(LiveTotals):

@@ -1,19 +1,18 @@
 """Trailing PnL and ROI on a stream, where old trades age out as newer ones move time on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tradetape.functions.times import time_literal
 from tradetape.functions.trades import is_buy, is_sell, sol_total, trade_date
 from tradetape.reports.wallets import HORIZONS, in_horizon, pnl_columns, roi_columns
 from tradetape.sources.versioned import Batch, VersionedTable
-from tradetape.streaming.batches import for_each_batch
-from tradetape.workspace import materialize
+from tradetape.streaming.batches import MergedTable
+from tradetape.workspace import materialize, observed
 
 _TRADES = """
     wallet_address string, timestamp timestamp_ntz, action string, amount_sol decimal(12,6),
@@ -21,7 +20,7 @@ _TRADES = """
 """
 
 
-class LiveTrailingReport:
+class LiveTrailingReport(MergedTable):
     """Each wallet's trailing PnL and ROI as of the newest trade of any wallet, stored at ``path``.
 
     The report keeps its exact sums. A batch adds its own trades to them, and takes out the earlier
@@ -37,23 +36,21 @@ class LiveTrailingReport:
             *[f"{name} decimal(38,2)" for name in self._shown],
             *[f"{name} decimal(38,6)" for name in self._sums],
         ]
-        self._report = VersionedTable(spark, f"{path}/report", StructType.fromDDL(",".join(columns)))
+        schema = StructType.fromDDL(",".join(columns))
+        self._report = VersionedTable(spark, f"{path}/report", schema)
         self._recent = VersionedTable(
             spark, f"{path}/trades", StructType.fromDDL(_TRADES), "trade_date"
         )
 
-    def follow(self, trades: DataFrame, checkpoint: str, until_idle: bool = False) -> StreamingQuery:
-        """Start publishing the report after each batch of ledger rows, which may be in any order."""
-        return for_each_batch(trades, self.update, checkpoint, until_idle)
-
     def read(self) -> DataFrame:
         """The report as of the last finished batch."""
         return self._report.read().select("wallet_address", "as_of", *self._shown)
 
     def update(self, trades: DataFrame, batch: Batch) -> None:
         """Take in one batch. The report is written first, as it must not find the batch stored."""
-        trades = materialize(trades.select("wallet_address", "timestamp", "action", "amount_sol"))
-        newest = trades.agg(F.max("timestamp")).first()[0]
+        trades = trades.select("wallet_address", "timestamp", "action", "amount_sol")
+        trades = materialize(trades, newest=F.max("timestamp"))
+        newest = observed(trades)["newest"]
         if newest is None:
             return
         base = self._report.current()
@@ -88,8 +85,10 @@ class LiveTrailingReport:
         by_day = counted.withColumn("trade_date", trade_date()).hint("rebalance", "trade_date")
         self._recent.append(by_day, batch)
 
-    def _amounts(self, trades: DataFrame, amount: Column, applies_to) -> DataFrame:
-        """Each trade's ``amount`` under the sums of its side, in the horizons that it applies to."""
+    def _amounts(
+        self, trades: DataFrame, amount: Column, applies_to: Callable[[int], Column]
+    ) -> DataFrame:
+        """Each trade's ``amount`` under the sums of its side, in the horizons it applies to."""
         amounts = [
             F.when(applies_to(n) & side, amount)
             for n in self._horizons

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradetape.operators.skew import lookup_join
 from tradetape.schemas import ALERT_FIELDS, SOL_TOTAL, TICKER_LENGTH
 from tradetape.sources.ledger import new_messages_only
-from tradetape.workspace import materialize
+from tradetape.workspace import materialize, row_count
 
 # What a single row can be flagged for. A null number breaks no range.
 ROW_RULES = {
@@ -30,8 +30,8 @@ def audit_findings(ledger: DataFrame) -> DataFrame:
     broken = F.array(*[F.when(F.expr(condition), rule) for rule, condition in ROW_RULES.items()])
     own = ledger.select("id", "wallet_address", F.explode(broken).alias("rule"))
     with_message = ledger.select("id", "wallet_address", "message_id").dropna(subset="message_id")
-    repeated_ids = with_message.groupBy("message_id").count().where("count > 1")
-    repeats = lookup_join(with_message, repeated_ids, "message_id", "left_semi")
+    repeated_ids = materialize(with_message.groupBy("message_id").count().where("count > 1"))
+    repeats = lookup_join(with_message, repeated_ids, "message_id", "semi", row_count(repeated_ids))
     return own.where(F.col("rule").isNotNull()).union(
         repeats.select("id", "wallet_address", F.lit(REPEATED_MESSAGE_ID))
     )

@@ -3,7 +3,7 @@
 from collections import Counter
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetape.errors import StorageError
@@ -17,14 +17,16 @@ def compact(ledger: Ledger) -> list[date]:
     """Rewrite every day that has more files than its rows need, and return those days.
 
     The new files take the place of the old ones all at once, and only after they were read back and
-    found to hold the same rows. A stop before that leaves the ledger as it was.
+    found to hold the same rows. A stop before that leaves the ledger as it was. The listener can
+    keep adding trades meanwhile.
     """
     base = ledger.current()
     stored = ledger.read(base)
     files = files_per_day(stored)
     fragmented = [day for day, count in files.items() if count > 1]
     before = _fingerprints(stored.where(F.col("trade_date").isin(fragmented)))
-    needed = plan_files(ledger.spark, {day: rows for day, (rows, _) in before.items()})
+    day_rows = {day: rows for day, (rows, _) in before.items()}
+    needed = plan_files(ledger.spark, day_rows)
     days = sorted(day for day in needed if needed[day] < files[day])
     if not days:
         return []
@@ -34,7 +36,7 @@ def compact(ledger: Ledger) -> list[date]:
             raise StorageError(f"Compacting {ledger.path} would change rows; nothing was replaced")
 
     rows = stored.where(F.col("trade_date").isin(days))
-    ledger.replace_partitions(spread_over_files(rows, needed), base, check)
+    ledger.replace_partitions(spread_over_files(rows, day_rows), base, check)
     return days
 
 
@@ -50,7 +52,7 @@ def day_summary(ledger: Ledger, earlier: Version) -> DataFrame:
     before, after = files_per_day(ledger.read(earlier)), files_per_day(stored)
     days = F.lit(sorted(after)).cast("array<date>")
 
-    def files(counts: Counter[date]):
+    def files(counts: Counter[date]) -> Column:
         numbers = F.lit([counts[day] for day in sorted(after)]).cast("array<bigint>")
         return F.map_from_arrays(days, numbers)[F.col("trade_date")]
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tradetape.functions.trades import last_row
-from tradetape.sources.versioned import Batch, KeyedTable
-from tradetape.streaming.batches import for_each_batch
+from tradetape.sources.keyed import KeyedTable
+from tradetape.sources.versioned import Batch
+from tradetape.streaming.batches import MergedTable
 from tradetape.workspace import materialize
 
 _SCHEMA = """
@@ -17,7 +17,7 @@ _SCHEMA = """
 """
 
 
-class WalletDirectory:
+class WalletDirectory(MergedTable):
     """The directory at ``path``; the first load creates it.
 
     It keeps the place in the trade order of each alias, so that loads may come in any order.
@@ -26,7 +26,7 @@ class WalletDirectory:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, ["wallet_address"], _SCHEMA)
 
-    def merge(self, load: DataFrame, batch: Batch) -> None:
+    def update(self, trades: DataFrame, batch: Batch) -> None:
         """Insert the unseen wallets of some ledger rows and update the known ones.
 
         ``batch`` names the load and is saved with its effect, so it counts once however often it
@@ -36,7 +36,7 @@ class WalletDirectory:
         if base.stored_in(batch):
             return
         seen = materialize(
-            load.groupBy("wallet_address").agg(
+            trades.groupBy("wallet_address").agg(
                 last_row("wallet_alias").alias("last"),
                 F.min("timestamp").alias("first_seen"),
                 F.count("*").alias("trades"),
@@ -53,10 +53,6 @@ class WalletDirectory:
         )
         self._table.upsert(merged, batch, base)
 
-    def follow(self, trades: DataFrame, checkpoint: str, until_idle: bool = False) -> StreamingQuery:
-        """Start merging each batch of a stream of ledger rows."""
-        return for_each_batch(trades, self.merge, checkpoint, until_idle)
-
     def read(self) -> DataFrame:
         """Each wallet with its latest alias, when it was first and last seen, and its trades."""
         return self._table.read().select(

@@ -1,4 +1,4 @@
-"""Corrections of a ledger: trades that were stored twice, and market caps that were never scaled."""
+"""Corrections of a ledger: trades that were stored twice, and market caps that were not scaled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,14 +6,9 @@ from pyspark.sql import functions as F
 from tradetape.functions.times import SECOND, duration, micros_between
 from tradetape.functions.trades import POSITION, TRADE_ORDER
 from tradetape.operators.ordered import LAST, MAX, OrderedGroups, before, so_far
-from tradetape.sources.ledger import (
-    STORED_LEDGER,
-    Ledger,
-    count_by_day,
-    plan_files,
-    spread_over_files,
-)
-from tradetape.workspace import materialize
+from tradetape.operators.skew import broadcast_if_small, lookup_join
+from tradetape.sources.ledger import STORED_LEDGER, Ledger, days_of, spread_over_files
+from tradetape.workspace import materialize, row_count
 
 SAME_TRADE = [*POSITION, "action", "amount_sol"]
 
@@ -40,7 +35,7 @@ def repeated_trades(ledger: DataFrame, within_seconds: int = 10) -> DataFrame:
 def copy_without_repeats(ledger: DataFrame, copy_path: str) -> DataFrame:
     """Write a new ledger without the :func:`repeated_trades`, and return those."""
     repeats = materialize(repeated_trades(ledger))
-    Ledger.from_rows(ledger.join(repeats, "id", "left_anti"), copy_path)
+    Ledger.from_rows(ledger.join(broadcast_if_small(repeats), "id", "left_anti"), copy_path)
     return repeats
 
 
@@ -55,20 +50,22 @@ def repair_market_caps(ledger: Ledger, trades: DataFrame) -> DataFrame:
     base = ledger.current()
     stored = ledger.read(base)
     caps = trades.where(F.col("true_cap").isNotNull()).select("message_id", "true_cap")
+    from_messages = stored.where(F.col("message_id").isNotNull())
+    old_caps = from_messages.select("id", "message_id", "trade_date", "market_cap")
     updates = materialize(
-        stored.join(caps, "message_id")
+        lookup_join(old_caps, caps, "message_id", table_rows=row_count(trades))
         .where(~F.col("market_cap").eqNullSafe(F.col("true_cap")))
         .select("id", "trade_date", "true_cap")
     )
     days = [day for (day,) in updates.select("trade_date").distinct().collect()]
     if days:
         affected = stored.where(F.col("trade_date").isin(days))
-        files = plan_files(ledger.spark, count_by_day(affected))
+        day_rows = {day: totals.rows for day, totals in days_of(affected).items()}
         repaired = (
-            affected.join(updates.drop("trade_date"), "id", "left")
+            affected.join(broadcast_if_small(updates).drop("trade_date"), "id", "left")
             .withColumn("market_cap", F.coalesce("true_cap", "market_cap"))
             .select(STORED_LEDGER.names)
         )
-        ledger.replace_partitions(spread_over_files(repaired, files), base)
+        ledger.replace_partitions(spread_over_files(repaired, day_rows), base)
     ledger.insert(trades.withColumn("market_cap", F.col("true_cap")), ["timestamp"])
     return updates.select("id")

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from tradetape.errors import SettingsError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What was measured while each stored result was written.
+_OBSERVED: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -33,28 +38,44 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once for all later uses, and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
+def materialize(rows: DataFrame, **metrics: Column) -> DataFrame:
+    """Compute ``rows`` once for all later uses, and cut their lineage.
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, counting the rows in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count("*").alias("rows")))
-    return stored, observation.get["rows"]
+    :param metrics: aggregates to compute in the same pass, for :func:`observed`.
+    """
+    shared_folder(rows.sparkSession)
+    return _store(rows, lambda watched: watched.checkpoint(), metrics)
 
 
-def write_step(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Store the state of an iterative job as a table, computing ``metrics`` in the same pass.
+def write_step(rows: DataFrame, **metrics: Column) -> DataFrame:
+    """Like :func:`materialize`, but as a table. For the state of an iterative job.
 
     A checkpoint inherits the size estimate of its plan, which multiplies from one iteration to the
     next. A written table has its true size, so each iteration's joins are planned on facts.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
+
+    def write(watched: DataFrame) -> DataFrame:
+        watched.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return _store(rows, write, metrics)
+
+
+def observed(stored: DataFrame) -> dict:
+    """The metrics that were computed while these rows were stored, by name."""
+    return _OBSERVED[stored].get
+
+
+def row_count(rows: DataFrame) -> int:
+    """The number of rows. For rows that were stored here, finding it takes no job."""
+    return observed(rows)["rows"] if rows in _OBSERVED else rows.count()
+
+
+def _store(rows: DataFrame, save: Callable[[DataFrame], DataFrame], metrics: dict) -> DataFrame:
     observation = Observation()
     measures = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
-    rows.observe(observation, *measures).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get
+    stored = save(rows.observe(observation, *measures))
+    _OBSERVED[stored] = observation
+    return stored
