@@ -23,6 +23,7 @@ from tests.builders import (
 )
 
 SECOND_CHANNEL, UNKNOWN_CHANNEL = 3, 404
+CHANNEL_IDS = [CHANNEL] * 7 + [OTHER_CHANNEL, SECOND_CHANNEL, UNKNOWN_CHANNEL]
 
 # Ends of months, weeks and horizons, and an hour that does not exist in the tests' time zone.
 MOMENTS = [
@@ -42,9 +43,14 @@ AMOUNTS = [1, 1, 1, 2.005, 0.005, 0.000001, 0, -3, 7.25, 40, 999999.999999]
 
 NUMBER_TEXTS = [
     *[None, "", "0", "-0.00", "0.0000001", "0.0000005", "1,234.5", "+2.25", "-.5", "5.", "999.995"],
-    *["999999.9999995", "1" * 45, "0." + "3" * 45, ",", ".", "1.2.3", "1e3", " 1", "1\n", "１", "NaN"],
+    *["999999.9999995", "1" * 45, "0." + "3" * 45],
+    *[",", ".", "1.2.3", "1e3", " 1", "1\n", "１", "NaN"],
 ]
 CAP_TEXTS = [None, "", "950.25", "1.5M", "500K", "1,000.5K", "n/a", "1234567890123456789.5K"]
+TOKEN_AMOUNTS = [
+    "",
+    *[f" for **{text}** **[TOK](u)**" for text in ("100", "100", "50", "50", "1,000.5", "0", ",")],
+]
 ALERT_CHANGES = [
     *[()] * 14,
     ("**#TOK**", "**#BUYBACK**"),
@@ -78,7 +84,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     ]
     return {
         "wallet_transactions": with_ids([*_trades(dice), *_copy_traders()]),
-        "message_history": _messages(dice),
+        "message_history": [*_messages(dice), message(200, alert("alice", "BUYER"))],
         "live_messages": _messages(dice),
         "message_lines": _lines(dice),
         "staged_trades": _staged(dice),
@@ -137,6 +143,7 @@ def _description(dice: random.Random) -> str | None:
         *(TOKEN, TOKEN[:-1] + dice.choice("012")),
         *("1,234.5", dice.choice(["1,234.5", "2", "0.0000001"])),
         *("950.25", dice.choice(["950.25", "0.5", "1.5M", "9.999995K", "1.2B", "9" * 17 + ".5K"])),
+        *(".00)", ".00)" + dice.choice(TOKEN_AMOUNTS)),
         *dice.choice(ALERT_CHANGES),
     )
 
@@ -148,7 +155,7 @@ def _messages(dice: random.Random) -> list[dict]:
         row = message(
             message_id,
             *[_description(dice) for _ in range(dice.choice([0, 1, 1, 1, 2, 4]))],
-            channel_id=dice.choice([CHANNEL] * 7 + [OTHER_CHANNEL, SECOND_CHANNEL, UNKNOWN_CHANNEL]),
+            channel_id=dice.choice(CHANNEL_IDS),
             author_id=dice.choice([POSTER] * 5 + [LISTENER]),
             created_at=_moment(dice).replace(tzinfo=UTC),
             ingest_seq=dice.randrange(200),

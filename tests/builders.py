@@ -24,7 +24,7 @@ START = datetime(2024, 1, 10)
 
 CHANNEL_ROWS = [
     {"channel_id": CHANNEL, "channel_name": "alerts", "watched": True, "listener_id": LISTENER},
-    {"channel_id": OTHER_CHANNEL, "channel_name": "chat", "watched": False, "listener_id": LISTENER},
+    {"channel_id": OTHER_CHANNEL, "channel_name": "fun", "watched": False, "listener_id": LISTENER},
 ]
 TABLE_SCHEMAS = {
     "wallet_transactions": schemas.LEDGER,

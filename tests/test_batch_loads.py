@@ -24,7 +24,8 @@ from tradetape.errors import SettingsError
 from tradetape.functions.times import naive_utc
 from tradetape.ingest.backfill import append_staged, backfill, backfill_older, saved_cursor
 from tradetape.ingest.loading import LoadReport, load_messages
-from tradetape.ingest.rules import BACKFILL
+from tradetape.ingest.recovery import replay_rejected
+from tradetape.ingest.rules import BACKFILL, LIVE
 from tradetape.schemas import STAGED_TRADES
 from tradetape.sources.ledger import Ledger
 from tradetape.sources.versioned import VersionedTable
@@ -55,12 +56,13 @@ def test_a_backfill_accounts_for_everything_and_a_second_adds_nothing(spark, his
     skipped = {"malformed_number": 1, "no_embeds": 1}
     assert report == LoadReport(5, {"saved": 3, "duplicate": 2, **skipped})
     assert dict(log.read().groupBy("outcome").count().collect()) == report.outcomes
-    assert [row.description for row in log.read().dropna(subset="description").collect()] == [MALFORMED]
+    assert log.read().select("description").dropna().collect() == [(MALFORMED,)]
 
     rows = sorted(ledger.read().collect())
     assert len({uuid.UUID(row.id) for row in rows}) == 3
     assert {row.wallet_alias for row in rows} == {"alice"}
-    assert backfill(history, channel_frame(spark), ledger.path).outcomes == {"duplicate": 5, **skipped}
+    again = backfill(history, channel_frame(spark), ledger.path)
+    assert again.outcomes == {"duplicate": 5, **skipped}
     assert sorted(ledger.read().collect()) == rows
 
 
@@ -106,3 +108,18 @@ def test_a_direct_load_is_dated_now_and_quarantines_raw_rejects_once(spark, tmp_
     assert timedelta(0) < naive_utc() - stored.timestamp < timedelta(minutes=10)
     (rejected,) = VersionedTable(spark, quarantine).read().collect()
     assert (rejected.stage_id, rejected.pnl, rejected.verdict) == (1, "+-1", "malformed_number")
+
+
+def test_a_replay_recovers_other_layouts_once_but_no_bad_values(spark, tmp_path):
+    strays = [("\n", "\r\n"), ("[TX]", "🧾 [TX]"), ("SELL", "Sell"), ("1,234.5", "１,２３４.５")]
+    messages = [
+        *[message(number, alert(*stray)) for number, stray in enumerate(strays, 1)],
+        message(5, "a transfer", ALERT),
+        message(6, MALFORMED),
+        message(7, alert(*strays[0]), ALERT),
+    ]
+    ledger = Ledger(spark, tmp_path)
+    log = load_messages(message_frame(spark, messages), ledger, LIVE).outcomes()
+    assert [replay_rejected(log, ledger).count() for _ in range(2)] == [5, 0]
+    assert stored_ids(ledger) == [1, 2, 3, 4, 5, 7]
+    assert ledger.read().drop("id", "message_id").distinct().count() == 1

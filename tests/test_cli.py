@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tests.builders import ALERT, CHANNEL_ROWS, alert, land, message, staged
+from tests.compare import assert_same_frames
 from tradetape.cli import main
 from tradetape.schemas import CHANNELS, MESSAGES, STAGED_TRADES
 from tradetape.sources.ledger import Ledger
@@ -56,13 +57,30 @@ def test_the_life_of_a_ledger(spark, run, tmp_path):
     assert "Updated 1 rows" in run(f"repair-caps {SOURCE} --ledger @ledger")
     assert "sell_with_market_cap" in run("audit --ledger @ledger --output @findings")
     assert "4936.50" in run("report --ledger @ledger --output @reports --as-of 2024-01-11")
-    run("follow --table directory --ledger @ledger --output @who --checkpoint @following --until-idle")
+    run("follow --table directory --ledger @ledger --output @who --checkpoint @seen --until-idle")
+    assert "alice" in run("show-live --table directory --input @who")
+    assert "4938.00" in run("query --name wallet_scorecard --data @")
     assert WalletDirectory(spark, tmp_path / "who").read().first().trades == 5
 
     run("to-database --ledger @ledger --url jdbc:derby:memory:life;create=true")
     run("from-database --ledger @copy --url jdbc:derby:memory:life")
-    original, copy = (Ledger(spark, tmp_path / name).read().collect() for name in ("ledger", "copy"))
-    assert sorted(copy) == sorted(original)
+    original, copy = (Ledger(spark, tmp_path / name).read() for name in ("ledger", "copy"))
+    assert_same_frames(copy, original)
+
+
+def test_a_listener_logs_alerts_and_compacts_and_its_log_can_be_replayed(spark, run, tmp_path):
+    land(tmp_path / "history", [message(number, ALERT) for number in range(10, 20)], MESSAGES)
+    arrivals = [message(20, alert("SELL", "BUY")), message(21, alert("SELL", "sell"))]
+    land(tmp_path / "feed", arrivals, MESSAGES)
+    run(f"backfill {SOURCE} --ledger @ledger")
+    run(
+        "listen --feed @feed --channels @channels --ledger @ledger --checkpoint @listening "
+        "--outcomes @outcomes --alerts @alerts --compact-every 1 --until-idle"
+    )
+    assert len(Ledger(spark, tmp_path / "ledger").read().inputFiles()) == 1
+    run("show --input @alerts --save @exported")
+    assert [row.message_id for row in spark.read.parquet(f"{tmp_path}/exported").collect()] == [20]
+    assert "Recovered 1 trades" in run("replay --input @outcomes --ledger @ledger")
 
 
 def test_ready_made_queries_are_listed_and_run(spark, run, small_dir, tmp_path):
@@ -71,7 +89,7 @@ def test_ready_made_queries_are_listed_and_run(spark, run, small_dir, tmp_path):
     run(f"load-rows --input {small_dir}/wallet_transactions.parquet --ledger @ledger")
     run("report --ledger @ledger --output @reports")
     published = VersionedTable(spark, tmp_path / "reports/wallet_scorecard").read()
-    assert sorted(spark.read.parquet(f"{tmp_path}/scorecard").collect()) == sorted(published.collect())
+    assert_same_frames(spark.read.parquet(f"{tmp_path}/scorecard"), published)
 
 
 def test_a_bad_setting_is_one_line_and_a_failing_status(run):

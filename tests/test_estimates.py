@@ -84,7 +84,8 @@ def test_hold_quantiles(spark, data_dir):
 def test_hold_quantiles_of_busy_positions_even_if_few_of_their_trades_pair(spark):
     dice = np.random.default_rng(0)
     rows, seconds = [], {}
-    for token, sells_start in {"mixed": 0, "sold later": 10**6, "sold earlier": -99 * 10**4}.items():
+    starts = {"mixed": 0, "sold later": 10**6, "sold earlier": -99 * 10**4}
+    for token, sells_start in starts.items():
         buys = dice.integers(10**6, size=2500)
         sells = dice.integers(10**6, size=2000) + sells_start
         rows += [trade("A", token, "BUY", 1, int(at)) for at in buys]

@@ -21,7 +21,7 @@ READABLE = [
     f" {LINE}\r",
     LINE.replace('{"m', '{"extra":[1,{"a":null}],"m'),
     LINE.replace('"5"', '"\\u0035"').replace("author_id", "\\u0061uthor_id"),
-    *[LINE.replace(EMBEDS, embeds) for embeds in ("null", "[]", '[{"description":null,"n":1e999}]')],
+    *[LINE.replace(EMBEDS, text) for text in ("null", "[]", '[{"description":null,"n":1e999}]')],
     LINE.replace(f',"embeds":{EMBEDS}', ""),
     *[LINE.replace(TIME, time) for time in ("2024-02-29T23:59:59Z", "2024-01-01T00:00:00.1-23:59")],
 ]

@@ -42,7 +42,7 @@ def test_profit_is_predicted_from_the_past_alone(spark, medium_dir, tmp_path):
     assert area_under_curve(scored, "profitable") > 0.68
 
     past = until(wallet_transactions(spark, medium_dir), datetime(2024, 1, 12))
-    earlier = position_profit.position_profit_model(past, queries.PROFIT_CUTOFF, f"{tmp_path}/model")
+    earlier = position_profit.position_profit_model(past, queries.PROFIT_CUTOFF, f"{tmp_path}/fit")
     both = earlier.toArrow().to_pandas().merge(scored, on=["wallet_address", "contract_address"])
     assert len(both) > 100
     assert both.probability_x.tolist() == pytest.approx(both.probability_y.tolist(), abs=1e-6)
@@ -54,7 +54,8 @@ def test_dormancy_is_predicted_from_the_past_alone(spark, medium_dir, tmp_path):
         medium_dir,
         """
         SELECT wallet_address,
-               count(*) FILTER (timestamp >= '2023-12-18' AND timestamp < '2024-01-17') AS recent_trades,
+               count(*) FILTER (timestamp >= '2023-12-18' AND timestamp < '2024-01-17')
+                   AS recent_trades,
                NOT bool_or(timestamp >= '2024-01-17' AND timestamp < '2024-01-31') AS went_dormant
         FROM wallet_transactions GROUP BY ALL HAVING recent_trades > 0
         """,
@@ -80,17 +81,21 @@ def test_skill_is_the_exact_minimum(spark, awkward_dir):
     y = np.log((held.sol_sold / held.sol_bought).astype(float))
     wallets = pd.get_dummies(held.wallet_address, dtype=float)
     design = np.hstack([wallets, pd.get_dummies(held.contract_address, dtype=float)])
-    effects = np.linalg.solve(design.T @ design + 5 * np.eye(design.shape[1]), design.T @ (y - y.mean()))
+    penalty = 5 * np.eye(design.shape[1])
+    effects = np.linalg.solve(design.T @ design + penalty, design.T @ (y - y.mean()))
 
-    ratings = {row[0]: row[1:] for row in queries.wallet_skill_ratings(spark, awkward_dir).collect()}
+    rated = queries.wallet_skill_ratings(spark, awkward_dir).collect()
+    ratings = {row[0]: row[1:] for row in rated}
     assert set(ratings) == set(wallets)
     for wallet, effect in zip(wallets, effects, strict=False):
         own = y[held.wallet_address == wallet]
-        assert ratings[wallet] == pytest.approx((len(own), np.exp(own.mean()), np.exp(effect)), 1e-7)
+        expected = (len(own), np.exp(own.mean()), np.exp(effect))
+        assert ratings[wallet] == pytest.approx(expected, 1e-7)
 
 
 def test_influence_adds_up_to_one_and_grows_along_a_chain(spark, awkward_dir):
-    scores = dict(wallet_influence(spark, awkward_dir).select("wallet_address", "influence").collect())
+    wallets = wallet_influence(spark, awkward_dir)
+    scores = dict(wallets.select("wallet_address", "influence").collect())
     assert sum(scores.values()) == pytest.approx(1)
     assert scores["chain5"] > scores["chain6"] > scores["chain7"]
 
@@ -110,15 +115,16 @@ def test_segments_explain_half_of_the_variance(spark, medium_dir):
 
 def test_fewer_styles_than_segments(spark):
     rows = [trade(wallet, "X", "BUY", 1 if wallet < "C" else 50) for wallet in "ABC"]
-    found = dict(wallet_segments(ledger_frame(spark, rows)).select("wallet_address", "segment").collect())
+    wallets = wallet_segments(ledger_frame(spark, rows))
+    found = dict(wallets.select("wallet_address", "segment").collect())
     assert found["A"] == found["B"] != found["C"]
 
 
 @pytest.mark.parametrize("folder, lift", [("medium_dir", 1.8), ("awkward_dir", 0)])
 def test_recommendations_are_whole_and_beat_popularity(spark, request, folder, lift):
     data_dir = request.getfixturevalue(folder)
-    buys = run_sql(data_dir, "FROM wallet_transactions WHERE action = 'BUY' ORDER BY id").to_pandas()
-    owned = buys.groupby("wallet_address").contract_address.unique().map(list)
+    buys = run_sql(data_dir, "FROM wallet_transactions WHERE action = 'BUY' ORDER BY id")
+    owned = buys.to_pandas().groupby("wallet_address").contract_address.unique().map(list)
     hidden = {wallet: tokens.pop(0) for wallet, tokens in owned.items() if len(tokens) >= 5}
     buyers = Counter(token for tokens in owned for token in tokens)
     chart = sorted(buyers, key=lambda token: (-buyers[token], token))
@@ -130,7 +136,8 @@ def test_recommendations_are_whole_and_beat_popularity(spark, request, folder, l
         candidates = [token for token in chart if token not in owned[wallet]]
         found_by_popularity += hidden[wallet] in candidates[:10]
         assert sorted(offered.place) == list(range(1, len(candidates[:10]) + 1))
-        assert offered.contract_address.is_unique and offered.contract_address.isin(candidates).all()
+        assert offered.contract_address.is_unique
+        assert offered.contract_address.isin(candidates).all()
         assert (offered.is_hidden == (offered.contract_address == hidden[wallet])).all()
     assert result.is_hidden.sum() >= lift * found_by_popularity
 
@@ -140,14 +147,25 @@ def test_communities_split_the_same_tokens_by_time_despite_a_wallet_that_is_ever
     for crew, starts in (("early", 0), ("late", 10 * DAY)):
         for token in range(6):
             for member, wallet in enumerate(["bot", *[f"{crew} {n}" for n in range(5)]]):
-                rows.append(trade(wallet, f"T{token}", "BUY", 1, starts + token * DAY + member * 600))
-    found = {row.wallet_address: row for row in wallet_communities(ledger_frame(spark, rows)).collect()}
-    early, late = ({found[f"{crew} {n}"].community_id for n in range(5)} for crew in ("early", "late"))
+                at = starts + token * DAY + member * 600
+                rows.append(trade(wallet, f"T{token}", "BUY", 1, at))
+    wallets = wallet_communities(ledger_frame(spark, rows)).collect()
+    found = {row.wallet_address: row for row in wallets}
+    early = {found[f"early {n}"].community_id for n in range(5)}
+    late = {found[f"late {n}"].community_id for n in range(5)}
     assert len(found) == 12 and len(early) == len(late) == 1 and early != late
     assert found["early 0"].cohesion == 1
     assert found["loner"] == ("loner", "loner", 1, 2, 0)
 
 
+def test_communities_do_not_depend_on_how_the_work_is_spread(spark, awkward_dir, request):
+    ledger = wallet_transactions(spark, awkward_dir)
+    plain = wallet_communities(ledger, sweeps=2).collect()
+    request.getfixturevalue("everything_is_hot")
+    assert sorted(wallet_communities(ledger, sweeps=2).collect()) == sorted(plain)
+    assert len(plain) == ledger.select("wallet_address").distinct().count()
+
+
 def test_only_a_token_with_all_signs_of_a_scheme_scores(spark):
     def market(token: str, entry_gap: int, early_exit: int, later_exit: int) -> list[dict]:
         rows = []
@@ -164,7 +182,8 @@ def test_only_a_token_with_all_signs_of_a_scheme_scores(spark):
         *market("everybody loses", 5, 2, 2),
         trade("W0", "one buyer", "BUY", 0),
     ]
-    scores = {row.contract_address: row for row in pump_scheme_scores(ledger_frame(spark, rows)).collect()}
+    tokens = pump_scheme_scores(ledger_frame(spark, rows)).collect()
+    scores = {row.contract_address: row for row in tokens}
     scheme = scores.pop("scheme")
     assert (scheme.coordination, scheme.exit_share, scheme.transfer) == (1, 1, 0.8)
     assert scheme.pump_score > 0.7
@@ -182,4 +201,5 @@ def test_alerts_of_one_new_layout_form_one_group_that_names_the_changed_line(spa
     new, overflowing = sorted(alert_layouts(message_frame(spark, messages * 2)).collect())
     assert (new.alerts, new.accepted_alerts, new.missing_fields) == (3, 0, "contract_address")
     assert (new.unknown_lines, new.example) == ("🧾 [TX](u)", changed[0])
-    assert (overflowing.alerts, overflowing.accepted_alerts, overflowing.unknown_lines) == (1, 1, None)
+    assert (overflowing.alerts, overflowing.accepted_alerts) == (1, 1)
+    assert overflowing.unknown_lines is None

@@ -21,13 +21,21 @@ from tradetape.operators.skew import HotKeys
 def skewed(spark):
     dice = random.Random(1)
     keys = ["hot"] * 6 + ['"quoted"\n'] * 4 + [None] * 4 + ["a", "z"]
+    times = [None, 1, 1, 1, 2]
     rows = [
-        (dice.choice(keys), dice.choice([None, 1, 1, 1, 2]), n, dice.choice([None, None, n % 7 - 3]))
+        (dice.choice(keys), dice.choice(times), n, dice.choice([None, None, n % 7 - 3]))
         for n in range(500)
     ]
     return spark.createDataFrame(rows, "key string, time int, id int, value int")
 
 
+@pytest.fixture(params=["broadcast", "salted"])
+def both_plans(request):
+    """Run a test with the plans for small graphs, and again with those for large ones."""
+    if request.param == "salted":
+        request.getfixturevalue("everything_is_hot")
+
+
 def test_every_scan_equals_its_window(skewed, everything_is_hot):
     groups = OrderedGroups.of(skewed, ["key"], ["time", "id"])
     scans = {
@@ -83,7 +91,7 @@ def test_overlapping_pairs_equal_brute_force(spark, everything_is_hot, needed):
     )
     common = {(a, b): sets[a] & sets[b] for a, b in permutations(sets, 2)}
     assert sorted(pairs.collect()) == [
-        (*pair, len(groups), sum(groups)) for pair, groups in common.items() if len(groups) >= needed
+        (*pair, len(both), sum(both)) for pair, both in common.items() if len(both) >= needed
     ]
 
 
@@ -95,7 +103,7 @@ def test_a_group_that_holds_every_item_is_not_paired_up(spark):
     assert pairs.count() == 100_000
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, both_plans):
     edges = [(n, n + 1) for n in range(300)] + [(n, 1000) for n in range(1001, 1050)] + [(-1, -2)]
     labels = graph.connected_components(spark.createDataFrame(edges, "source int, target int"))
     component = dict(labels.collect())
@@ -107,7 +115,7 @@ def random_edges(seed: int, nodes: int, count: int) -> list[tuple[int, int]]:
     return random.Random(seed).sample(list(permutations(range(nodes), 2)), count)
 
 
-def test_page_rank_equals_the_power_method(spark):
+def test_page_rank_equals_the_power_method(spark, both_plans):
     edges = [(source, target, 1 + source % 3) for source, target in random_edges(2, 15, 30)]
     nodes = sorted({node for edge in edges for node in edge[:2]})
     moves = np.zeros((len(nodes), len(nodes)))
@@ -139,10 +147,11 @@ def test_nearest_sinks_equal_a_breadth_first_search(spark):
                 best[source] = min(best.get(source, through), through)
 
     found = graph.nearest_sinks(spark.createDataFrame(edges, "source int, target int")).collect()
-    assert {r.node: (r.hops, r.sink) for r in found} == {n: best.get(n, (None, None)) for n in nodes}
+    expected = {node: best.get(node, (None, None)) for node in nodes}
+    assert {row.node: (row.hops, row.sink) for row in found} == expected
 
 
-def test_two_way_effects_equal_the_normal_equations(spark):
+def test_two_way_effects_equal_the_normal_equations(spark, both_plans):
     dice = np.random.default_rng(4)
     cells = [(r, c) for r in range(25) for c in range(20) if r == 0 or dice.random() < 0.2]
     y = dice.normal(size=len(cells))

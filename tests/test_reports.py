@@ -65,7 +65,7 @@ def test_trailing_roi(ledger):
 
 
 def test_trailing_reports_look_back_from_now_over_any_horizons(spark):
-    rows = [trade("A", "X", "SELL", hours, naive_utc() - timedelta(hours=hours)) for hours in (47, 49)]
+    rows = [trade("A", "X", "SELL", age, naive_utc() - timedelta(hours=age)) for age in (47, 49)]
     report = wallets.trailing_pnl(ledger_frame(spark, rows), horizons=(2, 90))
     assert report.select("pnl_2d", "pnl_90d").collect() == [(47, 96)]
 

@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import ledger_frame, trade
+from tests.builders import land, ledger_frame, trade
 from tests.compare import assert_same_frames
 from tests.stops import Stop, stop_before_publishing
 from tradetape.errors import ConcurrentWriteError, SettingsError, StorageError
-from tradetape.schemas import LEDGER_COLUMNS
+from tradetape.schemas import LEDGER, LEDGER_COLUMNS
 from tradetape.sources import tables
 from tradetape.sources.jdbc import JdbcLedger
 from tradetape.sources.keyed import KeyedTable
@@ -60,6 +60,31 @@ def test_replacing_keeps_old_files_for_their_readers(spark, tmp_path):
     assert table.superseded_folders() == [f"{tmp_path}/version=1/kind=added"]
 
 
+def test_the_newest_version_is_found_however_many_there_are(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    for number in range(1, 19):
+        assert table.declare(LEDGER) == table.current().number == number
+
+
+def test_a_folder_with_other_data_is_not_taken_for_an_empty_table(spark, tmp_path):
+    land(tmp_path, [], LEDGER)
+    with pytest.raises(StorageError, match="something other"):
+        Ledger(spark, tmp_path).read()
+
+
+def test_a_rewrite_keeps_what_was_appended_meanwhile_and_yields_to_another(spark, tmp_path):
+    def rows(*numbers: int):
+        return spark.createDataFrame([(n, n % 2) for n in numbers], "id int, part int")
+
+    table = VersionedTable(spark, tmp_path, partition_by="part")
+    even, _ = table.version(table.append(rows(1, 2))).folders
+    table.append(rows(4))
+    table.rewrite([even], rows(20))
+    with pytest.raises(ConcurrentWriteError):
+        table.rewrite([even], rows(200))
+    assert ids(table) == [1, 4, 20]
+
+
 def test_a_table_without_schema_or_data_cannot_be_read(spark, tmp_path):
     with pytest.raises(StorageError, match="no table"):
         VersionedTable(spark, tmp_path).read()
@@ -101,6 +126,17 @@ def test_a_stored_message_is_found_under_any_date_among_many_id_ranges(spark, tm
     assert added == [n**3 for n in range(1, 40, 2)]
 
 
+def test_the_search_for_stored_messages_opens_only_days_that_can_hold_them(spark, tmp_path):
+    rows = [trade("A", "X", "BUY", 1, n * DAY / 10, message_id=n) for n in range(100)]
+    ledger = Ledger.from_rows(ledger_frame(spark, rows), tmp_path)
+    misdated = ledger_frame(spark, [trade("A", "X", "BUY", 1, 7 * DAY, message_id=500)])
+    ledger.insert(misdated, ["timestamp"])
+    found = ledger.read_messages_within([(12, 13), (400, 600)])
+    assert sorted(row.message_id for row in found.collect()) == [12, 13, 500]
+    days = {Path(file).parent.name for file in found.inputFiles()}
+    assert days == {"trade_date=2024-01-11", "trade_date=2024-01-17"}
+
+
 def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
     one = ledger_frame(spark, [trade("A", "X", "BUY", 1)])
     copies = one.withColumn("id", F.expr("explode(sequence(1, 800000))"))
@@ -141,7 +177,8 @@ def test_a_database_takes_each_id_and_message_once_and_keeps_values_exact(spark,
 def test_a_database_that_cannot_be_opened_is_a_clear_error(spark):
     # The password is made up for the test.
     database = JdbcLedger(spark, "jdbc:derby:memory:absent;password=made-up")
-    with pytest.raises(StorageError, match=r"Cannot open the database at jdbc:derby:memory:absent$"):
+    without_password = r"Cannot open the database at jdbc:derby:memory:absent$"
+    with pytest.raises(StorageError, match=without_password):
         database.read()
 
 

@@ -47,6 +47,10 @@ LIVE_TABLES = [
 ]
 
 
+def stopped_stream():
+    return pytest.raises(StreamingQueryException, match="Stop")
+
+
 @pytest.mark.parametrize("live_table, name, writes", LIVE_TABLES, ids=[t[1] for t in LIVE_TABLES])
 def test_batches_in_time_order_with_a_stop_after_each_write(
     spark, awkward_dir, tmp_path, live_table, name, writes
@@ -61,7 +65,7 @@ def test_batches_in_time_order_with_a_stop_after_each_write(
     for batch, stop_after in ((rows[:200], None), (rows[200:450], 1), (rows[450:], writes)):
         land(tmp_path / "feed", batch, LEDGER)
         if stop_after:
-            with stop_after_writes(stop_after), pytest.raises(StreamingQueryException, match="Stop"):
+            with stop_after_writes(stop_after), stopped_stream():
                 run()
         run()
     assert_matches_sql(table.read(), awkward_dir, sql_spec(name))
@@ -69,8 +73,8 @@ def test_batches_in_time_order_with_a_stop_after_each_write(
 
 def test_ledger_log_and_alerts_come_back_in_step_after_any_stop(spark, tmp_path):
     ledger = Ledger(spark, tmp_path / "ledger")
-    log, alerts = VersionedTable(spark, tmp_path / "log"), VersionedTable(spark, tmp_path / "alerts")
-    strong = spark.createDataFrame([(WALLET, 10, 60)], ["wallet_address", "total_sells", "win_rate"])
+    log, alerts = (VersionedTable(spark, tmp_path / name) for name in ("log", "alerts"))
+    strong = spark.createDataFrame([{"wallet_address": WALLET, "total_sells": 10, "win_rate": 60}])
     buy, a_year_ago = alert("SELL", "BUY"), datetime(2023, 1, 10, tzinfo=UTC)
     batches = [
         [message(1, buy)],
@@ -87,7 +91,7 @@ def test_ledger_log_and_alerts_come_back_in_step_after_any_stop(spark, tmp_path)
     for stop_after, batch in enumerate(batches, 1):
         land(tmp_path / "feed", batch, MESSAGES)
         alert_on_buys(strong, alerts)
-        with stop_after_writes(stop_after), pytest.raises(StreamingQueryException, match="Stop"):
+        with stop_after_writes(stop_after), stopped_stream():
             run()
         run()
     land(tmp_path / "feed", batches[0] + batches[1], MESSAGES)
@@ -115,7 +119,7 @@ def test_a_signal_follows_the_ledger_and_is_not_fooled_by_compaction(spark, tmp_
     def buyers_after(*wallets: str) -> list[tuple]:
         ledger.load(ledger_frame(spark, [trade(wallet, "X", "BUY", 1) for wallet in wallets]))
         compact(ledger)
-        clusters.follow(ledger.stream(), tmp_path / "checkpoint", until_idle=True).awaitTermination()
+        clusters.follow(ledger.stream(), tmp_path / "progress", until_idle=True).awaitTermination()
         return clusters.read().select("buyers", "buys").collect()
 
     assert buyers_after("A", "A", "B") == []

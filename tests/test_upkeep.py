@@ -20,9 +20,9 @@ from tradetape.upkeep.repairs import copy_without_repeats, repair_market_caps
 
 @pytest.fixture
 def fragmented(spark, awkward_dir, tmp_path) -> Ledger:
-    ledger = Ledger(spark, tmp_path)
+    ledger, rows = Ledger(spark, tmp_path), tables.wallet_transactions(spark, awkward_dir)
     for part in range(3):
-        ledger.load(tables.wallet_transactions(spark, awkward_dir).where(f"pmod(hash(id), 3) = {part}"))
+        ledger.load(rows.where(f"pmod(hash(id), 3) = {part}"))
     return ledger
 
 
@@ -40,6 +40,20 @@ def test_compaction_after_a_stop_keeps_every_row_in_one_file_a_day(spark, awkwar
     assert compaction.compact(fragmented) == []
 
 
+def test_late_trades_are_merged_without_rewriting_a_large_day(spark, tmp_path):
+    one = ledger_frame(spark, [trade("A", "X", "BUY", 1)])
+    many = one.withColumn("id", F.expr("explode(sequence(1, 250000))"))
+    ledger = Ledger.from_rows(many, tmp_path)
+    large_files = set(ledger.read().inputFiles())
+    for late in "abc":
+        ledger.load(one.withColumn("id", F.lit(late)))
+    assert compaction.compact(ledger) == [START.date()]
+    files = set(ledger.read().inputFiles())
+    assert large_files < files and len(files) == len(large_files) + 1
+    assert ledger.read().count() == 250_003
+    assert compaction.compact(ledger) == []
+
+
 def test_compaction_that_would_change_a_value_replaces_nothing(fragmented):
     before = fragmented.current()
 

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tradetape.catalog import ready_made_queries
 from tradetape.errors import TradetapeError
 from tradetape.ingest import backfill as loads
+from tradetape.ingest.recovery import replay_rejected
 from tradetape.plans.application import Settings, publish_reports, run_application
 from tradetape.reports.tokens import trades_with_true_cap
+from tradetape.reports.wallets import strong_wallets
 from tradetape.schemas import CHANNELS, LEDGER, STAGED_TRADES
 from tradetape.session import build_session
 from tradetape.sources.jdbc import JdbcLedger
@@ -53,6 +55,8 @@ OPTIONS = {
     "checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "until-idle": {"action": "store_true", "help": "stop once nothing new is waiting"},
     "outcomes": {"help": "folder for the log of why each embed was saved or skipped"},
+    "alerts": {"help": "folder for an alert on each buy by a wallet with a strong scorecard"},
+    "compact-every": {"type": int, "metavar": "BATCHES", "help": "compact the ledger this often"},
     "down-to": {"type": int, "default": loads.LOWEST_ID, "help": "the oldest message id to load"},
     "input": {"required": True, "help": "folder or file to read"},
     "output": {"required": True, "help": "folder to write to"},
@@ -82,13 +86,23 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _listen(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new messages into the ledger as they land."""
-    logs = [listener.log_outcomes(VersionedTable(spark, args.outcomes))] if args.outcomes else []
-    feed = stream_messages(spark, args.feed, args.format)
-    channels = _chosen(spark, args)
-    query = listener.listen(feed, channels, args.ledger, args.checkpoint, logs, args.until_idle)
+    feed, channels = stream_messages(spark, args.feed, args.format), _chosen(spark, args)
+    steps = [listener.compact_every(args.compact_every)] if args.compact_every else []
+    if args.outcomes:
+        steps.append(listener.log_outcomes(VersionedTable(spark, args.outcomes)))
+    if args.alerts:
+        strong = strong_wallets(Ledger(spark, args.ledger).read())
+        steps.append(listener.alert_on_buys(strong, VersionedTable(spark, args.alerts)))
+    query = listener.listen(feed, channels, args.ledger, args.checkpoint, steps, args.until_idle)
     query.awaitTermination()
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the trades of an outcome log's rejected alerts whose layout can be put right."""
+    added = replay_rejected(VersionedTable(spark, args.input).read(), Ledger(spark, args.ledger))
+    print(f"Recovered {added.count()} trades.")
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the scorecard, trailing PnL and trailing ROI of the ledger."""
     _show_reports(publish_reports(Ledger(spark, args.ledger), args.output, args.as_of))
@@ -169,18 +183,26 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    result = ready_made_queries()[args.name](spark, args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show()
+    _deliver(ready_made_queries()[args.name](spark, args.data), args)
+
+
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print or export what a stored table holds now: a ledger, a report, a log or a quarantine."""
+    _deliver(VersionedTable(spark, args.input).read(), args)
+
+
+def _show_live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print or export what a live table holds now."""
+    _deliver(LIVE_TABLES[args.table](spark, args.input).read(), args)
 
 
 _SOURCE = ("format", "channels", "channel")
+_FOLLOW_UPS = ("outcomes", "alerts", "compact-every")
 COMMANDS = {
     "backfill": (_backfill, ("history", *_SOURCE, "ledger", "outcomes")),
     "resume": (_resume, ("history", *_SOURCE, "ledger", "down-to")),
-    "listen": (_listen, ("feed", *_SOURCE, "ledger", "checkpoint", "outcomes", "until-idle")),
+    "listen": (_listen, ("feed", *_SOURCE, "ledger", "checkpoint", *_FOLLOW_UPS, "until-idle")),
+    "replay": (_replay, ("input", "ledger")),
     "report": (_report, ("ledger", "output", "as-of")),
     "run": (_run, ("history", "feed", *_SOURCE, "ledger", "checkpoint", "output", "as-of")),
     "follow": (_follow, ("table", "ledger", "output", "checkpoint", "until-idle")),
@@ -195,6 +217,8 @@ COMMANDS = {
     "repair-caps": (_repair_caps, ("history", *_SOURCE, "ledger")),
     "audit": (_audit, ("ledger", "output")),
     "query": (_query, ("name", "data", "save")),
+    "show": (_show, ("input", "save")),
+    "show-live": (_show_live, ("table", "input", "save")),
 }
 
 
@@ -239,6 +263,13 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> JdbcLedger:
     return JdbcLedger(spark, args.url, properties=properties)
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show()
+
+
 def _show_reports(reports: dict[str, DataFrame]) -> None:
     for name, report in reports.items():
         print(name)

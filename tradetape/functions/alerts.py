@@ -2,6 +2,7 @@
 
 from functools import reduce
 from operator import or_
+from string import digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,11 +26,23 @@ FIELD_PATTERNS = {
     "pnl": r"📈PnL: \*\*([0-9.+-]+)\*\* SOL",
 }
 
-# Wider readings of two fields, for the jobs that recover what ingest leaves out.
+# Wider readings of the alert, for the jobs that recover what ingest leaves out.
 FULL_MARKET_CAP_PATTERN = r"\*\*MC\*\*: \$([0-9]+\.[0-9]+[KMB]?)"
 ANY_PNL_PATTERN = r"[📈📉]PnL: \*\*([+-]?[0-9][0-9,]*\.?[0-9]*)\*\* SOL"
+TOKEN_AMOUNT_PATTERN = r"\*\*([0-9,]++\.?+[0-9]*+)\*\* \*\*\[(?!SOL\])"
+SELL_HEADLINE_PATTERN = r"\A[^A-Za-z0-9]*+SELL "
 SUFFIX_EXPONENTS = {"K": "E3", "M": "E6", "B": "E9"}
 
+# The known ways in which alerts stray from the layout, each with what puts it right: other line
+# ends, something else between the token and its link, and an action that is not in capitals.
+LAYOUT_REPAIRS = (
+    (r"\r\n", "\n"),
+    (r"`[^A-Za-z0-9`]*\[TX\]", "`\n\n[TX]"),
+    (r"\A([^A-Za-z0-9]*+)[Bb]uy ", "$1BUY "),
+    (r"\A([^A-Za-z0-9]*+)[Ss]ell ", "$1SELL "),
+)
+FULL_WIDTH_DIGITS = "０１２３４５６７８９"
+
 
 def is_non_trade(capitals: Column) -> Column:
     """Whether upper-cased text mentions a transfer or another non-trade, even inside a word."""
@@ -55,6 +68,24 @@ def true_market_cap(description: Column) -> Column:
 
 
 def any_pnl(description: Column) -> Column:
-    """The reported profit, also after a falling chart or with commas; null if it cannot be stored."""
+    """The reported profit, also after a falling chart or with commas; null if it does not fit."""
     number = F.regexp_extract(description, ANY_PNL_PATTERN, 1)
     return without_commas(number).try_cast(NUMBER_TYPES["pnl"])
+
+
+def token_amount(description: Column) -> Column:
+    """The number of tokens that were swapped for the SOL; null if the alert does not say."""
+    number = F.regexp_extract(description, TOKEN_AMOUNT_PATTERN, 1)
+    return without_commas(number).try_cast("decimal(28,6)")
+
+
+def announces_sell(description: Column) -> Column:
+    """Whether the alert's first word is SELL, whatever else its text contains."""
+    return description.rlike(SELL_HEADLINE_PATTERN)
+
+
+def in_usual_layout(description: Column) -> Column:
+    """The alert with the known deviations from its layout put right."""
+    for pattern, replacement in LAYOUT_REPAIRS:
+        description = F.regexp_replace(description, pattern, replacement)
+    return F.translate(description, FULL_WIDTH_DIGITS, digits)

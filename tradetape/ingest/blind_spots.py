@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradetape.functions.alerts import any_pnl
-from tradetape.functions.trades import is_sell, sol_total
+from tradetape.functions.alerts import announces_sell, any_pnl
+from tradetape.functions.trades import is_buy, is_sell, net_sol, sol_total, sol_where
 from tradetape.ingest.extract import ARRIVAL_ORDER, EMBED, distinct_deliveries, read_embeds
 from tradetape.ingest.rules import (
     BACKFILL,
@@ -79,6 +79,27 @@ def unread_pnl_recovery(history: DataFrame, channels: Sequence[Channel]) -> Data
     )
 
 
+def misread_sells(history: DataFrame, channels: Sequence[Channel]) -> DataFrame:
+    """The wallets with sells that are stored as buys, and what that does to their net SOL flow.
+
+    Ingest takes BUY anywhere in the text for the action, also inside a ticker or an alias.
+    """
+    is_misread = F.col("is_misread")
+    misread = (is_buy() & announces_sell(F.col("description"))).alias("is_misread")
+    return (
+        history_trades(history, channels, misread)
+        .groupBy("wallet_address")
+        .agg(
+            F.count("*").alias("trades"),
+            F.count_if(is_misread).alias("misread_sells"),
+            sol_where(is_misread).alias("misread_sol"),
+            net_sol().alias("stored_net_sol"),
+        )
+        .where(F.col("misread_sells") > 0)
+        .withColumn("true_net_sol", F.col("stored_net_sol") + 2 * F.col("misread_sol"))
+    )
+
+
 def lost_embed_trades(history: DataFrame, channels: Sequence[Channel]) -> DataFrame:
     """The distinct trades that share a delivery with the one that is stored, and so are lost."""
     identity = ["wallet_address", "contract_address", "action", "amount_sol"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradetape.functions.times import utc_time
 from tradetape.ingest import backfill as loads
-from tradetape.ingest import blind_spots, extract, feed_health, layouts
+from tradetape.ingest import blind_spots, extract, feed_health, layouts, recovery
 from tradetape.ingest.loading import OUTCOME_COLUMNS, judge_once, load_messages, outcome_log
 from tradetape.ingest.rules import BACKFILL, LIVE, admitted, first_trades
 from tradetape.schemas import NUMBER_TYPES, TRADE_COLUMNS
@@ -160,6 +160,12 @@ def unread_pnl_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return blind_spots.unread_pnl_recovery(history, tables.watched_channels(spark, data_dir))
 
 
+def misread_sells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per wallet, the sells that are stored as buys because their text contains BUY."""
+    history = tables.message_history(spark, data_dir)
+    return blind_spots.misread_sells(history, tables.watched_channels(spark, data_dir))
+
+
 def lost_embed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that are lost because a message stores only one."""
     history = tables.message_history(spark, data_dir)
@@ -170,3 +176,12 @@ def alert_layout_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layouts of the alerts that are rejected, in the history and the live feed together."""
     history = tables.message_history(spark, data_dir)
     return layouts.alert_layouts(history.unionByName(tables.live_messages(spark, data_dir)))
+
+
+def rejected_alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that a backfill rejects, but that a replay of its log adds to the ledger."""
+    channels = tables.watched_channels(spark, data_dir)
+    history = admitted(tables.message_history(spark, data_dir), channels, BACKFILL)
+    load = load_messages(history, empty_ledger(spark), BACKFILL)
+    log = publish(load.outcomes(), scratch_folder(spark, "outcomes"))
+    return recovery.replay_rejected(log, load.ledger).select(*TRADE_COLUMNS)

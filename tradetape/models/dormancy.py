@@ -17,7 +17,7 @@ TRAINING_SNAPSHOTS = 3
 
 
 def wallet_dormancy_model(ledger: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
-    """The chance that each wallet that is active at ``cutoff`` makes no trade in the next two weeks.
+    """The chance that each wallet active at ``cutoff`` makes no trade in the next two weeks.
 
     The model learns from earlier cutoffs whose two weeks were over by then. ``went_dormant`` is
     what really happened, to judge the ``probability`` by.
@@ -32,7 +32,7 @@ def wallet_dormancy_model(ledger: DataFrame, cutoff: datetime, model_path: str)
 
 
 def _snapshots(ledger: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
-    """For each cutoff, the active wallets with their recent activity and whether it then stopped."""
+    """For each cutoff, the active wallets, their recent activity and whether it then stopped."""
     age = F.col("age")
     past_days = F.when(age > 0, age / DAY)
     return (

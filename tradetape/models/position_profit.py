@@ -29,7 +29,7 @@ def position_profit_model(ledger: DataFrame, cutoff: datetime, model_path: str)
 
 
 def _openings(ledger: DataFrame, cutoff: Column) -> DataFrame:
-    """Each position's first buy, and whether the position is in profit now and was at the cutoff."""
+    """Each position's first buy, and whether it is in profit now and was at the cutoff."""
     flow_until_cutoff = F.when(F.col("timestamp") < cutoff, sol_flow())
     return (
         ledger.groupBy(POSITION)

@@ -13,7 +13,15 @@ from tradetape.functions.trades import (
     side_measures,
     sol_total,
 )
-from tradetape.operators.ordered import MAX, MIN, OrderedGroups, before, group_size, overall, row_number
+from tradetape.operators.ordered import (
+    MAX,
+    MIN,
+    OrderedGroups,
+    before,
+    group_size,
+    overall,
+    row_number,
+)
 
 # With this many wallets, a token's evidence counts for half.
 HALF_EVIDENCE_WALLETS = 5

@@ -4,7 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradetape.models import dormancy, position_profit, pumps, recommendations, segments, skill
+from tradetape.models import (
+    backtest,
+    dormancy,
+    position_profit,
+    pumps,
+    recommendations,
+    segments,
+    skill,
+)
 from tradetape.sources.tables import wallet_transactions
 from tradetape.workspace import scratch_folder
 
@@ -46,3 +54,8 @@ def token_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def pump_scheme_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token's signs of coordinated buying, followed by selling out to later buyers."""
     return pumps.pump_scheme_scores(wallet_transactions(spark, data_dir))
+
+
+def follow_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, the return of wallets whose scorecard was strong then, and of the others."""
+    return backtest.follow_backtest(wallet_transactions(spark, data_dir))

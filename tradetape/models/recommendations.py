@@ -88,7 +88,8 @@ def _charts(bought: DataFrame, tastes: DataFrame) -> DataFrame:
 
 def _under_charts(by_community: DataFrame, overall: DataFrame) -> DataFrame:
     return by_community.withColumn("tier", F.lit(OWN_CHART)).unionByName(
-        overall.withColumns({"tier": F.lit(OVERALL_CHART), "community": F.lit(0)})
+        overall.withColumns({"tier": F.lit(OVERALL_CHART), "community": F.lit(0)}),
+        allowMissingColumns=True,
     )
 
 

@@ -12,7 +12,7 @@ def wallet_skill_ratings(ledger: DataFrame, penalty: float = 5.0) -> DataFrame:
 
     The log return of a position with buys and sells is modelled as the overall mean, plus an effect
     of the wallet, plus one of the token. The penalty pulls both to 0 as if each had that many
-    average positions more, so a few lucky trades make no star. A ``skill_multiple`` of 1 is average.
+    average positions more, so a few lucky trades make no star. A multiple of 1 is average.
     """
     returns = (
         ledger.groupBy(POSITION)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradetape.network import affinity, copying
+from tradetape.network import affinity, copying, rotation
 from tradetape.sources.tables import wallet_transactions
 
 
@@ -32,6 +32,11 @@ def token_co_buys(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.token_co_buys(wallet_transactions(spark, data_dir))
 
 
+def token_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SOL that wallets moved straight from one token into another."""
+    return rotation.token_rotation(wallet_transactions(spark, data_dir))
+
+
 def approx_similar_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of wallets that bought nearly the same set of tokens, a hint of one owner."""
     return affinity.similar_wallets(wallet_transactions(spark, data_dir))

@@ -232,6 +232,6 @@ def _with_slices(rows: DataFrame, point: Column, cuts: _Cuts) -> tuple[DataFrame
 
 
 def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
-    """Where a row stands among all rows. An ``edge`` of -1 or 1 is before or after a whole group."""
+    """Where a row stands among all rows. An ``edge`` of -1 or 1 is before or after its group."""
     group, place = F.struct(*keys).alias("group"), F.struct(*order).alias("place")
     return F.struct(group, F.lit(0).alias("edge"), place)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tradetape.functions import alerts
 from tradetape.functions.numbers import plain_number, two_places
-from tradetape.functions.times import micros_between, utc_time, whole_seconds
+from tradetape.functions.times import from_epoch_micros, micros_between, utc_time, whole_seconds
 from tradetape.functions.trades import POSITION, gain, roi
 from tradetape.ingest import extract, rules, validate
 from tradetape.ingest.extract import DELIVERY, EMBED
-from tradetape.reports import wallets
+from tradetape.reports import holds, wallets
 from tradetape.schemas import NUMBER_TYPES
 from tradetape.sources import ledger, messages, tables
 from tradetape.sources.replay import replay_in_order
@@ -69,7 +69,8 @@ def exclude_non_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each alert reads as a buy or a sell."""
-    return _alerts(spark, data_dir).select(*EMBED, alerts.action(F.col("description")).alias("action"))
+    action = alerts.action(F.col("description")).alias("action")
+    return _alerts(spark, data_dir).select(*EMBED, action)
 
 
 def extract_wallet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +157,8 @@ def market_cap_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged trades that lack required fields, and which ones."""
-    return _staged_with(spark, data_dir, validate.MISSING_FIELDS).select("stage_id", "missing_fields")
+    incomplete = _staged_with(spark, data_dir, validate.MISSING_FIELDS)
+    return incomplete.select("stage_id", "missing_fields")
 
 
 def ledger_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,6 +271,17 @@ def rank_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     return wallets.rank_wallets(safe_percentage(spark, data_dir), "roi_percentage")
 
 
+def buy_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sell with the earlier buys that the hold times pair it with: how many, and from when."""
+    return holds.pairs_per_sell(wallet_transactions(spark, data_dir)).select(
+        *POSITION,
+        from_epoch_micros(F.col("micros")).alias("sold_at"),
+        F.col("buys").alias("pairs"),
+        from_epoch_micros(F.col("first_buy")).alias("first_bought_at"),
+        from_epoch_micros(F.col("last_buy")).alias("last_bought_at"),
+    )
+
+
 def elapsed_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time from each position's first trade to its last, rounded as hold times are."""
     span = whole_seconds(micros_between(F.min("timestamp"), F.max("timestamp")))

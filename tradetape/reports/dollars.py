@@ -17,8 +17,9 @@ def sol_usd_rate(ledger: DataFrame) -> DataFrame:
     bounds = (0, 0) if first is None else (first, last + 1)
     hours = ledger.sparkSession.range(*bounds).toDF("hour").withColumn("currency", F.lit("USD"))
     known = F.when(F.col("quotes") > 0, F.struct("hour", "median"))
+    quoted = hours.join(_medians(ledger), "hour", "left")
     return (
-        OrderedGroups.of_result(hours.join(_medians(ledger), "hour", "left"), ["currency"], ["hour"])
+        OrderedGroups.of_result(quoted, ["currency"], ["hour"])
         .scan(rate=so_far(MAX, known))
         .rows.select(
             from_epoch_micros(F.col("hour") * HOUR).alias("hour_start"),
@@ -30,7 +31,7 @@ def sol_usd_rate(ledger: DataFrame) -> DataFrame:
 
 
 def wallet_usd_flows(ledger: DataFrame) -> DataFrame:
-    """Each wallet's buys and sells in dollars. Those without a dollar value get their hour's rate."""
+    """Each wallet's buys and sells in dollars. One without a dollar value gets its hour's rate."""
     hour = period_number(F.col("hour_start"), HOUR).alias("hour")
     rates = materialize(sol_usd_rate(ledger).select(hour, "usd_per_sol"))
     has_usd = F.col("amount_usd").isNotNull()

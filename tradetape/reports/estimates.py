@@ -110,8 +110,9 @@ def approx_hold_quantiles(ledger: DataFrame, percents: Sequence[int] = (10, 50,
         F.min(F.when(100 * longer <= (100.0 - p) * F.col("pairs"), F.col("seconds")))
         for p in percents
     ]
+    counts = histogram.unionByName(pairs, allowMissingColumns=True)
     return (
-        OrderedGroups.of_result(histogram.unionByName(pairs, True), ["contract_address"], ["seconds"])
+        OrderedGroups.of_result(counts, ["contract_address"], ["seconds"])
         .scan(
             reached=so_far(SUM, F.col("weight")),
             total=overall(SUM, F.col("weight")),

@@ -43,14 +43,13 @@ def position_timelines(ledger: DataFrame) -> OrderedGroups:
     return OrderedGroups.of(trades, POSITION, ["micros", "is_buy", "tiebreak"])
 
 
-def wallet_hold_summary(ledger: DataFrame) -> DataFrame:
-    """Each wallet's number of pairs, and their least, greatest and mean hold time.
+def pairs_per_sell(ledger: DataFrame) -> DataFrame:
+    """Each sell that has pairs, with a summary of them that takes one row however many they are.
 
-    A sell's pairs are summed up by the count, sum, first and last of the buy times before it.
+    That is the number of earlier ``buys``, and their ``time_sum``, ``first_buy`` and ``last_buy``.
     """
-    sold_at = F.col("micros")
     bought_at = F.when(F.col("is_buy"), F.col("micros"))
-    sells = (
+    return (
         position_timelines(ledger)
         .scan(
             buys=so_far(SUM, F.col("is_buy").cast("int")),
@@ -60,6 +59,11 @@ def wallet_hold_summary(ledger: DataFrame) -> DataFrame:
         )
         .rows.where(~F.col("is_buy") & (F.col("buys") > 0))
     )
+
+
+def wallet_hold_summary(ledger: DataFrame) -> DataFrame:
+    """Each wallet's number of pairs, and their least, greatest and mean hold time."""
+    sells, sold_at = pairs_per_sell(ledger), F.col("micros")
     total_held = sold_at.cast("decimal(19,0)") * F.col("buys") - F.col("time_sum")
     summary = sells.groupBy("wallet_address").agg(
         F.sum("buys").alias("pairs"),

@@ -1,6 +1,6 @@
 """What each wallet made on each token: in total, per round trip, and per sell."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tradetape.functions.trades import (
@@ -44,8 +44,8 @@ def wallet_token_pnl(ledger: DataFrame) -> DataFrame:
     return numbered(positions, "rank_in_wallet", order, ["wallet_address"])
 
 
-def round_trips(ledger: DataFrame) -> DataFrame:
-    """Each position split into trips that end with a full sell; the last may still be open."""
+def by_trip(ledger: DataFrame) -> GroupedData:
+    """The trades grouped by position and ``trip_no``. A full sell is the last trade of its trip."""
     trades = ledger.select(
         *POSITION, *TRADE_ORDER, "action", "amount_sol", is_full_sell().alias("closes")
     )
@@ -54,15 +54,21 @@ def round_trips(ledger: DataFrame) -> DataFrame:
         OrderedGroups.of(trades, POSITION, TRADE_ORDER)
         .scan(closed_trips=before(SUM, F.col("closes").cast("int")))
         .rows.groupBy(*POSITION, trip_no.alias("trip_no"))
-        .agg(
-            F.min("timestamp").alias("opened_at"),
-            F.max(F.when(F.col("closes"), F.col("timestamp"))).alias("closed_at"),
-            *side_measures(),
-        )
-        .withColumn("net_sol", gain())
     )
 
 
+def closed_at() -> Column:
+    """Aggregate :func:`by_trip`: the time of the trip's full sell; null while it is open."""
+    return F.max(F.when(F.col("closes"), F.col("timestamp"))).alias("closed_at")
+
+
+def round_trips(ledger: DataFrame) -> DataFrame:
+    """Each position split into trips that end with a full sell; the last may still be open."""
+    opened_at = F.min("timestamp").alias("opened_at")
+    trips = by_trip(ledger).agg(opened_at, closed_at(), *side_measures())
+    return trips.withColumn("net_sol", gain())
+
+
 def cost_basis_pnl(ledger: DataFrame) -> DataFrame:
     """Each sell's realised profit: its proceeds minus its share of the position's open cost.
 

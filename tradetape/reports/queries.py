@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tradetape.reports import (
     dollars,
     estimates,
+    holdings,
     holds,
+    lots,
     names,
     positions,
     rankings,
@@ -63,6 +65,26 @@ def cost_basis_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.cost_basis_pnl(wallet_transactions(spark, data_dir))
 
 
+def fifo_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's buys, split into the lots that later sells took, first in first out."""
+    return lots.fifo_lots(_priced_trades(spark, data_dir))
+
+
+def unrealized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position's profit on the lots it has sold, and on those it still holds."""
+    return lots.unrealized_pnl(_priced_trades(spark, data_dir))
+
+
+def wallet_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most tokens that each wallet held at once."""
+    return holdings.wallet_exposure(wallet_transactions(spark, data_dir))
+
+
+def token_holders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of wallets that hold each token, day by day."""
+    return holdings.token_holders_daily(wallet_transactions(spark, data_dir))
+
+
 def trailing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing PnL and ROI reports, replayed for every past day."""
     return timelines.trailing_history(wallet_transactions(spark, data_dir))
@@ -166,3 +188,7 @@ def approx_hold_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _trades_with_true_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     history = message_history(spark, data_dir)
     return tokens.trades_with_true_cap(history, watched_channels(spark, data_dir))
+
+
+def _priced_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lots.priced_trades(message_history(spark, data_dir), watched_channels(spark, data_dir))

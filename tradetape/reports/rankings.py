@@ -89,7 +89,8 @@ def wallet_cohorts(ledger: DataFrame) -> DataFrame:
         }
     )
     is_active = F.col("shown") == F.col("week")
-    return spans.withColumn("shown", F.expr("explode(sequence(week, until, INTERVAL 7 DAYS))")).select(
+    weeks = F.expr("explode(sequence(week, until, INTERVAL 7 DAYS))")
+    return spans.withColumn("shown", weeks).select(
         "cohort_week",
         F.expr("int(datediff(shown, cohort_week) div 7)").alias("weeks_since"),
         "cohort_wallets",

@@ -32,8 +32,8 @@ def trailing_history(ledger: DataFrame, horizons: Sequence[int] = HORIZONS) -> D
     by_date = Window.partitionBy("wallet_address").orderBy("report_date")
 
     last_day = ledger.agg(F.max("timestamp").cast("date")).scalar()
-    quiet_until = F.least(F.date_add("day", max(horizons) - 1), F.date_sub(next_active, 1), last_day)
-    days = daily.withColumn("until", quiet_until).withColumn(
+    until = F.least(F.date_add("day", max(horizons) - 1), F.date_sub(next_active, 1), last_day)
+    days = daily.withColumn("until", until).withColumn(
         "report_date", F.explode(F.sequence("day", "until"))
     )
     sides = ("bought", "sold")
@@ -75,7 +75,7 @@ def wallet_drawdown(ledger: DataFrame) -> DataFrame:
 
 
 def win_streaks(ledger: DataFrame) -> DataFrame:
-    """Each wallet's longest runs of winning and other sells, and its current run (negative: misses)."""
+    """Each wallet's longest runs of wins and of misses, and its current run (negative: misses)."""
     sells = ledger.where(is_sell()).select("wallet_address", *TRADE_ORDER, is_win().alias("won"))
     won, length = F.col("won"), F.col("length")
     # The sells of one streak have the same number of opposite results before them.

@@ -94,7 +94,7 @@ def trades_with_true_cap(history: DataFrame, channels: Sequence[Channel]) -> Dat
 
 
 def market_cap_candles(trades: DataFrame) -> DataFrame:
-    """Hourly open, high, low and close of each token's ``true_cap``, from the buys that show one."""
+    """Hourly open, high, low and close of each token's ``true_cap``, from buys that show one."""
     in_order = F.struct("timestamp", "message_id", "true_cap")
     return (
         trades.where(is_buy() & F.col("true_cap").isNotNull())

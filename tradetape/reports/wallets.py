@@ -28,6 +28,10 @@ from tradetape.workspace import materialize
 
 HORIZONS = (1, 7, 30)
 
+# A scorecard is strong from this many sells and this win rate, in percent.
+STRONG_SELLS = 10
+STRONG_WIN_RATE = 60
+
 
 def latest_alias() -> Column:
     """Aggregate: the alias on a wallet's newest row, as ``wallet_alias``."""
@@ -82,6 +86,19 @@ def win_rate() -> Column:
     return percentage(F.col("successful_sells"), F.col("total_sells")).alias("win_rate")
 
 
+def is_strong(min_sells: int = STRONG_SELLS, min_win_rate: int = STRONG_WIN_RATE) -> Column:
+    """Whether :func:`sell_records` show enough sells and a high enough win rate. Never null."""
+    return (F.col("total_sells") >= min_sells) & (F.coalesce(win_rate(), F.lit(0)) >= min_win_rate)
+
+
+def strong_wallets(
+    ledger: DataFrame, min_sells: int = STRONG_SELLS, min_win_rate: int = STRONG_WIN_RATE
+) -> DataFrame:
+    """The wallets that are worth following, with their ``total_sells`` and ``win_rate``."""
+    strong = sell_records(ledger).where(is_strong(min_sells, min_win_rate))
+    return strong.select("wallet_address", "total_sells", win_rate())
+
+
 def scorecard_from_totals(totals: DataFrame) -> DataFrame:
     """The scorecard's columns, from those of :func:`scorecard_totals`."""
     mean_buy = rounded_ratio(F.col("sol_bought"), F.greatest("buys", F.lit(1)))

@@ -8,7 +8,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._path(str(location)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""

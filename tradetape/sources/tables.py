@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tradetape import schemas
+from tradetape.sources.files import Files
+from tradetape.sources.ledger import Ledger
 from tradetape.sources.messages import Channel, choose_channels, read_messages
 
 # The moment that reports on a data folder look back from, unless they are given another.
@@ -17,7 +19,9 @@ def _table(spark: SparkSession, data_dir: str, name: str, schema: StructType) ->
 
 
 def wallet_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trade ledger as it stands."""
+    """The trade ledger as it stands: the stored ledger in ``ledger``, or else a dump of one."""
+    if Files(spark, data_dir).exists(f"{data_dir}/ledger"):
+        return Ledger(spark, f"{data_dir}/ledger").read().drop("trade_date")
     return _table(spark, data_dir, "wallet_transactions", schemas.LEDGER)
 
 

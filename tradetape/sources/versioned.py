@@ -1,8 +1,9 @@
 """Parquet tables that change all at once and never lose a file.
 
 Plain Parquet cannot save a cursor together with its rows, spot a replayed batch, or swap in a
-compacted day while it is being read. So each write goes to a hidden folder and becomes ``version=N``
-by one rename, together with a short list of the folders that make up the table from then on::
+compacted day while it is being read. So each write goes to a hidden folder and becomes
+``version=N`` by one rename, together with a list of the folders that make up the table from then
+on::
 
     version=1/kind=added/trade_date=2024-01-30/part-....parquet
     version=2/kind=rewritten/trade_date=2024-01-30/part-....parquet
@@ -18,7 +19,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -73,6 +74,11 @@ def partition_of(folder: str) -> str:
     return folder.rsplit("=", 1)[1]
 
 
+def version_of(folder: str) -> int:
+    """The number of the version that wrote a folder."""
+    return int(folder.split("/")[0].removeprefix(f"{VERSION}="))
+
+
 class VersionedTable:
     """A table at ``path``. With a ``schema`` it reads as empty until it is first written."""
 
@@ -173,10 +179,13 @@ class VersionedTable:
             return base.stored_in(batch)
         return self._publish(self._write(rows, REWRITTEN), base, [], batch, notes)
 
-    def replace_partitions(
-        self, rows: DataFrame, base: Version, check: Callable[[DataFrame], None] | None = None
+    def rewrite(
+        self,
+        folders: Iterable[str],
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> int:
-        """Put ``rows`` in place of what their partitions held in ``base``.
+        """Put ``rows`` in place of some of the table's ``folders``.
 
         What was appended meanwhile stays, so a long rewrite can run beside a stream.
 
@@ -185,11 +194,9 @@ class VersionedTable:
         draft = self._write(rows, REWRITTEN)
         if check:
             check(self.spark.read.schema(rows.schema).parquet(f"{draft.path}/{REWRITTEN}"))
-        partitions = set(map(partition_of, draft.folders))
-        replaced = {folder for folder in base.folders if partition_of(folder) in partitions}
-        latest = self.current()
+        replaced, latest = set(folders), self.current()
         if not replaced.issubset(latest.folders):
-            raise ConcurrentWriteError(f"Another job rewrote these partitions of {self.path} first")
+            raise ConcurrentWriteError(f"Another job rewrote these rows of {self.path} first")
         kept = [folder for folder in latest.folders if folder not in replaced]
         return self._publish(draft._replace(schema=self.schema(latest)), latest, kept)
 

@@ -12,11 +12,11 @@ from tradetape.ingest.extract import EMBED
 from tradetape.ingest.loading import Load, load_messages
 from tradetape.ingest.rules import LIVE, Rules, admitted
 from tradetape.operators.skew import broadcast_if_small
-from tradetape.reports.wallets import sell_records, win_rate
 from tradetape.sources.ledger import Ledger
 from tradetape.sources.messages import Channel
 from tradetape.sources.versioned import Batch, VersionedTable
 from tradetape.streaming.batches import for_each_batch
+from tradetape.upkeep.compaction import compact
 
 FollowUp = Callable[[Load, Batch], object]
 
@@ -81,14 +81,18 @@ def log_outcomes(log: VersionedTable) -> FollowUp:
     return record
 
 
-def strong_wallets(ledger: DataFrame, min_sells: int = 10, min_win_rate: int = 60) -> DataFrame:
-    """The wallets whose scorecard shows enough sells and a high enough win rate."""
-    records = sell_records(ledger).select("wallet_address", "total_sells", win_rate())
-    return records.where((F.col("total_sells") >= min_sells) & (F.col("win_rate") >= min_win_rate))
+def compact_every(batches: int) -> FollowUp:
+    """A follow-up that keeps the small files of a long-running listener from piling up."""
+
+    def tidy(load: Load, batch: Batch) -> None:
+        if (batch.number + 1) % batches == 0:
+            compact(load.ledger)
+
+    return tidy
 
 
 def alert_on_buys(wallets: DataFrame, alerts: VersionedTable) -> FollowUp:
-    """A follow-up that adds an alert for each newly stored buy by one of :func:`strong_wallets`.
+    """A follow-up that adds an alert for each newly stored buy by one of the strong ``wallets``.
 
     The watch list is stored beside the alerts the first time, and stays the same across restarts.
     """

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetape.ingest.loading import OUTCOME_COLUMNS
+from tradetape.reports.wallets import strong_wallets
 from tradetape.schemas import TRADE_COLUMNS
 from tradetape.sources import tables
 from tradetape.sources.ledger import Ledger
@@ -40,7 +41,7 @@ def live_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message that the listener stores, with how often it arrived and how often it is stored."""
+    """Each message that the listener stores, with the times it arrived and is stored."""
     ledger = empty_ledger(spark)
     _listen_to_end(data_dir, ledger)
     received = tables.live_messages(spark, data_dir).groupBy("message_id").count()
@@ -59,7 +60,7 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_wallet_buys(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each live buy by a wallet with a strong scorecard."""
     alerts = VersionedTable(spark, scratch_folder(spark, "alerts"))
-    strong = listener.strong_wallets(tables.wallet_transactions(spark, data_dir))
+    strong = strong_wallets(tables.wallet_transactions(spark, data_dir))
     _listen_to_end(data_dir, copied_ledger(spark, data_dir), listener.alert_on_buys(strong, alerts))
     return alerts.read()
 
@@ -110,8 +111,10 @@ def _listen(data_dir: str, ledger: Ledger, *follow_ups: listener.FollowUp) -> It
     channels = tables.watched_channels(spark, data_dir)
     checkpoint = scratch_folder(spark, "checkpoint")
     for stream in replay_in_order(tables.live_messages(spark, data_dir), "ingest_seq"):
-        query = listener.listen(stream, channels, ledger.path, checkpoint, follow_ups, until_idle=True)
-        yield query.awaitTermination()
+        listener.listen(
+            stream, channels, ledger.path, checkpoint, follow_ups, until_idle=True
+        ).awaitTermination()
+        yield
 
 
 def _listen_to_end(data_dir: str, ledger: Ledger, *follow_ups: listener.FollowUp) -> None:

@@ -1,49 +1,59 @@
 """Rewrite the many small files that continuous ingest leaves into few, without changing a row."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetape.errors import StorageError
 from tradetape.functions.trades import sol_total
-from tradetape.schemas import LEDGER_COLUMNS
-from tradetape.sources.ledger import Ledger, plan_files, spread_over_files
-from tradetape.sources.versioned import Version
+from tradetape.sources.ledger import MIN_FILE_ROWS, Ledger, spread_over_files
+from tradetape.sources.versioned import VERSION, Version, partition_of, version_of
+
+_PART_NAME = f"concat({VERSION}, ' ', trade_date)"
+
+
+class _Part(NamedTuple):
+    """What one write left in one day."""
+
+    name: str
+    folder: str
+    files: int
+    rows: int
 
 
 def compact(ledger: Ledger) -> list[date]:
-    """Rewrite every day that has more files than its rows need, and return those days.
+    """Merge each day's small files, and return the days that changed.
 
-    The new files take the place of the old ones all at once, and only after they were read back and
-    found to hold the same rows. A stop before that leaves the ledger as it was. The listener can
-    keep adding trades meanwhile.
+    Files of a good size are left alone, so a late trade does not have its whole day rewritten. The
+    new files take the place of the old ones all at once, and only after they were read back and
+    found to hold the same rows. A stop before that leaves the ledger as it was, and the listener
+    can keep adding trades meanwhile.
     """
     base = ledger.current()
-    stored = ledger.read(base)
-    files = files_per_day(stored)
-    fragmented = [day for day, count in files.items() if count > 1]
-    before = _fingerprints(stored.where(F.col("trade_date").isin(fragmented)))
-    day_rows = {day: rows for day, (rows, _) in before.items()}
-    needed = plan_files(ledger.spark, day_rows)
-    days = sorted(day for day in needed if needed[day] < files[day])
-    if not days:
+    writes = Counter(map(partition_of, base.folders))
+    stored = ledger.read_versioned(base, partitions=lambda day: writes[day] > 1)
+    by_day = {day: _worth_merging(parts) for day, parts in _parts_by_day(stored).items()}
+    chosen = [part for parts in by_day.values() for part in parts]
+    if not chosen:
         return []
+    names = ", ".join(f"'{part.name}'" for part in chosen)
+    rows = stored.where(f"{_PART_NAME} IN ({names})").drop(VERSION)
 
     def check(rewritten: DataFrame) -> None:
-        if _fingerprints(rewritten) != {day: before[day] for day in days}:
+        if _fingerprints(rewritten) != _fingerprints(rows):
             raise StorageError(f"Compacting {ledger.path} would change rows; nothing was replaced")
 
-    rows = stored.where(F.col("trade_date").isin(days))
-    ledger.replace_partitions(spread_over_files(rows, day_rows), base, check)
-    return days
+    day_rows = {day: sum(part.rows for part in parts) for day, parts in by_day.items() if parts}
+    ledger.rewrite([part.folder for part in chosen], spread_over_files(rows, day_rows), check)
+    return sorted(day_rows)
 
 
 def files_per_day(stored: DataFrame) -> Counter[date]:
     """The number of data files in each day of a stored ledger, from their paths."""
-    folders = (path.rsplit("/", 2)[1] for path in stored.inputFiles())
-    return Counter(date.fromisoformat(folder.removeprefix("trade_date=")) for folder in folders)
+    return Counter(date.fromisoformat(partition_of(folder)) for folder in _file_folders(stored))
 
 
 def day_summary(ledger: Ledger, earlier: Version) -> DataFrame:
@@ -70,9 +80,31 @@ def day_summary(ledger: Ledger, earlier: Version) -> DataFrame:
     )
 
 
+def _file_folders(stored: DataFrame) -> list[str]:
+    """For each data file, its folder within the ledger."""
+    return ["/".join(path.split("/")[-4:-1]) for path in stored.inputFiles()]
+
+
+def _parts_by_day(stored: DataFrame) -> dict[date, list[_Part]]:
+    rows = dict(stored.groupBy(F.expr(_PART_NAME)).count().collect())
+    parts = defaultdict(list)
+    for folder, files in Counter(_file_folders(stored)).items():
+        day = partition_of(folder)
+        name = f"{version_of(folder)} {day}"
+        parts[date.fromisoformat(day)].append(_Part(name, folder, files, rows[name]))
+    return parts
+
+
+def _worth_merging(parts: list[_Part]) -> list[_Part]:
+    """All of a day's parts if they fit one file; else those whose files are under half full."""
+    if sum(part.rows for part in parts) > MIN_FILE_ROWS:
+        parts = [part for part in parts if 2 * part.rows < part.files * MIN_FILE_ROWS]
+    return parts if sum(part.files for part in parts) > 1 else []
+
+
 def _fingerprints(rows: DataFrame) -> dict[date, tuple]:
     """Each day's row count and a checksum of all its values that does not depend on their order."""
     # A hash passes over nulls, so it also has to be told where they are.
-    row_hash = F.xxhash64(*LEDGER_COLUMNS, *[F.isnull(name) for name in LEDGER_COLUMNS])
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     days = rows.groupBy("trade_date").agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)")))
     return {day: (count, checksum) for day, count, checksum in days.collect()}

@@ -41,7 +41,7 @@ def repeated_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_cap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after scaled market caps were upserted from the history, with each row's change."""
+    """The ledger after scaled market caps were upserted from history, with each row's change."""
     ledger = copied_ledger(spark, data_dir)
     history = tables.message_history(spark, data_dir)
     trades = trades_with_true_cap(history, tables.watched_channels(spark, data_dir))

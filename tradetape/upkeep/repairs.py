@@ -1,5 +1,7 @@
 """Corrections of a ledger: trades that were stored twice, and market caps that were not scaled."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tradetape.functions.trades import POSITION, TRADE_ORDER
 from tradetape.operators.ordered import LAST, MAX, OrderedGroups, before, so_far
 from tradetape.operators.skew import broadcast_if_small, lookup_join
 from tradetape.sources.ledger import STORED_LEDGER, Ledger, days_of, spread_over_files
+from tradetape.sources.versioned import partition_of
 from tradetape.workspace import materialize, row_count
 
 SAME_TRADE = [*POSITION, "action", "amount_sol"]
@@ -66,6 +69,7 @@ def repair_market_caps(ledger: Ledger, trades: DataFrame) -> DataFrame:
             .withColumn("market_cap", F.coalesce("true_cap", "market_cap"))
             .select(STORED_LEDGER.names)
         )
-        ledger.replace_partitions(spread_over_files(repaired, day_rows), base)
+        folders = [f for f in base.folders if date.fromisoformat(partition_of(f)) in day_rows]
+        ledger.rewrite(folders, spread_over_files(repaired, day_rows))
     ledger.insert(trades.withColumn("market_cap", F.col("true_cap")), ["timestamp"])
     return updates.select("id")
