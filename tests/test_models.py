@@ -158,11 +158,18 @@ def test_communities_split_the_same_tokens_by_time_despite_a_wallet_that_is_ever
     assert found["loner"] == ("loner", "loner", 1, 2, 0)
 
 
+def test_communities_leave_few_wallets_alone_and_none_swallows_the_rest(spark, medium_dir):
+    wallets = wallet_communities(wallet_transactions(spark, medium_dir)).toArrow().to_pandas()
+    assert (wallets.community_size == 1).mean() < 0.1
+    assert wallets.community_size.max() < len(wallets) / 2
+    assert wallets.cohesion.mean() > 0.5
+
+
 def test_communities_do_not_depend_on_how_the_work_is_spread(spark, awkward_dir, request):
     ledger = wallet_transactions(spark, awkward_dir)
-    plain = wallet_communities(ledger, sweeps=2).collect()
+    plain = wallet_communities(ledger, merges=2).collect()
     request.getfixturevalue("everything_is_hot")
-    assert sorted(wallet_communities(ledger, sweeps=2).collect()) == sorted(plain)
+    assert sorted(wallet_communities(ledger, merges=2).collect()) == sorted(plain)
     assert len(plain) == ledger.select("wallet_address").distinct().count()
 
 

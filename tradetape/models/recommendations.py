@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetape.functions.trades import POSITION, is_buy
-from tradetape.operators.graph import bipartite_communities
+from tradetape.operators.communities import bipartite_communities
 from tradetape.operators.ordered import numbered
 from tradetape.operators.rows import first_rows
 from tradetape.operators.skew import lookup_join
@@ -20,7 +20,7 @@ OWN_CHART, OVERALL_CHART = 1, 2
 def recommend_tokens(bought: DataFrame, wallets: DataFrame, places: int = 10) -> DataFrame:
     """For each of ``wallets``, the best ``places`` tokens that it has not bought yet.
 
-    Wallets are divided into communities of taste. The tokens with most buyers in a wallet's own
+    Wallets are divided into small, tight communities. The tokens with most buyers in a wallet's own
     community come first, then those with most buyers overall. A wallet that owns n tokens can skip
     at most n entries of either chart, so looking at its first ``places + n`` is exact, and the
     work stays linear in the purchases.

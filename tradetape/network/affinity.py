@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradetape.functions.times import HOUR, period_number
 from tradetape.functions.trades import POSITION, is_buy
-from tradetape.operators.graph import bipartite_communities
+from tradetape.operators.communities import bipartite_communities
 from tradetape.operators.pairs import overlapping_pairs
 from tradetape.operators.skew import lookup_join
 from tradetape.workspace import materialize, row_count
@@ -67,7 +67,9 @@ def similar_wallets(
     )
 
 
-def wallet_communities(ledger: DataFrame, window_hours: int = 24, sweeps: int = 4) -> DataFrame:
+def wallet_communities(
+    ledger: DataFrame, window_hours: int = 24, sweeps: int = 2, merges: int = 3
+) -> DataFrame:
     """Divide all wallets into communities that trade the same tokens at about the same times.
 
     An occasion is a token in a window of time. Windows overlap by half, so two trades that are less
@@ -84,7 +86,7 @@ def wallet_communities(ledger: DataFrame, window_hours: int = 24, sweeps: int =
         .select(item, F.xxhash64("contract_address", "window").alias("group"))
         .distinct()
     )
-    labels = bipartite_communities(occasions, sweeps)
+    labels = bipartite_communities(occasions, sweeps, merges)
     labelled = lookup_join(occasions, labels, "item", "left", row_count(wallets))
     labelled = materialize(labelled.withColumn("community", F.coalesce("community", "item")))
 

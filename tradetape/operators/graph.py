@@ -5,7 +5,8 @@ join onto one row per node in which hubs are salted. Every iteration is written
 executor costs part of one iteration.
 """
 
-from itertools import count
+from collections.abc import Sequence
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,24 @@ def degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(*[F.sum(side).alias(side) for side in ("incoming", "outgoing")])
 
 
+def merge_nodes(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """Replace both ends of each edge by the ``component`` that ``merge`` gives their ``node``."""
+    for end in ("source", "target"):
+        joined = lookup_join(edges, merge.toDF(end, "component"), end, table_rows=row_count(merge))
+        edges = joined.drop(end).withColumnRenamed("component", end)
+    return edges
+
+
+def follow_merges(merges: Sequence[DataFrame]) -> DataFrame:
+    """Each ``node`` of the first merge, with the ``component`` that it is in after the last."""
+    components = merges[-1]
+    for later, merge in pairwise(reversed(merges)):
+        finals = components.toDF("component", "final")
+        onward = lookup_join(merge, finals, "component", "left", row_count(later))
+        components = onward.select("node", F.coalesce("final", "component").alias("component"))
+    return components
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with a label of its ``component``, whatever the direction of the edges.
 
@@ -43,23 +62,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         )
         merges.append(merge)
-        merged = edges
-        for end, label in (("source", "a"), ("target", "b")):
-            merged = lookup_join(merged, merge.toDF(end, label), end, table_rows=row_count(merge))
         edges = write_step(
-            merged.where("a <> b")
-            .select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target"))
+            merge_nodes(edges, merge)
+            .where("source <> target")
+            .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
             .distinct()
         )
         if not row_count(edges):
             break
-
-    components = merges.pop()
-    for merge in reversed(merges):
-        finals = components.toDF("component", "final")
-        onward = lookup_join(merge, finals, "component", "left", row_count(merge))
-        components = onward.select("node", F.coalesce("final", "component").alias("component"))
-    return components
+    return follow_merges(merges)
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -129,50 +140,6 @@ def nearest_sinks(edges: DataFrame) -> DataFrame:
     return nodes.join(reached, "node", "left").selectExpr("node", "sink", "int(hops) AS hops")
 
 
-def bipartite_communities(memberships: DataFrame, sweeps: int) -> DataFrame:
-    """Divide items into communities that share groups. Returns ``item`` and ``community``.
-
-    Groups and items take turns to adopt the label that most of their neighbours have, less the
-    number that chance would give, which keeps a popular label from swallowing the rest (Barber and
-    Clark, "Detecting network communities by propagating labels under constraints", 2009). The
-    cost is linear in the memberships, as the items of a group are never paired. Items that share
-    no group are left out.
-
-    :param memberships: stored rows, unique in ``item`` and ``group``. Both should be hashes, which
-        are compact and break ties at random.
-    """
-    edges, nodes = memberships, {}
-    for side, least in (("group", 2), ("item", 1)):
-        degree = edges.groupBy(side).count().where(F.col("count") >= least)
-        degree = write_step(degree.toDF(side, f"{side}_degree"))
-        nodes[side] = row_count(degree)
-        edges = write_step(lookup_join(edges, degree, side, table_rows=nodes[side]))
-
-    def adopt(offers: DataFrame, side: str) -> DataFrame:
-        """Each node's best label, from one offer per edge."""
-        node = [side, f"{side}_degree"]
-        by_chance = F.col(f"{side}_degree") * (F.col("volume") / max(row_count(edges), 1))
-        choice = F.min(F.struct((by_chance - F.col("count")).alias("shortfall"), "label"))
-        votes = offers.groupBy(*node, "label", "volume").count()
-        return write_step(votes.groupBy(node).agg(choice["label"].alias("label")))
-
-    def with_volume(labels: DataFrame, side: str) -> DataFrame:
-        """Each node's label, and the number of edges that carry that label."""
-        volumes = labels.groupBy("label").agg(F.sum(f"{side}_degree").alias("volume"))
-        return lookup_join(labels, volumes, "label", table_rows=nodes[side]).drop(f"{side}_degree")
-
-    offers = edges.withColumns({"label": F.col("item"), "volume": F.col("item_degree")})
-    with (
-        repeated_lookup(edges, "group", nodes["group"]) as offered_by_groups,
-        repeated_lookup(edges, "item", nodes["item"]) as offered_by_items,
-    ):
-        for sweeps_left in reversed(range(sweeps)):
-            labels = adopt(offered_by_groups(with_volume(adopt(offers, "group"), "group")), "item")
-            if sweeps_left:
-                offers = offered_by_items(with_volume(labels, "item"))
-    return labels.select("item", F.col("label").alias("community"))
-
-
 def _jump_chains(jumps: DataFrame, nodes: int) -> DataFrame:
     """Extend each edge past its target, where that has only one way on."""
     only_ways = (

@@ -89,7 +89,8 @@ class HotKeys:
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Deal out the rows of each hot key over its salts, by a hash of their values."""
-        return self._salted(rows, lambda salts: F.pmod(F.xxhash64(*rows.columns), salts))
+        spot = F.xxhash64(*rows.columns)
+        return self._salted(rows, lambda salts: F.when(salts > 1, F.pmod(spot, salts)).otherwise(0))
 
     def repeat(self, table: DataFrame) -> DataFrame:
         """Repeat the row of each hot key for each of its salts."""

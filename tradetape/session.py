@@ -28,6 +28,14 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk, the default way to write a checkpoint starts several processes for each file.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class Threshold(NamedTuple):
     """A number of rows that chooses between two plans for the same result."""
@@ -56,12 +64,17 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     if master:
         builder = builder.master(master)
     spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
-    for name, value in PREFERRED_SETTINGS.items():
+    for name, value in (PREFERRED_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle of this session is meant to be spread."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
