@@ -1,6 +1,7 @@
 """Builders of small inputs. Every wallet, token, alert and id here is made up for the tests."""
 
 import hashlib
+import os
 import uuid
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -129,7 +130,12 @@ def land(folder: Path, rows: list[dict], schema: StructType) -> None:
 
 
 def write_data_folder(folder: Path, **tables: list[dict]) -> str:
-    """Write a data folder; the tables that are not given are empty."""
+    """Write a data folder; the tables that are not given are empty.
+
+    The history gets a file per core, as a large one has, so that it is parsed without a shuffle.
+    """
     for name, schema in TABLE_SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+        files = os.cpu_count() if name == "message_history" else 1
+        for number in range(files):
+            land(folder / f"{name}.parquet", tables.get(name, [])[number::files], schema)
     return str(folder)

@@ -95,3 +95,4 @@ def test_ready_made_queries_are_listed_and_run(spark, run, small_dir, tmp_path):
 def test_a_bad_setting_is_one_line_and_a_failing_status(run):
     printed = run(f"backfill {SOURCE} --ledger @ledger --channel 404", status=1)
     assert printed == "tradetape backfill: Unknown channel: 404\n"
+    assert "does not exist" in run("load-rows --input @absent --ledger @ledger", status=1)

@@ -48,10 +48,18 @@ def test_every_scan_equals_its_window(skewed, everything_is_hot):
         name: fold.over_window(value).over(window.rowsBetween(Window.unboundedPreceding, end))
         for name, (fold, value, end) in scans.items()
     }
-    assert groups.split_slices
+    assert groups.rows.where(groups.is_split).select("key").distinct().count() >= 3
     assert_same_frames(groups.scan(**scans).rows, skewed.withColumns(plain))
 
 
+def test_groups_with_the_same_hash_stay_apart(spark, everything_is_hot):
+    rows = spark.range(300).selectExpr("IF(id % 2 = 0, 1, NULL) a", "IF(a = 1, NULL, 1) b", "id")
+    assert rows.select(F.xxhash64("a", "b")).distinct().count() == 1
+    place = F.row_number().over(Window.partitionBy("a", "b").orderBy("id")).cast("long")
+    result = numbered(rows, "place", [F.col("id")], ["a", "b"])
+    assert_same_frames(result, rows.withColumn("place", place))
+
+
 def test_a_key_with_a_third_of_the_rows_at_one_time_is_spread(spark):
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, -1, id % 999) AS key", "0 AS time", "id")
     sliced = OrderedGroups.of(rows, ["key"], ["time", "id"]).sliced

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tradetape.catalog import ready_made_queries
@@ -244,7 +245,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     job, _ = COMMANDS[args.command]
     try:
         job(spark or build_session(), args)
-    except TradetapeError as error:
+    except (TradetapeError, AnalysisException) as error:
         print(f"tradetape {args.command}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tradetape.functions import alerts
 from tradetape.functions.times import utc_time
-from tradetape.operators.rows import with_costly_columns
+from tradetape.operators.rows import first_arrivals, with_costly_columns
 from tradetape.schemas import ALERT_FIELDS
-from tradetape.session import parallelism
 
 # A delivery is one arrival of a message; a message that arrives again may have been edited.
 DELIVERY = ["message_id", "ingest_seq"]
@@ -24,15 +23,20 @@ MANY_FILES = 64
 
 def distinct_deliveries(messages: DataFrame) -> DataFrame:
     """Drop the copies of rows that landed more than once."""
+    if messages.isStreaming:
+        return first_arrivals(messages, DELIVERY, salt=F.spark_partition_id())
     return messages.dropDuplicates(DELIVERY)
 
 
 def spread_for_parsing(messages: DataFrame) -> DataFrame:
-    """Deal out messages that lie in too few files to keep all cores busy; others stay in place."""
+    """Leave messages where they lie, unless their files are too few to keep all cores busy.
+
+    Those are shuffled, which drops their copies on the way.
+    """
     cores = messages.sparkSession.sparkContext.defaultParallelism
     if messages.isStreaming or len(messages.inputFiles()) >= min(cores, MANY_FILES):
         return messages
-    return messages.repartition(parallelism(messages.sparkSession))
+    return distinct_deliveries(messages)
 
 
 def explode_embeds(messages: DataFrame) -> DataFrame:

@@ -82,8 +82,7 @@ def outcome_log(judged: DataFrame, saved: DataFrame) -> DataFrame:
         .otherwise(DUPLICATE)
     )
     return (
-        judged.drop("trade")
-        .distinct()
+        judged.dropDuplicates(EMBED)
         .join(saved.select(*EMBED, F.lit(True).alias("is_saved")), EMBED, "left")
         .withColumn("outcome", outcome)
         .select(*OUTCOME_COLUMNS, "timestamp", "description")

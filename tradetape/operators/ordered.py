@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -20,7 +20,6 @@ from tradetape.operators.rows import with_costly_columns
 from tradetape.operators.skew import hot_key_sample
 from tradetape.workspace import materialize
 
-_Cuts = dict[str, list[str]]
 _SLICE = "_slice"
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -84,19 +83,23 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order`` (ascending, nulls first).
 
     Rows that tie in ``order`` share a slice, so the order should end in a unique column.
+    ``is_split`` tells the rows of the groups that were cut; it is None if there are none.
     """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    split_slices: Sequence[int]
+    is_split: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Group rows that are cheap to read more than once, such as those of a stored table."""
         cuts = _sample_cuts(rows, keys, order)
-        sliced, split_slices = _with_slices(rows, _point(keys, order), cuts) if cuts else (rows, [])
-        return cls(sliced, keys, order, split_slices)
+        if not cuts:
+            return cls(rows, keys, order)
+        is_split = F.xxhash64(*keys).isin({cut.group for cut in cuts})
+        point = F.when(is_split, _point(keys, order))
+        return cls(_with_slices(rows, point, [cut.point for cut in cuts]), keys, order, is_split)
 
     @classmethod
     def of_result(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -110,12 +113,12 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add a column for each scan. A later call can use them and needs no new shuffle."""
-        partition = [*self.keys, _SLICE] if self.split_slices else self.keys
+        partition = self.keys if self.is_split is None else [*self.keys, _SLICE]
         window = Window.partitionBy(*partition).orderBy(*self.order)
         local = self.sliced.withColumns(
             {name: _fold_over(scan, scan.value, window) for name, scan in scans.items()}
         )
-        if not self.split_slices:
+        if self.is_split is None:
             return replace(self, sliced=local)
 
         merged = {}
@@ -123,15 +126,16 @@ class OrderedGroups:
             combine = F.coalesce if scan.end == Window.unboundedFollowing else scan.fold.combine
             value = combine(F.col(f"_carried_{name}"), F.col(name))
             merged[name] = value.cast(local.schema[name].dataType) if scan.fold is SUM else value
+        piece = F.when(F.col(_SLICE).isNotNull(), F.struct(*partition))
         # One row per slice of a split group: a few per task of the cluster, whatever the data.
-        carried = local.join(F.broadcast(self._carried(scans)), _SLICE, "left")
+        carried = local.join(F.broadcast(self._carried(scans)), piece == F.col("_piece"), "left")
         return replace(self, sliced=carried.withColumns(merged).select(local.columns))
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """For each slice of a split group, what the group's other slices add to each scan."""
         place = F.struct(*self.order)
         totals = (
-            self.sliced.where(f"{_SLICE} IN ({','.join(map(str, self.split_slices))})")
+            self.sliced.where(self.is_split)
             .groupBy(*self.keys, _SLICE)
             .agg(*[s.fold.over_slice(s.value, place).alias(name) for name, s in scans.items()])
         )
@@ -140,7 +144,7 @@ class OrderedGroups:
         for name, scan in scans.items():
             across = scan._replace(end=-1) if scan.end == Window.currentRow else scan
             columns.append(_fold_over(across, F.col(name), window).alias(f"_carried_{name}"))
-        return totals.select(_SLICE, *columns)
+        return totals.select(F.struct(*self.keys, _SLICE).alias("_piece"), *columns)
 
 
 def numbered(
@@ -183,55 +187,43 @@ def _fold_over(scan: Scan, value: Column, window: WindowSpec) -> Column:
     return scan.fold.over_window(value).over(frame)
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts:
-    """The groups that are too large for one task, each with the places at which to cut it.
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Where a row stands among all rows. Groups with one hash are cut alike, which does no harm."""
+    return F.struct(F.xxhash64(*keys).alias("_group"), *order)
+
 
-    Both come in sorted order and as JSON, which carries values of any type back into a plan.
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+    """Where to cut the groups that are too large for one task, in sorted order.
+
+    Each cut has the hash of its ``group``, and its ``point`` as JSON, which carries values of any
+    type back into a plan. There is one per slice, so at most a few for each task of the cluster.
     """
     sample = hot_key_sample(rows)
     if sample is None:
-        return {}
+        return []
     members = Window.partitionBy(*keys)
     is_cut = F.row_number().over(members.orderBy(*order)) % sample.stride == 0
-    # At most one point per slice is left, so a few for each task of the cluster.
-    picked = (
+    points = (
         sample.rows.withColumn("_is_cut", is_cut & sample.is_hot(F.count("*").over(members)))
         .where("_is_cut")
-        .select(_point(keys, order).alias("point"))
-        .agg(F.sort_array(F.collect_list("point")).alias("points"))
-        .select(F.inline("points"))
-        .select(F.to_json("group", _EXACT_JSON), F.to_json("place", _EXACT_JSON))
+        .agg(F.explode(F.sort_array(F.collect_list(_point(keys, order)))).alias("point"))
     )
-    cuts: _Cuts = {}
-    for group, place in picked.collect():
-        cuts.setdefault(group, []).append(place)
-    return cuts
+    cuts = points.select("point._group", F.to_json("point", _EXACT_JSON))
+    return cuts.toDF("group", "point").collect()
 
 
-def _with_slices(rows: DataFrame, point: Column, cuts: _Cuts) -> tuple[DataFrame, list[int]]:
-    """Add each row's slice, the number of boundaries before it; also list those of split groups.
+def _with_slices(rows: DataFrame, point: Column, cuts: Sequence[str]) -> DataFrame:
+    """Add each row's slice: the number of ``cuts`` up to its ``point``, or null if it has none.
 
     A slice depends on the row's values alone, so a task that is run again finds the same one.
     """
-    boundaries, split_slices = [], []
-    for group, places in cuts.items():
-        inner = [f'"edge":0,"place":{place}' for place in places]
-        split_slices += range(len(boundaries) + 1, len(boundaries) + len(inner) + 2)
-        boundaries += [f'{{"group":{group},{rest}}}' for rest in ('"edge":-1', *inner, '"edge":1')]
-
-    # A binary search, in which each step is given just the boundaries that it can ask about.
     search = rows.withColumns({"_point": point, "_path": F.lit(0)})
     points = ArrayType(search.schema["_point"].dataType)
-    for power in reversed(range(len(boundaries).bit_length())):
-        level = ",".join(boundaries[2**power - 1 :: 2 ** (power + 1)])
-        boundary = F.get(F.from_json(F.lit(f"[{level}]"), points, _EXACT_JSON), "_path")
-        turn = F.when(boundary <= F.col("_point"), 1).otherwise(0)
+    # A binary search, in which each step is given just the cuts that it can ask about.
+    for power in reversed(range(len(cuts).bit_length())):
+        level = ",".join(cuts[2**power - 1 :: 2 ** (power + 1)])
+        cut = F.get(F.from_json(F.lit(f"[{level}]"), points, _EXACT_JSON), "_path")
+        turn = F.when(cut <= F.col("_point"), 1).otherwise(0)
         search = search.withColumn("_path", 2 * F.col("_path") + turn)
-    sliced = with_costly_columns(search, {_SLICE: F.col("_path")})
-    return sliced.drop("_point", "_path"), split_slices
-
-
-def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
-    """Where a row stands among all rows. An ``edge`` of -1 or 1 is before or after its group."""
-    group, place = F.struct(*keys).alias("group"), F.struct(*order).alias("place")
-    return F.struct(group, F.lit(0).alias("edge"), place)
+    found = F.when(F.col("_point").isNotNull(), F.col("_path"))
+    return with_costly_columns(search, {_SLICE: found}).drop("_point", "_path")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+DEDUPLICATION_SALTS = 64
+
 
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int, place: str
@@ -23,6 +25,16 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     return first_rows(rows, keys, order, 1, "_place").drop("_place")
 
 
+def first_arrivals(stream: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    """Each key's first row in a stream, in the batch in which it occurs.
+
+    A stream is not deduplicated before its shuffle, so a first pass under a ``salt``, any number
+    that varies among copies, keeps those of a very frequent key from all meeting in one task.
+    """
+    salted = stream.withColumn("_salt", F.pmod(salt, F.lit(DEDUPLICATION_SALTS)))
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+
 def with_costly_columns(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add new columns that are computed once per row, whatever is done with them later.
 

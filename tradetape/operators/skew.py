@@ -55,13 +55,14 @@ def hot_key_sample(rows: DataFrame) -> Sample | None:
     return Sample.of(rows, slice_rows) if count > SLICES_PER_TASK * slice_rows else None
 
 
-def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Have narrow rows broadcast if they are few; otherwise their join is left to a shuffle.
+def can_broadcast(spark: SparkSession, count: int) -> bool:
+    """Whether that many narrow rows are few enough to give to every executor."""
+    return count <= MAX_BROADCAST_ROWS.get(spark)
 
-    :param at_most: a bound on their number. Without one they are counted.
-    """
-    count = row_count(rows) if at_most is None else at_most
-    return F.broadcast(rows) if _can_broadcast(rows.sparkSession, count) else rows
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Have stored, narrow rows broadcast if their count allows it; otherwise they are shuffled."""
+    return F.broadcast(rows) if can_broadcast(rows.sparkSession, row_count(rows)) else rows
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,7 @@ def lookup_join(
     :param table_rows: a bound on the table's rows, if one is known. A table that is small by it is
         broadcast. Otherwise both sides are shuffled, with their hot keys salted.
     """
-    if table_rows is not None and _can_broadcast(rows.sparkSession, table_rows):
+    if table_rows is not None and can_broadcast(rows.sparkSession, table_rows):
         return rows.join(F.broadcast(table), keys, how)
     return HotKeys.of(rows, keys).join(rows, table, how)
 
@@ -133,7 +134,7 @@ def repeated_lookup(rows: DataFrame, key: str, table_rows: int) -> Iterator[Call
     held is rebuilt from storage.
     """
     spark = rows.sparkSession
-    if _can_broadcast(spark, table_rows):
+    if can_broadcast(spark, table_rows):
         yield lambda table, how="inner": rows.join(F.broadcast(table), key, how)
         return
     hot = HotKeys.of(rows, key)
@@ -145,7 +146,3 @@ def repeated_lookup(rows: DataFrame, key: str, table_rows: int) -> Iterator[Call
         yield lambda table, how="inner": placed.join(hot.repeat(table), keys, how).drop("_salt")
     finally:
         placed.unpersist()
-
-
-def _can_broadcast(spark: SparkSession, count: int) -> bool:
-    return count <= MAX_BROADCAST_ROWS.get(spark)

@@ -94,7 +94,7 @@ def unrealized_pnl(trades: DataFrame, last_trades: int = 3) -> DataFrame:
         .fillna(0)
     )
     unrealized = F.col("tokens_held") * F.col("price_sol") - F.col("held_cost_sol")
-    priced = lookup_join(positions, prices, "contract_address", table_rows=row_count(positions))
+    priced = lookup_join(positions, prices, "contract_address", table_rows=row_count(trades))
     return priced.select(
         *positions.columns, "price_sol", "priced_at", unrealized.alias("unrealized_sol")
     )

@@ -24,7 +24,8 @@ from tradetape.functions.trades import (
     sol_where,
 )
 from tradetape.operators.ordered import numbered
-from tradetape.workspace import materialize
+from tradetape.operators.skew import can_broadcast, lookup_join
+from tradetape.workspace import materialize, row_count
 
 HORIZONS = (1, 7, 30)
 
@@ -44,8 +45,15 @@ def latest_aliases(ledger: DataFrame) -> DataFrame:
 
 
 def attach_alias(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add the latest ``wallet_alias`` to rows that have a ``wallet_address``."""
-    return rows.join(latest_aliases(ledger), "wallet_address", "left")
+    """Add the latest ``wallet_alias`` to rows that have a ``wallet_address``.
+
+    For a short report, such as a leaderboard, only the trades of its own wallets are sorted.
+    """
+    rows = materialize(rows)
+    if can_broadcast(rows.sparkSession, row_count(rows)):
+        listed = F.broadcast(rows.select("wallet_address"))
+        ledger = ledger.join(listed, "wallet_address", "left_semi")
+    return lookup_join(rows, latest_aliases(ledger), "wallet_address", "left")
 
 
 def rank_wallets(report: DataFrame, metric: str) -> DataFrame:

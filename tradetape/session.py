@@ -64,7 +64,11 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     if master:
         builder = builder.master(master)
     spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
-    for name, value in (PREFERRED_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})).items():
+    preferred = dict(PREFERRED_SETTINGS)
+    if is_local(spark):
+        preferred |= LOCAL_SETTINGS
+        preferred["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradetape.errors import require
+from tradetape.operators.rows import first_arrivals
 from tradetape.sources.keyed import KeyedTable
 from tradetape.sources.versioned import Batch, VersionedTable
 
-DEDUPLICATION_SALTS = 64
-
 
 class LiveTable(ABC):
     """A stored table that is kept current from a stream of ledger rows."""
@@ -81,13 +80,8 @@ def store_stream(
 
 
 def first_sightings(values: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, apart from its ``id``, in the batch in which it first occurs.
-
-    A stream is not deduplicated before its shuffle, so a first pass under a salt of the id keeps
-    all the copies of a very frequent value from meeting in one task.
-    """
-    salted = values.withColumn("id", F.pmod(F.xxhash64("id"), F.lit(DEDUPLICATION_SALTS)))
-    return salted.dropDuplicates().drop("id").dropDuplicates()
+    """Each distinct row of a stream, apart from its ``id``, in the batch where it first occurs."""
+    return first_arrivals(values, values.drop("id").columns, F.xxhash64("id")).drop("id")
 
 
 def with_first_sightings(trades: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tradetape.functions.trades import is_buy
 from tradetape.ingest.extract import EMBED
 from tradetape.ingest.loading import Load, load_messages
 from tradetape.ingest.rules import LIVE, Rules, admitted
-from tradetape.operators.skew import broadcast_if_small
+from tradetape.operators.skew import lookup_join
 from tradetape.sources.ledger import Ledger
 from tradetape.sources.messages import Channel
 from tradetape.sources.versioned import Batch, VersionedTable
@@ -98,10 +98,11 @@ def alert_on_buys(wallets: DataFrame, alerts: VersionedTable) -> FollowUp:
     """
     watch_list = VersionedTable(alerts.spark, f"{alerts.path}/_watch_list")
     watch_list.replace(wallets, Batch("first start"))
-    watched = broadcast_if_small(watch_list.read())
+    watched = watch_list.read()
+    count = watched.count()
 
     def raise_alerts(load: Load, batch: Batch) -> None:
-        buys = load.added.where(is_buy()).join(watched, "wallet_address")
+        buys = lookup_join(load.added.where(is_buy()), watched, "wallet_address", table_rows=count)
         alerts.append(buys.select(*ALERT_COLUMNS), batch)
 
     return raise_alerts
