@@ -139,3 +139,11 @@ def test_numbers_are_rounded_before_their_range_is_checked(spark):
     rows = [staged(number, amount_sol=text) for number, text in enumerate(amounts, 1)]
     judged = validate_trades(frame(spark, rows, STAGED_TRADES))
     assert dict(judged.select("amount_sol", "trade.amount_sol").collect()) == amounts
+
+
+def test_a_very_long_text_is_read_to_its_end_in_linear_time(spark):
+    filler = "**" + "1" * 500_000 + " and on" * 100_000 + "\n"
+    messages = [message(1, filler + ALERT), message(2, ALERT + filler + "transfer")]
+    first, second = sorted(judge_messages(message_frame(spark, messages), BACKFILL).collect())
+    assert first.trade.asDict() == {"message_id": 1, **USUAL_TRADE}
+    assert second.verdict == "excluded"

@@ -1,11 +1,14 @@
 """The commands, run as an operator would run them. The alerts are made up."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from tests.builders import ALERT, CHANNEL_ROWS, alert, land, message, staged
 from tests.compare import assert_same_frames
+from tradetape.catalog import ready_made_queries
 from tradetape.cli import main
 from tradetape.schemas import CHANNELS, MESSAGES, STAGED_TRADES
 from tradetape.sources.ledger import Ledger
@@ -92,6 +95,11 @@ def test_ready_made_queries_are_listed_and_run(spark, run, small_dir, tmp_path):
     assert_same_frames(spark.read.parquet(f"{tmp_path}/scorecard"), published)
 
 
+def test_the_list_in_the_docs_names_exactly_the_ready_made_queries():
+    listed = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"(?m)^\| `(\w+)` \|", listed)) == sorted(ready_made_queries())
+
+
 def test_a_bad_setting_is_one_line_and_a_failing_status(run):
     printed = run(f"backfill {SOURCE} --ledger @ledger --channel 404", status=1)
     assert printed == "tradetape backfill: Unknown channel: 404\n"

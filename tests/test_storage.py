@@ -16,7 +16,7 @@ from tradetape.sources import tables
 from tradetape.sources.jdbc import JdbcLedger
 from tradetape.sources.keyed import KeyedTable
 from tradetape.sources.ledger import Ledger, ledger_rows
-from tradetape.sources.versioned import Batch, VersionedTable
+from tradetape.sources.versioned import ADDED, REWRITTEN, Batch, VersionedTable
 from tradetape.workspace import scratch_folder, shared_folder
 
 DAY = 24 * 3600
@@ -85,6 +85,17 @@ def test_a_rewrite_keeps_what_was_appended_meanwhile_and_yields_to_another(spark
     assert ids(table) == [1, 4, 20]
 
 
+def test_piled_up_appends_are_folded_once_and_a_replay_is_still_known(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    table.MAX_APPENDS = 3
+    for number in [0, 1, 2, 2, 3, 4, 5, 6]:
+        table.append(spark.range(number, number + 1), Batch("stream", number))
+        table.fold_appends()
+    assert ids(table) == list(range(7))
+    kinds = [folder.split("/")[1] for folder in table.current().folders]
+    assert kinds == [REWRITTEN, REWRITTEN, ADDED]
+
+
 def test_a_table_without_schema_or_data_cannot_be_read(spark, tmp_path):
     with pytest.raises(StorageError, match="no table"):
         VersionedTable(spark, tmp_path).read()

@@ -22,6 +22,7 @@ from tests.compare import assert_matches_sql
 from tests.stops import stop_after_writes
 from tradetape.errors import SettingsError
 from tradetape.schemas import LEDGER, MESSAGES
+from tradetape.sources.keyed import KeyedTable
 from tradetape.sources.ledger import Ledger
 from tradetape.sources.messages import Channel, stream_messages
 from tradetape.sources.versioned import Batch, VersionedTable
@@ -40,13 +41,20 @@ MINUTE, DAY = 60, 24 * 3600
 LIVE_TABLES = [
     (LiveScorecard, "stream_wallet_scorecard", 1),
     (LiveBuyClusters, "stream_buy_clusters", 1),
-    (LiveQuickFlips, "stream_quick_flips", 1),
+    (LiveQuickFlips, "stream_quick_flips", 2),
     (LiveTrailingReport, "stream_trailing_pnl", 2),
     (LiveOpenPositions, "stream_open_positions", 2),
     (LiveSessions, "stream_wallet_sessions", 2),
 ]
 
 
+@pytest.fixture(autouse=True)
+def fold_early(monkeypatch):
+    """Make a few batches enough for tables to fold their changes, as those of a long run do."""
+    monkeypatch.setattr(VersionedTable, "MAX_APPENDS", 2)
+    monkeypatch.setattr(KeyedTable, "MAX_CHANGES", 2)
+
+
 def stopped_stream():
     return pytest.raises(StreamingQueryException, match="Stop")
 
@@ -145,6 +153,15 @@ def test_a_late_trade_joins_two_sessions(spark, tmp_path):
     assert session == ("A", START, START.replace(hour=1), 3, 2, 1)
 
 
+def test_a_flip_across_the_end_of_a_week_is_found_whichever_row_comes_first(spark, tmp_path):
+    update, monday = updater(spark, LiveQuickFlips(spark, tmp_path)), 5 * DAY
+    buys = [trade(wallet, "X", "BUY", 1, monday - 100) for wallet in "AB"]
+    sells = [trade(wallet, "X", "SELL", 2, monday + 200) for wallet in "AB"]
+    assert update(buys[0], sells[1]) == []
+    assert [flip.hold_time_seconds for flip in update(sells[0])] == [300]
+    assert [flip.hold_time_seconds for flip in update(buys[1])] == [300, 300]
+
+
 def test_late_trades_correct_a_position(spark, tmp_path):
     update = updater(spark, LiveOpenPositions(spark, tmp_path))
     (held,) = update(trade("A", "X", "BUY", 1), trade("A", "X", "BUY", 2, 20 * DAY))

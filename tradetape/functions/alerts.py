@@ -19,7 +19,7 @@ FIELD_PATTERNS = {
     "wallet_alias": r"\*\*([^\n]*?)\*\*",
     "contract_address": r"`([A-Za-z0-9]{25,})`\n\n\[TX\]",
     "ticker": r"🔗 \*\*#([A-Za-z0-9]+)\*\*",
-    "amount_sol": r"\*\*([0-9,]+\.?[0-9]*)\*\* \*\*\[SOL\]",
+    "amount_sol": r"\*\*([0-9,]++\.?[0-9]*)\*\* \*\*\[SOL\]",
     "amount_usd": r"\(\$([0-9,]+\.[0-9]+)\)",
     "market_cap": r"\*\*MC\*\*: \$([0-9]+\.[0-9]+[KM]?)",
     "sold_percent": r"➖Sold: ([0-9]+)%",

@@ -13,7 +13,7 @@ from tradetape.ingest.rules import Rules, first_trades, judge_messages
 from tradetape.ingest.validate import VALID, valid_trades
 from tradetape.sources.ledger import Ledger
 from tradetape.sources.versioned import Batch
-from tradetape.workspace import materialize
+from tradetape.workspace import materialize, observed
 
 SAVED = "saved"
 DUPLICATE = "duplicate"
@@ -45,6 +45,10 @@ class Load:
         """The ledger rows that this load stored."""
         return self.ledger.read_added(self.version)
 
+    def arrivals(self) -> tuple[int | None, int | None]:
+        """The lowest and highest ``ingest_seq`` that was read; None if there were no messages."""
+        return observed(self.judged)["first"], observed(self.judged)["last"]
+
     def outcomes(self) -> DataFrame:
         """What became of each embed. Those without a valid trade keep their ``description``.
 
@@ -71,7 +75,7 @@ def judge_once(messages: DataFrame, rules: Rules) -> DataFrame:
     unless_valid = F.when(F.col("verdict") != VALID, F.col("description")).alias("description")
     judged = judge_messages(messages, rules)
     kept = [*EMBED, "timestamp", "verdict", "missing_fields", "trade", unless_valid]
-    return materialize(judged.select(kept))
+    return materialize(judged.select(kept), first=F.min("ingest_seq"), last=F.max("ingest_seq"))
 
 
 def outcome_log(judged: DataFrame, saved: DataFrame) -> DataFrame:

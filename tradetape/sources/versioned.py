@@ -82,6 +82,8 @@ def version_of(folder: str) -> int:
 class VersionedTable:
     """A table at ``path``. With a ``schema`` it reads as empty until it is first written."""
 
+    MAX_APPENDS = 32
+
     def __init__(
         self,
         spark: SparkSession,
@@ -140,6 +142,10 @@ class VersionedTable:
         own = [f for f in version.folders if f.startswith(f"{VERSION}={number}/{ADDED}")]
         return self.read(replace(version, folders=own))
 
+    def read_since(self, number: int, at: Version) -> DataFrame:
+        """The rows of a version that were written, or rewritten, by version ``number`` or later."""
+        return self.read(replace(at, folders=[f for f in at.folders if version_of(f) >= number]))
+
     def schema(self, at: Version) -> StructType:
         """The columns that the table has in a version."""
         if at.schema is not None:
@@ -200,6 +206,14 @@ class VersionedTable:
         kept = [folder for folder in latest.folders if folder not in replaced]
         return self._publish(draft._replace(schema=self.schema(latest)), latest, kept)
 
+    def fold_appends(self) -> None:
+        """Once a stream's small appends have piled up, rewrite them as one. No row moves twice."""
+        base = self.current()
+        appended = [folder for folder in base.folders if ADDED in folder]
+        if len(set(map(version_of, appended))) >= self.MAX_APPENDS:
+            rows = self.read(replace(base, folders=appended))
+            self.rewrite(appended, rows.hint("rebalance", *filter(None, [self._partition_by])))
+
     def declare(self, schema: StructType) -> int:
         """Set the table's columns without touching its files. A new column is null in old rows."""
         base = self.current()

@@ -74,6 +74,7 @@ def store_stream(
             table.upsert(rows, batch)
         else:
             table.append(rows, batch)
+            table.fold_appends()
 
     output_mode = "update" if is_keyed else "append"
     return for_each_batch(results, store, checkpoint, until_idle, output_mode)

@@ -1,58 +1,92 @@
 """Quick flips: tokens that a wallet sells within minutes of buying them."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tradetape.functions.times import SECOND, epoch_micros, period_number, whole_seconds
-from tradetape.functions.trades import POSITION, is_buy, is_sell
-from tradetape.sources.versioned import VersionedTable
-from tradetape.streaming.batches import LiveTable, store_stream
+from tradetape.functions.times import SECOND, duration, micros_between, period_number, whole_seconds
+from tradetape.functions.trades import POSITION, is_buy, is_sell, trade_date, trade_week
+from tradetape.operators.pairs import tiled_join
+from tradetape.operators.skew import can_broadcast
+from tradetape.sources.versioned import Batch, VersionedTable
+from tradetape.streaming.batches import MergedTable
+from tradetape.workspace import materialize, row_count
+
+CELL = [*POSITION, "cell"]
 
-_SCHEMA = """
+_FLIPS = """
     buy_id string, sell_id string, wallet_address string, contract_address string,
     buy_sol decimal(12,6), sell_sol decimal(12,6), hold_time_seconds bigint
 """
+_TRADES = """
+    wallet_address string, contract_address string, id string, timestamp timestamp_ntz,
+    action string, amount_sol decimal(12,6), cell bigint, day date, week date
+"""
 
 
-class LiveQuickFlips(LiveTable):
-    """The stored pairs of a buy and a sell of one position at most ``within_seconds`` later."""
+class LiveQuickFlips(MergedTable):
+    """The stored pairs of a buy and a sell of one position at most ``within_seconds`` later.
+
+    Time is cut into cells as long as a flip may take, so a sell meets only the buys in its own cell
+    and the one before. A join of two streams could not split a crowded cell, and would keep the
+    whole ledger as its state. So trades go to a log, of which a batch reads the days it touches.
+    """
 
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = 300):
-        self._table = VersionedTable(spark, path, StructType.fromDDL(_SCHEMA))
+        self._flips = VersionedTable(spark, f"{path}/flips", StructType.fromDDL(_FLIPS))
+        self._log = VersionedTable(spark, f"{path}/trades", StructType.fromDDL(_TRADES), "week")
         self._within = within_seconds * SECOND
 
-    def follow(self, trades: DataFrame, checkpoint: str, until_idle=False) -> StreamingQuery:
-        """Start appending each pair as soon as both its rows have arrived, in either order."""
-        return store_stream(self.pairs(trades), self._table, checkpoint, until_idle)
-
     def read(self) -> DataFrame:
-        """The pairs found so far."""
-        return self._table.read()
-
-    def pairs(self, trades: DataFrame) -> DataFrame:
-        """The quick flips among ``trades``, which can be a stream or a table.
-
-        Time is cut into cells as long as a flip may take, and the cell is part of the join key. So
-        a busy position is spread over many tasks, and a sell meets only the buys near it.
-        """
-
-        def side(name: str, condition: Column, cell: Column) -> DataFrame:
-            return trades.where(condition).select(
-                *POSITION,
-                cell.alias("cell"),
-                F.col("id").alias(f"{name}_id"),
-                F.col("amount_sol").alias(f"{name}_sol"),
-                epoch_micros(F.col("timestamp")).alias(f"{name}_at"),
+        """The pairs of which both rows have arrived, in either order."""
+        return self._flips.read()
+
+    def update(self, trades: DataFrame, batch: Batch) -> None:
+        """Take in one batch. Its pairs are written first, as they must not find it in the log."""
+        cell = period_number(F.col("timestamp"), self._within)
+        new = materialize(
+            trades.select(*POSITION, "id", "timestamp", "action", "amount_sol").withColumns(
+                {"cell": cell, "day": trade_date(), "week": trade_week()}
             )
+        )
+        if not self._flips.current().stored_in(batch):
+            self._flips.append(self._new_pairs(new), batch)
+        self._log.append(new.hint("rebalance", "week").sortWithinPartitions("week", "day"), batch)
+        for table in (self._flips, self._log):
+            table.fold_appends()
+
+    def _new_pairs(self, new: DataFrame) -> DataFrame:
+        """The pairs in which at least one trade is ``new``."""
+        if not self._log.current().folders:
+            return self._pairs(buys=new, sells=new)
+        old = self._logged_near(new)
+        with_new_sell = self._pairs(buys=new.unionByName(old), sells=new)
+        return with_new_sell.union(self._pairs(buys=new, sells=old))
+
+    def _logged_near(self, trades: DataFrame) -> DataFrame:
+        """At least the earlier trades that are near enough to pair with one of ``trades``."""
+        now, reach, cell = F.col("timestamp"), duration(self._within), F.col("cell")
+        in_reach = F.sequence((now - reach).cast("date"), (now + reach).cast("date"))
+        days = [day for (day,) in trades.select(F.explode(in_reach)).distinct().collect()]
+        weeks = {str(day - timedelta(days=day.weekday())) for day in days}
+        log = self._log.read(partitions=lambda week: week in weeks).where(F.col("day").isin(days))
+        if not can_broadcast(trades.sparkSession, 3 * row_count(trades)):
+            return log
+        cells = trades.select(*POSITION, F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"))
+        return materialize(log.join(F.broadcast(cells), CELL, "left_semi"))
+
+    def _pairs(self, buys: DataFrame, sells: DataFrame) -> DataFrame:
+        def side(trades: DataFrame, name: str, cell: Column) -> DataFrame:
+            own = [f"id AS {name}_id", f"amount_sol AS {name}_sol", f"timestamp AS {name}_at"]
+            return trades.withColumn("cell", cell).selectExpr(*CELL, *own)
 
-        own_cell = period_number(F.col("timestamp"), self._within)
-        buys = side("buy", is_buy(), own_cell)
-        sells = side("sell", is_sell(), F.explode(F.array(own_cell - 1, own_cell)))
-        held = F.col("sell_at") - F.col("buy_at")
+        cell, held = F.col("cell"), micros_between(F.col("buy_at"), F.col("sell_at"))
+        bought = side(buys.where(is_buy()), "buy", cell)
+        sold = side(sells.where(is_sell()), "sell", F.explode(F.array(cell - 1, cell)))
         return (
-            buys.join(sells, [*POSITION, "cell"])
+            tiled_join(bought, sold, CELL)
             .where(held.between(1, self._within))
             .withColumn("hold_time_seconds", whole_seconds(held))
             .select("buy_id", "sell_id", *POSITION, "buy_sol", "sell_sol", "hold_time_seconds")

@@ -1,6 +1,8 @@
 """The live listener: load new chat messages into the ledger as they arrive."""
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from tradetape.upkeep.compaction import compact
 
 FollowUp = Callable[[Load, Batch], object]
 
+_LAST_ARRIVAL = "last ingest_seq"
+
 ALERT_COLUMNS = (
     "message_id",
     "timestamp",
@@ -67,16 +71,22 @@ def log_outcomes(log: VersionedTable) -> FollowUp:
     """A follow-up that records why each embed was saved or skipped.
 
     The copy of a delivery that landed twice is not logged again, even if it comes in a later batch.
+    The log notes how far it has come, so it is read only where a batch reaches back into it.
     """
 
+    def last_logged(version: int) -> float:
+        return log.version(version).notes.get(_LAST_ARRIVAL, -inf)
+
     def record(load: Load, batch: Batch) -> None:
         base, outcomes = log.current(), load.outcomes()
-        if base.number:
-            # Parquet statistics then pass over all of the log but its newest end.
-            earliest = load.judged.agg(F.min("ingest_seq")).first()[0]
-            logged = log.read(base).where(F.col("ingest_seq") >= F.lit(earliest))
+        first, last = load.arrivals()
+        if first is not None and first <= last_logged(base.number):
+            since = bisect_left(range(base.number), first, key=last_logged)
+            logged = log.read_since(since, base).where(F.col("ingest_seq").between(first, last))
             outcomes = outcomes.join(logged, EMBED, "left_anti")
-        log.append(outcomes, batch, base)
+        has_advanced = last is not None and last > last_logged(base.number)
+        log.append(outcomes, batch, base, {_LAST_ARRIVAL: last} if has_advanced else {})
+        log.fold_appends()
 
     return record
 
@@ -104,5 +114,6 @@ def alert_on_buys(wallets: DataFrame, alerts: VersionedTable) -> FollowUp:
     def raise_alerts(load: Load, batch: Batch) -> None:
         buys = lookup_join(load.added.where(is_buy()), watched, "wallet_address", table_rows=count)
         alerts.append(buys.select(*ALERT_COLUMNS), batch)
+        alerts.fold_appends()
 
     return raise_alerts

@@ -60,6 +60,7 @@ class LiveOpenPositions(MergedTable):
             self._positions.upsert(self._totals(trades, base), batch, base)
         by_week = trades.select(*LOGGED, trade_week().alias("week")).hint("rebalance", "week")
         self._log.append(by_week, batch)
+        self._log.fold_appends()
 
     def _totals(self, trades: DataFrame, base: Version) -> DataFrame:
         """The new rows of the positions that a batch touches."""

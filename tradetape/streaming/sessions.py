@@ -90,6 +90,7 @@ class LiveSessions(MergedTable):
         changes = merged.unionByName(absorbed, allowMissingColumns=True)
         last_day = F.col("session_end").cast("date")
         self._sessions.upsert(changes.withColumn("last_day", last_day), batch, base)
+        self._visits.fold_appends()
 
     def _with_stored_pieces(self, trades: DataFrame, base: Version) -> DataFrame:
         """Add the stored sessions that the trades may extend or join, and the visits in those."""

@@ -84,6 +84,7 @@ class LiveTrailingReport(MergedTable):
         counted = trades.where(in_horizon(max(self._horizons), as_of))
         by_day = counted.withColumn("trade_date", trade_date()).hint("rebalance", "trade_date")
         self._recent.append(by_day, batch)
+        self._recent.fold_appends()
 
     def _amounts(
         self, trades: DataFrame, amount: Column, applies_to: Callable[[int], Column]
