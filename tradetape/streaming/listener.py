@@ -2,13 +2,14 @@
 
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradetape.errors import require
+from tradetape.errors import ConcurrentWriteError, require
 from tradetape.functions.trades import is_buy
 from tradetape.ingest.extract import EMBED
 from tradetape.ingest.loading import Load, load_messages
@@ -96,7 +97,9 @@ def compact_every(batches: int) -> FollowUp:
 
     def tidy(load: Load, batch: Batch) -> None:
         if (batch.number + 1) % batches == 0:
-            compact(load.ledger)
+            # If another job got there first, there is no reason to stop listening.
+            with suppress(ConcurrentWriteError):
+                compact(load.ledger)
 
     return tidy
 
