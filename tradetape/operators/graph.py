@@ -16,6 +16,8 @@ from tradetape.workspace import observed, row_count, write_step
 
 # A search that is not over after this many iterations starts to jump over chains.
 SHALLOW_SEARCH = 6
+# Stars that overlap are seldom deeper than this.
+PLAIN_LEVELS = 3
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -42,24 +44,29 @@ def follow_merges(merges: Sequence[DataFrame]) -> DataFrame:
     return components
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, plain_levels: int = 0) -> DataFrame:
     """Each ``node`` with a label of its ``component``, whatever the direction of the edges.
 
     Every node merges into the neighbour with the lowest hash, until no edge is left. The order is
     new each time, so the graph shrinks by a constant factor even along a chain. (Bögeholz, Brand
     and Todor, "In-database connected component analysis", ICDE 2020.)
+
+    :param plain_levels: so many first levels merge into the lowest neighbour instead, which ends a
+        star around its lowest node at once.
     """
     merges = []
     for level in count():
         both_ways = edges.select("source", "target").union(edges.select("target", "source"))
-        own, other = (
-            F.struct(F.xxhash64(F.lit(level), end).alias("hash"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        )
-        merge = write_step(
-            both_ways.groupBy(F.col("source").alias("node")).agg(
-                F.min(F.least(own, other))["node"].alias("component")
+        if level < plain_levels:
+            lowest = F.min(F.least("source", "target"))
+        else:
+            own, other = (
+                F.struct(F.xxhash64(F.lit(level), end).alias("hash"), F.col(end).alias("node"))
+                for end in ("source", "target")
             )
+            lowest = F.min(F.least(own, other))["node"]
+        merge = write_step(
+            both_ways.groupBy(F.col("source").alias("node")).agg(lowest.alias("component"))
         )
         merges.append(merge)
         edges = write_step(
@@ -73,6 +80,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return follow_merges(merges)
 
 
+def lowest_reachable(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``lowest`` node of its component. Quickest on graphs of stars."""
+    components = write_step(connected_components(edges, PLAIN_LEVELS))
+    names = components.groupBy("component").agg(F.min("node").alias("lowest"))
+    named = lookup_join(components, names, "component", table_rows=row_count(components))
+    return named.select("node", "lowest")
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """The :func:`degrees` of edges that have a ``weight``, with each node's PageRank ``score``.
 
