@@ -13,7 +13,11 @@ TABLES = (
     "live_messages",
     "message_lines",
     "staged_trades",
+    "trade_quantities",
     "channels",
+    "documents",
+    "pages",
+    "benchmark",
 )
 
 
