@@ -62,11 +62,14 @@ def test_odd_rows(spark):
     assert [row.score for row in result] == pytest.approx([0, 0, 0, 1, 1, 1])
     assert keep_identified(rows, model).collect() == rows.collect()[3:]
     assert identify_languages(rows.limit(0), model).collect() == []
+    mostly_foreign = identify_languages(documents(spark, ["aaaa 1 жжжжж漢漢漢漢漢ЖЖЖЖЖ"]), model)
+    assert mostly_foreign.first().score == pytest.approx(0.25)
 
 
 def test_a_tie_goes_to_the_first_language_and_is_too_unsure_to_keep(spark):
     trie = PieceTrie(PIECES)
-    model = LanguageModel(trie, [f"l{n}" for n in range(10)], np.full((trie.size, 10), -2.0))
+    alike = np.full((trie.size, 10), -2.0)
+    model = LanguageModel(trie, [f"l{n}" for n in range(10)], alike, "ab")
     rows = documents(spark, ["ab"])
     assert identify_languages(rows, model).first()[2:] == ("l0", pytest.approx(0.1))
     assert keep_identified(rows, model).collect() == []

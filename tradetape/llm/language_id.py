@@ -125,20 +125,25 @@ class PieceTrie:
 
 
 class LanguageModel(NamedTuple):
-    """The log probability of each piece (row) in each of the ``languages`` (column)."""
+    """The log probability of each piece (row) in each of the ``languages`` (column).
+
+    The ``alphabet`` holds the characters of the texts that it was fitted to.
+    """
 
     trie: PieceTrie
     languages: list[str]
     log_probabilities: np.ndarray
+    alphabet: str = ""
 
-    def word_likelihoods(self, words: pa.Array) -> pa.StructArray:
-        """The log likelihood of each word, with a field for each language."""
+    def word_figures(self, words: pa.Array) -> pa.StructArray:
+        """Each word's characters, letters outside the alphabet, and log likelihood by language."""
+        known = "".join(rf"\x{{{ord(character):x}}}" for character in self.alphabet)
+        columns = [pc.utf8_length(words), pc.count_substring_regex(words, rf"(?i)[^\PL{known}]")]
         lattice = self.trie.lattice(words)
-        columns = []
         for first in range(0, len(self.languages), LANGUAGES_AT_ONCE):
             scores = self.log_probabilities[:, first : first + LANGUAGES_AT_ONCE]
             columns.extend(lattice.word_likelihoods(scores.take(lattice.pieces, axis=0)).T)
-        return pa.StructArray.from_arrays(columns, self.languages)
+        return pa.StructArray.from_arrays(columns, list(map(str, range(len(columns)))))
 
 
 def fit_languages(
@@ -180,6 +185,8 @@ def fit_languages(
         .groupBy("language", "word")
         .count()
     )
+    characters = word_counts.select(F.explode(F.split("word", ""))).distinct().collect()
+    model = model._replace(alphabet="".join(character for (character,) in characters))
     for _ in range(iterations):
         counts = _expected_counts(word_counts, model)
         fitted = counts / np.maximum(counts.sum(axis=0), 1)
@@ -212,14 +219,19 @@ def _expected_counts(word_counts: DataFrame, model: LanguageModel) -> np.ndarray
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language of each whole ``text`` as ``lang_pred``, and its ``score``.
 
-    The score is the language's posterior probability under equal priors; of equally likely
-    languages the first by name wins. A text that is null or has no letter is ``und`` with score 0,
-    and so is every text if the model has no languages. Every row is judged by itself, in the scan.
+    The score is the language's posterior probability under equal priors, times the share of the
+    text that is not in letters which the model never saw. So a foreign script scores near 0. Of
+    equally likely languages the first by name wins.
+
+    A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
+    has no languages. Every row is judged by itself, in the scan, also a repeated one.
     """
     return with_fields(documents, _prediction(model))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, whose text has a letter and a language of at least ``min_score``.
 
     A model without languages has no ground to doubt a text, so it keeps all that have a letter.
@@ -241,19 +253,18 @@ def _prediction(model: LanguageModel) -> Column:
     if not model.languages:
         return undetermined
 
-    word_likelihoods = Memo(model.word_likelihoods)
+    word_figures = Memo(model.word_figures)
 
     def compute(texts: pa.Array) -> tuple:
         words = split_words(texts)
         owners = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
-        likelihoods = np.column_stack(
-            [
-                np.bincount(owners, by_word.to_numpy()[words.codes], len(texts))
-                for by_word in word_likelihoods(words.distinct).flatten()
-            ]
+        characters, foreign, *likelihoods = (
+            np.bincount(owners, by_word.to_numpy()[words.codes], len(texts))
+            for by_word in word_figures(words.distinct).flatten()
         )
-        odds = np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True))
-        return pa.array(model.languages).take(likelihoods.argmax(axis=1)), 1 / odds.sum(axis=1)
+        posteriors = 1 / np.exp(likelihoods - np.max(likelihoods, axis=0)).sum(axis=0)
+        likeliest = pa.array(model.languages).take(np.argmax(likelihoods, axis=0))
+        return likeliest, posteriors * (1 - foreign / np.maximum(characters, 1))
 
     predict = chunked_udf("lang_pred string, score double", compute)
     return F.when(_has_letter(), predict(text_of())).otherwise(undetermined)
