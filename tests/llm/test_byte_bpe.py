@@ -29,7 +29,8 @@ def both():
 
 def assert_agree(vocabulary: BytePairVocabulary, expected: tiktoken.Encoding, texts: list[str]):
     offsets, ids = vocabulary.encode(pa.array(texts))
-    assert batches.list_array(offsets, ids).to_pylist() == list(map(expected.encode_ordinary, texts))
+    by_text = batches.list_array(offsets, ids).to_pylist()
+    assert by_text == list(map(expected.encode_ordinary, texts))
     assert vocabulary.decode(offsets, ids).to_pylist() == [text.encode() for text in texts]
 
 
@@ -83,5 +84,6 @@ def test_on_sample_data(spark, small_dir, both):
     for row in sample_rows(small_dir, "documents"):
         ids = both[1].encode_ordinary(row["text"])
         contents = struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        digests = [hashlib.sha256(content).hexdigest() for content in contents]
+        expected.append((row["doc_id"], len(ids), *digests))
     assert sorted(queries.bpe_round_trip(spark, small_dir).collect()) == sorted(expected)

@@ -60,13 +60,15 @@ def test_dense_overlaps_equal_brute_force(spark, request, overlap, is_large):
 def test_ten_words_at_the_end_of_a_long_text_drop_it_and_nine_do_not(spark):
     dice = random.Random(1)
     item, filler = words(dice, 30), words(dice, 100_000)
-    rows = with_clashes(documents(spark, [filler + item[5:15], filler + item[5:14]]), "contaminated")
+    texts = [filler + item[5:15], filler + item[5:14]]
+    rows = with_clashes(documents(spark, texts), "contaminated")
     kept = drop_contaminated(rows, table(spark, [(1, " ".join(item))], ITEMS))
     assert (kept.columns, kept.collect()) == (rows.columns, rows.collect()[1:])
 
 
 def test_empty_tables(spark):
-    assert drop_contaminated(documents(spark, ["a"]), table(spark, [], ITEMS)).collect() == [(0, "a")]
+    no_items = table(spark, [], ITEMS)
+    assert drop_contaminated(documents(spark, ["a"]), no_items).collect() == [(0, "a")]
     assert mark_contamination(documents(spark, []), table(spark, [(1, "a")], ITEMS)).collect() == []
 
 

@@ -6,7 +6,15 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, documents, edited, sample_rows, with_clashes, with_ids, words
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    sample_rows,
+    with_clashes,
+    with_ids,
+    words,
+)
 from tradetape.llm import near_duplicates, queries
 from tradetape.llm.minmax_hash import Similarity, signatures
 from tradetape.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -50,7 +58,8 @@ def test_crowded_families_equal_brute_force(spark, request, monkeypatch, is_larg
         chain.append(edited(dice, chain[-1], 3))
     sharers = [boilerplate + words(dice, dice.randint(3, 15)) for _ in range(40)]
     on_and_below_the_threshold = [run, run[:21], run[4:]]
-    texts = [" ".join(text) for text in family + twins + chain + sharers + on_and_below_the_threshold]
+    kinds = family + twins + chain + sharers + on_and_below_the_threshold
+    texts = [" ".join(text) for text in kinds]
     texts += [*ODD_TEXTS * 2, texts[0].upper(), "ONE", "É", "é", "a " * 9, "a " * 50_000]
     dice.shuffle(texts)
     # Bands of one value put whole families in one bucket, behind a first that fits few of them.
@@ -69,7 +78,7 @@ def test_copies_and_boilerplate_need_no_comparison_of_blocks(spark, monkeypatch)
 
 
 def test_one_row_of_each_group_stays_among_null_and_repeated_ids(spark):
-    rows = [(None, "a"), (None, "a"), (1, "a"), (1, "a"), (1, "bb"), (2, "BB"), (3, None), (4, None)]
+    rows = [(None, "a"), (1, "a")] * 2 + [(1, "bb"), (2, "BB"), (3, None), (4, None)]
     given = with_clashes(with_ids(spark, rows), "component_id", "kept")
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns

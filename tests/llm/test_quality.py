@@ -43,7 +43,8 @@ def test_figures_of_odd_and_random_texts(spark):
 
 def test_each_rule_removes_its_lines(spark):
     # The page is made up for the test.
-    prose = [" ".join(words(random.Random(0), 60)) + ".", "", "“Is it?” \r", "Our privacy policy " * 20 + "!"]
+    prose = [" ".join(words(random.Random(0), 60)) + ".", "", "“Is it?” \r"]
+    prose.append("Our privacy policy " * 20 + "!")
     noise = ["Home | Shop | About us.", "» Read more…", "This site USES COOKIES.", "no full stop"]
     (row,) = judge_quality(documents(spark, ["\n".join(noise[:2] + prose + noise[2:])])).collect()
     assert row.clean_text == "\n".join(prose)

@@ -6,7 +6,15 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, documents, edited, sample_rows, with_clashes, with_ids, words
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    sample_rows,
+    with_clashes,
+    with_ids,
+    words,
+)
 from tradetape.llm import queries
 from tradetape.llm.chaining import Aligner, chain_scores, chains, fragments, minimizers
 from tradetape.llm.repeated_passages import cut_repeated_passages, find_repeated_passages
@@ -80,7 +88,8 @@ def test_planted_passages(spark, request, is_large):
 
     exact, short, fuzzy, common, hidden = (words(dice, n) for n in (50, 49, 300, 60, 55))
     blurred = edited(dice, fuzzy[10:-10], 12)
-    blurred = fuzzy[:10] + blurred[:100] + ["added"] + blurred[100:200] + blurred[202:] + fuzzy[-10:]
+    blurred[100:202] = ["added", *blurred[100:200]]
+    blurred = fuzzy[:10] + blurred + fuzzy[-10:]
     texts = [exact, within(exact), within(short), within(short), within(fuzzy), within(blurred)]
     # Every seed of this passage is first seen in a scrap that is too short to count.
     texts += [within(hidden[:45]), within(hidden[10:]), within(hidden), within(hidden)]
@@ -115,5 +124,6 @@ def test_an_empty_table(spark):
 def test_on_sample_data(spark, medium_dir):
     rows = sample_rows(medium_dir, "documents")
     passages = queries.repeated_passages(spark, medium_dir).collect()
-    assert_sound_and_complete({row["doc_id"]: row["text"].encode().split() for row in rows}, passages)
+    texts = {row["doc_id"]: row["text"].encode().split() for row in rows}
+    assert_sound_and_complete(texts, passages)
     assert any(row.edits for row in passages)

@@ -30,7 +30,8 @@ def by_shard(rows: list, column: str) -> dict[int, list]:
 
 
 def assert_gapless(rows: list) -> None:
-    assert all(sorted(slots) == list(range(len(slots))) for slots in by_shard(rows, "slot").values())
+    for slots in by_shard(rows, "slot").values():
+        assert sorted(slots) == list(range(len(slots)))
 
 
 @pytest.mark.parametrize("parts", [1, 2, 3, 7, 40])

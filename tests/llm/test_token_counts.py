@@ -73,5 +73,6 @@ def test_on_sample_data(spark, small_dir, public):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(small_dir, "documents")}
     counts = dict(queries.token_counts(spark, small_dir).collect())
     assert counts == dict(zip(texts, library_counts(with_zipf_scores(public), texts.values())))
-    merged = sentencepiece.SentencePieceProcessor(model_proto=public.model).encode([*texts.values()])
+    by_merges = sentencepiece.SentencePieceProcessor(model_proto=public.model)
+    merged = by_merges.encode(list(texts.values()))
     assert sum(counts.values()) == pytest.approx(sum(map(len, merged)), rel=0.06)

@@ -48,7 +48,8 @@ def test_the_loser_tree_merges_any_runs(runs):
 
 
 def test_url_keys():
-    assert url_key("HTTPS://me@www.Shop.example.org:443/A?b=2&a=1#x") == "org,example,shop)/a?a=1&b=2"
+    untidy = "HTTPS://me@www.Shop.example.org:443/A?b=2&a=1#x"
+    assert url_key(untidy) == "org,example,shop)/a?a=1&b=2"
     assert url_key("http://example.org:8080") == "org,example:8080)/"
     assert url_key("about:blank") == "about:blank"
 
@@ -77,18 +78,20 @@ def test_odd_pages_in_many_runs_come_back_whole_and_in_order(spark, tmp_path, re
     pages += [(None, None, "same", None), (None, None, "alone", None), *pages[-3:]]
     pages.append((-1, "x://long", dice.randbytes(300_000).hex(), None))
     rows = with_clashes(table(spark, pages, PAGES))
-    archives = write_archives(rows, f"file://{tmp_path}", CRAWLED_AT, archive_bytes=5_000)
+    folder = f"file://{tmp_path}"
+    archives = write_archives(rows, folder, CRAWLED_AT, "fetched_at", archive_bytes=5_000)
     index = build_index(archives.union(archives), f"{tmp_path}/index", run_captures=5)
 
-    stored = [row for file in sorted(Path(tmp_path, "index").glob("*.parquet"))
-              for row in pq.read_table(file).to_pylist()]
+    files = sorted(Path(tmp_path, "index").glob("*.parquet"))
+    stored = [row for file in files for row in pq.read_table(file).to_pylist()]
     keys = [[row[part] for part in SORT_KEY] for row in stored]
     assert len(keys) == len(pages) and keys == sorted(keys)
 
     captures = resolve_revisits(index)
     assert sorted(map(tuple, captures.select(RESULT).collect()), key=str) == plain_captures(pages)
     payloads = [(row.page_id, row.payload.decode()) for row in read_payloads(captures).collect()]
-    assert sorted(payloads, key=str) == sorted([(page[0], page[2] or "") for page in pages], key=str)
+    written = [(page[0], page[2] or "") for page in pages]
+    assert sorted(payloads, key=str) == sorted(written, key=str)
     history = capture_history(index, "https://WWW.hot.example").collect()
     visits = sorted(page[3] for page in pages if page[1] == urls[0])
     assert [datetime.fromisoformat(row.timestamp) for row in history] == visits

@@ -99,7 +99,8 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
 def binary_array(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
     """The memory of the values as one byte string for each stretch between two offsets."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    buffers = [None, bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

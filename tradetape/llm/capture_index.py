@@ -64,7 +64,8 @@ def merge_runs(runs: Sequence[Iterable]) -> Iterator:
     heads = [head(run) for run in range(count)]
     losers, winners = [0] * count, [0] * count + list(range(count))
     for node in reversed(range(1, count)):
-        winners[node], losers[node] = sorted(winners[2 * node : 2 * node + 2], key=heads.__getitem__)
+        players = winners[2 * node : 2 * node + 2]
+        winners[node], losers[node] = sorted(players, key=heads.__getitem__)
     winner = winners[1]
     while not heads[winner][0]:
         yield heads[winner][1]
@@ -126,7 +127,8 @@ def _capture(record: Record) -> dict:
     }
     if capture["record_type"] == "revisit":
         stated = headers.get("warc-payload-digest", "").rpartition(":")[2]
-        return capture | {"payload_digest": stated, "refers_to_record": headers.get("warc-refers-to")}
+        response = headers.get("warc-refers-to")
+        return capture | {"payload_digest": stated, "refers_to_record": response}
     payload = record.payload
     return capture | {"payload_digest": payload_digest(payload), "payload_bytes": len(payload)}
 

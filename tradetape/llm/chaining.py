@@ -65,7 +65,8 @@ def fragments(anchors: Iterable[tuple[int, int]], width: int) -> list[Match]:
     joined: list[Match] = []
     for diagonal, start in sorted((source - start, start) for start, source in anchors):
         end = start + width
-        if joined and joined[-1].source_end - joined[-1].end == diagonal and start <= joined[-1].end:
+        last = joined[-1] if joined else None
+        if last and last.source_end - last.end == diagonal and start <= last.end:
             start = joined.pop().start
         joined.append(Match(start, end, start + diagonal, end + diagonal))
     return sorted(joined)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradetape.operators.skew import lookup_join
 from tradetape.session import Threshold
 from tradetape.workspace import observed
 
@@ -45,11 +46,18 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return computed.withColumns({field: F.col(name)[field] for field in names}).drop(name)
 
 
-def is_light(stored: DataFrame) -> bool:
+def _is_light(stored: DataFrame) -> bool:
     """Whether rows that were stored with the metric ``bytes`` are few enough to broadcast."""
     return (observed(stored)["bytes"] or 0) <= MAX_BROADCAST_BYTES.get(stored.sparkSession)
 
 
 def broadcast_if_light(stored: DataFrame) -> DataFrame:
     """Have stored rows broadcast if their measured bytes allow it; otherwise they are shuffled."""
-    return F.broadcast(stored) if is_light(stored) else stored
+    return F.broadcast(stored) if _is_light(stored) else stored
+
+
+def lookup_wide(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a stored table that is broadcast if it is light; else hot keys are salted."""
+    if _is_light(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    return lookup_join(rows, stored, key, how)

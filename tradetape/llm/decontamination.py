@@ -17,6 +17,7 @@ from tradetape.llm.columns import (
     ascii_lower,
     broadcast_if_light,
     let,
+    lookup_wide,
     text_of,
     unused_name,
     with_fields,
@@ -44,7 +45,8 @@ class Overlap:
     containment_percent: int = 100
 
     def __post_init__(self):
-        if min(self.window_words, self.shingle_words) < 1 or not 0 < self.containment_percent <= 100:
+        sizes_fit = min(self.window_words, self.shingle_words) >= 1
+        if not (sizes_fit and 0 < self.containment_percent <= 100):
             raise SettingsError(f"Not a usable overlap: {self}")
 
     def width(self, words: Column) -> Column:
@@ -94,7 +96,7 @@ def mark_contamination(
     )
     sizes = F.transform("candidates", lambda one: _window_bytes(one["words"], one["item_ids"]))
     candidates = write_step(
-        places.join(broadcast_if_light(windows), "window")
+        lookup_wide(places, windows, "window")
         .groupBy("row")
         .agg(F.collect_set(F.struct("start", "words", "item_ids")).alias("candidates")),
         bytes=F.sum(F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)),
@@ -162,21 +164,25 @@ def _occurrences(documents: DataFrame, sought: DataFrame, widths: list[int]) ->
     placed = split.select("row", "all", F.posexplode_outer("all").alias("position", "word"))
     hashes = [_shingle_hash(F.col("all"), F.col("position"), width) for width in sorted(widths)]
     shingles = placed.select(
-        "row", F.size("all").alias("n_words"), "position", F.explode(F.array(hashes)).alias("shingle")
+        "row",
+        F.size("all").alias("n_words"),
+        "position",
+        F.explode(F.array(hashes)).alias("shingle"),
     )
     return shingles.join(broadcast_if_light(sought), "shingle", "semi")
 
 
 def _prefixes(shingles: DataFrame, found: DataFrame, overlap: Overlap) -> DataFrame:
     """The shingles of each window that are rarest in the corpus, of which a match must have one."""
-    frequencies = found.groupBy("shingle").count()
+    frequencies = write_step(found.groupBy("shingle").count())
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "shingle")
     size = F.size("ordered")
+    prefix = F.slice("ordered", 1, size - overlap.needed(size) + 1)
     return (
-        lookup_join(shingles, frequencies, "shingle", "left", row_count(found))
+        lookup_join(shingles, frequencies, "shingle", "left", row_count(frequencies))
         .groupBy("window", "length")
         .agg(F.sort_array(F.collect_list(rarity)).alias("ordered"))
-        .select("window", "length", F.inline(F.slice("ordered", 1, size - overlap.needed(size) + 1)))
+        .select("window", "length", F.inline(prefix))
         .where("count > 0")
         .drop("count")
     )
@@ -188,9 +194,9 @@ def _verified(candidates: Column, overlap: Overlap) -> Column:
     def occurs(words: Column, candidate: Column) -> Column:
         window = candidate["words"]
         passage = F.slice(words, candidate["start"] + 1, F.size(window))
-        in_place = F.zip_with(overlap.shingles(window), let(passage, overlap.shingles), F.equal_null)
+        both = overlap.shingles(window), let(passage, overlap.shingles)
         return let(
-            in_place,
+            F.zip_with(*both, F.equal_null),
             lambda equal: F.size(F.array_remove(equal, False)) >= overlap.needed(F.size(equal)),
         )
 

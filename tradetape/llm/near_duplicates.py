@@ -8,8 +8,9 @@ up or gathered in one task:
    of any size in linear work.
 3. Where a bucket still holds several groups, a document leaves if too few of its shingles occur in
    any other group. That settles documents which only share boilerplate.
-4. The rest is cut into blocks of bounded size. Blocks of strays, which are outside the largest group
-   of a bucket, are compared as bit sets with the blocks that they meet, and give a spanning forest.
+4. The rest is cut into blocks of bounded size. Blocks of strays, which are outside the largest
+   group of a bucket, are compared as bit sets with the blocks that they meet. Only a spanning
+   forest of the links leaves the task.
 """
 
 from typing import NamedTuple
@@ -158,7 +159,7 @@ def _components(links: DataFrame) -> DataFrame:
 def _remaining_links(
     members: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity
 ) -> DataFrame | None:
-    """Links that join all groups which meet in a bucket and have a similar pair; None if none do."""
+    """Links that join all groups which meet in a bucket and have a similar pair, if any may."""
     grouped = lookup_join(members, components, "doc_id", "left", row_count(components))
     # A bucket's first member has been compared with all the others.
     unsettled = _mixed_buckets(
@@ -171,7 +172,9 @@ def _remaining_links(
     hopeful = write_step(_may_link_elsewhere(unsettled, sets, similarity))
     still = unsettled.join(broadcast_if_small(hopeful), "doc_id", "semi")
     unsettled = _mixed_buckets(still.select("bucket", "doc_id", "group"))
-    return write_step(_compare_blocks(unsettled, sets, similarity)) if row_count(unsettled) else None
+    if not row_count(unsettled):
+        return None
+    return write_step(_compare_blocks(unsettled, sets, similarity))
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
@@ -279,5 +282,5 @@ def _bit_sets(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     rows = np.repeat(np.arange(len(sizes)), sizes)[is_shared[codes]]
     columns = offsets_of(is_shared)[codes[is_shared[codes]]].astype(np.uint64)
     bits = np.zeros((len(sizes), is_shared.sum() // 64 + 1), np.uint64)
-    np.bitwise_or.at(bits, (rows, columns >> np.uint64(6)), np.uint64(1) << (columns & np.uint64(63)))
+    np.bitwise_or.at(bits, (rows, columns // 64), np.uint64(1) << columns % 64)
     return bits

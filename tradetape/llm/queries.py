@@ -142,7 +142,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, rules: tuple = URL_RULES) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, and by which rule; without one it is allowed."""
+    """Whether each page's URL is allowed or blocked, and by which rule. The default is to allow."""
     table = spark.createDataFrame(list(rules), "verdict string, host string, path string")
     pages = _table(spark, data_dir, "pages", "page_id", "url")
     return url_filter.judge_urls(pages, url_filter.build_index(table)).drop("url")

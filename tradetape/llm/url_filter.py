@@ -112,7 +112,8 @@ def build_index(rules: DataFrame, digest_bits: int = 64) -> RuleIndex:
     """
     spark, shift = rules.sparkSession, 64 - digest_bits
     host, path = ascii_lower(text_of("host")), text_of("path")
-    verdict = F.when(text_of("verdict") == "block", BLOCK).when(text_of("verdict") == "allow", ALLOW)
+    named = text_of("verdict")
+    verdict = F.when(named == VERDICTS[BLOCK], BLOCK).when(named == VERDICTS[ALLOW], ALLOW)
     is_usable = verdict.isNotNull() & host.rlike(r"\A[^/?#]+\z") & path.rlike(r"\A(/[^?#]*)?\z")
     checked = write_step(
         rules.select(host, path, verdict, is_usable).toDF("host", "path", "answer", "is_usable"),
@@ -167,7 +168,7 @@ def host_and_path(url: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and the ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
     A rule fits its host and all subdomains, if the path starts with the rule's. The longest rule
     wins, and of equally long ones that with the longer host. Without one, the rule is null and the

@@ -11,12 +11,13 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tradetape.llm.batches import CHUNK_SIZE
-from tradetape.llm.columns import is_light, text_of
+from tradetape.llm.columns import lookup_wide, text_of
 from tradetape.llm.task_files import create_file, open_file
 from tradetape.llm.warc_records import Record, payload_digest, read_records
-from tradetape.operators.skew import lookup_join
 from tradetape.workspace import write_step
 
 # An archive is closed once it has this size, as is the custom.
@@ -38,6 +39,7 @@ def write_archives(
     pages: DataFrame,
     folder: str,
     crawled_at: datetime,
+    time_column: str | None = None,
     min_revisit_bytes: int = 0,
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> DataFrame:
@@ -50,11 +52,12 @@ def write_archives(
     Only the returned list, which is also kept under ``_archives`` in the folder, says which files
     count: a task that was lost may leave others.
 
-    :param crawled_at: the UTC time of pages that have no ``fetched_at`` timestamp of their own.
+    :param crawled_at: the UTC time of pages that have none of their own.
+    :param time_column: a timestamp column that says when each page was fetched.
     :param min_revisit_bytes: smaller payloads are always stored.
     """
     spark = pages.sparkSession
-    captures = _captures(pages, crawled_at)
+    captures = _captures(pages, crawled_at, time_column)
     stamps = captures.where(F.length("payload") >= min_revisit_bytes).drop("payload")
     originals = write_step(
         stamps.groupBy("content")
@@ -63,10 +66,7 @@ def write_archives(
         .drop("n"),
         bytes=F.sum(F.octet_length("original.url") + 128),
     )
-    if is_light(originals):
-        decided = captures.join(F.broadcast(originals), "content", "left")
-    else:
-        decided = lookup_join(captures, originals, "content", "left")
+    decided = lookup_wide(captures, originals, "content", "left")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (_record(**row).compressed() for batch in batches for row in batch.to_pylist())
@@ -84,10 +84,10 @@ def write_archives(
     return spark.read.schema(ARCHIVES).parquet(listing)
 
 
-def _captures(pages: DataFrame, crawled_at: datetime) -> DataFrame:
+def _captures(pages: DataFrame, crawled_at: datetime, time_column: str | None) -> DataFrame:
     moment = F.lit(crawled_at.isoformat()).cast("timestamp_ntz")
-    if "fetched_at" in pages.columns:
-        since_epoch = F.unix_micros("fetched_at")
+    if time_column:
+        since_epoch = F.unix_micros(time_column)
         fetched = F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970").cast("timestamp_ntz"))
         moment = F.coalesce(fetched, moment)
     payload = text_of("html").cast("binary")
@@ -129,9 +129,7 @@ def read_payloads(captures: DataFrame) -> DataFrame:
     Only the records asked for are read. A revisit whose response is not known has a null payload.
     """
     schema = "page_id long, url string, timestamp string, payload binary"
-    types = pa.schema(
-        {"page_id": pa.int64(), "url": pa.string(), "timestamp": pa.string(), "payload": pa.binary()}
-    )
+    types = to_arrow_schema(StructType.fromDDL(schema))
 
     def fetched(rows: Iterator[dict]) -> Iterator[dict]:
         for location, wanted in groupby(rows, lambda row: row["payload_file"]):

@@ -12,7 +12,10 @@ COMPRESSION_LEVEL = 1
 
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
-_URL = re.compile(r"(?s)[^:/?#]+://(?:[^/?#]*@)?([^/?#]*?)(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
+# Groups: the host, port, path and query.
+_URL = re.compile(
+    r"(?s)[^:/?#]+://(?:[^/?#]*@)?([^/?#]*?)(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?"
+)
 
 
 class Record(NamedTuple):
