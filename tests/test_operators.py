@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_frames
 from tradetape.operators import graph, ordered
 from tradetape.operators.ordered import LAST, MAX, MIN, SUM, OrderedGroups, numbered
-from tradetape.operators.pairs import overlapping_pairs, tiled_join
+from tradetape.operators.pairs import band_join, overlapping_pairs, rising_join, tiled_join
 from tradetape.operators.ridge import two_way_effects
 from tradetape.operators.skew import HotKeys
 
@@ -86,6 +86,32 @@ def test_tiled_join_equals_a_join(skewed, everything_is_hot):
     assert_same_frames(tiled_join(left, right, ["key"]), left.join(right, "key"))
 
 
+def test_rising_and_band_joins_equal_filtered_joins(skewed, both_plans):
+    left = skewed.selectExpr("key", "id % 23 - 9 AS low", "id").limit(90)
+    right = skewed.selectExpr("key", "id % 17 - 9 AS high").limit(150)
+    joined = left.join(right, "key")
+    assert_same_frames(rising_join(left, right, ["key"], "low", "high"), joined.where("low < high"))
+    near = joined.where("high - low BETWEEN 1 AND 5")
+    assert_same_frames(band_join(left, right, ["key"], "low", "high", 5), near)
+
+
+def test_rows_at_one_instant_are_not_paired_up(spark):
+    # Trying all pairs would mean forty billion comparisons.
+    left = spark.range(200_000).selectExpr("0 AS key", "id AS a", "IF(id = 0, 4, 5) AS low")
+    right = spark.range(200_000).selectExpr("0 AS key", "id AS b", "IF(id = 0, 6, 5) AS high")
+    assert rising_join(left, right, ["key"], "low", "high").count() == 399_999
+
+
+def test_both_items_of_an_unordered_pair_set_groups_aside(spark, everything_is_hot):
+    dice = random.Random(5)
+    sets = {item: {g for g in range(30) if dice.random() < 1 / (1 + g / 2)} for item in range(30)}
+    memberships = [(item, group) for item, groups in sets.items() for group in groups]
+    rows = spark.createDataFrame(memberships, "item int, group int")
+    found = [(*sorted(pair), n) for *pair, n in overlapping_pairs(rows, needed=F.lit(3)).collect()]
+    shared = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2)]
+    assert sorted(found) == [pair for pair in shared if pair[2] >= 3]
+
+
 @pytest.mark.parametrize("needed", [1, 2, 4])
 def test_overlapping_pairs_equal_brute_force(spark, everything_is_hot, needed):
     dice = random.Random(needed)
@@ -119,6 +145,12 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, both_plans):
     assert sorted(Counter(component.values()).values()) == [2, 50, 301]
 
 
+def test_components_are_named_after_their_lowest_node(spark):
+    edges = [(n, n + 1) for n in range(20)] + [(n, 100) for n in range(50, 60)]
+    named = graph.lowest_reachable(spark.createDataFrame(edges, "source int, target int"))
+    assert dict(named.collect()) == {n: 0 if n <= 20 else 50 for edge in edges for n in edge}
+
+
 def random_edges(seed: int, nodes: int, count: int) -> list[tuple[int, int]]:
     return random.Random(seed).sample(list(permutations(range(nodes), 2)), count)
 

@@ -10,8 +10,6 @@ from tradetape.operators.rows import first_rows
 from tradetape.operators.skew import lookup_join
 from tradetape.workspace import materialize, row_count
 
-SWEEPS = 2
-
 # A wallet reads the chart of its own community first, and then the chart of all wallets.
 CHART = ["tier", "community"]
 OWN_CHART, OVERALL_CHART = 1, 2
@@ -68,7 +66,8 @@ def backtest_recommendations(ledger: DataFrame, min_tokens: int = 5, places: int
 def _tastes(bought: DataFrame) -> DataFrame:
     """The ``community`` of each wallet that has a token in common with another."""
     item, group = (F.xxhash64(address) for address in POSITION)
-    communities = bipartite_communities(bought.select(item, group).toDF("item", "group"), SWEEPS)
+    memberships = bought.select(item, group).toDF("item", "group")
+    communities = bipartite_communities(memberships, merge=False)
     wallets = bought.select("wallet_address").distinct().withColumn("item", item)
     return materialize(wallets.join(communities, "item").drop("item"))
 

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from tradetape.functions.times import HOUR, period_number
 from tradetape.functions.trades import POSITION, is_buy
-from tradetape.operators.communities import bipartite_communities
-from tradetape.operators.pairs import overlapping_pairs
-from tradetape.operators.skew import lookup_join
+from tradetape.operators.communities import MIN_GAIN, bipartite_communities
+from tradetape.operators.pairs import overlapping_pairs, rising_join
+from tradetape.operators.skew import broadcast_if_small, lookup_join
 from tradetape.workspace import materialize, row_count
 
+# Two sets of similarity s share no band with probability (1 - s ** BAND_HASHES) ** BANDS.
+BANDS = 80
+BAND_HASHES = 4
+
 
 def purchases(ledger: DataFrame) -> DataFrame:
     """Each wallet with each token that it has bought, once."""
@@ -22,11 +26,23 @@ def token_co_buys(ledger: DataFrame, min_common: int = 5) -> DataFrame:
     """The pairs of tokens with ``min_common`` buyers in common, and their lift over chance."""
     bought = materialize(purchases(ledger))
     all_buyers = bought.agg(F.count_distinct("wallet_address").cast("double")).scalar()
-    pairs = overlapping_pairs(
-        _sets(bought, "contract_address", "wallet_address", min_common),
-        matches=F.col("a.item") < F.col("b.item"),
-        needed=F.lit(min_common),
+    buyers = bought.groupBy("contract_address").count().where(F.col("count") >= min_common)
+    # The search shuffles far more pairs than it returns, so it knows a token by a number.
+    tokens = materialize(
+        buyers.select(
+            "contract_address",
+            F.monotonically_increasing_id().alias("item"),
+            F.expr("struct(count AS size, contract_address AS address) AS token"),
+        )
     )
+    numbers = tokens.drop("token")
+    members = lookup_join(bought, numbers, "contract_address", table_rows=row_count(tokens))
+    memberships = materialize(members.selectExpr("item", "wallet_address AS group"))
+    pairs = overlapping_pairs(memberships, needed=F.lit(min_common))
+    for end in ("item_a", "item_b"):
+        names = tokens.select(F.col("item").alias(end), "token")
+        named = lookup_join(materialize(pairs), names, end, table_rows=row_count(tokens))
+        pairs = named.drop(end).withColumnRenamed("token", end)
     first, second = _in_address_order()
     return pairs.select(
         first["address"].alias("contract_a"),
@@ -43,7 +59,10 @@ def similar_wallets(
 ) -> DataFrame:
     """The pairs of wallets whose sets of bought tokens have a Jaccard index of ``min_similarity``.
 
-    No pair is missed: similar sets overlap so much that they must meet in their rarer tokens.
+    Similar sets overlap so much that they must meet in their rarer tokens, where none is missed.
+    The buyers of a popular token are never paired up. A wallet that has hardly any other tokens
+    finds its partners by MinHash bands instead, which miss one in 175 at a similarity of a half,
+    and no equal set. Every similarity is then measured exactly.
     """
     top, bottom = min_similarity.as_integer_ratio()
     smaller, larger = F.col("a.item.size"), F.col("b.item.size")
@@ -51,11 +70,13 @@ def similar_wallets(
     def overlap_needed(size_sum: Column) -> Column:
         return F.ceil(size_sum * top / (top + bottom))
 
+    sets = _token_sets(materialize(purchases(ledger)), min_tokens)
     pairs = overlapping_pairs(
-        _sets(materialize(purchases(ledger)), "wallet_address", "contract_address", min_tokens),
+        sets,
         matches=(F.col("a.item") < F.col("b.item")) & (larger * top <= smaller * bottom),
         needed=overlap_needed(smaller + larger),
         least_needed=overlap_needed(2 * smaller),
+        propose=lambda wallets: _band_partners(sets, wallets),
     )
     first, second = _in_address_order()
     union = F.col("item_a.size") + F.col("item_b.size") - F.col("shared")
@@ -68,7 +89,7 @@ def similar_wallets(
 
 
 def wallet_communities(
-    ledger: DataFrame, window_hours: int = 24, sweeps: int = 2, merges: int = 3
+    ledger: DataFrame, window_hours: int = 24, min_gain: float = MIN_GAIN
 ) -> DataFrame:
     """Divide all wallets into communities that trade the same tokens at about the same times.
 
@@ -86,7 +107,7 @@ def wallet_communities(
         .select(item, F.xxhash64("contract_address", "window").alias("group"))
         .distinct()
     )
-    labels = bipartite_communities(occasions, sweeps, merges)
+    labels = bipartite_communities(occasions, min_gain=min_gain)
     labelled = lookup_join(occasions, labels, "item", "left", row_count(wallets))
     labelled = materialize(labelled.withColumn("community", F.coalesce("community", "item")))
 
@@ -105,12 +126,28 @@ def wallet_communities(
     )
 
 
-def _sets(bought: DataFrame, owner: str, element: str, min_size: int) -> DataFrame:
-    """The elements of each owner's set as memberships. Items sort by the size of their sets."""
-    sizes = bought.groupBy(owner).agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    sized = lookup_join(bought, sizes, owner, table_rows=row_count(bought) // max(min_size, 1))
-    item = F.struct("size", F.col(owner).alias("address"))
-    return materialize(sized.select(item.alias("item"), F.col(element).alias("group")))
+def _token_sets(bought: DataFrame, min_size: int) -> DataFrame:
+    """The tokens of each wallet as memberships. Items sort by the size of their sets."""
+    sizes = bought.groupBy("wallet_address").agg(F.count("*").alias("size"))
+    large = sizes.where(F.col("size") >= min_size)
+    most = row_count(bought) // max(min_size, 1)
+    sized = lookup_join(bought, large, "wallet_address", table_rows=most)
+    item = F.struct("size", F.col("wallet_address").alias("address"))
+    return materialize(sized.select(item.alias("item"), F.col("contract_address").alias("group")))
+
+
+def _band_partners(sets: DataFrame, wallets: DataFrame) -> DataFrame:
+    """Each ``item_a`` of ``wallets`` with every higher ``item_b`` that has one of its bands."""
+    minima = [F.min(F.xxhash64("group", "band", F.lit(row))) for row in range(BAND_HASHES)]
+    buckets = materialize(
+        sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+        .groupBy("item", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
+    )
+    asking = buckets.toDF("item_a", "bucket").join(broadcast_if_small(wallets), "item_a", "semi")
+    met = rising_join(asking, buckets.toDF("item_b", "bucket"), ["bucket"], "item_a", "item_b")
+    return met.select("item_a", "item_b")
 
 
 def _in_address_order() -> tuple[Column, Column]:

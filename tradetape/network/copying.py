@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradetape.functions.times import SECOND, epoch_micros, period_number
+from tradetape.functions.times import SECOND, epoch_micros
 from tradetape.functions.trades import net_sol
 from tradetape.operators.graph import connected_components, nearest_sinks, page_rank
 from tradetape.operators.pairs import overlapping_pairs
@@ -23,7 +23,7 @@ def copy_trade_pairs(
     A follower copies a leader in a token if its first buy comes after the leader's, by at most
     ``within_seconds``. A pair needs ``min_copies`` such tokens.
     """
-    entered = _entries(ledger, within_seconds, "net_sol")
+    entered = _entries(ledger, "net_sol")
     sums = {
         "delay": F.col("a.micros") - F.col("b.micros"),
         "leader_net_sol": F.col("b.net_sol"),
@@ -46,7 +46,7 @@ def follow_links(
     ledger: DataFrame, within_seconds: int = COPY_SECONDS, min_copies: int = MIN_COPIES
 ) -> DataFrame:
     """The stored graph of copy trading: ``source`` follows ``target`` in ``weight`` tokens."""
-    copies = _copies(_entries(ledger, within_seconds), within_seconds, min_copies)
+    copies = _copies(_entries(ledger), within_seconds, min_copies)
     return write_step(copies.toDF("source", "target", "weight"))
 
 
@@ -74,15 +74,13 @@ def copy_chain_origins(links: DataFrame) -> DataFrame:
     return nearest_sinks(links).toDF("wallet_address", "origin", "hops")
 
 
-def _entries(ledger: DataFrame, within_seconds: int, *extra: str) -> DataFrame:
-    """Entries in time cells as long as the delay allowed, so a leader is at most one cell back."""
-    entered_at = F.col("entered_at")
+def _entries(ledger: DataFrame, *extra: str) -> DataFrame:
+    """Each wallet's entry in each token, as a membership."""
     return materialize(
         entries(ledger).select(
             F.col("wallet_address").alias("item"),
             F.col("contract_address").alias("group"),
-            period_number(entered_at, within_seconds * SECOND).alias("cell"),
-            epoch_micros(entered_at).alias("micros"),
+            epoch_micros(F.col("entered_at")).alias("micros"),
             *extra,
         )
     )
@@ -91,5 +89,5 @@ def _entries(ledger: DataFrame, within_seconds: int, *extra: str) -> DataFrame:
 def _copies(
     entered: DataFrame, within_seconds: int, min_copies: int, sums: dict | None = None
 ) -> DataFrame:
-    follows = (F.col("a.micros") - F.col("b.micros")).between(1, within_seconds * SECOND)
-    return overlapping_pairs(entered, matches=follows, needed=F.lit(min_copies), sums=sums)
+    within = within_seconds * SECOND
+    return overlapping_pairs(entered, within=within, needed=F.lit(min_copies), sums=sums)

@@ -1,5 +1,7 @@
 """Communities of items that share groups, found without ever pairing the items of a group."""
 
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,16 +9,22 @@ from tradetape.operators.graph import follow_merges, merge_nodes
 from tradetape.operators.skew import lookup_join, repeated_lookup
 from tradetape.workspace import observed, row_count, write_step
 
+# A step that raises modularity by less than this ends its phase. Modularity is at most 1.
+MIN_GAIN = 0.002
+
 
-def bipartite_communities(memberships: DataFrame, sweeps: int, merges: int = 0) -> DataFrame:
+def bipartite_communities(
+    memberships: DataFrame, merge: bool = True, min_gain: float = MIN_GAIN
+) -> DataFrame:
     """Each ``item`` that shares a group with another, and its ``community``.
 
-    In each of the ``sweeps``, groups and then items adopt the label that most of their neighbours
-    have, less the number that chance would give, which keeps a popular label from swallowing the
-    rest (Barber and Clark, "Detecting network communities by propagating labels under constraints",
-    2009). That finds tight cores but leaves many items alone, as their own label comes back to them
-    from their groups. Each of the ``merges`` then joins whole communities where that raises
-    modularity, as Liu and Murata (2010) propose. Every step is linear in the memberships.
+    In each sweep, groups and then items adopt the label that most of their neighbours have, less
+    the number that chance would give, which keeps a popular label from swallowing the rest (Barber
+    and Clark, "Detecting network communities by propagating labels under constraints", 2009). That
+    finds tight cores but leaves many items alone, as their own label comes back to them from their
+    groups. To ``merge`` then joins whole communities, as Liu and Murata (2010) propose. Both phases
+    go on until a step raises modularity by less than ``min_gain``. Every step is linear in the
+    memberships.
 
     :param memberships: stored rows, unique in ``item`` and ``group``. Both should be hashes, which
         are compact and break ties at random.
@@ -33,40 +41,44 @@ def bipartite_communities(memberships: DataFrame, sweeps: int, merges: int = 0)
         repeated_lookup(edges, "group", nodes["group"]) as offered_by_groups,
         repeated_lookup(edges, "item", nodes["item"]) as offered_by_items,
     ):
-        for sweeps_left in reversed(range(sweeps)):
+        modularity = -inf
+        while True:
             groups = _adopt(offers, "group", row_count(edges))
             offers = offered_by_groups(_with_volume(groups, "group"))
             items = _adopt(offers, "item", row_count(edges))
-            if sweeps_left:
-                offers = offered_by_items(_with_volume(items, "item"))
+            before, modularity = modularity, observed(items)["modularity"] or 0
+            if modularity - before < min_gain:
+                break
+            offers = offered_by_items(_with_volume(items, "item"))
 
     labels = [items.select("item", "label").toDF("node", "component")]
-    if merges:
+    if merge:
         for side, adopted, end in (("item", items, "source"), ("group", groups, "target")):
             ends = adopted.select(side, F.col("label").alias(end))
             edges = lookup_join(edges, ends, side, table_rows=nodes[side])
         both_ways = "stack(2, source, target, target, source) AS (source, target)"
-        labels += _merge_communities(edges.selectExpr(both_ways, "1 AS weight"), merges)
+        labels += _merge_communities(edges.selectExpr(both_ways, "1 AS weight"), min_gain)
     return follow_merges(labels).toDF("item", "community")
 
 
 def _adopt(offers: DataFrame, side: str, all_edges: int) -> DataFrame:
-    """Each node's best label, from one offer per edge."""
+    """Each node's best label, from one offer per edge. The ``modularity`` they give is observed."""
     node = [side, f"{side}_degree"]
     by_chance = F.col(f"{side}_degree") * (F.col("volume") / max(all_edges, 1))
     choice = F.min(F.struct((by_chance - F.col("count")).alias("shortfall"), "label"))
     votes = offers.groupBy(*node, "label", "volume").count()
-    return write_step(votes.groupBy(node).agg(choice["label"].alias("label")))
+    chosen = votes.groupBy(node).agg(choice.alias("choice")).select(*node, "choice.*")
+    return write_step(chosen, modularity=-F.sum("shortfall") / max(all_edges, 1))
 
 
 def _with_volume(labels: DataFrame, side: str) -> DataFrame:
     """Each node's label, and the number of edges that carry that label."""
     volumes = labels.groupBy("label").agg(F.sum(f"{side}_degree").alias("volume"))
     measured = lookup_join(labels, volumes, "label", table_rows=row_count(labels))
-    return measured.drop(f"{side}_degree")
+    return measured.drop(f"{side}_degree", "shortfall")
 
 
-def _merge_communities(links: DataFrame, times: int) -> list[DataFrame]:
+def _merge_communities(links: DataFrame, min_gain: float) -> list[DataFrame]:
     """Let each community join the one with which it gains most modularity, if that is the larger.
 
     :param links: weighted edges between communities, in both directions and with their loops.
@@ -75,19 +87,28 @@ def _merge_communities(links: DataFrame, times: int) -> list[DataFrame]:
         F.struct(F.col(f"{end}_volume").alias("volume"), F.col(end).alias("node"))
         for end in ("source", "target")
     )
-    merges = []
-    for _ in range(times):
+    merges, modularity = [], -inf
+    while True:
         links = merge_nodes(links, merges[-1]) if merges else links
         links = links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-        measured = links = write_step(links, weight=F.sum("weight"))
-        volumes = write_step(links.groupBy("source").agg(F.sum("weight")))
+        inside = F.sum(F.when(F.col("source") == F.col("target"), F.col("weight")))
+        measured = links = write_step(links, weight=F.sum("weight"), inside=inside)
+        total = observed(links)["weight"] or 1
+        volumes = write_step(
+            links.groupBy("source").agg(F.sum("weight").alias("volume")),
+            by_chance=F.sum((F.col("volume") / total) ** 2),
+        )
+        before, expected = modularity, observed(volumes)["by_chance"] or 0
+        modularity = (observed(links)["inside"] or 0) / total - expected
+        if modularity - before < min_gain:
+            # Merges that each gain by themselves can lose together.
+            return merges if modularity > before else merges[:-1]
         for end in ("source", "target"):
             volume = volumes.toDF(end, f"{end}_volume")
             measured = lookup_join(measured, volume, end, table_rows=row_count(volumes))
 
-        by_chance = own["volume"] * (other["volume"] / (observed(links)["weight"] or 1))
+        by_chance = own["volume"] * (other["volume"] / total)
         gain = F.col("weight") - by_chance
         best = F.max(F.when((own != other) & (gain > 0), F.struct(gain, other.alias("other"))))
         joined = F.greatest(F.max(own), best["other"])["node"].alias("component")
         merges.append(write_step(measured.groupBy(F.col("source").alias("node")).agg(joined)))
-    return merges

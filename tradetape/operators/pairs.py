@@ -1,15 +1,17 @@
 """Many-to-many joins that neither stall on a crowded key nor pair up its members needlessly."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradetape.operators.ordered import numbered
+from tradetape.operators.ordered import SUM, OrderedGroups, numbered, overall, so_far
 from tradetape.operators.skew import Sample, broadcast_if_small, lookup_join
 from tradetape.session import CROWD_ROWS, TILE_ROWS, parallelism
 from tradetape.workspace import materialize, row_count
 
+_TILE = ["_row", "_column"]
+
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner equi-join for results that have to list every match.
@@ -18,11 +20,107 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     of about a thousand rows a side, which are joined in different tasks. Both inputs are read
     twice, and their rows should be distinct, since a row's tile is a hash of its values.
     """
-    spark, keys = left.sparkSession, list(keys)
+    keys = list(keys)
+    grids = _grids(left, right, keys)
+    if grids is None:
+        return left.join(right, keys)
+
+    def spread(rows: DataFrame, own: str, every: str) -> DataFrame:
+        return (
+            rows.join(grids, keys, "left")
+            .fillna(1, ["_rows", "_columns"])
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), f"{own}s"))
+            .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
+            .drop("_rows", "_columns")
+        )
+
+    return _join_tiles(spread(left, "_row", "_column"), spread(right, "_column", "_row"), keys)
+
+
+def rising_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], lower: str, higher: str
+) -> DataFrame:
+    """The matches on ``keys`` in which the left ``lower`` is strictly below the right ``higher``.
+
+    A crowded key is tiled as in :func:`tiled_join`, but by the rank of those values, which must not
+    be null. Its matches then form a staircase, and a row goes only to the tiles in which it has
+    one. So the work follows the size of the result, also where all values are equal.
+    """
+    keys, rises = list(keys), F.col(lower) < F.col(higher)
+    grids = _grids(left, right, keys)
+    if grids is None:
+        return left.join(right, keys).where(rises)
+
+    def crowded(rows: DataFrame, side: str, value: str) -> DataFrame:
+        return rows.join(grids, keys, "semi").select(
+            *keys,
+            F.col(value).alias("_value"),
+            F.lit(side == "_left").alias("_is_left"),
+            F.xxhash64(*rows.columns).alias("_tiebreak"),
+            F.struct(*rows.drop(*keys).columns).alias(side),
+        )
+
+    both = crowded(left, "_left", lower).unionByName(
+        crowded(right, "_right", higher), allowMissingColumns=True
+    )
+    is_left, side_rows = F.col("_is_left"), TILE_ROWS.get(left.sparkSession)
+    ranked = materialize(
+        OrderedGroups.of_result(both, keys, ["_value", "_is_left", "_tiebreak"])
+        .scan(
+            _lefts=so_far(SUM, is_left.cast("int")),
+            _rights=so_far(SUM, (~is_left).cast("int")),
+            _all_rights=overall(SUM, (~is_left).cast("int")),
+        )
+        .rows
+    )
+    lefts = ranked.where("_is_left AND _rights < _all_rights").selectExpr(
+        *keys,
+        "_left.*",
+        f"(_lefts - 1) div {side_rows} AS _row",
+        f"explode(sequence(_rights div {side_rows}, (_all_rights - 1) div {side_rows})) AS _column",
+    )
+    rights = ranked.where("NOT _is_left AND _lefts > 0").selectExpr(
+        *keys,
+        "_right.*",
+        f"explode(sequence(0, (_lefts - 1) div {side_rows})) AS _row",
+        f"(_rights - 1) div {side_rows} AS _column",
+    )
+
+    def with_others(tiled: DataFrame, rows: DataFrame) -> DataFrame:
+        others = rows.join(grids, keys, "anti").withColumns(dict.fromkeys(_TILE, F.lit(0)))
+        return others.unionByName(tiled)
+
+    return _join_tiles(with_others(lefts, left), with_others(rights, right), keys).where(rises)
+
+
+def band_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], earlier: str, later: str, within: int
+) -> DataFrame:
+    """The matches in which the integer ``later`` exceeds ``earlier`` by 1 to ``within``.
+
+    The line is cut into cells of that length. A later row matches the rows before it in its own
+    cell, and those at or after its own place in the cell before: a :func:`rising_join` each way.
+    """
+
+    def in_cells(rows: DataFrame, value: str, is_later: int, place: str) -> DataFrame:
+        offset = f"pmod({value}, {within})"
+        start = f"{value} - {offset}"
+        across = f"{start} - {is_later * within}, true, {is_later} - {offset}"
+        return rows.selectExpr(
+            "*", f"stack(2, {start}, false, {offset}, {across}) AS (_cell, _across, {place})"
+        )
+
+    sides = in_cells(left, earlier, 0, "_lower"), in_cells(right, later, 1, "_higher")
+    matches = rising_join(*sides, [*keys, "_cell", "_across"], "_lower", "_higher")
+    return matches.drop("_cell", "_across", "_lower", "_higher")
+
+
+def _grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that fill several tiles, with their ``_rows`` and ``_columns``; None if none do."""
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(
         right.select(*keys, F.lit(False))
     )
-    sample = Sample.of(sides, TILE_ROWS.get(spark))
+    sample = Sample.of(sides, TILE_ROWS.get(left.sparkSession))
     grids = materialize(
         sample.rows.groupBy(keys)
         .agg(
@@ -31,35 +129,26 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         )
         .where("_rows * _columns > 1")
     )
-    if not row_count(grids):
-        return left.join(right, keys)
-    grids = broadcast_if_small(grids)
-    tile = [*keys, "_row", "_column"]
+    return broadcast_if_small(grids) if row_count(grids) else None
 
-    def spread(rows: DataFrame, own: str, every: str) -> DataFrame:
-        return (
-            rows.join(grids, keys, "left")
-            .fillna(1, ["_rows", "_columns"])
-            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), f"{own}s"))
-            .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
-            .drop("_rows", "_columns")
-            # A fixed count, as Spark would merge partitions by their input and not their output.
-            .repartition(parallelism(spark), *tile)
-        )
 
-    matches = spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile)
-    return matches.drop("_row", "_column")
+def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    # A fixed count, as Spark would merge partitions by their input and not their output.
+    tile, tasks = [*keys, *_TILE], parallelism(left.sparkSession)
+    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).drop(*_TILE)
 
 
 def overlapping_pairs(
     memberships: DataFrame,
     *,
-    matches: Column,
     needed: Column,
+    matches: Column | None = None,
+    within: int | None = None,
     least_needed: Column | None = None,
     sums: dict[str, Column] | None = None,
+    propose: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Every ordered pair of items that matches in at least ``needed`` groups.
+    """Every pair of items that matches in at least ``needed`` groups.
 
     A pair that matches in k groups still matches in one after any k - 1 memberships of its first
     item are set aside. So each item sets its most crowded groups aside, finds its partners in the
@@ -67,71 +156,90 @@ def overlapping_pairs(
     that everybody bought, or a wallet that bought everything, never has its members paired up.
     (This is the prefix filter of Chaudhuri, Ganti and Kaushik, ICDE 2006.)
 
-    :param memberships: stored rows, unique in ``item`` and ``group``. If there is a column
-        ``cell``, the second item must be in the same cell as the first, or in the one before.
-    :param matches: whether two memberships of a group match, over the structs ``a`` and ``b``.
-    :param needed: the number of matches that the items of ``a`` and ``b`` need.
+    Without ``matches`` and ``within``, any two members of a group match and a pair comes once, in
+    either order. Both items can then set groups aside, as all rank the crowded ones alike.
+
+    :param memberships: stored rows, unique in ``item`` and ``group``.
+    :param needed: the number of matches that the items of the memberships ``a`` and ``b`` need.
+    :param matches: whether ``a`` and ``b``, in that order, match.
+    :param within: they match if the ``micros`` of ``a`` exceed those of ``b`` by 1 to this many.
     :param least_needed: the least that ``needed`` can be for ``a``, if it depends on ``b``.
     :param sums: values of ``a`` and ``b`` to add up over the matches of a pair.
+    :param propose: finds likely partners (``item_a``, ``item_b``) for each ``item_a`` that has more
+        crowded groups than it can spare. No crowded group is then paired up at all, and a pair that
+        meets nowhere else is missed unless it is proposed.
     :return: ``item_a``, ``item_b``, the number of matches as ``shared``, and the sums.
     """
     sums = {"shared": F.lit(1), **(sums or {})}
-    pair = ["item_a", "item_b"]
+    pair, is_symmetric = ["item_a", "item_b"], matches is None and within is None
+    if within is not None:
+        matches = (F.col("a.micros") - F.col("b.micros")).between(1, within)
     whole = F.struct(*memberships.columns)
-    has_cells = "cell" in memberships.columns
-    cell = F.col("cell") if has_cells else F.lit(0)
-    reach = F.array(cell - 1, cell) if has_cells else F.array(cell)
-    firsts = memberships.select(
-        F.col("item").alias("item_a"), "group", reach.alias("reach"), whole.alias("a")
-    )
-    seconds = memberships.select(
-        F.col("item").alias("item_b"), "group", cell.alias("cell"), whole.alias("b")
-    )
+    firsts = memberships.select(F.col("item").alias("item_a"), "group", whole.alias("a"))
+    seconds = memberships.select(F.col("item").alias("item_b"), "group", whole.alias("b"))
+
+    def meet(probes: DataFrame) -> DataFrame:
+        if within is not None:
+            return band_join(seconds, probes, ["group"], "b.micros", "a.micros", within)
+        if not is_symmetric:
+            return tiled_join(probes, seconds, ["group"])
+        # The first item is the one that set more aside, so the second kept all that the first did.
+        ranked = probes.withColumn("rank_a", F.struct("last_aside", F.col("item_a").alias("item")))
+        others = ranked.selectExpr("item_a AS item_b", "group", "a AS b", "rank_a AS rank_b")
+        return rising_join(others, ranked, ["group"], "rank_b", "rank_a")
 
     def measured(joined: DataFrame, *carried: str) -> DataFrame:
         values = [value.alias(name) for name, value in sums.items()]
-        return joined.where(matches).select(*pair, needed.alias("needed"), *carried, *values)
+        matching = joined if is_symmetric else joined.where(matches)
+        return matching.select(*pair, needed.alias("needed"), *carried, *values)
 
     def added_up(found: DataFrame, *carried: str) -> DataFrame:
         return found.groupBy(*pair, "needed", *carried).agg(*[F.sum(n).alias(n) for n in sums])
 
-    limit = needed if least_needed is None else least_needed
-    aside = _most_crowded(firsts, seconds, limit - 1)
-    if aside is None:
-        totals = added_up(measured(_by_cell(firsts).join(seconds, ["group", "cell"])))
-    else:
-        unchecked = aside.groupBy("item_a").agg(F.count("*").alias("unchecked"))
-        counted = lookup_join(firsts, unchecked, "item_a", "left", row_count(aside))
-        probes = materialize(counted.join(broadcast_if_small(aside), ["item_a", "group"], "anti"))
-        met = tiled_join(_by_cell(probes), seconds, ["group", "cell"])
-        hopeful = materialize(
-            added_up(measured(met, "unchecked"), "unchecked")
-            .where("shared + coalesce(unchecked, 0) >= needed")
-            .drop("unchecked")
-        )
-        questions = materialize(tiled_join(hopeful.select(pair), aside, ["item_a"]))
-        looked_up = lookup_join(
-            questions, seconds, ["item_b", "group"], table_rows=row_count(memberships)
-        )
-        totals = added_up(hopeful.unionByName(measured(looked_up)))
-    return totals.where("shared >= needed").drop("needed")
+    crowded = _by_company(firsts, within)
+    if crowded is None:
+        totals = added_up(measured(meet(firsts.withColumn("last_aside", F.lit(0)))))
+        return totals.where("shared >= needed").drop("needed")
 
+    can_spare = F.col("rank") < (needed if least_needed is None else least_needed)
+    aside = materialize(crowded if propose else crowded.where(can_spare))
+    unchecked = aside.groupBy("item_a").agg(
+        F.count("*").alias("unchecked"), F.max("standing").alias("last_aside")
+    )
+    counted = lookup_join(firsts, unchecked, "item_a", "left", row_count(aside))
+    probes = materialize(counted.join(broadcast_if_small(aside), ["item_a", "group"], "anti"))
+    hopeful = materialize(
+        added_up(measured(meet(probes), "unchecked"), "unchecked")
+        .where("shared + coalesce(unchecked, 0) >= needed")
+        .drop("unchecked")
+    )
+    partners = hopeful.select(pair)
+    if propose:
+        stranded = materialize(aside.where(~can_spare).select("item_a").distinct())
+        if row_count(stranded):
+            partners = materialize(partners.union(propose(stranded)).distinct())
+    questions = materialize(tiled_join(partners, aside.select("item_a", "group", "a"), ["item_a"]))
+    asked = ["item_b", "group"]
+    looked_up = lookup_join(questions, seconds, asked, table_rows=row_count(memberships))
+    totals = added_up(hopeful.unionByName(measured(looked_up)))
+    return totals.where("shared >= needed").drop("needed")
 
-def _by_cell(firsts: DataFrame) -> DataFrame:
-    return firsts.withColumn("cell", F.explode("reach")).drop("reach")
 
+def _by_company(firsts: DataFrame, within: int | None) -> DataFrame | None:
+    """The memberships in crowds, with their ``rank`` in their item; None if nothing is crowded.
 
-def _most_crowded(firsts: DataFrame, seconds: DataFrame, spare: Column) -> DataFrame | None:
-    """Each item's ``spare`` memberships with the most company; None if nothing is crowded."""
+    The most crowded has the lowest ``standing``. With ``within``, a crowd is one stretch of time.
+    """
+    cell = F.lit(0) if within is None else F.floor(F.col("a.micros") / within)
+    reach = F.array(cell) if within is None else F.array(cell - 1, cell)
     is_crowded = F.col("count") > CROWD_ROWS.get(firsts.sparkSession)
-    crowds = materialize(seconds.groupBy("group", "cell").count().where(is_crowded))
+    crowds = materialize(firsts.groupBy("group", cell.alias("cell")).count().where(is_crowded))
     if not row_count(crowds):
         return None
     company = (
-        _by_cell(firsts)
+        firsts.withColumn("cell", F.explode(reach))
         .join(broadcast_if_small(crowds), ["group", "cell"])
         .groupBy("item_a", "group", "a")
-        .agg(F.sum("count").alias("company"))
+        .agg(F.struct((-F.sum("count")).alias("company"), "group").alias("standing"))
     )
-    ranked = numbered(company, "rank", [-F.col("company"), F.col("group")], ["item_a"])
-    return materialize(ranked.where(F.col("rank") <= spare).select("item_a", "group", "a"))
+    return numbered(company, "rank", [F.col("standing")], ["item_a"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradetape.functions.times import SECOND, epoch_micros, micros_between, whole_seconds
 from tradetape.functions.trades import POSITION, TRADE_ORDER, is_buy, is_sell
 from tradetape.operators.ordered import LAST, MAX, MIN, SUM, OrderedGroups, so_far
-from tradetape.operators.pairs import tiled_join
+from tradetape.operators.pairs import rising_join
 from tradetape.reports.wallets import attach_alias
 
 
@@ -21,12 +21,9 @@ def hold_times(ledger: DataFrame) -> DataFrame:
         moment = epoch_micros(F.col("timestamp")).alias(f"{name}_at")
         return ledger.where(condition).select(*POSITION, moment, F.hash("id").alias(f"{name}_row"))
 
-    held = F.col("sold_at") - F.col("bought_at")
-    return (
-        tiled_join(side(is_buy(), "bought"), side(is_sell(), "sold"), POSITION)
-        .where(held > 0)
-        .select(*POSITION, whole_seconds(held).alias("hold_time_seconds"))
-    )
+    sides = side(is_buy(), "bought"), side(is_sell(), "sold")
+    held = whole_seconds(F.col("sold_at") - F.col("bought_at")).alias("hold_time_seconds")
+    return rising_join(*sides, POSITION, "bought_at", "sold_at").select(*POSITION, held)
 
 
 def position_timelines(ledger: DataFrame) -> OrderedGroups:
