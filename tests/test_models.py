@@ -1,5 +1,6 @@
 """Models are accurate on held-out data, see nothing of the future, and find what was planted."""
 
+import random
 from collections import Counter
 from datetime import datetime
 
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import ALERT, alert, ledger_frame, message, message_frame, trade
 from tests.compare import run_sql
+from tradetape.errors import ConvergenceError
 from tradetape.functions.times import time_literal
 from tradetape.ingest.layouts import alert_layouts
-from tradetape.models import dormancy, position_profit, queries
+from tradetape.models import dormancy, position_profit, queries, segments
 from tradetape.models.pumps import pump_scheme_scores
 from tradetape.models.segments import FEATURES, wallet_segments
 from tradetape.network.affinity import wallet_communities
@@ -113,6 +115,12 @@ def test_segments_explain_half_of_the_variance(spark, medium_dir):
     assert (spread**2).sum().sum() <= (points**2).sum().sum() / 2
 
 
+def test_segments_that_explain_too_little_are_an_error(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_STARTS", 1)
+    with pytest.raises(ConvergenceError, match="half of the variance"):
+        wallet_segments(wallet_transactions(spark, medium_dir), segments=2)
+
+
 def test_fewer_styles_than_segments(spark):
     rows = [trade(wallet, "X", "BUY", 1 if wallet < "C" else 50) for wallet in "ABC"]
     wallets = wallet_segments(ledger_frame(spark, rows))
@@ -158,6 +166,20 @@ def test_communities_split_the_same_tokens_by_time_despite_a_wallet_that_is_ever
     assert found["loner"] == ("loner", "loner", 1, 2, 0)
 
 
+def test_planted_communities_are_found_and_a_longer_search_changes_nothing(spark):
+    dice = random.Random(0)
+    rows = [
+        trade(f"{crew} {n:02}", f"{dice.choice([crew] * 19 + ['shared'])} {token}", "BUY", 1)
+        for crew in "ABCD"
+        for n in range(25)
+        for token in dice.sample(range(30), 12)
+    ]
+    planted = {row["wallet_address"]: f"{row['wallet_address'][0]} 00" for row in rows}
+    for settings in ({}, {"min_gain": 1e-9}):
+        found = wallet_communities(ledger_frame(spark, rows), **settings)
+        assert dict(found.select("wallet_address", "community_id").collect()) == planted
+
+
 def test_communities_leave_few_wallets_alone_and_none_swallows_the_rest(spark, medium_dir):
     wallets = wallet_communities(wallet_transactions(spark, medium_dir)).toArrow().to_pandas()
     assert (wallets.community_size == 1).mean() < 0.1
@@ -167,9 +189,9 @@ def test_communities_leave_few_wallets_alone_and_none_swallows_the_rest(spark, m
 
 def test_communities_do_not_depend_on_how_the_work_is_spread(spark, awkward_dir, request):
     ledger = wallet_transactions(spark, awkward_dir)
-    plain = wallet_communities(ledger, merges=2).collect()
+    plain = wallet_communities(ledger, min_gain=0.02).collect()
     request.getfixturevalue("everything_is_hot")
-    assert sorted(wallet_communities(ledger, merges=2).collect()) == sorted(plain)
+    assert sorted(wallet_communities(ledger, min_gain=0.02).collect()) == sorted(plain)
     assert len(plain) == ledger.select("wallet_address").distinct().count()
 
 

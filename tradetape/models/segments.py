@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradetape.errors import ConvergenceError
 from tradetape.functions.trades import is_buy, is_sell, is_win
 from tradetape.workspace import observed, write_step
 
@@ -17,7 +18,7 @@ def wallet_segments(ledger: DataFrame, segments: int = 6) -> DataFrame:
     """Each wallet with its four features and its k-means ``segment`` among the standardised ones.
 
     K-means can stop in a poor optimum, so it starts anew while the segments leave more than half of
-    the variance unexplained; the best try is kept.
+    the variance unexplained. If no start does better than that, the job fails.
     """
     win_share = F.try_divide(F.count_if(is_win()), F.count_if(is_sell()))
     wallets = write_step(
@@ -41,10 +42,10 @@ def wallet_segments(ledger: DataFrame, segments: int = 6) -> DataFrame:
 
     points = wallets.withColumn("features", array_to_vector(F.array(*standardised)))
     good_enough = MAX_UNEXPLAINED * moments["rows"] * len(standardised)
-    models = []
     for seed in range(MAX_STARTS):
-        models.append(KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points))
-        if models[-1].summary.trainingCost <= good_enough:
-            break
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+        model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
+        if model.summary.trainingCost <= good_enough:
+            return model.transform(points).drop("features")
+    raise ConvergenceError(
+        f"In {MAX_STARTS} starts, {segments} segments never explained half of the variance"
+    )
