@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.builders import land, ledger_frame, trade
@@ -175,7 +176,7 @@ def test_a_database_takes_each_id_and_message_once_and_keeps_values_exact(spark,
     rows = tables.wallet_transactions(spark, awkward_dir)
     database = JdbcLedger(spark, "jdbc:derby:memory:exact;create=true", connections=3)
     for _ in range(2):
-        database.create()
+        database.create(check_action=False)
         database.insert_new(rows)
     assert_same_frames(database.read(), rows)
 
@@ -185,6 +186,37 @@ def test_a_database_takes_each_id_and_message_once_and_keeps_values_exact(spark,
     assert {row.message_id for row in added} == {None, -1}
 
 
+def test_a_database_refuses_other_actions_and_is_read_between_whole_uuids(spark):
+    database = JdbcLedger(spark, "jdbc:derby:memory:checked;create=true", connections=2)
+    database.create()
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        database.insert_new(ledger_frame(spark, [trade("A", "X", "SWAP", 1)]))
+    assert database._id_ranges()[0] == """"id" < '80000000-0000-0000-0000-000000000000'"""
+
+
+def test_dumps_are_merged_without_storing_an_id_or_a_message_twice(spark, tmp_path):
+    ledger = Ledger(spark, tmp_path)
+    ledger.insert(ledger_frame(spark, [trade("A", "X", "BUY", 1, id="old", message_id=1)]), ["id"])
+    stored = [
+        trade("", "X", "BUY", 0, id="no message"),
+        trade("A", "X", "SELL", 1, id="none either"),
+        trade("A", "X", "BUY", 1, 5, id="b", message_id=2),
+    ]
+    skipped = [
+        trade("B", "X", "BUY", 1, id="old", message_id=2),
+        trade("B", "X", "BUY", 1, id="known message", message_id=1),
+        trade("B", "X", "BUY", 1, 6, id="a", message_id=2),
+        trade("B", "X", "BUY", 1, 5, id="c", message_id=2),
+        stored[0],
+    ]
+    dump = ledger_frame(spark, [*skipped, *stored, trade("C", "X", "buy", 1)])
+    dump = dump.union(dump.limit(1).withColumn("ticker", F.lit(None)))
+    assert ledger.import_rows(dump) == (3, 5, 2)
+    version = ledger.current()
+    assert_same_frames(ledger.read_added(2).drop("trade_date"), ledger_frame(spark, stored))
+    assert (ledger.import_rows(dump), ledger.current()) == ((0, 8, 2), version)
+
+
 def test_a_database_that_cannot_be_opened_is_a_clear_error(spark):
     # The password is made up for the test.
     database = JdbcLedger(spark, "jdbc:derby:memory:absent;password=made-up")

@@ -92,7 +92,7 @@ def _listen(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.outcomes:
         steps.append(listener.log_outcomes(VersionedTable(spark, args.outcomes)))
     if args.alerts:
-        strong = strong_wallets(Ledger(spark, args.ledger).read())
+        strong = strong_wallets(_existing(spark, args).read())
         steps.append(listener.alert_on_buys(strong, VersionedTable(spark, args.alerts)))
     query = listener.listen(feed, channels, args.ledger, args.checkpoint, steps, args.until_idle)
     query.awaitTermination()
@@ -100,7 +100,7 @@ def _listen(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the trades of an outcome log's rejected alerts whose layout can be put right."""
-    added = replay_rejected(VersionedTable(spark, args.input).read(), Ledger(spark, args.ledger))
+    added = replay_rejected(VersionedTable(spark, args.input).read(), _existing(spark, args))
     print(f"Recovered {added.count()} trades.")
 
 
@@ -120,7 +120,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current as trades reach the ledger."""
     table = LIVE_TABLES[args.table](spark, args.output)
-    trades = Ledger(spark, args.ledger).stream()
+    trades = _existing(spark, args).stream_for(args.checkpoint)
     table.follow(trades, args.checkpoint, args.until_idle).awaitTermination()
 
 
@@ -139,20 +139,20 @@ def _load_staged(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_rows(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start the ledger from a Parquet dump of an existing one."""
-    Ledger.from_rows(spark.read.schema(LEDGER).parquet(args.input), args.ledger)
+    """Merge a Parquet dump of ledger rows into the ledger."""
+    print(Ledger(spark, args.ledger).import_rows(spark.read.schema(LEDGER).parquet(args.input)))
 
 
 def _from_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start the ledger from its table in a relational database."""
-    Ledger.from_rows(_database(spark, args).read(), args.ledger)
+    """Merge a ledger table of a relational database into the ledger."""
+    print(Ledger(spark, args.ledger).import_rows(_database(spark, args).read()))
 
 
 def _to_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert the ledger's new rows into a relational database."""
-    database = _database(spark, args)
+    ledger, database = _existing(spark, args), _database(spark, args)
     database.create()
-    database.insert_new(Ledger(spark, args.ledger).read())
+    database.insert_new(ledger.read())
 
 
 def _upgrade(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,7 +162,7 @@ def _upgrade(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the ledger's small files into few."""
-    print(f"Rewrote {len(compact(Ledger(spark, args.ledger)))} days.")
+    print(f"Rewrote {len(compact(_existing(spark, args)))} days.")
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,12 +174,12 @@ def _repair_caps(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert properly scaled market caps from the history into the ledger."""
     history = read_messages(spark, args.history, args.format)
     trades = trades_with_true_cap(history, _chosen(spark, args))
-    print(f"Updated {repair_market_caps(Ledger(spark, args.ledger), trades).count()} rows.")
+    print(f"Updated {repair_market_caps(_existing(spark, args), trades).count()} rows.")
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the ledger rows that break a rule, and print how many there are."""
-    audit_summary(publish(audit_findings(Ledger(spark, args.ledger).read()), args.output)).show()
+    audit_summary(publish(audit_findings(_existing(spark, args).read()), args.output)).show()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -189,7 +189,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print or export what a stored table holds now: a ledger, a report, a log or a quarantine."""
-    _deliver(VersionedTable(spark, args.input).read(), args)
+    rows = VersionedTable(spark, args.input).read()
+    # Spark reads files by their size, so even a report that is stored in order has to be sorted.
+    _deliver(rows.orderBy("sort_position") if "sort_position" in rows.columns else rows, args)
 
 
 def _show_live(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -251,6 +253,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _existing(spark: SparkSession, args: argparse.Namespace) -> Ledger:
+    return Ledger(spark, args.ledger).existing()
+
+
 def _known(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(CHANNELS).parquet(args.channels)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradetape.functions.alerts import announces_sell, any_pnl
 from tradetape.functions.trades import is_buy, is_sell, net_sol, sol_total, sol_where
-from tradetape.ingest.extract import ARRIVAL_ORDER, EMBED, distinct_deliveries, read_embeds
+from tradetape.ingest.extract import ARRIVAL_ORDER, EMBED, read_embeds
 from tradetape.ingest.rules import (
     BACKFILL,
     LIVE,
@@ -17,6 +17,7 @@ from tradetape.ingest.rules import (
     history_trades,
     judge_embeds,
     judge_messages,
+    with_last_read,
 )
 from tradetape.ingest.validate import valid_trades
 from tradetape.operators.rows import first_row
@@ -27,7 +28,7 @@ from tradetape.workspace import materialize
 def ingest_mode_diff(messages: DataFrame, channels: Sequence[Channel]) -> DataFrame:
     """The messages that a backfill and the listener would store differently, and in what way."""
     candidates = materialize(
-        read_embeds(distinct_deliveries(in_channels(messages, channels))).drop("description")
+        read_embeds(with_last_read(in_channels(messages, channels))).drop("description")
     )
 
     def stored_by(rules: Rules, name: str) -> DataFrame:

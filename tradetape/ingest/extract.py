@@ -17,27 +17,6 @@ NO_EMBEDS = "no_embeds"
 EMPTY_DESCRIPTION = "empty_description"
 EXCLUDED = "excluded"
 
-# Input in this many files is parsed where it lies, however large the cluster.
-MANY_FILES = 64
-
-
-def distinct_deliveries(messages: DataFrame) -> DataFrame:
-    """Drop the copies of rows that landed more than once."""
-    if messages.isStreaming:
-        return first_arrivals(messages, DELIVERY, salt=F.spark_partition_id())
-    return messages.dropDuplicates(DELIVERY)
-
-
-def spread_for_parsing(messages: DataFrame) -> DataFrame:
-    """Leave messages where they lie, unless their files are too few to keep all cores busy.
-
-    Those are shuffled, which drops their copies on the way.
-    """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.isStreaming or len(messages.inputFiles()) >= min(cores, MANY_FILES):
-        return messages
-    return distinct_deliveries(messages)
-
 
 def explode_embeds(messages: DataFrame) -> DataFrame:
     """One row per embed, with its ``embed_pos`` and ``description``; -1 marks having none."""
@@ -81,6 +60,14 @@ def read_embeds(messages: DataFrame) -> DataFrame:
 
 
 def extract_trades(messages: DataFrame) -> DataFrame:
-    """One candidate trade per embed of each delivery, with the numbers still as captured text."""
-    candidates = read_embeds(distinct_deliveries(messages))
-    return candidates.select(*EMBED, "timestamp", *ALERT_FIELDS, "skip_reason")
+    """One candidate trade per embed of each delivery, with the numbers still as captured text.
+
+    The text is parsed where it lies. Only the candidates are shuffled, to drop the copies of rows
+    that landed more than once.
+    """
+    candidates = read_embeds(messages).select(*EMBED, "timestamp", *ALERT_FIELDS, "skip_reason")
+    if messages.isStreaming:
+        # A stream has to remember what it has seen, so it keeps a hash in place of the fields.
+        hashed = candidates.withColumn("content", F.xxhash64(F.struct("*").cast("string")))
+        return first_arrivals(hashed, [*EMBED, "content"], F.spark_partition_id()).drop("content")
+    return candidates.distinct()

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 
 from tradetape.functions.times import SECOND, utc_time
 from tradetape.functions.trades import is_buy, is_sell, trade_date
-from tradetape.ingest.extract import (
-    DELIVERY,
-    EMBED,
-    distinct_deliveries,
-    read_embeds,
-    spread_for_parsing,
-)
+from tradetape.ingest.extract import DELIVERY, EMBED, read_embeds
 from tradetape.operators.ordered import MAX, SUM, OrderedGroups, so_far
 from tradetape.schemas import ALERT_FIELDS
 from tradetape.sources.messages import Channel, in_channels
@@ -66,7 +60,7 @@ def field_coverage_daily(messages: DataFrame, prior_days: int = 7) -> DataFrame:
     prior = prior.rangeBetween(-prior_days, -1)
     prior_coverage = F.try_divide(F.sum("found").over(prior), F.sum("expected").over(prior))
     return (
-        read_embeds(spread_for_parsing(messages))
+        read_embeds(messages)
         .where(F.col("skip_reason").isNull())
         .select(*EMBED, trade_date().alias("alert_date"), "action", *has_field)
         .distinct()
@@ -106,7 +100,7 @@ def listener_gaps(history: DataFrame, live: DataFrame, channels: Sequence[Channe
 
 def delivery_lateness(live: DataFrame, late_after_seconds: int = 600) -> DataFrame:
     """Per channel and day, the repeated deliveries and how far first ones lagged the channel."""
-    deliveries = materialize(distinct_deliveries(live.drop("author_id", "embeds")))
+    deliveries = materialize(live.drop("author_id", "embeds").distinct())
     firsts = deliveries.groupBy("message_id").agg(
         F.min("ingest_seq").alias("ingest_seq"), F.lit(True).alias("is_first")
     )

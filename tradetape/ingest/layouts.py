@@ -8,6 +8,7 @@ from tradetape.ingest.extract import explode_embeds, with_alert_fields, with_ski
 from tradetape.ingest.rules import BACKFILL, judge_embeds
 from tradetape.ingest.validate import REJECTIONS, VALID
 from tradetape.operators.ordered import numbered
+from tradetape.operators.skew import lookup_join
 from tradetape.workspace import materialize
 
 # What varies from alert to alert, and the slot that stands for it. Applied in this order. Words
@@ -89,11 +90,9 @@ def _unknown_lines(rejected: DataFrame, accepted: DataFrame) -> DataFrame:
     known = accepted.select(lines).select("line").distinct()
     # A group holds lines of one text, so it is no larger than the row that it came from.
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    rejected_lines = materialize(rejected.select("layout").distinct().select("layout", lines))
     return (
-        rejected.select("layout")
-        .distinct()
-        .select("layout", lines)
-        .join(known, "line", "left_anti")
+        lookup_join(rejected_lines, known, "line", "anti")
         .groupBy("layout")
         .agg(F.array_join(in_order, "\n").alias("unknown_lines"))
     )

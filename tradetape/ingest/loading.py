@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradetape.ingest.extract import ARRIVAL_ORDER, EMBED
 from tradetape.ingest.rules import Rules, first_trades, judge_messages
 from tradetape.ingest.validate import VALID, valid_trades
 from tradetape.sources.ledger import Ledger
-from tradetape.sources.versioned import Batch
-from tradetape.workspace import materialize, observed
+from tradetape.sources.messages import CORRUPT_LINE
+from tradetape.sources.versioned import Batch, VersionedTable
+from tradetape.workspace import materialize, observed, write_step
+
+LOG = logging.getLogger(__name__)
 
 SAVED = "saved"
 DUPLICATE = "duplicate"
@@ -39,6 +45,7 @@ class Load:
     judged: DataFrame
     ledger: Ledger
     version: int
+    corrupt_lines: int = 0
 
     @cached_property
     def added(self) -> DataFrame:
@@ -64,18 +71,19 @@ class Load:
         outcomes = {verdict: embeds for verdict, embeds, _ in counted}
         outcomes[SAVED] = self.added.count()
         outcomes[DUPLICATE] = outcomes.pop(VALID, 0) - outcomes[SAVED]
+        outcomes[CORRUPT_LINE] = self.corrupt_lines
         return LoadReport(
             messages_read=sum(first_embeds for _, _, first_embeds in counted),
             outcomes={outcome: count for outcome, count in outcomes.items() if count},
         )
 
 
-def judge_once(messages: DataFrame, rules: Rules) -> DataFrame:
+def judge_once(messages: DataFrame, rules: Rules, store: Callable = write_step) -> DataFrame:
     """Judge messages and store the verdicts, so that no text is parsed a second time."""
     unless_valid = F.when(F.col("verdict") != VALID, F.col("description")).alias("description")
     judged = judge_messages(messages, rules)
     kept = [*EMBED, "timestamp", "verdict", "missing_fields", "trade", unless_valid]
-    return materialize(judged.select(kept), first=F.min("ingest_seq"), last=F.max("ingest_seq"))
+    return store(judged.select(kept), first=F.min("ingest_seq"), last=F.max("ingest_seq"))
 
 
 def outcome_log(judged: DataFrame, saved: DataFrame) -> DataFrame:
@@ -100,7 +108,30 @@ def load_messages(
     batch: Batch | None = None,
     notes: dict | None = None,
 ) -> Load:
-    """Store the trades of messages that the ledger does not hold yet."""
-    judged = judge_once(messages, rules)
+    """Store the trades of messages that the ledger does not hold yet.
+
+    Corrupt JSON lines among them go to the ledger's :func:`corrupt_line_table`.
+    """
+    corrupt_lines = 0
+    if CORRUPT_LINE in messages.columns:
+        parsed = materialize(messages, corrupt=F.count(CORRUPT_LINE))
+        if corrupt_lines := observed(parsed)["corrupt"]:
+            _set_aside(parsed.select(CORRUPT_LINE).dropna(), corrupt_line_table(ledger))
+        messages = parsed.where(F.col(CORRUPT_LINE).isNull())
+    # Of a table, each later pass reads only its columns. A stream's checkpoints are cleaned up.
+    judged = judge_once(messages, rules, materialize if batch else write_step)
     offers = valid_trades(judged, *ARRIVAL_ORDER)
-    return Load(judged, ledger, ledger.insert(offers, ARRIVAL_ORDER, batch, notes))
+    return Load(judged, ledger, ledger.insert(offers, ARRIVAL_ORDER, batch, notes), corrupt_lines)
+
+
+def corrupt_line_table(ledger: Ledger) -> VersionedTable:
+    """The distinct lines that were offered to a ledger as JSON messages, but are none."""
+    schema = StructType().add(CORRUPT_LINE, "string")
+    return VersionedTable(ledger.spark, f"{ledger.path}/_corrupt_lines", schema)
+
+
+def _set_aside(lines: DataFrame, quarantine: VersionedTable) -> None:
+    LOG.warning("Lines that are no messages go to %s", quarantine.path)
+    base = quarantine.current()
+    quarantine.append(lines.distinct().subtract(quarantine.read(base)), base=base)
+    quarantine.fold_appends()

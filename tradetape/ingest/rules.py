@@ -2,29 +2,26 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradetape.ingest.extract import (
-    ARRIVAL_ORDER,
-    DELIVERY,
-    EMPTY_DESCRIPTION,
-    EXCLUDED,
-    distinct_deliveries,
-    read_embeds,
-    spread_for_parsing,
-)
+from tradetape.functions import alerts
+from tradetape.ingest.extract import ARRIVAL_ORDER, EMPTY_DESCRIPTION, read_embeds
 from tradetape.ingest.validate import (
-    MALFORMED_NUMBER,
     MISSING_FIELDS,
+    STRICT_NUMBERS,
     MarketCapReader,
+    is_malformed,
     padded_market_cap,
     unsuffixed_market_cap,
     valid_trades,
     validate_trades,
 )
-from tradetape.operators.rows import first_row
+from tradetape.operators.rows import with_costly_columns
+from tradetape.sources.ledger import first_offers
 from tradetape.sources.messages import Channel, in_channels, not_by_listener
 
 CUT_OFF = "cut_off"
@@ -49,17 +46,34 @@ def admitted(messages: DataFrame, channels: Sequence[Channel], rules: Rules) ->
     return not_by_listener(chosen, channels) if rules.ignore_own_posts else chosen
 
 
+def with_last_read(messages: DataFrame) -> DataFrame:
+    """Add ``last_read``: the position of an excluded or malformed embed that cuts off later ones.
+
+    It is found within the row. The last embed cuts off nothing, so the usual message, which has
+    only one, is not parsed for this.
+    """
+
+    def stops(description: Column) -> Column:
+        malformed = [is_malformed(alerts.captured(description, name)) for name in STRICT_NUMBERS]
+        return reduce(or_, malformed, alerts.is_non_trade(F.upper(description)))
+
+    followed = F.slice("embeds.description", 1, F.greatest(F.array_size("embeds") - 1, F.lit(0)))
+    place = F.array_position(F.transform(followed, stops), True)
+    placed = with_costly_columns(messages, {"last_read": place - 1})
+    return placed.withColumn("last_read", F.nullif("last_read", F.lit(-1)))
+
+
 def judge_embeds(candidates: DataFrame, rules: Rules) -> DataFrame:
-    """Give each embed one ``verdict``: why it was skipped, cut off or rejected, or ``valid``."""
+    """Give each embed one ``verdict``: why it was skipped, cut off or rejected, or ``valid``.
+
+    Rules that stop at a bad embed need the column of :func:`with_last_read`.
+    """
     verdict = F.col("verdict")
     judged = validate_trades(candidates, rules.read_market_cap).withColumn(
         "verdict", F.coalesce("skip_reason", "verdict")
     )
     if rules.stop_at_bad_embed:
-        # A group here is the embeds of one delivery, which came in a single row.
-        delivery = Window.partitionBy(*DELIVERY).orderBy("embed_pos")
-        earlier = delivery.rowsBetween(Window.unboundedPreceding, -1)
-        stopped = F.bool_or(verdict.isin(EXCLUDED, MALFORMED_NUMBER)).over(earlier)
+        stopped = F.col("embed_pos") > F.col("last_read")
         judged = judged.withColumn(
             "verdict", F.when(stopped & (verdict != EMPTY_DESCRIPTION), CUT_OFF).otherwise(verdict)
         )
@@ -69,18 +83,14 @@ def judge_embeds(candidates: DataFrame, rules: Rules) -> DataFrame:
 
 
 def judge_messages(messages: DataFrame, rules: Rules) -> DataFrame:
-    """Read and judge every embed. Those of a row that landed twice may come twice.
-
-    Only a cut-off needs each delivery once and in one place. So a backfill, which has the most
-    text to read, does not shuffle it.
-    """
-    arrange = distinct_deliveries if rules.stop_at_bad_embed else spread_for_parsing
-    return judge_embeds(read_embeds(arrange(messages)), rules)
+    """Read and judge every embed where it lies. Those of a row that landed twice come twice."""
+    prepared = with_last_read(messages) if rules.stop_at_bad_embed else messages
+    return judge_embeds(read_embeds(prepared), rules)
 
 
 def first_trades(judged: DataFrame, *extra: str | Column) -> DataFrame:
     """The one trade that each message yields: that of its earliest valid embed."""
-    return first_row(valid_trades(judged, *ARRIVAL_ORDER, *extra), ["message_id"], ARRIVAL_ORDER)
+    return first_offers(valid_trades(judged, *ARRIVAL_ORDER, *extra), ARRIVAL_ORDER)
 
 
 def history_trades(history: DataFrame, channels: Sequence[Channel], *extra: Column) -> DataFrame:

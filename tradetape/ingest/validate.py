@@ -51,10 +51,10 @@ def validate_trades(
     parsed = with_costly_columns(candidates, {"_digits": digits})
     parsed = with_costly_columns(parsed, {"_values": F.struct(*casts), "_missing": _missing()})
 
-    is_malformed = _any_of(STRICT_NUMBERS, "{0} <> '' AND _digits.{0} IS NULL")
+    has_malformed = _any_of(STRICT_NUMBERS, "{0} <> '' AND _digits.{0} IS NULL")
     overflows = _any_of(NUMBER_TYPES, "_digits.{0} IS NOT NULL AND _values.{0} IS NULL")
     verdict = (
-        F.when(is_malformed, MALFORMED_NUMBER)
+        F.when(has_malformed, MALFORMED_NUMBER)
         .when(F.col("_missing") != "", MISSING_FIELDS)
         .when(~F.col("action").isin(*ACTIONS) | overflows, OUT_OF_RANGE)
         .otherwise(VALID)
@@ -70,6 +70,11 @@ def validate_trades(
     return judged.drop("_digits", "_values", "_missing")
 
 
+def is_malformed(text: Column) -> Column:
+    """Whether there is text where one of the strict numbers belongs, but it is no number."""
+    return (text != "") & plain_number(text).isNull()
+
+
 def valid_trades(judged: DataFrame, *extra: str | Column) -> DataFrame:
     """The converted trades among judged candidates, with ``extra`` columns of their candidates."""
     return judged.where(F.col("verdict") == VALID).select("trade.*", *extra)

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tradetape.errors import require
-from tradetape.ingest.backfill import backfill
+from tradetape.ingest.loading import load_messages
+from tradetape.ingest.rules import BACKFILL, admitted
 from tradetape.reports.wallets import wallet_reports
 from tradetape.sources.ledger import Ledger
 from tradetape.sources.messages import choose_channels
@@ -39,9 +40,11 @@ def publish_reports(
 ) -> dict[str, DataFrame]:
     """Write the three wallet reports, in place of earlier ones, and return them as stored.
 
-    All three are made from one version of the ledger, whatever is added to it meanwhile.
+    All three are made from one version of the ledger, whatever is added to it meanwhile. The files
+    of each by name, and the rows in them, are in report order. A ledger that was never created is
+    an error, raised before anything is replaced; one that is empty gives empty reports.
     """
-    reports = wallet_reports(ledger.read(), as_of)
+    reports = wallet_reports(ledger.existing().read(), as_of)
     return {name: publish(report, f"{reports_path}/{name}") for name, report in reports.items()}
 
 
@@ -61,7 +64,7 @@ def run_application(
     chosen = choose_channels(channels, settings.channel_ids)
     ledger = Ledger(history.sparkSession, settings.ledger_path)
     ledger.upgrade()
-    backfill(history, channels, ledger.path, settings.channel_ids)
+    load_messages(admitted(history, chosen, BACKFILL), ledger, BACKFILL)
     for stream in [live] if isinstance(live, DataFrame) else live:
         listen(stream, chosen, ledger.path, settings.checkpoint, until_idle=True).awaitTermination()
     return publish_reports(ledger, settings.reports_path, settings.as_of)

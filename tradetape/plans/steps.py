@@ -23,7 +23,7 @@ from tradetape.sources.scratch import copied_ledger
 from tradetape.sources.tables import AS_OF, wallet_transactions
 from tradetape.sources.versioned import VersionedTable
 from tradetape.streaming.batches import store_stream
-from tradetape.workspace import scratch_folder
+from tradetape.workspace import materialize, scratch_folder
 
 _HEADER = [*DELIVERY, "channel_id", "author_id"]
 
@@ -59,18 +59,18 @@ def utc_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_embeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embed of the history that has a description."""
-    return _embeds(spark, data_dir).where(F.col("description") != "").select(*EMBED, "description")
+    return _per_embed(_embeds(spark, data_dir).where(F.col("description") != ""), "description")
 
 
 def exclude_non_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embeds that are left once transfers and other non-trades are dropped."""
-    return _alerts(spark, data_dir).select(*EMBED, "description")
+    return _per_embed(_alerts(spark, data_dir), "description")
 
 
 def extract_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each alert reads as a buy or a sell."""
     action = alerts.action(F.col("description")).alias("action")
-    return _alerts(spark, data_dir).select(*EMBED, action)
+    return _per_embed(_alerts(spark, data_dir), action)
 
 
 def extract_wallet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def extract_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert's ticker, with the token's address standing in where it has none."""
-    return extract.with_alert_fields(_alerts(spark, data_dir)).select(*EMBED, "ticker")
+    return _per_embed(extract.with_alert_fields(_alerts(spark, data_dir)), "ticker")
 
 
 def extract_amount_sol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def live_embed_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     channels = tables.watched_channels(spark, data_dir)
     live = rules.admitted(tables.live_messages(spark, data_dir), channels, rules.LIVE)
     judged = rules.judge_messages(live, rules.LIVE)
-    return judged.where(F.col("verdict") == rules.CUT_OFF).select(EMBED)
+    return _per_embed(judged.where(F.col("verdict") == rules.CUT_OFF))
 
 
 def first_trade_per_message(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +194,8 @@ def trade_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_messages_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid staged trades whose message the ledger does not hold yet."""
     valid = _staged_with(spark, data_dir, validate.VALID).select("message_id", "stage_id")
-    return ledger.new_messages_only(valid, wallet_transactions(spark, data_dir))
+    stored = wallet_transactions(spark, data_dir)
+    return ledger.new_messages_only(materialize(valid), stored, may_repeat=True)
 
 
 def ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,8 +290,12 @@ def elapsed_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _embeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = tables.message_history(spark, data_dir)
-    return extract.explode_embeds(extract.distinct_deliveries(history))
+    return extract.explode_embeds(tables.message_history(spark, data_dir))
+
+
+def _per_embed(embeds: DataFrame, *values: str | Column) -> DataFrame:
+    """Some values of each embed, once even if its row landed twice."""
+    return embeds.select(*EMBED, *values).distinct()
 
 
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +304,7 @@ def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _field(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
     text = alerts.captured(F.col("description"), field)
-    return _alerts(spark, data_dir).select(*EMBED, F.nullif(text, F.lit("")).alias(field))
+    return _per_embed(_alerts(spark, data_dir), F.nullif(text, F.lit("")).alias(field))
 
 
 def _number_field(spark: SparkSession, data_dir: str, field: str) -> DataFrame:

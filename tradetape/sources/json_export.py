@@ -15,7 +15,7 @@ ID_FIELDS = ("message_id", "channel_id", "author_id")
 # Values are read as variants, because a string column would accept a number or an object as text.
 LINE_SCHEMA = """struct<
     message_id: variant, channel_id: variant, author_id: variant, created_at: variant,
-    embeds: variant
+    embeds: variant, ingest_seq: variant
 >"""
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -38,8 +38,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered(lines, "line_id", order).select("line_id", "payload")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each line's ``line_id`` with either its typed ``message`` or its corrupt ``payload``."""
+def parse_lines(lines: DataFrame, collected: bool = False) -> DataFrame:
+    """Each line's ``line_id`` with either its typed ``message`` or its corrupt ``payload``.
+
+    :param collected: the lines come from a collector and not from an export, so their ids may be
+        JSON numbers too, and their ``ingest_seq`` is their own, if they have one.
+    """
     # Spark stops reading after the first JSON value. Inside a list that has to end with a hash of
     # the line, anything after that value breaks the parse instead of going unnoticed.
     seal = F.xxhash64("payload").cast("string")
@@ -54,7 +58,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     typed = with_costly_columns(
         parsed,
         {
-            **{name: _identifier(line[name]) for name in ID_FIELDS},
+            **{name: _identifier(line[name], collected) for name in ID_FIELDS},
+            "ingest_seq": _identifier(line["ingest_seq"], True) if collected else F.col("line_id"),
             "created_at": _instant(_text(line["created_at"])),
             "embeds": F.transform(
                 embeds, lambda embed: F.struct(_text(_description(embed)).alias("description"))
@@ -67,10 +72,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     for name in (*ID_FIELDS, "created_at"):
         is_ok &= F.col(name).isNotNull()
     message = F.when(is_ok, F.struct(*MESSAGES.names))
-    return (
-        typed.withColumn("ingest_seq", F.col("line_id"))
-        .select("line_id", message.alias("message"), "payload")
-        .withColumn("payload", F.when(F.col("message").isNull(), F.col("payload")))
+    return typed.select("line_id", message.alias("message"), "payload").withColumn(
+        "payload", F.when(F.col("message").isNull(), F.col("payload"))
     )
 
 
@@ -98,8 +101,8 @@ def _is_null(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def _identifier(value: Column) -> Column:
-    text = _text(value)
+def _identifier(value: Column, may_be_number: bool) -> Column:
+    text = value.cast("string") if may_be_number else _text(value)
     return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
 from datetime import date, datetime, timedelta
+from functools import reduce
 from math import ceil
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +18,12 @@ from tradetape.errors import ConcurrentWriteError, StorageError
 from tradetape.functions.times import naive_utc, time_literal
 from tradetape.functions.trades import trade_date
 from tradetape.operators.rows import first_row
-from tradetape.schemas import LEDGER
+from tradetape.operators.skew import lookup_join
+from tradetape.schemas import ACTIONS, LEDGER, NUMBER_TYPES, TRADE_COLUMNS
 from tradetape.session import parallelism
-from tradetape.sources.versioned import ADDED, VERSION, Batch, Version, VersionedTable
+from tradetape.sources.files import Files
+from tradetape.sources.versioned import ADDED, REWRITTEN, VERSION, Batch, Version, VersionedTable
+from tradetape.workspace import materialize, observed, row_count
 
 STORED_LEDGER = StructType([*LEDGER]).add("trade_date", "date")
 MIN_FILE_ROWS = 100_000
@@ -38,6 +43,17 @@ class Day(NamedTuple):
     highest_id: int | None
 
 
+class ImportReport(NamedTuple):
+    """What became of the rows of a dump."""
+
+    stored: int
+    skipped: int
+    rejected: int
+
+    def __str__(self) -> str:
+        return f"Stored {self.stored} rows, skipped {self.skipped}, rejected {self.rejected}."
+
+
 def ledger_rows(trades: DataFrame) -> DataFrame:
     """Shape trades to the ledger's columns and types, followed by ``trade_date``.
 
@@ -50,9 +66,21 @@ def ledger_rows(trades: DataFrame) -> DataFrame:
     return complete.selectExpr(*casts).withColumn("trade_date", trade_date())
 
 
-def new_messages_only(trades: DataFrame, stored: DataFrame) -> DataFrame:
-    """The trades whose message is not among the ``stored`` ledger rows."""
+def first_offers(offers: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """Each message's first trade by ``arrival``. A hash of their values decides between ties."""
+    values = F.xxhash64(*TRADE_COLUMNS, *map(F.isnull, NUMBER_TYPES))
+    return first_row(offers, ["message_id"], [*arrival, values])
+
+
+def new_messages_only(trades: DataFrame, stored: DataFrame, may_repeat: bool = False) -> DataFrame:
+    """The trades whose message is not among the ``stored`` ledger rows.
+
+    :param may_repeat: a message may have many of the trades, which should then be stored rows.
+        Those of a very frequent one are spread over tasks.
+    """
     known = stored.select("message_id").dropna().distinct()
+    if may_repeat:
+        return lookup_join(trades, known, "message_id", "anti")
     return trades.join(known, "message_id", "left_anti")
 
 
@@ -82,7 +110,8 @@ def spread_over_files(rows: DataFrame, day_rows: dict[date, int]) -> DataFrame:
 class Ledger(VersionedTable):
     """The ledger at ``path``. It reads as empty until the first write creates it.
 
-    Trades are added by :meth:`insert` or :meth:`load`, which note each day's range of message ids.
+    Trades are added by :meth:`insert`, :meth:`import_rows` or :meth:`load`, which note each day's
+    range of message ids.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -90,11 +119,24 @@ class Ledger(VersionedTable):
 
     @classmethod
     def from_rows(cls, rows: DataFrame, path: str) -> Ledger:
-        """Start a ledger from the rows of an existing one, such as a database dump. Repeatable."""
+        """Copy the trusted rows of another ledger as they are.
+
+        If the ledger at ``path`` holds rows already, they are merged as by :meth:`import_rows`.
+        """
         ledger = cls(rows.sparkSession, path)
-        ledger.load(rows, Batch("initial rows"))
+        base = ledger._writable()
+        if base.folders:
+            ledger.import_rows(rows)
+        else:
+            ledger._store(rows, days_of(rows), None, base)
         return ledger
 
+    def existing(self) -> Ledger:
+        """This ledger, if it was ever created. A mistyped path must not pass for an empty one."""
+        if not self.current().number:
+            raise StorageError(f"There is no ledger at {self.path}")
+        return self
+
     def upgrade(self) -> None:
         """Create the ledger, or add the columns that an older layout lacks. No row is rewritten."""
         current = self.current()
@@ -120,17 +162,39 @@ class Ledger(VersionedTable):
         :param offers: valid trades. They are read twice, so they should be stored or cheap.
         :return: the number of the version that holds the new rows.
         """
-        days, trades = days_of(offers), first_row(offers, ["message_id"], arrival)
+        days, trades = days_of(offers), first_offers(offers, arrival)
 
-        def attempt() -> int:
-            base = self._writable()
+        def store_new(base: Version) -> int:
             known = self.read_messages_within(_id_ranges(days).values(), base)
             return self._store(new_messages_only(trades, known), days, batch, base, notes)
 
-        for _ in range(INSERT_ATTEMPTS - 1):
-            with suppress(ConcurrentWriteError):
-                return attempt()
-        return attempt()
+        return self._on_newest(store_new)
+
+    def import_rows(self, dump: DataFrame) -> ImportReport:
+        """Merge a dump of finished ledger rows into the ledger, keeping every value exactly.
+
+        A row is rejected if a required column is null or its action is neither BUY nor SELL. It is
+        skipped if the ledger holds its id or message id, however that came in. Of the remaining
+        rows with one id or one message id, the first by time and id is stored. So no id is ever
+        stored twice, and importing a dump again changes nothing.
+        """
+        required = [F.isnotnull(column.name) for column in LEDGER if not column.nullable]
+        is_valid = reduce(and_, required, F.col("action").isin(*ACTIONS))
+        rows = materialize(dump.select(LEDGER.names), valid=F.count_if(is_valid))
+        unique = first_row(rows.where(is_valid), ["id"], ["timestamp", *TRADE_COLUMNS])
+
+        def store_new(base: Version) -> int:
+            stored, has_message = self.read(base), F.col("message_id").isNotNull()
+            unseen = materialize(unique.join(stored, "id", "left_anti"))
+            firsts = first_row(unseen.where(has_message), ["message_id"], ["timestamp", "id"])
+            new_messages = new_messages_only(firsts, stored)
+            new = materialize(unseen.where(~has_message).unionByName(new_messages))
+            if row_count(new) or not base.number:
+                self._store(new, days_of(new), None, base)
+            return row_count(new)
+
+        count, valid = self._on_newest(store_new), observed(rows)["valid"]
+        return ImportReport(count, valid - count, row_count(rows) - valid)
 
     def read_trailing(self, days: int, as_of: datetime | None = None) -> DataFrame:
         """The rows from ``days`` times 24 hours before ``as_of`` on; no earlier day is touched."""
@@ -156,10 +220,39 @@ class Ledger(VersionedTable):
         is_wanted = " OR ".join(f"message_id BETWEEN {low} AND {high}" for low, high in wanted)
         return self.read(at, may_hold_any).where(is_wanted or "false")
 
-    def stream(self) -> DataFrame:
-        """Every trade once, as it is added. Compaction and repairs send nothing again."""
+    def stream(self, start: int = 0) -> DataFrame:
+        """Every trade once: those that version ``start`` holds, and then each as it is added.
+
+        Compaction and repairs send nothing again.
+        """
         reader = self.spark.readStream.schema(LEDGER).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.path}/{VERSION}=*/{ADDED}")
+        if not start:
+            return reader.parquet(f"{self.path}/{VERSION}=*/{ADDED}")
+        layout = rf"({VERSION}=(\d+)/([^/]+)/[^/]+)/[^/]+$"
+        path = F.col("_metadata.file_path")
+        folder, version, kind = (F.regexp_extract(path, layout, group) for group in (1, 2, 3))
+        is_added_later = (kind == ADDED) & (version.cast("int") > start)
+        files = reader.parquet(f"{self.path}/{VERSION}=*/{{{ADDED},{REWRITTEN}}}")
+        return files.where(folder.isin(self.version(start).folders) | is_added_later)
+
+    def stream_for(self, checkpoint: str) -> DataFrame:
+        """The :meth:`stream` of the follower that keeps its progress in ``checkpoint``.
+
+        A new follower starts from the ledger as it stands, so it sees every trade even if the
+        folders that a compaction superseded are gone. The checkpoint notes that version.
+        """
+        files, note = Files(self.spark, checkpoint), f"{checkpoint}/ledger-version"
+        if not files.exists(note):
+            has_begun = files.exists(f"{checkpoint}/offsets")
+            files.write_text(note, "0" if has_begun else str(self.current().number))
+        return self.stream(int(files.read_text(note)))
+
+    def _on_newest(self, change: Callable[[Version], int]) -> int:
+        """Make a change to the newest version, and again if another job got there first."""
+        for _ in range(INSERT_ATTEMPTS - 1):
+            with suppress(ConcurrentWriteError):
+                return change(self._writable())
+        return change(self._writable())
 
     def _store(
         self,

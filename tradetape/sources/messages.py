@@ -5,11 +5,17 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tradetape.errors import SettingsError
 from tradetape.schemas import MESSAGES
+from tradetape.sources.json_export import parse_lines
+
+# Messages read from JSON have this column too. It holds a line that is no message, in a row whose
+# other columns are null, so that a load can set it aside.
+CORRUPT_LINE = "corrupt_line"
 
 
 class Channel(NamedTuple):
@@ -20,18 +26,34 @@ class Channel(NamedTuple):
 
 
 def read_messages(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """All messages under ``path``. Files without an arrival order get 0 for it."""
-    return spark.read.schema(MESSAGES).format(file_format).load(path).fillna(0, ["ingest_seq"])
+    """All messages under ``path``.
+
+    A row without an ``ingest_seq`` gets a negative one from a hash of its content. So copies stay
+    equal, an edit is a delivery of its own, and their order is the same in every run.
+    """
+    return _messages(spark.read, path, file_format)
 
 
 def stream_messages(
     spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """The messages under ``path`` as a stream that picks up new files as they land."""
-    reader = spark.readStream.schema(MESSAGES).format(file_format)
+    """Like :func:`read_messages`, as a stream that picks up new files as they land."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("recursiveFileLookup", True).load(path).fillna(0, ["ingest_seq"])
+    return _messages(reader, path, file_format)
+
+
+def _messages(reader: DataFrameReader | DataStreamReader, path: str, file_format: str) -> DataFrame:
+    if file_format == "json":
+        lines = reader.text(path).where(F.col("value").rlike(r"\S"))
+        unnumbered = lines.selectExpr("NULL AS line_id", "value AS payload")
+        parsed = parse_lines(unnumbered, collected=True)
+        messages = parsed.select("message.*", F.col("payload").alias(CORRUPT_LINE))
+    else:
+        messages = reader.schema(MESSAGES).format(file_format).load(path)
+    content = F.xxhash64("channel_id", "author_id", "created_at", F.to_json("embeds"))
+    return messages.withColumn("ingest_seq", F.coalesce("ingest_seq", content.bitwiseOR(-(2**63))))
 
 
 def choose_channels(channels: DataFrame, requested: Sequence[int] | None = None) -> list[Channel]:
@@ -45,8 +67,11 @@ def choose_channels(channels: DataFrame, requested: Sequence[int] | None = None)
 
 
 def in_channels(messages: DataFrame, channels: Sequence[Channel]) -> DataFrame:
-    """Keep the messages of ``channels``. The filter reaches the file scan."""
-    return messages.where(F.col("channel_id").isin([channel.channel_id for channel in channels]))
+    """Keep the messages of ``channels``, and corrupt lines, which may be any channel's."""
+    is_wanted = F.col("channel_id").isin([channel.channel_id for channel in channels])
+    if CORRUPT_LINE in messages.columns:
+        is_wanted |= F.col(CORRUPT_LINE).isNotNull()
+    return messages.where(is_wanted)
 
 
 def not_by_listener(messages: DataFrame, channels: Sequence[Channel]) -> DataFrame:
