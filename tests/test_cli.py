@@ -4,15 +4,18 @@ import json
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import ALERT, CHANNEL_ROWS, alert, land, message, staged
 from tests.compare import assert_same_frames
 from tradetape.catalog import ready_made_queries
 from tradetape.cli import main
+from tradetape.ingest.loading import corrupt_line_table
+from tradetape.reports.wallets import rank_wallets
 from tradetape.schemas import CHANNELS, MESSAGES, STAGED_TRADES
 from tradetape.sources.ledger import Ledger
-from tradetape.sources.versioned import VersionedTable
+from tradetape.sources.versioned import VersionedTable, publish
 from tradetape.upkeep.directory import WalletDirectory
 
 SOURCE = "--history @history --channels @channels"
@@ -104,3 +107,53 @@ def test_a_bad_setting_is_one_line_and_a_failing_status(run):
     printed = run(f"backfill {SOURCE} --ledger @ledger --channel 404", status=1)
     assert printed == "tradetape backfill: Unknown channel: 404\n"
     assert "does not exist" in run("load-rows --input @absent --ledger @ledger", status=1)
+
+
+def test_edits_without_an_order_of_arrival_give_one_trade_from_any_files(spark, run, tmp_path):
+    texts = ["loading...", "loading...", ALERT, alert("alice", "edited"), ALERT]
+    rows, stored = [message(1, text, ingest_seq=None) for text in texts], []
+    for files in (1, 4, 64):
+        rows.reverse()
+        for number in range(files):
+            land(tmp_path / f"history{files}", rows[number::files], MESSAGES)
+        printed = run(f"backfill --history @history{files} --channels @channels --ledger @{files}")
+        assert "Read 3 messages. Embeds: duplicate 1, missing_fields 1, saved 1." in printed
+        stored += Ledger(spark, tmp_path / str(files)).read().drop("id").collect()
+    assert stored == stored[:1] * 3
+
+
+def test_every_json_line_is_loaded_or_set_aside(spark, run, tmp_path):
+    fields = {"created_at": "2024-01-10T00:00:00.000Z", "embeds": [{"description": ALERT}]}
+    quoted = json.dumps({"message_id": "8", "channel_id": "1", "author_id": "7", **fields})
+    plain = json.dumps({"message_id": 2**62 + 1, "channel_id": 1, "author_id": 7, **fields})
+    (tmp_path / "json").mkdir()
+    # The last line is cut off on purpose.
+    (tmp_path / "json/lines").write_text(f"{quoted}\n\n{plain}\n{plain[:30]}\n")
+    source = "--format json --channels @channels --ledger"
+    assert "corrupt_line 1, saved 2" in run(f"backfill --history @json {source} @loaded")
+    run(f"listen --feed @json {source} @heard --checkpoint @progress --until-idle")
+    for ledger in (Ledger(spark, tmp_path / name) for name in ("loaded", "heard")):
+        assert sorted(row.message_id for row in ledger.read().collect()) == [8, 2**62 + 1]
+        assert corrupt_line_table(ledger).read().collect() == [(plain[:30],)]
+
+
+def test_a_mistyped_ledger_fails_and_leaves_the_reports_alone(spark, run, tmp_path):
+    run(f"backfill {SOURCE} --ledger @ledger")
+    run("report --ledger @ledger --output @reports")
+    for command in ("report --output @reports", "audit --output @findings", "compact"):
+        assert "There is no ledger at" in run(f"{command} --ledger @legder", status=1)
+    scorecard = VersionedTable(spark, tmp_path / "reports/wallet_scorecard")
+    assert scorecard.read().count() == 1
+    run("upgrade --ledger @new")
+    run("report --ledger @new --output @reports")
+    assert scorecard.read().count() == 0
+
+
+def test_a_large_report_is_returned_stored_and_shown_in_order(spark, run, tmp_path):
+    wallets = spark.range(200_000).selectExpr("string(id) AS wallet_address", "hash(id) AS metric")
+    report = rank_wallets(wallets, "metric")
+    assert report.first().sort_position == 1
+    files = sorted(publish(report, f"{tmp_path}/report").inputFiles())
+    stored = [place for file in files for place in pq.read_table(file)["sort_position"].to_pylist()]
+    assert len(files) > 1 and stored == list(range(1, 200_001))
+    assert re.findall(r"(?m)(\d+)\|$", run("show --input @report"))[:3] == ["1", "2", "3"]

@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.builders import ALERT, CHANNEL, WATCHED, land, message
-from tradetape.ingest.rules import history_trades
+from tradetape.ingest.queries import extract_trades
+from tradetape.ingest.rules import LIVE, history_trades, judge_messages
 from tradetape.operators.skew import lookup_join, repeated_lookup
+from tradetape.plans import steps
 from tradetape.reports import queries as reports
 from tradetape.reports import wallets
 from tradetape.schemas import MESSAGES
 from tradetape.session import MAX_BROADCAST_ROWS
 from tradetape.sources.messages import read_messages
-from tradetape.sources.tables import wallet_transactions
+from tradetape.sources.tables import live_messages, wallet_transactions
 from tradetape.workspace import materialize, row_count
 
 
@@ -50,6 +52,30 @@ def test_a_backfill_filters_in_the_scan_and_shuffles_trades_once_but_no_text(spa
     assert "Python" not in plan(trades)
 
 
+@pytest.mark.parametrize("query", [extract_trades, steps.extract_wallet, steps.live_embed_cutoff])
+def test_extraction_shuffles_what_it_found_but_no_text(spark, awkward_dir, query):
+    result = query(spark, awkward_dir)
+    (moved,) = shuffles(result)
+    assert "description" not in moved and "embeds" not in moved
+    assert "Sort" not in plan(result)
+
+
+def test_the_listener_judges_messages_where_they_lie(spark, awkward_dir):
+    assert shuffles(judge_messages(live_messages(spark, awkward_dir), LIVE)) == []
+
+
+def test_wallet_totals_hash_the_ledger_and_sort_only_its_aliases(spark, small_dir, monkeypatch):
+    plans = []
+
+    def noting(rows: DataFrame, **metrics) -> DataFrame:
+        plans.append(plan(rows))
+        return materialize(rows, **metrics)
+
+    monkeypatch.setattr(wallets, "materialize", noting)
+    wallets.side_totals(wallet_transactions(spark, small_dir))
+    assert re.findall(r"(?m)^\(\d+\) (\w*Aggregate|Sort)", plans[0])[:2] == ["HashAggregate"] * 2
+
+
 def test_reports_read_only_the_rows_and_columns_that_they_use(spark, small_dir):
     records = plan(wallets.sell_records(wallet_transactions(spark, small_dir)))
     (columns,) = re.findall(r"ReadSchema: (.*)", records)

@@ -1,17 +1,29 @@
 """The whole application, run on a data folder. What it stores goes to the shared scratch folder."""
 
+from contextlib import suppress
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradetape.plans.application import Settings, run_application
+from tradetape.errors import StorageError
+from tradetape.operators.ordered import numbered
+from tradetape.plans.application import Settings, publish_reports, run_application
 from tradetape.reports.wallets import HORIZONS
 from tradetape.sources import tables
 from tradetape.sources.ledger import Ledger
 from tradetape.sources.replay import replay_in_order
+from tradetape.sources.scratch import copied_ledger, empty_ledger
+from tradetape.sources.versioned import VersionedTable
 from tradetape.workspace import scratch_folder
 
+RANKED_BY = {
+    "wallet_scorecard": "roi_percentage",
+    "trailing_pnl": f"pnl_{max(HORIZONS)}d",
+    "trailing_roi": f"roi_{max(HORIZONS)}d",
+}
+
 
 def alerts_to_reports(
     spark: SparkSession, data_dir: str, as_of: datetime = tables.AS_OF
@@ -37,3 +49,28 @@ def alerts_to_reports(
         figures = reports[name].select("wallet_address", *columns)
         wallets = wallets.join(figures, "wallet_address", "left")
     return wallets
+
+
+def publish_sorted_reports(
+    spark: SparkSession, data_dir: str, as_of: datetime = tables.AS_OF
+) -> DataFrame:
+    """The three published reports as stored, after a run from a missing ledger was refused."""
+    output = scratch_folder(spark, "reports")
+    publish_reports(copied_ledger(spark, data_dir), output, as_of)
+    with suppress(StorageError):
+        publish_reports(empty_ledger(spark), output, as_of)
+    stored = [
+        VersionedTable(spark, f"{output}/{name}")
+        .read()
+        .select(
+            F.lit(name).alias("report"),
+            "wallet_address",
+            "wallet_alias",
+            F.col(metric).alias("metric"),
+            "sort_position",
+            F.struct("_metadata.file_name", "_metadata.row_index").alias("place"),
+        )
+        for name, metric in RANKED_BY.items()
+    ]
+    rows = reduce(DataFrame.union, stored)
+    return numbered(rows, "stored_position", [F.col("place")], ["report"]).drop("place")

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetape.functions.numbers import percentage, rounded_ratio, two_places
-from tradetape.functions.times import naive_utc, time_literal
+from tradetape.functions.times import epoch_micros, from_epoch_micros, naive_utc, time_literal
 from tradetape.functions.trades import (
     POSITION,
+    TRADE_ORDER,
     gain,
     is_buy,
     is_sell,
@@ -25,7 +26,7 @@ from tradetape.functions.trades import (
 )
 from tradetape.operators.ordered import numbered
 from tradetape.operators.skew import can_broadcast, lookup_join
-from tradetape.workspace import materialize, row_count
+from tradetape.workspace import materialize, observed, row_count
 
 HORIZONS = (1, 7, 30)
 
@@ -34,20 +35,52 @@ STRONG_SELLS = 10
 STRONG_WIN_RATE = 60
 
 
-def latest_alias() -> Column:
-    """Aggregate: the alias on a wallet's newest row, as ``wallet_alias``."""
-    return last_row("wallet_alias")["wallet_alias"].alias("wallet_alias")
+def wallet_totals(ledger: DataFrame, *measures: Column) -> DataFrame:
+    """Each wallet with the ``wallet_alias`` on its newest row, and sums or counts of its rows.
+
+    Picking a string would make Spark sort the whole ledger. So rows are added up by wallet and
+    alias in a hash table, with the time of their last use. Only a wallet that used several aliases
+    at its very last instant needs the rest of the trade order, which is looked up for just those.
+    """
+    by_alias = ledger.groupBy("wallet_address", "wallet_alias").agg(
+        epoch_micros(F.max("timestamp")).alias("last_at"), *measures
+    )
+    sums = [F.sum(c.name).cast(c.dataType).alias(c.name) for c in by_alias.schema[3:]]
+    highest = F.max(F.struct("last_at", "wallet_alias"))["wallet_alias"]
+    lowest = F.min(F.struct(-F.col("last_at"), "wallet_alias"))["wallet_alias"]
+    totals = materialize(
+        by_alias.groupBy("wallet_address").agg(
+            highest.alias("wallet_alias"),
+            *sums,
+            F.when(highest != lowest, from_epoch_micros(F.max("last_at"))).alias("tied_at"),
+        ),
+        ties=F.count("tied_at"),
+    )
+    if not (count := observed(totals)["ties"]):
+        return totals.drop("tied_at")
+    ties = totals.selectExpr("wallet_address", "tied_at AS timestamp").dropna()
+    names = ledger.select("wallet_address", "wallet_alias", *TRADE_ORDER)
+    settled = (
+        lookup_join(names, ties, ties.columns, "semi", count)
+        .groupBy("wallet_address")
+        .agg(last_row("wallet_alias")["wallet_alias"].alias("settled"))
+    )
+    return (
+        totals.join(settled, "wallet_address", "left")
+        .withColumn("wallet_alias", F.coalesce("settled", "wallet_alias"))
+        .drop("tied_at", "settled")
+    )
 
 
 def latest_aliases(ledger: DataFrame) -> DataFrame:
     """Each wallet with the alias on its newest row."""
-    return ledger.groupBy("wallet_address").agg(latest_alias())
+    return wallet_totals(ledger)
 
 
 def attach_alias(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add the latest ``wallet_alias`` to rows that have a ``wallet_address``.
 
-    For a short report, such as a leaderboard, only the trades of its own wallets are sorted.
+    For a short report, such as a leaderboard, only the trades of its own wallets are aggregated.
     """
     rows = materialize(rows)
     if can_broadcast(rows.sparkSession, row_count(rows)):
@@ -57,8 +90,9 @@ def attach_alias(rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def rank_wallets(report: DataFrame, metric: str) -> DataFrame:
-    """Add ``sort_position``: by ``metric`` descending with nulls first, then by address."""
-    return numbered(report, "sort_position", [-F.col(metric), F.col("wallet_address")])
+    """Sort by ``metric`` descending with nulls first, then by address, as ``sort_position``."""
+    order = [-F.col(metric), F.col("wallet_address")]
+    return numbered(report, "sort_position", order).orderBy("sort_position")
 
 
 def sell_records(ledger: DataFrame) -> DataFrame:
@@ -81,7 +115,7 @@ def sell_records(ledger: DataFrame) -> DataFrame:
 
 def side_totals(ledger: DataFrame) -> DataFrame:
     """For each wallet: its latest alias, and the number and exact SOL of its buys and sells."""
-    return ledger.groupBy("wallet_address").agg(latest_alias(), *side_measures())
+    return wallet_totals(ledger, *side_measures())
 
 
 def scorecard_totals(ledger: DataFrame) -> DataFrame:
@@ -139,7 +173,7 @@ def trailing_flows(
     ledger: DataFrame, as_of: datetime | None = None, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """For every wallet ever seen: its latest alias, ``bought_<N>d`` and ``sold_<N>d``."""
-    return ledger.groupBy("wallet_address").agg(latest_alias(), *_trailing_sums(as_of, horizons))
+    return wallet_totals(ledger, *_trailing_sums(as_of, horizons))
 
 
 def pnl_columns(horizons: Sequence[int] = HORIZONS) -> list[Column]:
@@ -173,8 +207,7 @@ def wallet_reports(
     ledger: DataFrame, as_of: datetime | None = None, horizons: Sequence[int] = HORIZONS
 ) -> dict[str, DataFrame]:
     """All three reports by name. They share one aggregation of the ledger's aliases and sums."""
-    measures = [latest_alias(), *side_measures(), *_trailing_sums(as_of, horizons)]
-    totals = materialize(ledger.groupBy("wallet_address").agg(*measures))
+    totals = wallet_totals(ledger, *side_measures(), *_trailing_sums(as_of, horizons))
     return {
         "wallet_scorecard": _ranked_scorecard(totals.join(sell_records(ledger), "wallet_address")),
         "trailing_pnl": _ranked_trailing(totals, "pnl", horizons),
