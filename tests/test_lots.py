@@ -4,7 +4,7 @@ from datetime import UTC, timedelta
 
 import pytest
 
-from tests.builders import START, WATCHED, alert, ledger_frame, message, message_frame, trade
+from tests.builders import START, TOKEN, WATCHED, alert, ledger_frame, message, message_frame, trade
 from tradetape.models.backtest import follow_backtest
 from tradetape.network.rotation import token_rotation
 from tradetape.reports.holdings import token_holders_daily, wallet_exposure
@@ -54,6 +54,24 @@ def test_held_tokens_are_not_valued_at_one_absurd_price(trades):
     assert (position.realized_sol, position.unrealized_sol) == pytest.approx((8996.5, 18))
 
 
+def test_tokens_sold_are_either_matched_or_shown_apart(trades):
+    (position,) = unrealized_pnl(trades).collect()
+    assert (position.matched_tokens, position.unmatched_tokens) == (150 + 50 + 400, 40 + 30)
+    assert position.unmatched_sol == pytest.approx(1 + 1.5)
+
+
+def test_a_misread_sell_opens_no_lot_and_every_position_has_a_row(spark):
+    misread = alert("#TOK", "#BUYBACK", "**1,234.5**", "**10** **[TOK](u)** for **2**")
+    without_tokens = alert(TOKEN, TOKEN + "2")
+    messages = message_frame(spark, [message(1, misread), message(2, without_tokens)])
+    trades = priced_trades(messages, WATCHED)
+    assert fifo_lots(trades).collect() == []
+    positions = unrealized_pnl(trades).select(
+        "unpriced_trades", "unmatched_tokens", "unmatched_sol", "realized_sol", "unrealized_sol"
+    )
+    assert sorted(positions.collect()) == [(0, 10, 2, 0, 0), (1, 0, 0, 0, 0)]
+
+
 def test_a_holding_lasts_from_its_first_buy_to_its_full_sell(spark):
     ledger = ledger_frame(
         spark,

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradetape.functions.alerts import token_amount
+from tradetape.functions.alerts import announces_sell, token_amount
 from tradetape.functions.times import micros_between, whole_seconds
 from tradetape.functions.trades import POSITION, is_buy, is_sell
 from tradetape.ingest.rules import history_trades
@@ -22,23 +22,34 @@ _ORDER = ["timestamp", "message_id"]
 
 
 def priced_trades(history: DataFrame, channels: Sequence[Channel]) -> DataFrame:
-    """The history's trades that name their number of ``tokens``, with the ``price`` of one in SOL.
+    """The history's trades with their number of ``tokens``, and the ``price`` of one in SOL.
 
-    The result is stored, so it can be used any number of times.
+    Both are null where the alert names no positive number. An alert that is headed SELL is a sell,
+    even if ingest reads it as a buy. The result is stored, so it can be used any number of times.
     """
-    trades = history_trades(history, channels, token_amount(F.col("description")).alias("tokens"))
-    price = F.try_divide(F.col("amount_sol").cast("double"), "tokens").alias("price")
-    counted = trades.where(F.col("tokens") > 0)
-    return materialize(counted.select(*POSITION, *_ORDER, "action", "tokens", price))
+    description = F.col("description")
+    readings = token_amount(description).alias("named"), announces_sell(description).alias("sells")
+    tokens = F.when(F.col("named") > 0, F.col("named"))
+    return materialize(
+        history_trades(history, channels, *readings).select(
+            *POSITION,
+            *_ORDER,
+            F.when(F.col("sells"), "SELL").otherwise(F.col("action")).alias("action"),
+            tokens.alias("tokens"),
+            (F.col("amount_sol").cast("double") / tokens).alias("price"),
+        )
+    )
 
 
 def fifo_lots(trades: DataFrame) -> DataFrame:
     """Split every buy of :func:`priced_trades` into the lots that later sells took, oldest first.
 
     A lot without a sell is still held. Tokens that were sold without having been seen bought are in
-    no lot. All tokens that a position bought lie end to end on a line; each buy and each sell
-    covers one stretch of it, and a lot begins wherever a stretch does. So the lots are found in one
-    ordered pass, and buys are never joined to sells.
+    no lot, nor are trades without a number of tokens; :func:`unrealized_pnl` accounts for both.
+
+    All tokens that a position bought lie end to end on a line; each buy and each sell covers one
+    stretch of it, and a lot begins wherever a stretch does. So the lots are found in one ordered
+    pass, and buys are never joined to sells.
     """
     trade = F.struct(*_ORDER, "price", "end")
     start, buy, sell = F.col("start"), F.col("buy"), F.col("sell")
@@ -75,28 +86,46 @@ def unrealized_pnl(trades: DataFrame, last_trades: int = 3) -> DataFrame:
 
     The cash-flow reports count held tokens as a total loss. A token's price here is the median of
     its ``last_trades`` by any wallet, so that a single misread amount does not set it.
+
+    Every position has a row. What it sold without a known cost is no profit, and stands apart in
+    ``unmatched_tokens`` and ``unmatched_sol``. ``unpriced_trades`` named no number of tokens.
     """
-    newest_first = [F.desc(column) for column in _ORDER]
+    priced, newest_first = trades.where("tokens > 0"), [F.desc(column) for column in _ORDER]
     prices = (
-        first_rows(trades, ["contract_address"], newest_first, last_trades, "age")
+        first_rows(priced, ["contract_address"], newest_first, last_trades, "age")
         .groupBy("contract_address")
         .agg(F.median("price").alias("price_sol"), F.max("timestamp").alias("priced_at"))
     )
-    is_held = F.col("sell_message_id").isNull()
-    positions = materialize(
-        fifo_lots(trades)
-        .groupBy(POSITION)
-        .agg(
-            F.sum(F.col("proceeds_sol") - F.col("cost_sol")).alias("realized_sol"),
-            F.sum(F.when(is_held, F.col("tokens"))).alias("tokens_held"),
-            F.sum(F.when(is_held, F.col("cost_sol"))).alias("held_cost_sol"),
-        )
-        .fillna(0)
+    tokens, is_held = F.col("tokens"), F.col("sell_message_id").isNull()
+    lots = fifo_lots(trades).groupBy(POSITION)
+    matched = lots.agg(
+        F.sum(F.col("proceeds_sol") - F.col("cost_sol")).alias("realized_sol"),
+        F.sum(F.when(is_held, tokens)).alias("tokens_held"),
+        F.sum(F.when(is_held, F.col("cost_sol"))).alias("held_cost_sol"),
+        F.sum(F.when(~is_held, tokens)).alias("matched_tokens"),
+        F.sum("proceeds_sol").alias("matched_sol"),
+    )
+    traded = trades.groupBy(POSITION).agg(
+        F.sum(F.when(is_sell(), tokens)).alias("tokens_sold"),
+        F.sum(F.when(is_sell(), tokens * F.col("price"))).alias("sol_sold"),
+        F.count_if(tokens.isNull()).alias("unpriced_trades"),
     )
-    unrealized = F.col("tokens_held") * F.col("price_sol") - F.col("held_cost_sol")
-    priced = lookup_join(positions, prices, "contract_address", table_rows=row_count(trades))
-    return priced.select(
-        *positions.columns, "price_sol", "priced_at", unrealized.alias("unrealized_sol")
+    positions = materialize(traded.join(matched, POSITION, "left").fillna(0))
+    unmatched = F.col("tokens_sold") - F.col("matched_tokens")
+    unmatched_sol = F.when(unmatched > 0, F.col("sol_sold") - F.col("matched_sol")).otherwise(0)
+    held_value = F.coalesce(F.col("tokens_held") * F.col("price_sol"), F.lit(0))
+    return lookup_join(positions, prices, "contract_address", "left", row_count(trades)).select(
+        *POSITION,
+        "realized_sol",
+        "tokens_held",
+        "held_cost_sol",
+        "price_sol",
+        "priced_at",
+        (held_value - F.col("held_cost_sol")).alias("unrealized_sol"),
+        "matched_tokens",
+        unmatched.alias("unmatched_tokens"),
+        unmatched_sol.alias("unmatched_sol"),
+        "unpriced_trades",
     )
 
 
@@ -104,7 +133,7 @@ def _stretches(trades: DataFrame) -> DataFrame:
     """Where on its position's line of bought tokens each trade has its ``start`` and ``end``."""
     tokens, bought, sold = F.col("tokens"), F.col("bought"), F.col("sold")
     totals = (
-        OrderedGroups.of(trades, POSITION, _ORDER)
+        OrderedGroups.of(trades.where("tokens > 0"), POSITION, _ORDER)
         .scan(
             bought=so_far(SUM, F.when(is_buy(), tokens).otherwise(0)),
             sold=so_far(SUM, F.when(is_sell(), tokens).otherwise(0)),

@@ -1,5 +1,5 @@
 -- Walk through each position trade by trade, counting the tokens bought and those used up.
-WITH RECURSIVE trades AS MATERIALIZED ({{priced_trades}}),
+WITH RECURSIVE trades AS MATERIALIZED (FROM ({{priced_trades}}) WHERE tokens > 0),
 walk(wallet_address, contract_address, n, bought, used_before, used) AS (
     SELECT DISTINCT wallet_address, contract_address, 0::BIGINT,
            0::DECIMAL(38, 6), 0::DECIMAL(38, 6), 0::DECIMAL(38, 6)
