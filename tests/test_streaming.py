@@ -1,6 +1,7 @@
 """Streams give the same result whatever the batches, stops and replays. The alerts are made up."""
 
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,7 @@ from tests.builders import (
     ledger_frame,
     message,
     trade,
+    with_ids,
 )
 from tests.compare import assert_matches_sql
 from tests.stops import stop_after_writes
@@ -27,11 +29,12 @@ from tradetape.sources.ledger import Ledger
 from tradetape.sources.messages import Channel, stream_messages
 from tradetape.sources.versioned import Batch, VersionedTable
 from tradetape.sql_specs import sql_spec
+from tradetape.streaming.day_log import DayLog
 from tradetape.streaming.flips import LiveQuickFlips
 from tradetape.streaming.listener import alert_on_buys, listen, log_outcomes
 from tradetape.streaming.positions import LiveOpenPositions
 from tradetape.streaming.sessions import LiveSessions
-from tradetape.streaming.totals import LiveBuyClusters, LiveScorecard
+from tradetape.streaming.totals import LiveBuyClusters, LiveScorecard, LiveTokenVolume
 from tradetape.streaming.trailing import LiveTrailingReport
 from tradetape.upkeep.compaction import compact
 
@@ -162,8 +165,69 @@ def test_a_flip_across_the_end_of_a_week_is_found_whichever_row_comes_first(spar
     assert [flip.hold_time_seconds for flip in update(buys[1])] == [300, 300]
 
 
+def follower(spark, table, folder):
+    """Like :func:`updater`, for a table that keeps streaming state."""
+
+    def update(*trades: dict) -> list:
+        land(folder / "feed", with_ids(list(trades)), LEDGER)
+        stream = spark.readStream.schema(LEDGER).parquet(f"{folder}/feed")
+        table.follow(stream, f"{folder}/checkpoint", until_idle=True).awaitTermination()
+        return sorted(table.read().collect())
+
+    return update
+
+
+def test_hourly_volume_counts_a_replayed_batch_once(spark, tmp_path):
+    update = follower(spark, LiveTokenVolume(spark, tmp_path / "table"), tmp_path)
+    update(trade("A", "X", "BUY", 1), trade("A", "X", "SELL", 4, 60 * MINUTE))
+    with stop_after_writes(1), stopped_stream():
+        update(trade("A", "X", "SELL", 2, 60 * MINUTE - 1e-6), trade("B", "X", "BUY", 0.5))
+    assert update() == [("X", START, 2, 1, 1.5, 2, 2), ("X", START.replace(hour=1), 0, 1, 0, 4, 1)]
+
+
+@pytest.mark.parametrize("live_table", [LiveOpenPositions, LiveSessions, LiveQuickFlips])
+def test_a_year_late_row_opens_no_day_in_between(spark, tmp_path, monkeypatch, live_table):
+    update = follower(spark, live_table(spark, tmp_path / "table"), tmp_path)
+    noon, year = DAY / 2, 365 * DAY
+    update(*[trade("A", f"T{n}", "BUY", 1, noon + n * year / 5) for n in range(6)])
+    opened, read = [], DayLog.read
+    monkeypatch.setattr(DayLog, "read", lambda log, days: opened.extend(days) or read(log, days))
+    update(
+        trade("A", "T0", "SELL", 1, noon - 1, sold_percent=100),
+        trade("A", "T5", "SELL", 1, noon + year - 1, sold_percent=100),
+    )
+    assert opened == [START.date(), date(2025, 1, 9)]
+
+
+def test_a_new_follower_starts_from_the_ledger_as_it_stands(spark, tmp_path):
+    ledger, volume = Ledger(spark, tmp_path / "ledger"), LiveTokenVolume(spark, tmp_path / "out")
+
+    def buys_after(*wallets: str) -> int:
+        for wallet in wallets:
+            ledger.load(ledger_frame(spark, [trade(wallet, "X", "BUY", 1)]))
+        compact(ledger)
+        # Emptied files stand for the folders that a retention job has cleared away.
+        for folder in ledger.superseded_folders()[:2]:
+            for file in Path(folder).glob("*.parquet"):
+                file.write_bytes(b"")
+        progress = f"{tmp_path}/progress"
+        volume.follow(ledger.stream_for(progress), progress, until_idle=True).awaitTermination()
+        return volume.read().first().buys
+
+    assert (buys_after("A", "B", "C"), buys_after("D")) == (3, 4)
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_an_edit_without_an_order_of_arrival_is_no_copy(spark, tmp_path, files_per_batch):
+    for text in ("a transfer", ALERT):
+        land(tmp_path / "feed", [message(1, text, ALERT, ingest_seq=None)], MESSAGES)
+    feed = stream_messages(spark, f"{tmp_path}/feed", files_per_batch=files_per_batch)
+    listen(feed, WATCHED, f"{tmp_path}/ledger", f"{tmp_path}/progress", (), True).awaitTermination()
+    assert Ledger(spark, tmp_path / "ledger").read().count() == 1
+
+
 def test_late_trades_correct_a_position(spark, tmp_path):
-    update = updater(spark, LiveOpenPositions(spark, tmp_path))
+    update = follower(spark, LiveOpenPositions(spark, tmp_path / "table"), tmp_path)
     (held,) = update(trade("A", "X", "BUY", 1), trade("A", "X", "BUY", 2, 20 * DAY))
     assert (held.trades, held.sol_in) == (2, 3)
     (held,) = update(trade("A", "X", "SELL", 5, DAY, sold_percent=100))

@@ -15,13 +15,22 @@ class KeyedTable:
     """A table at ``path`` with one row per value of ``keys``.
 
     A change writes only the rows that it touches, and reading takes each key's newest row. Once
-    enough changes have piled up, the next one writes the table afresh.
+    enough changes have piled up, the next one writes the table afresh, ``sorted_by`` a column if
+    readers skip files and pages by one.
     """
 
     MAX_CHANGES = 16
     REMOVED = "removed"
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str,
+        sorted_by: str | None = None,
+    ):
+        self._sorted_by = sorted_by
         self.keys = list(keys)
         stored = StructType.fromDDL(f"{schema}, {self.REMOVED} boolean")
         self._columns = stored.names[:-1]
@@ -63,4 +72,6 @@ class KeyedTable:
         else:
             latest = changes.withColumn(VERSION, F.lit(base.number + 1))
             whole = self.resolve(self.changes(base).unionByName(latest))
+            if self._sorted_by:
+                whole = whole.orderBy(self._sorted_by, *self.keys)
             self._changes.replace(whole.withColumn(self.REMOVED, F.lit(False)), batch, base)

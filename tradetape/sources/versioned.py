@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -206,13 +206,14 @@ class VersionedTable:
         kept = [folder for folder in latest.folders if folder not in replaced]
         return self._publish(draft._replace(schema=self.schema(latest)), latest, kept)
 
-    def fold_appends(self) -> None:
+    def fold_appends(self, order: Sequence[str] = ()) -> None:
         """Once a stream's small appends have piled up, rewrite them as one. No row moves twice."""
         base = self.current()
         appended = [folder for folder in base.folders if ADDED in folder]
         if len(set(map(version_of, appended))) >= self.MAX_APPENDS:
             rows = self.read(replace(base, folders=appended))
-            self.rewrite(appended, rows.hint("rebalance", *filter(None, [self._partition_by])))
+            rows = rows.hint("rebalance", *filter(None, [self._partition_by]))
+            self.rewrite(appended, rows.sortWithinPartitions(*order) if order else rows)
 
     def declare(self, schema: StructType) -> int:
         """Set the table's columns without touching its files. A new column is null in old rows."""

@@ -1,42 +1,39 @@
 """Quick flips: tokens that a wallet sells within minutes of buying them."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradetape.functions.times import SECOND, duration, micros_between, period_number, whole_seconds
-from tradetape.functions.trades import POSITION, is_buy, is_sell, trade_date, trade_week
-from tradetape.operators.pairs import tiled_join
-from tradetape.operators.skew import can_broadcast
+from tradetape.functions.times import SECOND, duration, epoch_micros, period_number, whole_seconds
+from tradetape.functions.trades import POSITION, is_buy, is_sell
+from tradetape.operators.pairs import band_join
+from tradetape.operators.skew import can_broadcast, lookup_join
 from tradetape.sources.versioned import Batch, VersionedTable
 from tradetape.streaming.batches import MergedTable
+from tradetape.streaming.day_log import DayLog, days_among, days_from
 from tradetape.workspace import materialize, row_count
 
-CELL = [*POSITION, "cell"]
-
 _FLIPS = """
     buy_id string, sell_id string, wallet_address string, contract_address string,
     buy_sol decimal(12,6), sell_sol decimal(12,6), hold_time_seconds bigint
 """
 _TRADES = """
     wallet_address string, contract_address string, id string, timestamp timestamp_ntz,
-    action string, amount_sol decimal(12,6), cell bigint, day date, week date
+    action string, amount_sol decimal(12,6)
 """
 
 
 class LiveQuickFlips(MergedTable):
     """The stored pairs of a buy and a sell of one position at most ``within_seconds`` later.
 
-    Time is cut into cells as long as a flip may take, so a sell meets only the buys in its own cell
-    and the one before. A join of two streams could not split a crowded cell, and would keep the
-    whole ledger as its state. So trades go to a log, of which a batch reads the days it touches.
+    A join of two streams could not split a crowded position, and would keep the whole ledger as its
+    state. So trades go to a log, of which a batch reads the days within its reach and shuffles only
+    the minutes.
     """
 
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = 300):
         self._flips = VersionedTable(spark, f"{path}/flips", StructType.fromDDL(_FLIPS))
-        self._log = VersionedTable(spark, f"{path}/trades", StructType.fromDDL(_TRADES), "week")
+        self._log = DayLog(spark, f"{path}/trades", _TRADES, "timestamp")
         self._within = within_seconds * SECOND
 
     def read(self) -> DataFrame:
@@ -45,21 +42,15 @@ class LiveQuickFlips(MergedTable):
 
     def update(self, trades: DataFrame, batch: Batch) -> None:
         """Take in one batch. Its pairs are written first, as they must not find it in the log."""
-        cell = period_number(F.col("timestamp"), self._within)
-        new = materialize(
-            trades.select(*POSITION, "id", "timestamp", "action", "amount_sol").withColumns(
-                {"cell": cell, "day": trade_date(), "week": trade_week()}
-            )
-        )
+        new = materialize(trades.select(*POSITION, "id", "timestamp", "action", "amount_sol"))
         if not self._flips.current().stored_in(batch):
             self._flips.append(self._new_pairs(new), batch)
-        self._log.append(new.hint("rebalance", "week").sortWithinPartitions("week", "day"), batch)
-        for table in (self._flips, self._log):
-            table.fold_appends()
+        self._log.append(new, batch)
+        self._flips.fold_appends()
 
     def _new_pairs(self, new: DataFrame) -> DataFrame:
         """The pairs in which at least one trade is ``new``."""
-        if not self._log.current().folders:
+        if self._log.is_empty():
             return self._pairs(buys=new, sells=new)
         old = self._logged_near(new)
         with_new_sell = self._pairs(buys=new.unionByName(old), sells=new)
@@ -67,27 +58,23 @@ class LiveQuickFlips(MergedTable):
 
     def _logged_near(self, trades: DataFrame) -> DataFrame:
         """At least the earlier trades that are near enough to pair with one of ``trades``."""
-        now, reach, cell = F.col("timestamp"), duration(self._within), F.col("cell")
-        in_reach = F.sequence((now - reach).cast("date"), (now + reach).cast("date"))
-        days = [day for (day,) in trades.select(F.explode(in_reach)).distinct().collect()]
-        weeks = {str(day - timedelta(days=day.weekday())) for day in days}
-        log = self._log.read(partitions=lambda week: week in weeks).where(F.col("day").isin(days))
-        if not can_broadcast(trades.sparkSession, 3 * row_count(trades)):
-            return log
-        cells = trades.select(*POSITION, F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"))
-        return materialize(log.join(F.broadcast(cells), CELL, "left_semi"))
+        now, reach = F.col("timestamp"), duration(self._within)
+        cell = period_number(now, self._within)
+        log = self._log.read(days_among(trades, days_from(now - reach, now + reach)))
+        # The cells of time are few however large the batch, unlike its positions.
+        keys = POSITION if can_broadcast(trades.sparkSession, 3 * row_count(trades)) else []
+        near = trades.select(*keys, F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"))
+        near = materialize(near.distinct())
+        in_cells = log.withColumn("cell", cell)
+        found = lookup_join(in_cells, near, near.columns, "semi", row_count(near))
+        return materialize(found.drop("cell"))
 
     def _pairs(self, buys: DataFrame, sells: DataFrame) -> DataFrame:
-        def side(trades: DataFrame, name: str, cell: Column) -> DataFrame:
-            own = [f"id AS {name}_id", f"amount_sol AS {name}_sol", f"timestamp AS {name}_at"]
-            return trades.withColumn("cell", cell).selectExpr(*CELL, *own)
+        def side(trades: DataFrame, name: str) -> DataFrame:
+            own = trades.select(*POSITION, "id", "amount_sol", epoch_micros(F.col("timestamp")))
+            return own.toDF(*POSITION, f"{name}_id", f"{name}_sol", f"{name}_at")
 
-        cell, held = F.col("cell"), micros_between(F.col("buy_at"), F.col("sell_at"))
-        bought = side(buys.where(is_buy()), "buy", cell)
-        sold = side(sells.where(is_sell()), "sell", F.explode(F.array(cell - 1, cell)))
-        return (
-            tiled_join(bought, sold, CELL)
-            .where(held.between(1, self._within))
-            .withColumn("hold_time_seconds", whole_seconds(held))
-            .select("buy_id", "sell_id", *POSITION, "buy_sol", "sell_sol", "hold_time_seconds")
-        )
+        bought, sold = side(buys.where(is_buy()), "buy"), side(sells.where(is_sell()), "sell")
+        held = whole_seconds(F.col("sell_at") - F.col("buy_at")).alias("hold_time_seconds")
+        flips = band_join(bought, sold, POSITION, "buy_at", "sell_at", self._within)
+        return flips.select("buy_id", "sell_id", *POSITION, "buy_sol", "sell_sol", held)

@@ -1,10 +1,8 @@
 """A live table of the tokens that each wallet still holds."""
 
-from datetime import date, timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from tradetape.functions.trades import (
     POSITION,
@@ -12,98 +10,89 @@ from tradetape.functions.trades import (
     is_buy,
     is_full_sell,
     is_sell,
-    sol_total,
-    trade_week,
+    sol_where,
+    trade_date,
 )
 from tradetape.operators.skew import lookup_join
 from tradetape.sources.keyed import KeyedTable
-from tradetape.sources.versioned import Batch, Version, VersionedTable
-from tradetape.streaming.batches import MergedTable
-from tradetape.workspace import materialize, observed, row_count
+from tradetape.sources.versioned import Batch
+from tradetape.streaming.batches import LiveTable, for_each_batch
+from tradetape.streaming.day_log import DayLog, days_among
+from tradetape.workspace import materialize, observed
 
 LOGGED = [*POSITION, *TRADE_ORDER, "action", "amount_sol"]
 TOTALS = ["opened_at", "last_trade_at", "trades", "sol_in", "sol_out"]
 
 _POSITIONS = """
     wallet_address string, contract_address string,
-    closed struct<timestamp: timestamp_ntz, message_id: bigint, id: string>,
     opened_at timestamp_ntz, last_trade_at timestamp_ntz, trades bigint,
     sol_in decimal(38,6), sol_out decimal(38,6)
 """
 _TRADES = """
     wallet_address string, contract_address string, timestamp timestamp_ntz, message_id bigint,
-    id string, action string, amount_sol decimal(12,6), week date
+    id string, action string, amount_sol decimal(12,6)
 """
 
 
-class LiveOpenPositions(MergedTable):
+class LiveOpenPositions(LiveTable):
     """The positions with a buy since their last full sell, stored at ``path``.
 
-    Each position keeps the place of that sell and the totals of the rows after it, so most batches
-    only add to totals. A newer full sell starts them afresh; if it came late, the rows that follow
-    it are read again from a log, which is kept by week so that only recent weeks are touched.
+    Spark's state keeps the places of each position's last full sell and last buy, its days and its
+    all-time totals. That alone settles a position that is closed, which leaves the table, or that
+    was never closed. Only one that was opened again is added up from a log, of which just its own
+    days since that sell are read. A batch never looks anything up in the table itself.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._positions = KeyedTable(spark, f"{path}/positions", POSITION, _POSITIONS)
-        self._log = VersionedTable(spark, f"{path}/trades", StructType.fromDDL(_TRADES), "week")
+        self._log = DayLog(spark, f"{path}/trades", _TRADES, "timestamp")
 
     def read(self) -> DataFrame:
         """The positions that are open as of the last finished batch."""
-        return self._positions.read().where(F.col("opened_at").isNotNull()).drop("closed")
-
-    def update(self, trades: DataFrame, batch: Batch) -> None:
-        """Take in one batch. Positions are written first, as they must not find it in the log."""
-        trades = materialize(trades.select(*LOGGED, "sold_percent"))
-        base = self._positions.current()
-        if not base.stored_in(batch):
-            self._positions.upsert(self._totals(trades, base), batch, base)
-        by_week = trades.select(*LOGGED, trade_week().alias("week")).hint("rebalance", "week")
-        self._log.append(by_week, batch)
-        self._log.fold_appends()
+        return self._positions.read()
 
-    def _totals(self, trades: DataFrame, base: Version) -> DataFrame:
-        """The new rows of the positions that a batch touches."""
-        closing = F.max(F.when(is_full_sell(), F.struct(*TRADE_ORDER))).alias("closing")
-        touched = materialize(trades.groupBy(POSITION).agg(closing))
-        last_close = F.greatest("closed", "closing").alias("closed")
-        stays = F.col("closed").eqNullSafe(last_close)
-        is_cut_into = ~stays & (F.col("last_trade_at") >= F.col("closing.timestamp"))
-        states = materialize(
-            touched.join(self._positions.read(base, matching=touched), POSITION, "left"),
-            cuts=F.count_if(is_cut_into),
-            first_cut=F.min(F.when(is_cut_into, F.col("closing.timestamp").cast("date"))),
+    def follow(self, trades: DataFrame, checkpoint: str, until_idle=False) -> StreamingQuery:
+        place = F.struct(*TRADE_ORDER)
+        states = trades.groupBy(POSITION).agg(
+            F.max(F.when(is_full_sell(), place)).alias("closed"),
+            F.max(F.when(is_buy(), place)).alias("last_buy"),
+            F.collect_set(trade_date()).alias("days"),
+            *_totals(),
         )
-        marks = states.select(*POSITION, last_close)
-        marked = lookup_join(trades, marks, POSITION, table_rows=row_count(states))
+        both = states.unionByName(trades.select(LOGGED), allowMissingColumns=True)
+        return for_each_batch(both, self._store, checkpoint, until_idle, "update")
 
-        found = observed(states)
-        if found["cuts"]:
-            since = found["first_cut"] - timedelta(days=6)
-            log = self._log.read(partitions=lambda week: date.fromisoformat(week) >= since)
-            cuts = states.where(is_cut_into).select(*POSITION, last_close)
-            earlier = lookup_join(log, cuts, POSITION, table_rows=found["cuts"])
-            marked = marked.unionByName(earlier, allowMissingColumns=True)
+    def _store(self, rows: DataFrame, batch: Batch) -> None:
+        """Log the trades of a batch, and then publish the states that they changed."""
+        is_trade, is_reopened = F.col("id").isNotNull(), F.col("last_buy") > F.col("closed")
+        rows = materialize(rows, reopened=F.count_if(is_reopened))
+        self._log.append(rows.where(is_trade), batch)
 
-        is_current = F.col("closed").isNull() | (F.struct(*TRADE_ORDER) > F.col("closed"))
-        current = marked.where(is_current).select(
-            *POSITION,
-            F.when(is_buy(), F.col("timestamp")).alias("opened_at"),
-            F.col("timestamp").alias("last_trade_at"),
-            F.lit(1).alias("trades"),
-            F.when(is_buy(), F.col("amount_sol")).alias("sol_in"),
-            F.when(is_sell(), F.col("amount_sol")).alias("sol_out"),
+        bought = rows.where(F.col("last_buy").isNotNull())
+        arrived = rows.where(is_trade).groupBy(POSITION).agg(F.count("*").alias("trades"))
+        # A position whose trades are all in this batch was never in the table.
+        closed = bought.where("last_buy < closed").join(arrived, arrived.columns, "left_anti")
+        changes = closed.select(*POSITION, *TOTALS, F.lit(True).alias(KeyedTable.REMOVED)).union(
+            bought.where("closed IS NULL").select(*POSITION, *TOTALS, F.lit(False))
         )
-        return (
-            current.unionByName(states.where(stays).select(*POSITION, *TOTALS))
-            .unionByName(marks, allowMissingColumns=True)
-            .groupBy(POSITION)
-            .agg(
-                F.max("closed").alias("closed"),
-                F.min("opened_at").alias("opened_at"),
-                F.max("last_trade_at").alias("last_trade_at"),
-                F.sum("trades").alias("trades"),
-                sol_total(F.col("sol_in")).alias("sol_in"),
-                sol_total(F.col("sol_out")).alias("sol_out"),
+        if count := observed(rows)["reopened"]:
+            reopened = rows.where(is_reopened)
+            since = F.filter("days", lambda day: day >= F.col("closed.timestamp").cast("date"))
+            log = self._log.read(days_among(reopened, since))
+            current = (
+                lookup_join(log, reopened.select(*POSITION, "closed"), POSITION, table_rows=count)
+                .where(F.struct(*TRADE_ORDER) > F.col("closed"))
+                .groupBy(POSITION)
             )
-        )
+            changes = changes.union(current.agg(*_totals(), F.lit(False)))
+        self._positions.upsert(changes, batch)
+
+
+def _totals() -> list[Column]:
+    return [
+        F.min(F.when(is_buy(), F.col("timestamp"))).alias("opened_at"),
+        F.max("timestamp").alias("last_trade_at"),
+        F.count("*").alias("trades"),
+        sol_where(is_buy()).alias("sol_in"),
+        sol_where(is_sell()).alias("sol_out"),
+    ]

@@ -1,26 +1,30 @@
 """Each wallet's bursts of activity, kept current as trades stream in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tradetape.functions.times import MINUTE, duration
 from tradetape.functions.trades import POSITION, sol_flow, sol_total
 from tradetape.operators.ordered import MAX, OrderedGroups, before, so_far
 from tradetape.operators.skew import lookup_join
 from tradetape.sources.keyed import KeyedTable
-from tradetape.sources.versioned import Batch, Version, VersionedTable
+from tradetape.sources.versioned import Batch, Version
 from tradetape.streaming.batches import MergedTable
-from tradetape.workspace import materialize, observed, row_count
+from tradetape.streaming.day_log import DayLog, days_among, days_from
+from tradetape.workspace import materialize, row_count
 
 SESSION = ["wallet_address", "session_start"]
 
-# Parquet skips files by a date but not by a zone-less time, so both tables also carry a day.
+# Parquet skips files by a date but not by a zone-less time, so a session also carries its days.
 _SESSIONS = """
     wallet_address string, session_start timestamp_ntz, session_end timestamp_ntz, trades bigint,
-    contracts bigint, net_sol decimal(38,6), last_day date
+    contracts bigint, net_sol decimal(38,6), first_day date, last_day date
 """
-_VISITS = "wallet_address string, contract_address string, start timestamp_ntz, day date"
+_VISITS = "wallet_address string, contract_address string, start timestamp_ntz"
 
 
 class LiveSessions(MergedTable):
@@ -33,13 +37,13 @@ class LiveSessions(MergedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 30):
-        self._sessions = KeyedTable(spark, f"{path}/sessions", SESSION, _SESSIONS)
-        self._visits = VersionedTable(spark, f"{path}/visits", StructType.fromDDL(_VISITS))
+        self._sessions = KeyedTable(spark, f"{path}/sessions", SESSION, _SESSIONS, "last_day")
+        self._visits = DayLog(spark, f"{path}/visits", _VISITS, "start")
         self._gap = duration(gap_minutes * MINUTE)
 
     def read(self) -> DataFrame:
         """The sessions as of the last finished batch, those that may still go on included."""
-        return self._sessions.read().drop("last_day")
+        return self._sessions.read().drop("first_day", "last_day")
 
     def update(self, trades: DataFrame, batch: Batch) -> None:
         """Take in one batch. Visits are written first, since meeting them again changes nothing."""
@@ -71,8 +75,7 @@ class LiveSessions(MergedTable):
                 (F.count("id") == F.count("*")).alias("is_new_visit"),
             )
         )
-        visits = parts.where("is_new_visit").select(*POSITION, "start")
-        self._visits.append(visits.withColumn("day", F.col("start").cast("date")), batch)
+        self._visits.append(parts.where("is_new_visit"), batch)
 
         merged = parts.groupBy(SESSION).agg(
             F.max("end").alias("session_end"),
@@ -88,17 +91,18 @@ class LiveSessions(MergedTable):
             F.lit(True).alias(KeyedTable.REMOVED),
         )
         changes = merged.unionByName(absorbed, allowMissingColumns=True)
-        last_day = F.col("session_end").cast("date")
-        self._sessions.upsert(changes.withColumn("last_day", last_day), batch, base)
-        self._visits.fold_appends()
+        days = {"first_day": F.col("session_start"), "last_day": F.col("session_end")}
+        dated = changes.withColumns({name: time.cast("date") for name, time in days.items()})
+        self._sessions.upsert(dated.sortWithinPartitions("last_day"), batch, base)
 
     def _with_stored_pieces(self, trades: DataFrame, base: Version) -> DataFrame:
         """Add the stored sessions that the trades may extend or join, and the visits in those."""
         earliest, latest = F.col("earliest"), F.col("latest")
-        trades = materialize(trades, since=(F.min("start") - self._gap).cast("date"))
+        trades, start = materialize(trades), F.col("start")
+        in_reach = days_among(trades, days_from(start - self._gap, start + self._gap))
         # A session only ever grows, so wherever an old row of it is near, its newer ones are too.
         nearby = (
-            _beside_spans(self._sessions.changes(base), "last_day", trades)
+            _beside_spans(self._sessions.changes(base).where(_spans_any(in_reach)), trades)
             .where(F.col("session_end") + self._gap >= earliest)
             .where(F.col("session_start") - self._gap <= latest)
         )
@@ -106,11 +110,11 @@ class LiveSessions(MergedTable):
             self._sessions.resolve(nearby)
             .withColumn("stored_start", F.col("session_start"))
             .withColumnsRenamed({"session_start": "start", "session_end": "end"})
-            .drop("contracts", "last_day"),
-            since=F.min("start").cast("date"),
+            .drop("contracts", "first_day", "last_day")
         )
+        spanned = days_among(sessions, days_from(start, F.col("end")))
         visits = (
-            _beside_spans(self._visits.read(), "day", sessions)
+            _beside_spans(self._visits.read(spanned), sessions)
             .where(F.col("start").between(earliest, latest))
             .select(*POSITION, "start", F.col("start").alias("end"))
         )
@@ -128,10 +132,18 @@ class LiveSessions(MergedTable):
         )
 
 
-def _beside_spans(stored: DataFrame, day: str, pieces: DataFrame) -> DataFrame:
-    """The recent rows of the wallets among ``pieces``, beside each wallet's time span in them."""
+def _spans_any(days: Sequence[date]) -> Column:
+    """Whether a stored session touches one of some sorted days, in a form that reaches the scan."""
+    conditions = []
+    for _, run in groupby(enumerate(days), lambda entry: entry[1].toordinal() - entry[0]):
+        dates = [f"DATE '{day}'" for _, day in run]
+        conditions.append(f"(first_day <= {dates[-1]} AND last_day >= {dates[0]})")
+    return F.expr(" OR ".join(conditions) or "false")
+
+
+def _beside_spans(stored: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The stored rows of the wallets among ``pieces``, beside each wallet's time span in them."""
     spans = pieces.groupBy("wallet_address").agg(
         F.min("start").alias("earliest"), F.max("end").alias("latest")
     )
-    recent = stored.where(F.col(day) >= observed(pieces)["since"])
-    return lookup_join(recent, spans, "wallet_address", table_rows=row_count(pieces))
+    return lookup_join(stored, spans, "wallet_address", table_rows=row_count(pieces))
