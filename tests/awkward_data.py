@@ -76,18 +76,20 @@ ALERT_CHANGES = [
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """All six tables."""
+    """All seven tables."""
     dice = random.Random(seed)
     more_channels = [
         {"channel_id": SECOND_CHANNEL, "channel_name": "☕", "watched": True, "listener_id": POSTER},
         {"channel_id": 5, "channel_name": "silent", "watched": True, "listener_id": LISTENER},
     ]
+    ledger = with_ids([*_trades(dice), *_copy_traders()])
     return {
-        "wallet_transactions": with_ids([*_trades(dice), *_copy_traders()]),
+        "wallet_transactions": ledger,
         "message_history": [*_messages(dice), message(200, alert("alice", "BUYER"))],
         "live_messages": _messages(dice),
         "message_lines": _lines(dice),
         "staged_trades": _staged(dice),
+        "trade_quantities": _readings(dice, ledger),
         "channels": CHANNEL_ROWS + more_channels,
     }
 
@@ -192,3 +194,12 @@ def _staged(dice: random.Random) -> list[dict]:
         staged(n, **{"message_id": dice.randrange(25, 70), "timestamp": _moment(dice), **change})
         for n, change in enumerate(changes)
     ]
+
+
+def _readings(dice: random.Random, ledger: list[dict]) -> list[dict]:
+    ids = dice.choices([row["id"] for row in ledger] + ["unknown"], k=2 * len(ledger))
+    quantities = [None, 0, -1, 1, 2, 2, 50, 1000, 10**13]
+    return [
+        {"reading_id": -n, "trade_id": trade_id, "token_quantity": dice.choice(quantities)}
+        for n, trade_id in enumerate(ids)
+    ]

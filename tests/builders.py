@@ -33,6 +33,7 @@ TABLE_SCHEMAS = {
     "live_messages": schemas.MESSAGES,
     "message_lines": schemas.MESSAGE_LINES,
     "staged_trades": schemas.STAGED_TRADES,
+    "trade_quantities": schemas.TRADE_QUANTITIES,
     "channels": schemas.CHANNELS,
 }
 
@@ -132,7 +133,7 @@ def land(folder: Path, rows: list[dict], schema: StructType) -> None:
 def write_data_folder(folder: Path, **tables: list[dict]) -> str:
     """Write a data folder; the tables that are not given are empty.
 
-    The history gets a file per core, as a large one has, so that it is parsed without a shuffle.
+    The history gets a file per core, so that the copies of a row lie in different ones.
     """
     for name, schema in TABLE_SCHEMAS.items():
         files = os.cpu_count() if name == "message_history" else 1

@@ -12,12 +12,19 @@ from tradetape.reports import (
     lots,
     names,
     positions,
+    price_moves,
     rankings,
     timelines,
     tokens,
     wallets,
 )
-from tradetape.sources.tables import AS_OF, message_history, wallet_transactions, watched_channels
+from tradetape.sources.tables import (
+    AS_OF,
+    message_history,
+    trade_quantities,
+    wallet_transactions,
+    watched_channels,
+)
 
 
 def wallet_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +82,12 @@ def unrealized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return lots.unrealized_pnl(_priced_trades(spark, data_dir))
 
 
+def price_after_buys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How token prices moved in the minutes, hour and day after each wallet's buys."""
+    ledger = wallet_transactions(spark, data_dir)
+    return price_moves.price_after_buys(ledger, trade_quantities(spark, data_dir))
+
+
 def wallet_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most tokens that each wallet held at once."""
     return holdings.wallet_exposure(wallet_transactions(spark, data_dir))

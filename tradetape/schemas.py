@@ -66,6 +66,14 @@ STAGED_TRADES = StructType(
     ]
 )
 
+TRADE_QUANTITIES = StructType(
+    [
+        StructField("reading_id", LongType()),
+        StructField("trade_id", StringType()),
+        StructField("token_quantity", DecimalType(20, 6)),
+    ]
+)
+
 CHANNELS = StructType(
     [
         StructField("channel_id", LongType()),

@@ -45,6 +45,11 @@ def staged_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, "staged_trades", schemas.STAGED_TRADES)
 
 
+def trade_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of how many tokens each ledger trade moved; a later one replaces the earlier."""
+    return _table(spark, data_dir, "trade_quantities", schemas.TRADE_QUANTITIES)
+
+
 def channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known channels and their settings."""
     return _table(spark, data_dir, "channels", schemas.CHANNELS)
