@@ -17,6 +17,9 @@ from tradetape.session import (
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Thousands of tiny jobs are over before Java's optimising compiler would pay off.
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,7 +29,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={home}",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
@@ -38,16 +41,23 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_folder(name: str) -> str:
+    """One of the data folders under ``TEST_DATA_DIR``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest sample data folder."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A sample data folder with enough wallets to judge models and estimates."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
