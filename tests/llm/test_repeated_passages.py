@@ -95,10 +95,11 @@ def test_planted_passages(spark, request, is_large):
     texts += [within(hidden[:45]), within(hidden[10:]), within(hidden), within(hidden)]
     texts += [within(common) for _ in range(250)]
     texts += [["a", "b", "c"] * 300, ["b", "c", "a"] * 200, words(dice, 60) * 3]
-    texts.append(words(dice, 50_000) + exact)
+    texts.append(exact + words(dice, 50_000) + exact)
     passages = find_repeated_passages(documents(spark, texts)).collect()
     assert_sound_and_complete(dict(enumerate(texts)), passages)
     assert {row.doc_id for row in passages} == {1, 5, 9, *range(11, 260), 261, 263}
+    assert sum(row.doc_id == 261 for row in passages) <= 600 // 50 + 1
     assert sorted(row[:6] for row in passages if row.doc_id < 10) == [
         (1, 40, 90, 0, 0, 50),
         (5, 40, 339, 4, 40, 340),

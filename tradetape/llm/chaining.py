@@ -111,6 +111,23 @@ def chains(found: Sequence[Match], gap_cost: float) -> list[list[Match]]:
     return result
 
 
+def covering(starts: np.ndarray, ends: np.ndarray, covered: Iterable[Sequence[int]]) -> list[int]:
+    """The fewest of some spans, whose starts and ends both rise, that cover as much as all do.
+
+    :param covered: spans whose places need no cover.
+    """
+    is_open = np.zeros(ends[-1], bool)
+    for start, end in zip(starts, ends):
+        is_open[start:end] = True
+    for start, end in covered:
+        is_open[start:end] = False
+    places, chosen, done = np.flatnonzero(is_open), [], 0
+    while done < len(places):
+        chosen.append(np.searchsorted(starts, places[done], "right") - 1)
+        done = np.searchsorted(places, ends[chosen[-1]])
+    return chosen
+
+
 class Aligner(NamedTuple):
     """Aligns the ``words`` of a text with those of its ``source`` along a chain.
 

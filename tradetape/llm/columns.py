@@ -61,3 +61,8 @@ def lookup_wide(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner"
     if _is_light(stored):
         return rows.join(F.broadcast(stored), key, how)
     return lookup_join(rows, stored, key, how)
+
+
+def thin_out(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Before a shuffle, drop the rows whose key a stored table lacks, if that table is light."""
+    return rows.join(F.broadcast(stored), key, "semi") if _is_light(stored) else rows
