@@ -19,6 +19,7 @@ from tradetape.llm.columns import (
     let,
     lookup_wide,
     text_of,
+    thin_out,
     unused_name,
     with_fields,
 )
@@ -74,6 +75,38 @@ def mark_contamination(
     Every row gets its own result, also one with a null or repeated ``doc_id``. A null text has no
     words, on either side. An item without an ``item_id`` hits words but is not listed.
     """
+    key, own = unused_name(), unused_name()
+    hits = broadcast_if_light(_find_hits(documents, benchmark, overlap))
+    n_words = F.regexp_count(text_of(), F.lit(_WORD_IN_ANY_CASE)).cast("long")
+    # What needs the text is done before the join, so a caller who drops it never has it shuffled.
+    counted = documents.withColumns({"n_words": n_words, key: _row_key()})
+    hit = F.col(own)
+    return (
+        counted.join(hits.select(F.struct("*").alias(own)), F.col(key) == hit["row"], "left")
+        .withColumns(
+            {
+                "hit_spans": F.coalesce(hit["hit_spans"], F.array()),
+                "n_hit": F.coalesce(hit["n_hit"], F.lit(0)),
+                "item_ids": F.coalesce(hit["item_ids"], F.array()),
+                "contaminated": hit.isNotNull(),
+            }
+        )
+        .drop(key, own)
+    )
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
+    """The rows, unchanged, in which :func:`mark_contamination` finds nothing."""
+    key = unused_name()
+    leaks = broadcast_if_light(_find_hits(documents, benchmark, overlap)).select("row").toDF(key)
+    return documents.join(leaks, _row_key() == F.col(key), "anti")
+
+
+def _find_hits(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``row`` in which a window occurs, with its ``hit_spans``, ``n_hit`` and ``item_ids``."""
+    texts = documents.select(_row_key().alias("row"), "text")
     windows = write_step(
         _windows(benchmark, overlap),
         widths=F.collect_set(overlap.width(F.col("words"))),
@@ -85,37 +118,28 @@ def mark_contamination(
         F.posexplode(overlap.shingles(F.col("words"))).alias("offset", "shingle"),
     ).withColumn("shingle", _shingle_hash(F.col("shingle"), F.lit(0), overlap.shingle_words))
     sought = write_step(shingles.select("shingle").distinct(), bytes=16 * F.count("*"))
-    found = write_step(_occurrences(documents, sought, observed(windows)["widths"] or [1]))
+    found = write_step(_occurrences(texts, sought, observed(windows)["widths"] or [1]))
 
     prefixes = write_step(_prefixes(shingles, found, overlap))
     start = F.col("position") - F.col("offset")
-    places = (
+    places = write_step(
         lookup_join(found, prefixes, "shingle", table_rows=row_count(prefixes))
         .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
         .select("row", "window", start.alias("start"))
     )
-    sizes = F.transform("candidates", lambda one: _window_bytes(one["words"], one["item_ids"]))
-    candidates = write_step(
+    suspects = write_step(places.select("row").distinct(), bytes=48 * F.count("*"))
+    candidates = (
         lookup_wide(places, windows, "window")
         .groupBy("row")
-        .agg(F.collect_set(F.struct("start", "words", "item_ids")).alias("candidates")),
-        bytes=F.sum(F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)),
+        .agg(F.collect_set(F.struct("start", "words", "item_ids")).alias("candidates"))
+    )
+    offered = thin_out(texts, suspects, "row").join(candidates, "row")
+    verified = with_fields(offered, _verified(F.col("candidates"), overlap))
+    listed = F.octet_length(F.col("item_ids").cast("string")) + 16 * F.size("item_ids")
+    return write_step(
+        verified.where("n_hit > 0").drop("text", "candidates").distinct(),
+        bytes=F.sum(32 * F.size("hit_spans") + listed + 96),
     )
-
-    key, own = unused_name(), unused_name()
-    offered = broadcast_if_light(candidates).toDF(key, own)
-    joined = documents.join(offered, _row_key() == F.col(key), "left")
-    marked = with_fields(joined, _verified(F.col(own), overlap)).drop(key, own)
-    return marked.withColumn("contaminated", F.col("n_hit") > 0)
-
-
-def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
-) -> DataFrame:
-    """The rows, unchanged, in which :func:`mark_contamination` finds nothing."""
-    wrapped = documents.select("doc_id", "text", F.struct("*").alias("document"))
-    marked = mark_contamination(wrapped, benchmark, overlap)
-    return marked.where(~F.col("contaminated")).select("document.*")
 
 
 def _words() -> Column:
@@ -123,8 +147,8 @@ def _words() -> Column:
 
 
 def _row_key() -> Column:
-    """What candidates are filed under. Rows that share a key merely get more to verify."""
-    return F.xxhash64("doc_id", text_of())
+    """Tells a document from others, even from those of the same id, or of none."""
+    return F.struct("doc_id", F.xxhash64(text_of()).alias("text_hash"))
 
 
 def _runs(words: Column, width: Column) -> Column:
@@ -156,11 +180,9 @@ def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _occurrences(documents: DataFrame, sought: DataFrame, widths: list[int]) -> DataFrame:
+def _occurrences(texts: DataFrame, sought: DataFrame, widths: list[int]) -> DataFrame:
     """Every ``position`` in the corpus at which a sought ``shingle`` starts."""
-    split = with_fields(
-        documents.select("doc_id", "text"), F.struct(_row_key().alias("row"), _words().alias("all"))
-    )
+    split = with_fields(texts, F.struct("row", _words().alias("all")))
     placed = split.select("row", "all", F.posexplode_outer("all").alias("position", "word"))
     hashes = [_shingle_hash(F.col("all"), F.col("position"), width) for width in sorted(widths)]
     shingles = placed.select(
@@ -209,11 +231,10 @@ def _verified(candidates: Column, overlap: Overlap) -> Column:
             spans, lambda span: F.sequence(span["start"], span["start"] + span["length"] - 1)
         )
         return F.struct(
-            F.regexp_count(text_of(), F.lit(_WORD_IN_ANY_CASE)).cast("long").alias("n_words"),
             F.sort_array(F.array_distinct(spans)).alias("hit_spans"),
             F.size(F.array_distinct(F.flatten(places))).cast("long").alias("n_hit"),
             F.sort_array(F.array_distinct(F.flatten(hits["item_ids"]))).alias("item_ids"),
         )
 
     hits = let(_words(), lambda words: F.filter(candidates, lambda one: occurs(words, one)))
-    return let(F.when(candidates.isNotNull(), hits).otherwise(F.array()), figures)
+    return let(hits, figures)
