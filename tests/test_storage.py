@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -18,7 +19,7 @@ from tradetape.sources.jdbc import JdbcLedger
 from tradetape.sources.keyed import KeyedTable
 from tradetape.sources.ledger import Ledger, ledger_rows
 from tradetape.sources.versioned import ADDED, REWRITTEN, Batch, VersionedTable
-from tradetape.workspace import scratch_folder, shared_folder
+from tradetape.workspace import clears_its_steps, scratch_folder, shared_folder, write_step
 
 DAY = 24 * 3600
 
@@ -229,6 +230,18 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_job_clears_away_its_own_steps_but_not_its_input_or_result(spark):
+    given, steps = write_step(spark.range(3)), []
+
+    @clears_its_steps
+    def doubled(rows):
+        steps.append(write_step(rows.selectExpr("2 * id AS id")))
+        return steps[0]
+
+    assert sorted(doubled(given).union(given).collect()) == [(n,) for n in (0, 0, 1, 2, 2, 4)]
+    assert not Path(urlsplit(steps[0].inputFiles()[0]).path).parent.exists()
+
+
 def test_preferred_settings_apply_only_where_the_caller_chose_nothing(spark):
     assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     assert spark.conf.get("spark.sql.session.timeZone") == "Australia/Adelaide"

@@ -36,6 +36,10 @@ class Files:
         finally:
             stream.close()
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this run made for itself."""
+        self._system.delete(self._path(folder), True)
+
     def publish(self, folder: str, target: str) -> bool:
         """Give a finished folder its final name, in one step. False if that name is taken."""
         if self.exists(target) or not self._system.rename(self._path(folder), self._path(target)):

@@ -3,6 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tradetape.errors import SettingsError
 from tradetape.session import is_local
+from tradetape.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # What was measured while each stored result was written.
 _OBSERVED: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
+# The folders that the job which is running has made for its steps, if it clears them away.
+_OWN_STEPS: ContextVar[list[str]] = ContextVar("own_steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,11 +64,31 @@ def write_step(rows: DataFrame, **metrics: Column) -> DataFrame:
 
     def write(watched: DataFrame) -> DataFrame:
         watched.write.parquet(path)
+        _OWN_STEPS.get([]).append(path)
         return spark.read.schema(rows.schema).parquet(path)
 
     return _store(rows, write, metrics)
 
 
+def clears_its_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store the result of a job, and then remove the steps that it wrote itself on the way."""
+
+    @wraps(job)
+    def run(*arguments, **settings) -> DataFrame:
+        steps: list[str] = []
+        outer = _OWN_STEPS.set(steps)
+        try:
+            result = job(*arguments, **settings)
+        finally:
+            _OWN_STEPS.reset(outer)
+        stored = write_step(result)
+        for folder in steps:
+            Files(stored.sparkSession, folder).remove(folder)
+        return stored
+
+    return run
+
+
 def observed(stored: DataFrame) -> dict:
     """The metrics that were computed while these rows were stored, by name."""
     return _OBSERVED[stored].get
