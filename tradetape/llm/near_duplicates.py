@@ -13,8 +13,6 @@ up or gathered in one task:
    forest of the links leaves the task.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -28,20 +26,14 @@ from tradetape.operators.graph import lowest_reachable
 from tradetape.operators.rows import first_row
 from tradetape.operators.skew import broadcast_if_small, lookup_join
 from tradetape.session import parallelism
-from tradetape.workspace import observed, row_count, write_step
+from tradetape.workspace import clears_its_steps, observed, row_count, write_step
 
 # A block has about this many shingles or this many documents, whichever is reached first.
 BLOCK_SHINGLES = 500_000
 BLOCK_DOCUMENTS = 1_000
 
 
-class _Groups(NamedTuple):
-    """The ``sketches`` of all rows, and the ``component_id`` of each ``doc_id`` that has a link."""
-
-    sketches: DataFrame
-    components: DataFrame
-
-
+@clears_its_steps
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each row's ``doc_id`` with ``n_shingles``, its group ``component_id``, and ``kept``.
 
@@ -52,9 +44,11 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     that repeat an id are one document, linked through any of their texts; each gets a result row.
     Other columns are ignored.
     """
-    sketches, components = _find_groups(documents, similarity)
-    component = F.coalesce("component_id", "doc_id")
-    return lookup_join(sketches, components, "doc_id", "left", row_count(components)).select(
+    texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+    sketches = write_step(_sketch(texts, similarity))
+    components = _find_components(texts, sketches, similarity)
+    rows, component = sketches.select("doc_id", "n_shingles"), F.coalesce("component_id", "doc_id")
+    return lookup_join(rows, components, "doc_id", "left", row_count(components)).select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -67,14 +61,11 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Of rows that repeat a kept id, only the one with the longest text stays.
     """
-    sketches, components = _find_groups(documents, similarity)
-    repeated = sketches.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
     notable = write_step(
-        components.where("doc_id <> component_id")
-        .select("doc_id", F.lit(True).alias("goes"))
-        .union(repeated.select("doc_id", F.lit(False)))
+        near_duplicate_groups(documents, similarity)
         .groupBy("doc_id")
-        .agg(F.bool_or("goes").alias("goes")),
+        .agg((~F.bool_and("kept")).alias("goes"), F.count("*").alias("copies"))
+        .where("doc_id IS NOT NULL AND (goes OR copies > 1)"),
         repeated=F.count_if(~F.col("goes")),
     )
     key = unused_name()
@@ -89,9 +80,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return single.union(first_row(wrapped, ["doc_id"], order).select("document.*"))
 
 
-def _find_groups(documents: DataFrame, similarity: Similarity) -> _Groups:
-    texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    sketches = write_step(_sketch(texts, similarity))
+def _find_components(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``component_id`` of each ``doc_id`` that has a link."""
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
 
     equals = write_step(_crowds(linkable, "set_digest"))
@@ -109,7 +99,7 @@ def _find_groups(documents: DataFrame, similarity: Similarity) -> _Groups:
     missed = _remaining_links(members, sets, components, similarity)
     if missed is not None and row_count(missed):
         components = _components(write_step(components.toDF("source", "target").union(missed)))
-    return _Groups(sketches.select("doc_id", "n_shingles"), components)
+    return components
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
