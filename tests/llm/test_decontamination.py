@@ -66,6 +66,11 @@ def test_ten_words_at_the_end_of_a_long_text_drop_it_and_nine_do_not(spark):
     assert (kept.columns, kept.collect()) == (rows.columns, rows.collect()[1:])
 
 
+def test_a_long_text_that_is_hit_everywhere(spark):
+    marked = mark_contamination(documents(spark, ["a " * 100_000]), table(spark, [(1, "A")], ITEMS))
+    assert marked.selectExpr("n_hit", "hit_spans[7]").collect() == [(100_000, (7, 1))]
+
+
 def test_empty_tables(spark):
     no_items = table(spark, [], ITEMS)
     assert drop_contaminated(documents(spark, ["a"]), no_items).collect() == [(0, "a")]

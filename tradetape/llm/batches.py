@@ -45,10 +45,10 @@ def chunked_udf(schema: str, compute: Callable[..., Sequence]) -> Callable[...,
     return over_chunks
 
 
-def chunks(values: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of about ``CHUNK_SIZE`` bytes, or list elements."""
+def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[slice]:
+    """Consecutive slices of about ``size`` bytes, or list elements."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    chunk_of = offsets_of(measure(values).to_numpy())[:-1] // CHUNK_SIZE
+    chunk_of = offsets_of(measure(values).to_numpy())[:-1] // size
     return (slice(*bounds) for bounds in pairwise([*run_starts(chunk_of).tolist(), len(values)]))
 
 

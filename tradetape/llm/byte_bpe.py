@@ -6,6 +6,7 @@ have nothing left to merge leave the matrix. Both jobs run in the scan and shuff
 """
 
 import heapq
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -159,26 +160,29 @@ class BytePairVocabulary:
     def _merge_long(self, piece: bytes) -> list[int]:
         """The same merges in the same order, for one piece of any length."""
         size = len(piece)
-        end_of = {start: start + 1 for start in range(size)}
-        start_of = {start + 1: start for start in range(size)}
-        queue = []
-
-        def offer(middle: int) -> None:
-            if 0 < middle < size:
-                start, end = start_of[middle], end_of[middle]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(queue, (rank, start, middle, end))
-
-        for middle in range(size):
-            offer(middle)
+        # For the token that starts at each byte: where it ends, where the one before it starts, and
+        # the rank of merging it with the next.
+        ends, befores = array("i", range(1, size + 1)), array("i", range(-1, size))
+        pair_ranks, queue = array("i", [NO_TOKEN]) * size, []
+
+        def offer(start: int) -> None:
+            pair = piece[start : ends[ends[start]]] if ends[start] < size else None
+            pair_ranks[start] = rank = self._ranks.get(pair, NO_TOKEN)
+            if rank != NO_TOKEN:
+                heapq.heappush(queue, rank * size + start)
+
+        for start in range(size):
+            offer(start)
         while queue:
-            _, start, middle, end = heapq.heappop(queue)
-            if end_of.get(start) == middle and end_of.get(middle) == end:
-                del end_of[middle], start_of[middle]
-                end_of[start], start_of[end] = end, start
+            rank, start = divmod(heapq.heappop(queue), size)
+            if pair_ranks[start] == rank:
+                middle = ends[start]
+                ends[start], ends[middle], pair_ranks[middle] = ends[middle], 0, NO_TOKEN
+                befores[ends[start]] = start
                 offer(start)
-                offer(end)
-        return [self._ranks[piece[start:end]] for start, end in end_of.items()]
+                if start:
+                    offer(befores[start])
+        return [self._ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
 def encode(documents: DataFrame, vocabulary: BytePairVocabulary, packed: bool = False) -> DataFrame:

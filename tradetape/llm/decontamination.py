@@ -223,15 +223,18 @@ def _verified(candidates: Column, overlap: Overlap) -> Column:
         )
 
     def figures(hits: Column) -> Column:
+        # Spark finds distinct structs by comparing all pairs, but numbers by hashing.
+        base = F.lit(overlap.window_words + 1).cast("long")
+        codes = F.transform(hits, lambda hit: hit["start"] * base + F.size(hit["words"]))
         spans = F.transform(
-            hits,
-            lambda hit: F.struct(hit["start"].alias("start"), F.size(hit["words"]).alias("length")),
+            F.sort_array(F.array_distinct(codes)),
+            lambda n: F.struct(F.floor(n / base).alias("start"), (n % base).alias("length")),
         )
         places = F.transform(
             spans, lambda span: F.sequence(span["start"], span["start"] + span["length"] - 1)
         )
         return F.struct(
-            F.sort_array(F.array_distinct(spans)).alias("hit_spans"),
+            spans.alias("hit_spans"),
             F.size(F.array_distinct(F.flatten(places))).cast("long").alias("n_hit"),
             F.sort_array(F.array_distinct(F.flatten(hits["item_ids"]))).alias("item_ids"),
         )

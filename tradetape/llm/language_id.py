@@ -5,6 +5,7 @@ finds. Pieces do not cross white space, so each distinct word of a chunk of text
 The piece probabilities are fitted by expectation maximisation, one Spark job for each iteration.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -16,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetape.errors import SettingsError
-from tradetape.llm.batches import Memo, chunked_udf, offsets_of, ranges, run_starts, split_words
+from tradetape.llm.batches import (
+    Memo,
+    chunked_udf,
+    chunks,
+    offsets_of,
+    ranges,
+    run_starts,
+    split_words,
+)
 from tradetape.llm.columns import text_of, unused_name, with_fields
 from tradetape.llm.vocabularies import SPACE_MARK
 from tradetape.workspace import write_step
@@ -25,12 +34,16 @@ UNDETERMINED = "und"
 
 # The model has a number for each piece and language, and every task gets a copy.
 MAX_LANGUAGES = 500
-# So many languages are scored at a time, which bounds a task's memory.
+# So many languages, and so many bytes of words, are scored at a time. That bounds a task's memory.
 LANGUAGES_AT_ONCE = 8
+LATTICE_BYTES = 1 << 17
+# A longer run without white space is read as several words, which can be scored side by side.
+WORD_CHARS = 1_000
 # The share of a language's probability that is spread evenly over all pieces.
 SMOOTHING = 0.001
 
 _CODE_POINTS = 0x110000
+_WORD = re.compile(rf"\S{{1,{WORD_CHARS}}}", re.ASCII)
 
 
 class Lattice(NamedTuple):
@@ -137,6 +150,10 @@ class LanguageModel(NamedTuple):
 
     def word_figures(self, words: pa.Array) -> pa.StructArray:
         """Each word's characters, letters outside the alphabet, and log likelihood by language."""
+        parts = [words[rows] for rows in chunks(words, LATTICE_BYTES)] or [words]
+        return pa.concat_arrays(list(map(self._figures, parts)))
+
+    def _figures(self, words: pa.Array) -> pa.StructArray:
         known = "".join(rf"\x{{{ord(character):x}}}" for character in self.alphabet)
         columns = [pc.utf8_length(words), pc.count_substring_regex(words, rf"(?i)[^\PL{known}]")]
         lattice = self.trie.lattice(words)
@@ -176,12 +193,12 @@ def fit_languages(
 
     language = (F.array_position(F.lit(model.languages), F.col("lang")) - 1).cast("int")
     shares = F.lit([documents_per_language / texts for _, texts in sizes])
+    words = F.regexp_extract_all("text", F.lit(_WORD.pattern), 0)
     word_counts = write_step(
         examples.select(language.alias("language"), "text")
         .where(F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52 < shares[F.col("language")])
         .distinct()
-        .select("language", F.explode(F.split("text", r"\s+")).alias("word"))
-        .where("word <> ''")
+        .select("language", F.explode(words).alias("word"))
         .groupBy("language", "word")
         .count()
     )
@@ -201,7 +218,8 @@ def _expected_counts(word_counts: DataFrame, model: LanguageModel) -> np.ndarray
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size)
-        for batch in batches:
+        parts = (whole[rows] for whole in batches for rows in chunks(whole["word"], LATTICE_BYTES))
+        for batch in parts:
             lattice = model.trie.lattice(batch["word"])
             words = lattice.edge_words()
             languages = batch["language"].to_numpy()[words]
@@ -257,6 +275,8 @@ def _prediction(model: LanguageModel) -> Column:
 
     def compute(texts: pa.Array) -> tuple:
         words = split_words(texts)
+        if pc.utf8_length(words.distinct).to_numpy().max(initial=0) > WORD_CHARS:
+            words = split_words(pa.array([" ".join(_WORD.findall(t)) for t in texts.to_pylist()]))
         owners = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
         characters, foreign, *likelihoods = (
             np.bincount(owners, by_word.to_numpy()[words.codes], len(texts))

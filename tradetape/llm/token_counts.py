@@ -7,6 +7,7 @@ only the best score and the number of pieces on its path, so there is no way bac
 import math
 import re
 from array import array
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -27,6 +28,8 @@ EXACT_SCORE_STEP = 1 / 64
 # A task remembers the counts of this many words, of at most this many characters each.
 REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 40
+# Matches are listed and put in order of their starts for so many characters at a time.
+STRETCH_CHARS = 10_000
 
 _WORD = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*|[^{SPACE_MARK}]+")
 
@@ -82,7 +85,8 @@ class PieceCounter:
         scores = array("f", [0.0] + [-math.inf] * len(text))
         counts = [0] * len(scores)
         ends_unknown = [False] * len(scores)
-        for start, end, score, tokens in self._matches(text):
+        stretches = (self._matches(text, first) for first in range(0, len(text), STRETCH_CHARS))
+        for start, end, score, tokens in chain.from_iterable(stretches):
             if abs(base := scores[start]) > RECENTRE_BEYOND:
                 for pending in range(start, min(start + self._longest + 1, len(scores))):
                     scores[pending] -= base
@@ -95,14 +99,19 @@ class PieceCounter:
                     ends_unknown[end] = not tokens
         return counts[-1]
 
-    def _matches(self, text: str) -> list[tuple[int, int, float, int]]:
-        """The start, end, score and tokens of every piece and unknown character, by start."""
-        found = self._automaton.iter(text)
-        matches = [(last - reach, last + 1, score, 1) for last, (reach, score) in found]
-        if not self._characters.issuperset(text):
+    def _matches(self, text: str, first: int) -> list[tuple[int, int, float, int]]:
+        """The start, end, score and tokens of the pieces and unknown characters of one stretch."""
+        after = first + STRETCH_CHARS
+        found = self._automaton.iter(text[first : after + self._longest])
+        matches = [
+            (first + last - reach, first + last + 1, score, 1)
+            for last, (reach, score) in found
+            if last - reach < STRETCH_CHARS
+        ]
+        if not self._characters.issuperset(stretch := text[first:after]):
             matches += [
                 (at, at + 1, self._unknown_score, len(character.encode()) * self._has_byte_fallback)
-                for at, character in enumerate(text)
+                for at, character in enumerate(stretch, first)
                 if character not in self._characters
             ]
         matches.sort()
