@@ -1,6 +1,7 @@
 """Rewrite the many small files that continuous ingest leaves into few, without changing a row."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -12,13 +13,10 @@ from tradetape.functions.trades import sol_total
 from tradetape.sources.ledger import MIN_FILE_ROWS, Ledger, spread_over_files
 from tradetape.sources.versioned import VERSION, Version, partition_of, version_of
 
-_PART_NAME = f"concat({VERSION}, ' ', trade_date)"
-
 
 class _Part(NamedTuple):
     """What one write left in one day."""
 
-    name: str
     folder: str
     files: int
     rows: int
@@ -34,13 +32,13 @@ def compact(ledger: Ledger) -> list[date]:
     """
     base = ledger.current()
     writes = Counter(map(partition_of, base.folders))
-    stored = ledger.read_versioned(base, partitions=lambda day: writes[day] > 1)
-    by_day = {day: _worth_merging(parts) for day, parts in _parts_by_day(stored).items()}
+    shared = [folder for folder in base.folders if writes[partition_of(folder)] > 1]
+    found = _parts_by_day(ledger, replace(base, folders=shared))
+    by_day = {day: _worth_merging(parts) for day, parts in found.items()}
     chosen = [part for parts in by_day.values() for part in parts]
     if not chosen:
         return []
-    names = ", ".join(f"'{part.name}'" for part in chosen)
-    rows = stored.where(f"{_PART_NAME} IN ({names})").drop(VERSION)
+    rows = ledger.read(replace(base, folders=[part.folder for part in chosen]))
 
     def check(rewritten: DataFrame) -> None:
         if _fingerprints(rewritten) != _fingerprints(rows):
@@ -51,15 +49,16 @@ def compact(ledger: Ledger) -> list[date]:
     return sorted(day_rows)
 
 
-def files_per_day(stored: DataFrame) -> Counter[date]:
-    """The number of data files in each day of a stored ledger, from their paths."""
-    return Counter(date.fromisoformat(partition_of(folder)) for folder in _file_folders(stored))
+def files_per_day(ledger: Ledger, at: Version | None = None) -> Counter[date]:
+    """The number of data files in each day of a version of the ledger, by default the newest."""
+    by_day = _parts_by_day(ledger, at or ledger.current())
+    return Counter({day: sum(part.files for part in parts) for day, parts in by_day.items()})
 
 
 def day_summary(ledger: Ledger, earlier: Version) -> DataFrame:
     """Control totals for each day, with its number of files in an ``earlier`` version and now."""
     stored = ledger.read()
-    before, after = files_per_day(ledger.read(earlier)), files_per_day(stored)
+    before, after = files_per_day(ledger, earlier), files_per_day(ledger)
     days = F.lit(sorted(after)).cast("array<date>")
 
     def files(counts: Counter[date]) -> Column:
@@ -80,18 +79,15 @@ def day_summary(ledger: Ledger, earlier: Version) -> DataFrame:
     )
 
 
-def _file_folders(stored: DataFrame) -> list[str]:
-    """For each data file, its folder within the ledger."""
-    return ["/".join(path.split("/")[-4:-1]) for path in stored.inputFiles()]
-
-
-def _parts_by_day(stored: DataFrame) -> dict[date, list[_Part]]:
-    rows = dict(stored.groupBy(F.expr(_PART_NAME)).count().collect())
+def _parts_by_day(ledger: Ledger, at: Version) -> dict[date, list[_Part]]:
+    """The files and rows of each folder of a version. The executors count both."""
+    folders = {(version_of(folder), partition_of(folder)): folder for folder in at.folders}
     parts = defaultdict(list)
-    for folder, files in Counter(_file_folders(stored)).items():
-        day = partition_of(folder)
-        name = f"{version_of(folder)} {day}"
-        parts[date.fromisoformat(day)].append(_Part(name, folder, files, rows[name]))
+    if folders:
+        files = ledger.read_versioned(at).select(VERSION, "trade_date", "_metadata.file_name")
+        counts = F.count_distinct("file_name"), F.count("*")
+        for version, day, *sizes in files.groupBy(VERSION, "trade_date").agg(*counts).collect():
+            parts[day].append(_Part(folders[version, str(day)], *sizes))
     return parts
 
 
