@@ -46,10 +46,12 @@ def test_each_rule_removes_its_lines(spark):
     prose = [" ".join(words(random.Random(0), 60)) + ".", "", "“Is it?” \r"]
     prose.append("Our privacy policy " * 20 + "!")
     noise = ["Home | Shop | About us.", "» Read more…", "This site USES COOKIES.", "no full stop"]
+    prose.append("This is ***still*** prose.")
+    noise.append("Buy$$$ it### now***!")
     (row,) = judge_quality(documents(spark, ["\n".join(noise[:2] + prose + noise[2:])])).collect()
     assert row.clean_text == "\n".join(prose)
-    assert (row.n_navigation_lines, row.n_boilerplate_lines, row.n_unpunctuated_lines) == (2, 1, 1)
-    assert row.n_lost_words == 16
+    assert (row.n_navigation_lines, row.n_boilerplate_lines, row.n_unpunctuated_lines) == (2, 1, 2)
+    assert row.n_lost_words == 19
 
 
 def test_documents_on_and_beyond_each_limit(spark):

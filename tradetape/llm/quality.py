@@ -44,6 +44,8 @@ NAVIGATION_LABELS = (
 )
 
 _SENTENCE_END = r"""[.!?…:。！？؟।]["'”’»)\]]*+\s*+\z"""
+# Three runs of three or more symbols, as in spam and in leftovers of markup.
+_DECORATION = rf"(?s){SYMBOL}{{3,}}+(?>.*?{SYMBOL}{{3,}}+){{2}}"
 _MENU_SEPARATOR = r"\s[|>»›•·](?=\s)"
 
 
@@ -69,7 +71,11 @@ class QualityRules:
 
 
 def line_fault(line: Column, rules: QualityRules) -> Column:
-    """The first rule that a line fails: ``boilerplate``, ``navigation`` or ``punctuation``."""
+    """The first rule that a line fails, or null.
+
+    A short notice is ``boilerplate``, a menu or a lone link is ``navigation``, and a line that does
+    not end a sentence, or is strewn with runs of symbols, fails on ``punctuation``.
+    """
     is_notice = (F.length(line) <= rules.max_notice_chars) & line.rlike(
         rf"(?iu)\b{_any_of(rules.boilerplate_phrases)}\b"
     )
@@ -82,7 +88,7 @@ def line_fault(line: Column, rules: QualityRules) -> Column:
     return (
         F.when(is_notice, "boilerplate")
         .when(is_label | is_menu, "navigation")
-        .when(~line.rlike(_SENTENCE_END), "punctuation")
+        .when(~line.rlike(_SENTENCE_END) | line.rlike(_DECORATION), "punctuation")
     )
 
 
