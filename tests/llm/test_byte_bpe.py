@@ -76,6 +76,8 @@ def test_odd_rows(spark, both):
         assert row.token_ids == expected.encode_ordinary(row.text or "")
         assert (row.n_tokens, row.decoded) == (len(row.token_ids), (row.text or "").encode())
         assert row["with.dot"] == "mine"
+    packed = decode(encode(rows, vocabulary, packed=True), vocabulary).collect()
+    assert [row.decoded for row in packed] == [row.decoded for row in result]
     assert decode(encode(rows.limit(0), vocabulary), vocabulary).collect() == []
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working memory is a multiple of this, or of the longest single value: a value is never cut.
-CHUNK_SIZE = 2 << 20
+CHUNK_SIZE = 1 << 20
 
 # A task remembers what it computed for this many bytes of distinct words.
 MEMO_BYTES = 6 << 20
@@ -38,9 +38,13 @@ def chunked_udf(schema: str, compute: Callable[..., Sequence]) -> Callable[...,
         return pa.StructArray.from_arrays(typed, fields=fields)
 
     @F.arrow_udf(result)
-    def over_chunks(*columns: pa.Array) -> pa.Array:
-        computed = (compute(*(column[rows] for column in columns)) for rows in chunks(columns[0]))
-        return pa.concat_arrays(list(map(as_struct, computed)))
+    def over_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in chunks(columns[0]):
+                yield as_struct(compute(*(column[rows] for column in columns)))
+            # A worker outlives its task, and Arrow would keep all that it ever allocated.
+            pa.default_memory_pool().release_unused()
 
     return over_chunks
 

@@ -185,21 +185,30 @@ class BytePairVocabulary:
         return [self._ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
-def encode(documents: DataFrame, vocabulary: BytePairVocabulary, packed: bool = False) -> DataFrame:
+def encode(
+    documents: DataFrame,
+    vocabulary: BytePairVocabulary,
+    packed: bool = False,
+    round_trip: bool = False,
+) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, and their number ``n_tokens``.
 
     Every row is encoded by itself, also a repeated one. A null or empty text has no ids.
 
     :param packed: give the ids as little-endian unsigned 32-bit integers in one byte string, as
         training jobs read them, instead of as an array.
+    :param round_trip: also add what :func:`decode` would, without a second Python worker per task.
     """
 
     def compute(texts: pa.Array) -> tuple:
         offsets, ids = vocabulary.encode(texts)
         lists = binary_array(offsets, ids.astype(PACKED_ID)) if packed else list_array(offsets, ids)
-        return lists, np.diff(offsets)
+        spelled = [vocabulary.decode(offsets, ids)] if round_trip else []
+        return lists, np.diff(offsets), *spelled
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    if round_trip:
+        schema += ", decoded binary"
     return with_fields(documents, chunked_udf(schema, compute)(text_of()))
 
 

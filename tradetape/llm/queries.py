@@ -89,8 +89,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of what they decode to."""
     vocabulary = byte_bpe.BytePairVocabulary(read_ranks(tokenizer_file(RANK_FILE, tokenizer_dir)))
-    encoded = byte_bpe.encode(_documents(spark, data_dir), vocabulary, packed=True)
-    return byte_bpe.decode(encoded, vocabulary).select(
+    encoded = byte_bpe.encode(_documents(spark, data_dir), vocabulary, packed=True, round_trip=True)
+    return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
