@@ -76,11 +76,26 @@ class PieceCounter:
         return sum([known(word) or self._count_new(word) for word in _WORD.findall(normalized)])
 
     def _count_new(self, word: str) -> int:
-        count = self._viterbi(word)
-        if len(self._remembered) < REMEMBERED_WORDS and len(word) <= REMEMBERED_LENGTH:
+        if len(word) > REMEMBERED_LENGTH:
+            return self._viterbi(word)
+        is_plain = self._characters.issuperset(word)
+        count = self._count_plain(word) if is_plain else self._viterbi(word)
+        if len(self._remembered) < REMEMBERED_WORDS:
             self._remembered[word] = count
         return count
 
+    def _count_plain(self, word: str) -> int:
+        """The recursion where no sum is rounded and no character is unknown.
+
+        Matches come by their end and then longest first, so the first of equal scores stays.
+        """
+        scores, counts = [0.0] + [-math.inf] * len(word), [0] * (len(word) + 1)
+        for last, (reach, score) in self._automaton.iter(word):
+            score += scores[last - reach]
+            if score > scores[last + 1]:
+                scores[last + 1], counts[last + 1] = score, counts[last - reach] + 1
+        return counts[-1]
+
     def _viterbi(self, text: str) -> int:
         scores = array("f", [0.0] + [-math.inf] * len(text))
         counts = [0] * len(scores)
