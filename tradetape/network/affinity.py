@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradetape.functions.times import HOUR, period_number
 from tradetape.functions.trades import POSITION, is_buy
 from tradetape.operators.communities import MIN_GAIN, bipartite_communities
-from tradetape.operators.pairs import overlapping_pairs, rising_join
+from tradetape.operators.pairs import overlapping_pairs, rising_join, tiled_join
 from tradetape.operators.skew import broadcast_if_small, lookup_join
 from tradetape.workspace import materialize, row_count
 
@@ -137,17 +137,25 @@ def _token_sets(bought: DataFrame, min_size: int) -> DataFrame:
 
 
 def _band_partners(sets: DataFrame, wallets: DataFrame) -> DataFrame:
-    """Each ``item_a`` of ``wallets`` with every higher ``item_b`` that has one of its bands."""
+    """Each ``item_a`` of ``wallets`` with every higher ``item_b`` that has one of its bands.
+
+    Equal sets are of one kind, by their hash, and go through the bands as one.
+    """
+    kinds = materialize(sets.groupBy("item").agg(F.bit_xor(F.xxhash64("group")).alias("kind")))
     minima = [F.min(F.xxhash64("group", "band", F.lit(row))) for row in range(BAND_HASHES)]
     buckets = materialize(
-        sets.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-        .groupBy("item", "band")
+        lookup_join(sets, kinds, "item", table_rows=row_count(kinds))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+        .groupBy("kind", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
         .drop("band")
     )
-    asking = buckets.toDF("item_a", "bucket").join(broadcast_if_small(wallets), "item_a", "semi")
-    met = rising_join(asking, buckets.toDF("item_b", "bucket"), ["bucket"], "item_a", "item_b")
-    return met.select("item_a", "item_b")
+    asking = kinds.toDF("item_a", "kind").join(broadcast_if_small(wallets), "item_a", "semi")
+    asked = materialize(buckets.join(asking.select("kind").distinct(), "kind", "semi"))
+    met = tiled_join(asked, buckets.toDF("other", "bucket"), ["bucket"])
+    alike = tiled_join(asking, materialize(met.select("kind", "other").distinct()), ["kind"])
+    pairs = rising_join(alike, kinds.toDF("item_b", "other"), ["other"], "item_a", "item_b")
+    return pairs.select("item_a", "item_b")
 
 
 def _in_address_order() -> tuple[Column, Column]:
