@@ -8,16 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working memory is a multiple of this, or of the longest single value: a value is never cut.
 CHUNK_SIZE = 1 << 20
+# Spark holds several copies of each batch outside its heap, and by default one may have 64 MB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A task remembers what it computed for this many bytes of distinct words.
-MEMO_BYTES = 6 << 20
+MEMO_BYTES = 3 << 20
 
 # 2**64 divided by the golden ratio, an odd number that spreads bits well.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -26,10 +28,14 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def chunked_udf(schema: str, compute: Callable[..., Sequence]) -> Callable[..., Column]:
     """A function from some columns to a struct of ``schema``.
 
-    The first column holds texts, bytes or lists, has no nulls, and sets the size of the chunks.
+    The first column holds texts, bytes or lists, has no nulls, and sets the size of the chunks. A
+    session that has not chosen a size for the batches that it sends to Python gets that of a chunk.
 
     :param compute: gives one array for each field, from a chunk of each column.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, CHUNK_SIZE)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result))
 
