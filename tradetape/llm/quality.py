@@ -4,14 +4,18 @@ Everything is a built-in expression over a single row, so the job is one scan wi
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetape.llm.columns import let, text_of, with_fields
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is just the space and the controls from tab to carriage return.
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
 
@@ -46,7 +50,8 @@ NAVIGATION_LABELS = (
 _SENTENCE_END = r"""[.!?…:。！？؟।]["'”’»)\]]*+\s*+\z"""
 # Three runs of three or more symbols, as in spam and in leftovers of markup.
 _DECORATION = rf"(?s){SYMBOL}{{3,}}+(?>.*?{SYMBOL}{{3,}}+){{2}}"
-_MENU_SEPARATOR = r"\s[|>»›•·](?=\s)"
+_MENU_MARKS = "|>»›•·"
+_MENU_SEPARATOR = rf"\s[{_MENU_MARKS}](?=\s)"
 
 
 @dataclass(frozen=True)
@@ -70,7 +75,7 @@ class QualityRules:
     navigation_labels: tuple[str, ...] = NAVIGATION_LABELS
 
 
-def line_fault(line: Column, rules: QualityRules) -> Column:
+def _line_fault(line: Column, rules: QualityRules) -> Column:
     """The first rule that a line fails, or null.
 
     A short notice is ``boilerplate``, a menu or a lone link is ``navigation``, and a line that does
@@ -80,15 +85,18 @@ def line_fault(line: Column, rules: QualityRules) -> Column:
         rf"(?iu)\b{_any_of(rules.boilerplate_phrases)}\b"
     )
     is_label = line.rlike(rf"(?iu)\A\W*+{_any_of(rules.navigation_labels)}\P{{L}}*+\z")
-    is_menu = let(
+    # Patterns are slow, so cheap tests that spare most lines the search come first.
+    is_menu = reduce(or_, map(line.contains, _MENU_MARKS)) & let(
         _occurrences(line, _MENU_SEPARATOR),
         lambda cuts: (cuts >= 2)
         & (_occurrences(line, WORD) - cuts <= (cuts + 1) * rules.max_menu_entry_words),
     )
+    ends_sentence = line.endswith(".") | line.rlike(_SENTENCE_END)
+    is_decorated = (F.col("n_symbols") >= 9) & line.rlike(_DECORATION)
     return (
         F.when(is_notice, "boilerplate")
         .when(is_label | is_menu, "navigation")
-        .when(~line.rlike(_SENTENCE_END) | line.rlike(_DECORATION), "punctuation")
+        .when(~ends_sentence | is_decorated, "punctuation")
     )
 
 
@@ -133,28 +141,38 @@ def _text_figures(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The words in windows that occur twice or more. Only texts that have any are sorted."""
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1),
-        lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)),
-    )
+    """The words in windows that occur twice or more.
 
-    def covered(ordered: Column) -> Column:
-        repeated = F.filter(
-            ordered,
-            lambda entry, at: (entry["window"] == F.get(ordered, at - 1)["window"])
-            | (entry["window"] == F.get(ordered, at + 1)["window"]),
-        )
-        return let(F.sort_array(repeated["start"]), _words_under_windows)
+    Windows are sorted as numbers, with their hash above their start. Only those that share a hash
+    are then spelled out and compared.
+    """
+
+    def coded(start: Column) -> Column:
+        digest = F.hash(*[F.get(words, start + step) for step in range(REPEAT_WINDOW)])
+        return F.shiftleft(digest.cast("long"), 32) + start
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(
-            windows, lambda window, start: F.struct(window.alias("window"), start.alias("start"))
+    def spelled(code: Column) -> Column:
+        start = code.bitwiseAND(2**32 - 1).cast("int")
+        window = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    codes = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), coded)
+    suspects = F.transform(_with_twins(codes, lambda code: F.shiftright(code, 32)), spelled)
+    starts = F.sort_array(_with_twins(suspects, lambda suspect: suspect["window"])["start"])
+    return F.when(F.size(words) > REPEAT_WINDOW, let(starts, _words_under_windows)).otherwise(0)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key``, by which they must sort first, with another."""
+
+    def beside_equals(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda value, at: (key(value) == key(F.get(ordered, at - 1)))
+            | (key(value) == key(F.get(ordered, at + 1))),
         )
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(F.sort_array(placed), covered)).otherwise(0)
 
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return let(F.sort_array(values), beside_equals)
 
 
 def _words_under_windows(starts: Column) -> Column:
@@ -168,7 +186,7 @@ def _cleaning(text: Column, rules: QualityRules) -> Column:
     judged = F.transform(
         F.split(text, "\n"),
         lambda line: F.struct(
-            line.alias("line"), F.when(line.rlike(r"\S"), line_fault(line, rules)).alias("fault")
+            line.alias("line"), F.when(line.rlike(r"\S"), _line_fault(line, rules)).alias("fault")
         ),
     )
 
