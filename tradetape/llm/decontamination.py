@@ -26,9 +26,10 @@ from tradetape.llm.columns import (
 from tradetape.operators.skew import lookup_join
 from tradetape.workspace import observed, row_count, write_step
 
-# Anything but ASCII controls, punctuation and upper case, which has been lowered before.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are cut at every ASCII character but letters and digits. Java looks listed characters up in
+# a table, while it tries ranges one by one.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ def mark_contamination(
     """
     key, own = unused_name(), unused_name()
     hits = broadcast_if_light(_find_hits(documents, benchmark, overlap))
-    n_words = F.regexp_count(text_of(), F.lit(_WORD_IN_ANY_CASE)).cast("long")
+    n_words = F.regexp_count(text_of(), F.lit(WORD)).cast("long")
     # What needs the text is done before the join, so a caller who drops it never has it shuffled.
     counted = documents.withColumns({"n_words": n_words, key: _row_key()})
     hit = F.col(own)
