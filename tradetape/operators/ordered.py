@@ -154,10 +154,25 @@ def numbered(
 
     Negate a number in ``order`` to sort it in descending order; its nulls still come first.
     """
+    return _numbered(rows, name, order, keys).rows
+
+
+def numbered_in_order(rows: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
+    """Number a whole table as :func:`numbered` does, and return it in that order."""
+    table = _numbered(rows, name, order, ())
+    # A table that was too small to cut lies in one partition already.
+    is_whole = table.is_split is None
+    return table.rows.sortWithinPartitions(name) if is_whole else table.rows.orderBy(name)
+
+
+def _numbered(
+    rows: DataFrame, name: str, order: Sequence[Column], keys: Sequence[str]
+) -> OrderedGroups:
     sort_columns = {f"_sort_{position}": column for position, column in enumerate(order)}
     prepared = rows.withColumns({**sort_columns, "_table": F.lit(0)})
     groups = OrderedGroups.of_result(prepared, keys or ["_table"], list(sort_columns))
-    return groups.scan(**{name: row_number()}).rows.drop("_table", *sort_columns)
+    counted = groups.scan(**{name: row_number()})
+    return replace(counted, sliced=counted.sliced.drop("_table", *sort_columns))
 
 
 def totals_before(

@@ -24,7 +24,7 @@ from tradetape.functions.trades import (
     side_measures,
     sol_where,
 )
-from tradetape.operators.ordered import numbered
+from tradetape.operators.ordered import numbered_in_order
 from tradetape.operators.skew import can_broadcast, lookup_join
 from tradetape.workspace import materialize, observed, row_count
 
@@ -66,7 +66,7 @@ def wallet_totals(ledger: DataFrame, *measures: Column) -> DataFrame:
         .agg(last_row("wallet_alias")["wallet_alias"].alias("settled"))
     )
     return (
-        totals.join(settled, "wallet_address", "left")
+        lookup_join(totals, settled, "wallet_address", "left", count)
         .withColumn("wallet_alias", F.coalesce("settled", "wallet_alias"))
         .drop("tied_at", "settled")
     )
@@ -91,8 +91,7 @@ def attach_alias(rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def rank_wallets(report: DataFrame, metric: str) -> DataFrame:
     """Sort by ``metric`` descending with nulls first, then by address, as ``sort_position``."""
-    order = [-F.col(metric), F.col("wallet_address")]
-    return numbered(report, "sort_position", order).orderBy("sort_position")
+    return numbered_in_order(report, "sort_position", [-F.col(metric), F.col("wallet_address")])
 
 
 def sell_records(ledger: DataFrame) -> DataFrame:
