@@ -8,6 +8,9 @@ from tradetape.llm.columns import MAX_BROADCAST_BYTES
 @pytest.fixture
 def nothing_is_small(spark, everything_is_hot):
     """Make small data take the shuffled and salted plans that are meant for large data."""
-    spark.conf.set(MAX_BROADCAST_BYTES.setting, 0)
+    limits = {MAX_BROADCAST_BYTES.setting: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    for setting, limit in limits.items():
+        spark.conf.set(setting, limit)
     yield
-    spark.conf.unset(MAX_BROADCAST_BYTES.setting)
+    for setting in limits:
+        spark.conf.unset(setting)

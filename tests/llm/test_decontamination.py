@@ -8,7 +8,8 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import ODD_TEXTS, documents, table, with_clashes, with_ids, words
-from tradetape.llm import queries
+from tests.test_plans import shuffles
+from tradetape.llm import decontamination, queries
 from tradetape.llm.decontamination import Overlap, drop_contaminated, mark_contamination
 from tradetape.sql_specs import sql_spec
 
@@ -71,6 +72,30 @@ def test_a_long_text_that_is_hit_everywhere(spark):
     assert marked.selectExpr("n_hit", "hit_spans[7]").collect() == [(100_000, (7, 1))]
 
 
+def test_words_between_sought_shingles_keep_them_apart(spark):
+    item = "a b c d e f g h i j"
+    texts = [f"x y {item} z", "a b c d e f g x y e f g h i j", "a b c d e x g h i j"]
+    rows, items = documents(spark, texts), table(spark, [(1, item)], ITEMS)
+    for overlap, expected in [(Overlap(), [10, 0, 0]), (Overlap(10, 4, 40), [10, 15, 10])]:
+        marked = mark_contamination(rows, items, overlap).orderBy("doc_id")
+        assert [row.n_hit for row in marked.collect()] == expected
+
+
+def test_no_text_is_shuffled_even_if_nothing_may_be_broadcast(
+    spark, small_dir, nothing_is_small, monkeypatch
+):
+    moved, write_step = [], decontamination.write_step
+
+    def write_watched(rows, **metrics):
+        moved.extend(shuffles(rows))
+        return write_step(rows, **metrics)
+
+    monkeypatch.setattr(decontamination, "write_step", write_watched)
+    moved.extend(shuffles(queries.benchmark_overlap(spark, small_dir)))
+    assert any("run#" in columns for columns in moved)
+    assert not any(re.search(r"\b(text|all)#", columns) for columns in moved)
+
+
 def test_empty_tables(spark):
     no_items = table(spark, [], ITEMS)
     assert drop_contaminated(documents(spark, ["a"]), no_items).collect() == [(0, "a")]

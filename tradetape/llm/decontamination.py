@@ -3,7 +3,8 @@
 An item is cut into windows, and a window is the set of its shingles, each at its own offset. A
 passage that holds enough of that set must hold one of its rarest few: the window's prefix. Only the
 prefixes are joined to the corpus, so a phrase that many documents share brings no candidates. Those
-that pass the bounds on length and position are verified against the words themselves.
+that pass the bounds on length and position are verified against the words themselves. The search
+keeps the words of the shingles that it meets, so it reads each text once and shuffles none.
 (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", WWW 2008.)
 """
 
@@ -101,7 +102,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`mark_contamination` finds nothing."""
     key = unused_name()
-    leaks = broadcast_if_light(_find_hits(documents, benchmark, overlap)).select("row").toDF(key)
+    leaks = broadcast_if_light(_rows_among(_find_hits(documents, benchmark, overlap))).toDF(key)
     return documents.join(leaks, _row_key() == F.col(key), "anti")
 
 
@@ -119,7 +120,7 @@ def _find_hits(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) ->
         F.posexplode(overlap.shingles(F.col("words"))).alias("offset", "shingle"),
     ).withColumn("shingle", _shingle_hash(F.col("shingle"), F.lit(0), overlap.shingle_words))
     sought = write_step(shingles.select("shingle").distinct(), bytes=16 * F.count("*"))
-    found = write_step(_occurrences(texts, sought, observed(windows)["widths"] or [1]))
+    found = write_step(_occurrences(texts, sought, sorted(observed(windows)["widths"] or [1])))
 
     prefixes = write_step(_prefixes(shingles, found, overlap))
     start = F.col("position") - F.col("offset")
@@ -128,17 +129,17 @@ def _find_hits(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) ->
         .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
         .select("row", "window", start.alias("start"))
     )
-    suspects = write_step(places.select("row").distinct(), bytes=48 * F.count("*"))
     candidates = (
         lookup_wide(places, windows, "window")
         .groupBy("row")
         .agg(F.collect_set(F.struct("start", "words", "item_ids")).alias("candidates"))
     )
-    offered = thin_out(texts, suspects, "row").join(candidates, "row")
-    verified = with_fields(offered, _verified(F.col("candidates"), overlap))
+    offered = _known_words(thin_out(found, _rows_among(places), "row")).join(candidates, "row")
+    words = _with_blanks(F.col("known"))
+    verified = with_fields(offered, _verified(words, F.col("candidates"), overlap))
     listed = F.octet_length(F.col("item_ids").cast("string")) + 16 * F.size("item_ids")
     return write_step(
-        verified.where("n_hit > 0").drop("text", "candidates").distinct(),
+        verified.where("n_hit > 0").drop("known", "candidates"),
         bytes=F.sum(32 * F.size("hit_spans") + listed + 96),
     )
 
@@ -152,6 +153,11 @@ def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(text_of()).alias("text_hash"))
 
 
+def _rows_among(rows: DataFrame) -> DataFrame:
+    """Each distinct ``row`` key, stored with the bytes that a broadcast of them takes."""
+    return write_step(rows.select("row").distinct(), bytes=48 * F.count("*"))
+
+
 def _runs(words: Column, width: Column) -> Column:
     """All runs of ``width`` consecutive words."""
     starts = F.sequence(F.lit(1), F.size(words) - width + 1)
@@ -182,17 +188,19 @@ def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _occurrences(texts: DataFrame, sought: DataFrame, widths: list[int]) -> DataFrame:
-    """Every ``position`` in the corpus at which a sought ``shingle`` starts."""
+    """Every ``position`` in the corpus at which a sought ``shingle`` starts, with its ``run``."""
     split = with_fields(texts, F.struct("row", _words().alias("all")))
     placed = split.select("row", "all", F.posexplode_outer("all").alias("position", "word"))
-    hashes = [_shingle_hash(F.col("all"), F.col("position"), width) for width in sorted(widths)]
-    shingles = placed.select(
+    hashes = [_shingle_hash(F.col("all"), F.col("position"), width) for width in widths]
+    shingles = placed.select("*", F.posexplode(F.array(hashes)).alias("kind", "shingle")).select(
         "row",
         F.size("all").alias("n_words"),
         "position",
-        F.explode(F.array(hashes)).alias("shingle"),
+        "shingle",
+        F.slice("all", F.col("position") + 1, F.lit(widths)[F.col("kind")]).alias("run"),
     )
-    return shingles.join(broadcast_if_light(sought), "shingle", "semi")
+    # Spark would move a semi join below the slicing, and shuffle all words with every position.
+    return shingles.join(broadcast_if_light(sought), "shingle")
 
 
 def _prefixes(shingles: DataFrame, found: DataFrame, overlap: Overlap) -> DataFrame:
@@ -211,7 +219,28 @@ def _prefixes(shingles: DataFrame, found: DataFrame, overlap: Overlap) -> DataFr
     )
 
 
-def _verified(candidates: Column, overlap: Overlap) -> Column:
+def _known_words(found: DataFrame) -> DataFrame:
+    """For each ``row``, the position and word of all that is ``known`` from its runs, in order."""
+    entry = F.struct((F.col("position") + F.col("step")).alias("position"), "word")
+    return (
+        found.select("row", "position", F.posexplode("run").alias("step", "word"))
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_set(entry)).alias("known"))
+    )
+
+
+def _with_blanks(known: Column) -> Column:
+    """The known words at their positions. The others are in no sought shingle, and stay empty."""
+
+    def after_gap(entry: Column, at: Column) -> Column:
+        previous = F.coalesce(F.get(known, at - 1)["position"], F.lit(-1))
+        gap = F.array_repeat(F.lit(""), entry["position"] - previous - 1)
+        return F.array_append(gap, entry["word"])
+
+    return F.flatten(F.transform(known, after_gap))
+
+
+def _verified(words: Column, candidates: Column, overlap: Overlap) -> Column:
     """The figures of a document, from those of its candidates that its words bear out."""
 
     def occurs(words: Column, candidate: Column) -> Column:
@@ -240,5 +269,5 @@ def _verified(candidates: Column, overlap: Overlap) -> Column:
             F.sort_array(F.array_distinct(F.flatten(hits["item_ids"]))).alias("item_ids"),
         )
 
-    hits = let(_words(), lambda words: F.filter(candidates, lambda one: occurs(words, one)))
+    hits = let(words, lambda bound: F.filter(candidates, lambda one: occurs(bound, one)))
     return let(hits, figures)
