@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetape.llm.batches import chunked_udf, list_array, offsets_of
-from tradetape.llm.columns import text_of, unused_name, with_fields
+from tradetape.llm.columns import broadcast_if_light, text_of, thin_out, unused_name, with_fields
 from tradetape.llm.minmax_hash import Similarity
 from tradetape.operators.graph import lowest_reachable
 from tradetape.operators.rows import first_row
@@ -126,8 +126,9 @@ def _shingle_sets(texts: DataFrame, members: DataFrame, similarity: Similarity)
         sets = similarity.shingle_sets(chunk)
         return (list_array(offsets_of(list(map(len, sets))), np.concatenate(sets)),)
 
-    ids = write_step(members.select("doc_id").distinct())
-    wanted = texts.join(broadcast_if_small(ids), "doc_id", "semi").distinct()
+    ids = write_step(members.select("doc_id").distinct(), bytes=16 * F.count("*"))
+    likely = thin_out(texts, ids, "doc_id")
+    wanted = likely.join(broadcast_if_light(ids), "doc_id").distinct()
     return with_fields(wanted, chunked_udf("shingles array<long>", compute)("text")).drop("text")
 
 
