@@ -1,7 +1,7 @@
 """Chains equal a quadratic search, every exact repeat is covered, and no clean word is cut."""
 
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -17,7 +17,11 @@ from tests.llm.corpora import (
 )
 from tradetape.llm import queries
 from tradetape.llm.chaining import Aligner, chain_scores, chains, fragments, minimizers
-from tradetape.llm.repeated_passages import cut_repeated_passages, find_repeated_passages
+from tradetape.llm.repeated_passages import (
+    PassageSearch,
+    cut_repeated_passages,
+    find_repeated_passages,
+)
 
 
 def edit_distance(first: list, second: list) -> int:
@@ -107,6 +111,43 @@ def test_planted_passages(spark, request, is_large):
     ]
 
 
+def blurred_pairs(dice: random.Random, length: int, identity: int) -> list[tuple[list, list]]:
+    """Made-up passages, each with a copy that has all the edits allowed between its end words."""
+    edits, pairs = length * (100 - identity) // 100, []
+    for kind in ["even", "changed", "added", "dropped"] * 5:
+        copy = words(dice, length)
+        places = dice.sample(range(1, length - 1), edits)
+        if kind == "even":
+            places = [length * (number + 1) // (edits + 1) for number in range(edits)]
+        source = list(copy)
+        for place in sorted(places, reverse=True):
+            source[place : place + (kind != "dropped")] = words(dice, kind != "added")
+        pairs.append((source, copy))
+    return pairs
+
+
+def test_short_passages_are_found_down_to_the_least_identity(spark):
+    dice = random.Random(0)
+    texts = [
+        words(dice, 30) + side + words(dice, 30)
+        for length, identity in product([50, 60, 75, 100], [80, 85, 90, 95])
+        for pair in blurred_pairs(dice, length, identity)
+        for side in pair
+    ]
+    passages = find_repeated_passages(documents(spark, texts)).collect()
+    assert_sound_and_complete(dict(enumerate(texts)), passages)
+    found = {(row.doc_id, row.source_doc_id) for row in passages}
+    assert len(found) == len(texts) // 2
+    assert found == {(key, key - 1) for key in range(1, len(texts), 2)}
+    assert all(30 <= row.start_word < row.end_word <= len(texts[row[0]]) - 30 for row in passages)
+
+
+@pytest.mark.parametrize("identity, seeds", [(70, (3, 1)), (80, (4, 1)), (95, (8, 8))])
+def test_seeds_follow_from_the_identity(identity, seeds):
+    search = PassageSearch(identity_percent=identity)
+    assert (search.seed_words, search.seed_window) == seeds
+
+
 def test_cutting_leaves_first_occurrences_and_all_other_rows_alone(spark):
     passage = " ".join(words(random.Random(0), 60))
     first, later = f"Before. {passage}", f"É 🐋\n{passage.replace(' ', '  ')}\n\nAfter.\n"

@@ -2,6 +2,8 @@
 
 from bisect import bisect_right
 from collections.abc import Iterable, Sequence
+from itertools import accumulate, compress, product
+from operator import ge
 from typing import NamedTuple
 
 import numpy as np
@@ -72,6 +74,20 @@ def fragments(anchors: Iterable[tuple[int, int]], width: int) -> list[Match]:
     return sorted(joined)
 
 
+def without_strays(found: Sequence[Match], words: int, reach: int) -> list[Match]:
+    """The sorted fragments that have that many words, or another within reach on both sides."""
+    stays = [one.end - one.start >= words for one in found]
+    for index, one in enumerate(found):
+        for later in range(index + 1, len(found)):
+            other = found[later]
+            if other.start > one.end + reach:
+                break
+            gap = max(other.source_start - one.source_end, one.source_start - other.source_end)
+            if gap <= reach:
+                stays[index] = stays[later] = True
+    return list(compress(found, stays))
+
+
 def chain_scores(found: Sequence[Match], gap_cost: float) -> list[tuple[float, int]]:
     """The score of the best chain that ends in each sorted fragment, and the fragment before it.
 
@@ -128,6 +144,30 @@ def covering(starts: np.ndarray, ends: np.ndarray, covered: Iterable[Sequence[in
     return chosen
 
 
+def _reaches(words: Sequence[int], source: Sequence[int], most: int) -> list[tuple[int, int, int]]:
+    """How far both sides align up to an equal word, for each number of edits that gets further."""
+    found, front = [(0, 0, 0)], {0: 0}
+    for edits in range(most + 1):
+        following: dict[int, int] = {}
+        furthest = found[-1]
+        for diagonal, taken in front.items():
+            limit = min(len(words), len(source) - diagonal)
+            if taken > limit:
+                continue
+            while taken < limit and words[taken] == source[taken + diagonal]:
+                taken += 1
+            other = taken + diagonal
+            if taken > furthest[0] and other and words[taken - 1] == source[other - 1]:
+                furthest = (taken, other, edits)
+            for shift, reach in ((-1, taken + 1), (0, taken + 1), (1, taken)):
+                if following.get(diagonal + shift, -1) < reach:
+                    following[diagonal + shift] = reach
+        if furthest != found[-1]:
+            found.append(furthest)
+        front = following
+    return found
+
+
 class Aligner(NamedTuple):
     """Aligns the ``words`` of a text with those of its ``source`` along a chain.
 
@@ -164,6 +204,43 @@ class Aligner(NamedTuple):
                 aligned.append(self._widen(run))
         return aligned
 
+    def passages(self, runs: Sequence[Match], min_words: int) -> list[Match]:
+        """The alignments of at least ``min_words`` along the runs.
+
+        The best alignment sheds ends that are rich in edits, and may be too short without them. So
+        a run that is left out gets the best of its alignments that are long enough, if it has any.
+        """
+        if not self._shares_enough(min_words):
+            return []
+        found = [one for one in self.align(runs) if one.end - one.start >= min_words]
+        for run in runs:
+            is_covered = any(one.start <= run.start and run.end <= one.end for one in found)
+            if not is_covered and (match := self._lengthen(run, min_words)):
+                found.append(match)
+        return found
+
+    def _shares_enough(self, min_words: int) -> bool:
+        """Whether any stretch that long aligns, if only words that the source lacks are edits."""
+        known, loss = set(self.source), 1 - self.edit_cost
+        sums = [0, *accumulate([1 if word in known else loss for word in self.words])]
+        return any(map(ge, sums[min_words:], accumulate(sums, min)))
+
+    def _lengthen(self, run: Match, min_words: int) -> Match | None:
+        """The best alignment of ``min_words`` or more around a run, with equal words at its ends.
+
+        It tries as many edits as a passage of twice that length may have.
+        """
+        start, end, source_start, source_end, _ = run
+        most = int(2 * min_words / self.edit_cost)
+        before = _reaches(self.words[:start][::-1], self.source[:source_start][::-1], most)
+        after = _reaches(self.words[end:], self.source[source_end:], most)
+        options = [
+            Match(start - back, end + on, source_start - source_back, source_end + source_on, a + b)
+            for (back, source_back, a), (on, source_on, b) in product(before, after)
+            if back + end - start + on >= max(min_words, self.edit_cost * (a + b))
+        ]
+        return max(options, key=lambda one: one.score(self.edit_cost), default=None)
+
     def _bridge(self, last: Match, run: Match) -> Match | None:
         """One alignment of both, all of whose gap counts as edits, if that beats either alone."""
         if run.start < last.end or run.source_start < last.source_end:
