@@ -148,6 +148,34 @@ def test_seeds_follow_from_the_identity(identity, seeds):
     assert (search.seed_words, search.seed_window) == seeds
 
 
+def covered_words(passages: list, key: int) -> set[int]:
+    return {place for row in passages if row.doc_id == key for place in range(*row[1:3])}
+
+
+def test_every_inexact_copy_within_a_text_is_found(spark):
+    dice = random.Random(0)
+    passage, phrase = words(dice, 60), words(dice, 10)
+    copy = [*passage[:30], "changed", *passage[31:]]
+    texts = [passage, copy + words(dice, 500) + copy, phrase * 6, [*phrase[:9], "changed"] * 100]
+    passages = find_repeated_passages(documents(spark, texts)).collect()
+    assert_sound_and_complete(dict(enumerate(texts)), passages)
+    assert covered_words(passages, 1) == {*range(60), *range(560, 620)}
+    assert covered_words(passages, 3) >= {place for place in range(1000) if place % 10 < 9}
+
+
+def test_inexact_passages_whose_seeds_were_first_seen_elsewhere(spark):
+    dice = random.Random(0)
+    texts, expected = [], []
+    # Scraps, too short to count, hold all seeds that a passage shares with its copy.
+    for scraps, (end, start) in [(1, (30, 31)), (2, (30, 31)), (25, (35, 25))]:
+        passage = words(dice, 60)
+        parts = [passage[:end], passage[start:]] * scraps
+        parts += [passage, [*passage[:30], "changed", *passage[31:]]]
+        texts += [words(dice, 40) + part + words(dice, 40) for part in parts]
+        expected.append((len(texts) - 1, 40, 100, len(texts) - 2, 40, 100, 1))
+    assert sorted(find_repeated_passages(documents(spark, texts)).collect()) == expected
+
+
 def test_cutting_leaves_first_occurrences_and_all_other_rows_alone(spark):
     passage = " ".join(words(random.Random(0), 60))
     first, later = f"Before. {passage}", f"É 🐋\n{passage.replace(' ', '  ')}\n\nAfter.\n"

@@ -40,6 +40,24 @@ def minimizers(offsets: np.ndarray, hashes: np.ndarray, window: int) -> np.ndarr
     return picked[run_starts(picked)]
 
 
+def periodic_echoes(keys: np.ndarray, positions: np.ndarray, reach: int) -> np.ndarray:
+    """Which seeds echo the one a period before, with that period holding ``reach`` words each way.
+
+    The first period in every ``reach // 2`` words is no echo, so all parts of a stretch keep seeds.
+
+    :param keys: equal for equal seeds of the same text.
+    """
+    order = np.argsort(keys, kind="stable")
+    again = np.flatnonzero(keys[order][1:] == keys[order][:-1])
+    periods = np.zeros(len(keys), np.int64)
+    periods[order[again + 1]] = positions[order[again + 1]] - positions[order[again]]
+    starts = run_starts(periods)
+    lengths = np.diff(starts, append=len(keys))
+    first, last = (np.repeat(positions[at], lengths) for at in (starts, starts + lengths - 1))
+    is_deep = (positions - first >= reach) & (last - positions >= reach)
+    return is_deep & (periods > 0) & (positions % max(reach // 2, 1) >= periods)
+
+
 class PrefixMaxima:
     """A Fenwick tree that gives the largest value put at any of its first few places."""
 
@@ -144,6 +162,18 @@ def covering(starts: np.ndarray, ends: np.ndarray, covered: Iterable[Sequence[in
     return chosen
 
 
+def fewest_covering(matches: Iterable[Match]) -> list[Match]:
+    """The fewest of the matches that cover the same words of the text as all of them."""
+    chosen: list[Match] = []
+    for match in sorted(matches, key=lambda one: (one.start, -one.end, one.edits, one)):
+        if chosen and match.end <= chosen[-1].end:
+            continue
+        if len(chosen) > 1 and match.start <= chosen[-2].end:
+            chosen.pop()
+        chosen.append(match)
+    return chosen
+
+
 def _reaches(words: Sequence[int], source: Sequence[int], most: int) -> list[tuple[int, int, int]]:
     """How far both sides align up to an equal word, for each number of edits that gets further."""
     found, front = [(0, 0, 0)], {0: 0}
