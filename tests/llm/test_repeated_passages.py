@@ -4,6 +4,7 @@ import random
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import (
@@ -15,8 +16,8 @@ from tests.llm.corpora import (
     with_ids,
     words,
 )
-from tradetape.llm import queries
-from tradetape.llm.chaining import Aligner, chain_scores, chains, fragments, minimizers
+from tradetape.llm import queries, repeated_passages
+from tradetape.llm.chaining import Aligner, chain_scores, chains, fragments, may_align, minimizers
 from tradetape.llm.repeated_passages import (
     PassageSearch,
     cut_repeated_passages,
@@ -142,6 +143,57 @@ def test_short_passages_are_found_down_to_the_least_identity(spark):
     assert all(30 <= row.start_word < row.end_word <= len(texts[row[0]]) - 30 for row in passages)
 
 
+@pytest.mark.parametrize("identity", [70, 80, 85, 95])
+def test_sketches_rule_out_common_phrases_and_no_passage(identity):
+    dice, search = random.Random(0), PassageSearch(identity_percent=identity)
+    pairs = [pair for length in (50, 51, 60, 100) for pair in blurred_pairs(dice, length, identity)]
+    phrase = words(dice, 10)
+    others = [[words(dice, 100) + phrase + words(dice, 100) for _ in "ab"], [phrase] * 2, [[]] * 2]
+    others += [[["ha"] * 30, ["ha"] * 200], [["ha"] * 200, ["oh"] * 30 + ["ha"] * 45 + ["eh"] * 30]]
+    codes = {"ha": 0, "oh": 1, "eh": 2}
+
+    def sketch(text: list[str]) -> bytes:
+        return bytes(codes.setdefault(word, dice.randrange(256)) for word in text)
+
+    sources, texts = (pa.array(map(sketch, side)) for side in zip(*others, *pairs, *others))
+    verdicts = may_align(texts, sources, search.min_words, search.edit_cost)
+    assert verdicts.tolist() == [False] * 5 + [True] * len(pairs) + [False] * 5
+
+
+@pytest.mark.parametrize("min_words, edit_cost", [(1, 5), (10, 100 / 30), (20, 5), (20, 20)])
+def test_sketches_rule_out_nothing_that_the_aligner_finds(min_words, edit_cost):
+    dice = random.Random(0)
+
+    def stutter() -> bytes:
+        return b"".join(bytes([dice.randrange(6)]) * dice.randint(1, 15) for _ in range(4))
+
+    def aligns(text: bytes, source: bytes) -> bool:
+        aligner = Aligner(text, source, edit_cost, 5 * edit_cost)
+        equal = [(a, b) for (a, x), (b, y) in product(enumerate(text), enumerate(source)) if x == y]
+        return any(aligner.passages([run], min_words) for run in fragments(equal, 1))
+
+    texts, sources = ([stutter() for _ in range(200)] for _ in "ab")
+    verdicts = may_align(pa.array(texts), pa.array(sources), min_words, edit_cost)
+    assert 0 < verdicts.sum() < len(texts)
+    assert not any(aligns(texts[row], sources[row]) for row in np.flatnonzero(~verdicts))
+
+
+def test_no_words_are_fetched_for_a_common_line(spark, monkeypatch):
+    dice = random.Random(0)
+    line, passage = words(dice, 12), words(dice, 60)
+    texts = [words(dice, 60) + part + words(dice, 60) for part in [line] * 30 + [passage] * 2]
+    fetched, fetch = set(), repeated_passages._fetch_words
+
+    def watched(texts, stretches):
+        fetched.update(row.doc_id for row in stretches.collect())
+        return fetch(texts, stretches)
+
+    monkeypatch.setattr(repeated_passages, "_fetch_words", watched)
+    passages = find_repeated_passages(documents(spark, texts)).collect()
+    assert passages == [(31, 60, 120, 30, 60, 120, 0)]
+    assert fetched == {30, 31}
+
+
 @pytest.mark.parametrize("identity, seeds", [(70, (3, 1)), (80, (4, 1)), (95, (8, 8))])
 def test_seeds_follow_from_the_identity(identity, seeds):
     search = PassageSearch(identity_percent=identity)
