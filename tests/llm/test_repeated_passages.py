@@ -23,6 +23,7 @@ from tradetape.llm.repeated_passages import (
     cut_repeated_passages,
     find_repeated_passages,
 )
+from tradetape.workspace import row_count, write_step
 
 
 def edit_distance(first: list, second: list) -> int:
@@ -194,6 +195,36 @@ def test_no_words_are_fetched_for_a_common_line(spark, monkeypatch):
     assert fetched == {30, 31}
 
 
+def test_seeds_that_occur_once_are_never_stored(spark, monkeypatch):
+    dice = random.Random(0)
+    passage = words(dice, 60)
+    texts = [words(dice, 5_000) + passage for _ in range(3)]
+    stored = []
+
+    def watched(rows, **metrics):
+        stored.append(write_step(rows, **metrics))
+        return stored[-1]
+
+    monkeypatch.setattr(repeated_passages, "write_step", watched)
+    passages = sorted(find_repeated_passages(documents(spark, texts)).collect())
+    assert passages == [(key, 5_000, 5_060, 0, 5_000, 5_060, 0) for key in (1, 2)]
+    assert max(map(row_count, stored)) <= 3 * 60
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_every_repeated_seed_is_anchored_to_its_first_place(spark, partitions):
+    dice, places = random.Random(0), {}
+    texts = {key: dice.choices("abcde", k=40) for key in dice.sample(range(-50, 50), 30)}
+    for key, text in sorted(texts.items()):
+        for start in range(37):
+            places.setdefault(tuple(text[start : start + 4]), []).append((key, start))
+    expected = [(*place, *some[0]) for some in places.values() if some[1:] for place in some]
+    rows = with_ids(spark, [(key, " ".join(text)) for key, text in texts.items()])
+    found = repeated_passages._sampled_anchors(rows.repartition(partitions), 1_200, PassageSearch())
+    anchors = found.select("doc_id", "position", "source_doc_id", "source_position").collect()
+    assert sorted(anchors) == sorted(expected)
+
+
 @pytest.mark.parametrize("identity, seeds", [(70, (3, 1)), (80, (4, 1)), (95, (8, 8))])
 def test_seeds_follow_from_the_identity(identity, seeds):
     search = PassageSearch(identity_percent=identity)
