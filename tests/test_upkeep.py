@@ -1,5 +1,6 @@
 """Compaction, repairs and the wallet directory lose and repeat nothing, even when stopped."""
 
+from collections import Counter
 from unittest.mock import patch
 
 import pytest
@@ -10,10 +11,12 @@ from tests.compare import assert_same_frames
 from tests.stops import Stop, stop_after_writes, stop_before_publishing
 from tradetape.errors import StorageError
 from tradetape.reports.tokens import trades_with_true_cap
+from tradetape.session import TASK_ROWS
 from tradetape.sources import tables
 from tradetape.sources.ledger import Ledger
 from tradetape.sources.versioned import Batch
 from tradetape.upkeep import compaction
+from tradetape.upkeep.audit import reconcile
 from tradetape.upkeep.directory import WalletDirectory
 from tradetape.upkeep.repairs import copy_without_repeats, repair_market_caps
 
@@ -100,3 +103,24 @@ def test_the_directory_counts_a_load_once_and_keeps_the_newer_alias(spark, tmp_p
         ("A", " New ", START, START.replace(second=5), 3),
         ("B", "b", START, START, 1),
     ]
+
+
+def trades_of(spark, message_ids):
+    return ledger_frame(spark, [trade("A", "X", "BUY", 1, message_id=n) for n in message_ids])
+
+
+def test_reconciling_gives_each_task_a_bounded_share(spark, request):
+    spark.conf.set(TASK_ROWS.setting, 100)
+    request.addfinalizer(lambda: spark.conf.unset(TASK_ROWS.setting))
+    compared = reconcile(trades_of(spark, range(1, 2_001)), trades_of(spark, range(1_001, 3_001)))
+    rows = compared.select("status", F.spark_partition_id().alias("task")).collect()
+    expected = dict.fromkeys(["ledger_only", "same", "missing"], 1_000)
+    assert Counter(row.status for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) <= 120
+
+
+def test_a_message_that_is_stored_very_often_is_never_missing(spark, everything_is_hot):
+    compared = reconcile(trades_of(spark, [1, 2, 3, 4] * 7 + [5]), trades_of(spark, [1, 2, 3, 6]))
+    found = Counter((row.message_id, row.status) for row in compared.collect())
+    others = {(4, "ledger_only"): 7, (5, "ledger_only"): 1, (6, "missing"): 1}
+    assert found == {(n, "same"): 7 for n in (1, 2, 3)} | others

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradetape.operators.skew import lookup_join
+from tradetape.operators.skew import full_lookup_join, lookup_join
 from tradetape.schemas import ALERT_FIELDS, SOL_TOTAL, TICKER_LENGTH
-from tradetape.sources.ledger import new_messages_only
 from tradetape.workspace import materialize, row_count
 
 # What a single row can be flagged for. A null number breaks no range.
@@ -64,11 +63,9 @@ def reconcile(ledger: DataFrame, rebuilt: DataFrame) -> DataFrame:
         .when(old == new, "same")
         .otherwise("differs")
     )
-    # Not a full join, which could not split a message id that is stored very often.
     today = materialize(rebuilt.select("message_id", compared.alias("new")))
     return (
-        lookup_join(stored, today, "message_id", "left")
-        .unionByName(new_messages_only(today, stored), allowMissingColumns=True)
+        full_lookup_join(stored, today, "message_id")
         .withColumn("status", status)
         .select(
             "message_id",
