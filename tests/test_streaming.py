@@ -29,6 +29,7 @@ from tradetape.sources.ledger import Ledger
 from tradetape.sources.messages import Channel, stream_messages
 from tradetape.sources.versioned import Batch, VersionedTable
 from tradetape.sql_specs import sql_spec
+from tradetape.streaming import flips
 from tradetape.streaming.day_log import DayLog
 from tradetape.streaming.flips import LiveQuickFlips
 from tradetape.streaming.listener import alert_on_buys, listen, log_outcomes
@@ -165,6 +166,23 @@ def test_a_flip_across_the_end_of_a_week_is_found_whichever_row_comes_first(spar
     assert [flip.hold_time_seconds for flip in update(buys[1])] == [300, 300]
 
 
+def test_trades_without_a_new_partner_stay_out_of_the_flip_join(spark, tmp_path, monkeypatch):
+    joined, band_join = [], flips.band_join
+
+    def watched(buys, sells, *rest):
+        joined.append(buys.count() + sells.count())
+        return band_join(buys, sells, *rest)
+
+    monkeypatch.setattr(flips, "band_join", watched)
+    update = updater(spark, LiveQuickFlips(spark, tmp_path))
+    buys = [trade(f"W{n}", "X", "BUY", 1, 299) for n in range(300)]
+    slow_sells = [trade(f"W{n}", "X", "SELL", 2, 60 * MINUTE) for n in range(300)]
+    assert len(update(*buys, trade("W0", "X", "SELL", 2, 300))) == 1
+    found = update(*slow_sells, trade("W1", "X", "SELL", 2, 599))
+    assert sorted(flip.hold_time_seconds for flip in found) == [1, 300]
+    assert sum(joined) <= 30
+
+
 def follower(spark, table, folder):
     """Like :func:`updater`, for a table that keeps streaming state."""
 

@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from tradetape.functions.times import SECOND, duration, epoch_micros, period_number, whole_seconds
 from tradetape.functions.trades import POSITION, is_buy, is_sell
+from tradetape.operators.bloom import maybe_among
 from tradetape.operators.pairs import band_join
-from tradetape.operators.skew import can_broadcast, lookup_join
+from tradetape.operators.skew import can_broadcast
 from tradetape.sources.versioned import Batch, VersionedTable
 from tradetape.streaming.batches import MergedTable
 from tradetape.streaming.day_log import DayLog, days_among, days_from
@@ -21,6 +22,8 @@ _TRADES = """
     wallet_address string, contract_address string, id string, timestamp timestamp_ntz,
     action string, amount_sol decimal(12,6)
 """
+# The kinds of trade that meet in one place, as bits.
+_BUY, _SELL, _NEW = 1, 2, 4
 
 
 class LiveQuickFlips(MergedTable):
@@ -28,7 +31,7 @@ class LiveQuickFlips(MergedTable):
 
     A join of two streams could not split a crowded position, and would keep the whole ledger as its
     state. So trades go to a log, of which a batch reads the days within its reach and shuffles only
-    the minutes.
+    the trades that are likely to pair.
     """
 
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = 300):
@@ -50,11 +53,33 @@ class LiveQuickFlips(MergedTable):
 
     def _new_pairs(self, new: DataFrame) -> DataFrame:
         """The pairs in which at least one trade is ``new``."""
+        trades = new.withColumn("is_new", F.lit(True))
         if self._log.is_empty():
-            return self._pairs(buys=new, sells=new)
-        old = self._logged_near(new)
-        with_new_sell = self._pairs(buys=new.unionByName(old), sells=new)
-        return with_new_sell.union(self._pairs(buys=new, sells=old))
+            likely = self._likely_to_pair(trades)
+            return self._pairs(buys=likely, sells=likely)
+        logged = self._logged_near(new).withColumn("is_new", F.lit(False))
+        likely = self._likely_to_pair(trades.unionByName(logged))
+        new, old = likely.where("is_new"), likely.where("NOT is_new")
+        return self._pairs(buys=likely, sells=new).union(self._pairs(buys=new, sells=old))
+
+    def _likely_to_pair(self, trades: DataFrame) -> DataFrame:
+        """At least the trades of the pairs in which one ``is_new``, found by shuffling no text.
+
+        A ``place`` is a position's hash plus a cell of time, so a buy is at the place of its sell
+        or at the one before. Places that collide only let more trades through.
+        """
+        place, cell = F.col("place"), period_number(F.col("timestamp"), self._within)
+        placed = trades.withColumn("place", F.shiftright(F.xxhash64(*POSITION), 1) + cell)
+        reached = F.when(is_buy(), F.array(place, place + 1)).otherwise(F.array(place))
+        kind = F.when(is_buy(), _BUY).when(is_sell(), _SELL) + _NEW * F.col("is_new").cast("int")
+        meetings = materialize(
+            placed.select(F.explode(reached).alias("place"), kind.alias("kind"))
+            .groupBy("place")
+            .agg(F.bit_or("kind").alias("kinds"))
+            .where(F.col("kinds") == _BUY + _SELL + _NEW)
+            .select(F.explode(F.array(place - 1, place)).alias("place"))
+        )
+        return materialize(maybe_among(placed, meetings, "place", keys_per_word=4).drop("place"))
 
     def _logged_near(self, trades: DataFrame) -> DataFrame:
         """At least the earlier trades that are near enough to pair with one of ``trades``."""
@@ -65,9 +90,10 @@ class LiveQuickFlips(MergedTable):
         keys = POSITION if can_broadcast(trades.sparkSession, 3 * row_count(trades)) else []
         near = trades.select(*keys, F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"))
         near = materialize(near.distinct())
+        if not can_broadcast(trades.sparkSession, row_count(near)):
+            return log
         in_cells = log.withColumn("cell", cell)
-        found = lookup_join(in_cells, near, near.columns, "semi", row_count(near))
-        return materialize(found.drop("cell"))
+        return in_cells.join(F.broadcast(near), near.columns, "semi").drop("cell")
 
     def _pairs(self, buys: DataFrame, sells: DataFrame) -> DataFrame:
         def side(trades: DataFrame, name: str) -> DataFrame:
