@@ -7,9 +7,11 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.builders import ALERT, CHANNEL, WATCHED, land, message
+from tests.builders import ALERT, CHANNEL, WATCHED, land, ledger_frame, message, trade
+from tradetape import workspace
 from tradetape.ingest.queries import extract_trades
 from tradetape.ingest.rules import LIVE, history_trades, judge_messages
+from tradetape.models.skill import wallet_skill_ratings
 from tradetape.operators.skew import lookup_join, repeated_lookup
 from tradetape.plans import steps
 from tradetape.reports import queries as reports
@@ -114,6 +116,38 @@ def test_an_iterative_job_shuffles_its_rows_only_once(
         assert sorted(joined.collect()) == sorted(rows.join(table, "key").collect())
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all results that are stored while three rows are too many to broadcast."""
+    plans, store = [], workspace._store
+
+    def watched(rows, *rest):
+        plans.append(plan(rows))
+        return store(rows, *rest)
+
+    monkeypatch.setattr(workspace, "_store", watched)
+    spark.conf.set(MAX_BROADCAST_ROWS.setting, 2)
+    yield plans
+    spark.conf.unset(MAX_BROADCAST_ROWS.setting)
+
+
+def closed_positions(spark) -> DataFrame:
+    """Twelve wallets, each of which bought and sold five of nine tokens."""
+    trades = [
+        trade(f"W{wallet}", f"T{(wallet + token) % 9}", action, sol)
+        for wallet in range(12)
+        for token in range(5)
+        for action, sol in (("BUY", 2), ("SELL", 1 + wallet % 3))
+    ]
+    return workspace.write_step(ledger_frame(spark, trades))
+
+
+def test_skill_ratings_send_no_large_table_through_the_driver(spark, stored_plans):
+    ratings = wallet_skill_ratings(closed_positions(spark))
+    assert not any("BroadcastExchange" in step for step in [*stored_plans, plan(ratings)])
+    assert [row.positions for row in ratings.collect()] == [5] * 12
+
+
 def test_the_size_of_a_stored_result_is_known_without_a_job(spark):
     stored = materialize(spark.range(7))
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup

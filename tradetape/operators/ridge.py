@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetape.errors import ConvergenceError
-from tradetape.operators.skew import lookup_join, repeated_lookup
+from tradetape.operators.skew import counted_lookup, never_broadcast, repeated_lookup
 from tradetape.workspace import observed, row_count, write_step
 
 MAX_ITERATIONS = 500
@@ -30,9 +30,7 @@ def two_way_effects(observations: DataFrame, penalty: float, tolerance: float =
     cells = observations
     for factor, levels in (("row", rows), ("column", columns)):
         ids = levels.select(factor, f"{factor}_id")
-        cells = write_step(
-            lookup_join(cells, ids, factor, table_rows=row_count(levels)).drop(factor, "y")
-        )
+        cells = write_step(counted_lookup(cells, ids, factor, row_count(levels)).drop(factor, "y"))
 
     with (
         repeated_lookup(cells, "row_id", row_count(rows)) as cells_with_rows,
@@ -41,7 +39,7 @@ def two_way_effects(observations: DataFrame, penalty: float, tolerance: float =
 
         def summed_per_row(column_effects: DataFrame) -> DataFrame:
             joined = cells_with_columns(column_effects)
-            return joined.groupBy("row_id").agg(F.sum("b").alias("coupled"))
+            return never_broadcast(joined.groupBy("row_id").agg(F.sum("b").alias("coupled")))
 
         def coupling(steps: DataFrame) -> DataFrame:
             shrunken_mean = (F.sum("step") / (F.count("*") + penalty)).alias("b")
@@ -55,7 +53,7 @@ def two_way_effects(observations: DataFrame, penalty: float, tolerance: float =
         )
         # The system's diagonal exceeds the rest of its row by the penalty, which bounds the error.
         effects = _solve(equations, coupling, tolerance * penalty)
-    return rows.join(effects, "row_id").drop("row_id")
+    return rows.join(never_broadcast(effects), "row_id").drop("row_id")
 
 
 def _solve(
