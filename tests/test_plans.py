@@ -11,6 +11,7 @@ from tests.builders import ALERT, CHANNEL, WATCHED, land, ledger_frame, message,
 from tradetape import workspace
 from tradetape.ingest.queries import extract_trades
 from tradetape.ingest.rules import LIVE, history_trades, judge_messages
+from tradetape.models.recommendations import backtest_recommendations
 from tradetape.models.skill import wallet_skill_ratings
 from tradetape.operators.skew import lookup_join, repeated_lookup
 from tradetape.plans import steps
@@ -148,6 +149,12 @@ def test_skill_ratings_send_no_large_table_through_the_driver(spark, stored_plan
     assert [row.positions for row in ratings.collect()] == [5] * 12
 
 
+def test_recommendations_send_no_large_table_through_the_driver(spark, stored_plans):
+    offers = backtest_recommendations(closed_positions(spark))
+    assert not any("BroadcastExchange" in step for step in [*stored_plans, plan(offers)])
+    assert sorted(row.is_hidden for row in offers.collect()) == [False] * 48 + [True] * 12
+
+
 def test_the_size_of_a_stored_result_is_known_without_a_job(spark):
     stored = materialize(spark.range(7))
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup

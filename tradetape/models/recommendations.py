@@ -7,7 +7,7 @@ from tradetape.functions.trades import POSITION, is_buy
 from tradetape.operators.communities import bipartite_communities
 from tradetape.operators.ordered import numbered
 from tradetape.operators.rows import first_rows
-from tradetape.operators.skew import lookup_join
+from tradetape.operators.skew import counted_lookup, never_broadcast
 from tradetape.workspace import materialize, row_count
 
 # A wallet reads the chart of its own community first, and then the chart of all wallets.
@@ -29,12 +29,13 @@ def recommend_tokens(bought: DataFrame, wallets: DataFrame, places: int = 10) ->
     tastes = _tastes(bought)
     readers = _under_charts(tastes, wallets.select("wallet_address"))
     ranks = materialize(_ranks_to_read(bought, wallets, places))
-    wanted = materialize(lookup_join(ranks, readers, "wallet_address"))
+    reader_rows = row_count(tastes) + row_count(wallets)
+    wanted = materialize(counted_lookup(ranks, readers, "wallet_address", reader_rows))
     offers = (
-        lookup_join(wanted, _charts(bought, tastes), [*CHART, "rank"])
+        counted_lookup(wanted, _charts(bought, tastes), [*CHART, "rank"], 2 * row_count(bought))
         .groupBy(POSITION)
         .agg(F.min(F.struct("tier", "rank")).alias("merit"))
-        .join(bought, POSITION, "left_anti")
+        .join(never_broadcast(bought), POSITION, "left_anti")
     )
     best = first_rows(offers, ["wallet_address"], ["merit"], places, "place")
     return best.select("wallet_address", "place", "contract_address")
@@ -53,10 +54,12 @@ def backtest_recommendations(ledger: DataFrame, min_tokens: int = 5, places: int
         .agg(token, F.count("*").alias("tokens"))
         .where(F.col("tokens") >= min_tokens)
     )
-    remaining = materialize(purchases.join(hidden, POSITION, "left_anti").select(POSITION))
+    remaining = materialize(
+        purchases.join(never_broadcast(hidden), POSITION, "left_anti").select(POSITION)
+    )
     return (
         recommend_tokens(remaining, hidden, places)
-        .join(hidden, POSITION, "left")
+        .join(never_broadcast(hidden), POSITION, "left")
         .select(
             "wallet_address", "place", "contract_address", F.isnotnull("tokens").alias("is_hidden")
         )
@@ -69,18 +72,18 @@ def _tastes(bought: DataFrame) -> DataFrame:
     memberships = bought.select(item, group).toDF("item", "group")
     communities = bipartite_communities(memberships, merge=False)
     wallets = bought.select("wallet_address").distinct().withColumn("item", item)
-    return materialize(wallets.join(communities, "item").drop("item"))
+    return materialize(wallets.join(never_broadcast(communities), "item").drop("item"))
 
 
 def _charts(bought: DataFrame, tastes: DataFrame) -> DataFrame:
     """The tokens of each community, and all tokens, with their ``rank`` by number of buyers."""
     overall = materialize(bought.groupBy("contract_address").agg(F.count("*").alias("buyers")))
     local = materialize(
-        lookup_join(bought, tastes, "wallet_address", table_rows=row_count(tastes))
+        counted_lookup(bought, tastes, "wallet_address", row_count(tastes))
         .groupBy("community", "contract_address")
         .agg(F.count("*").alias("local_buyers"))
     )
-    local = lookup_join(local, overall, "contract_address", table_rows=row_count(overall))
+    local = counted_lookup(local, overall, "contract_address", row_count(overall))
     order = [-F.col("local_buyers"), -F.col("buyers"), F.col("contract_address")]
     return numbered(_under_charts(local, overall), "rank", order, CHART)
 
@@ -95,7 +98,7 @@ def _under_charts(by_community: DataFrame, overall: DataFrame) -> DataFrame:
 def _ranks_to_read(bought: DataFrame, wallets: DataFrame, places: int) -> DataFrame:
     """For each wallet the ranks up to ``places``, and one more for each token that it owns."""
     addresses = wallets.select("wallet_address")
-    owned = lookup_join(bought, addresses, "wallet_address", "semi", row_count(wallets))
+    owned = counted_lookup(bought, addresses, "wallet_address", row_count(wallets), "semi")
     spare = numbered(owned, "rank", [F.col("contract_address")], ["wallet_address"])
     return spare.select("wallet_address", (F.col("rank") + places).alias("rank")).union(
         addresses.withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(places))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetape.operators.graph import follow_merges, merge_nodes
-from tradetape.operators.skew import lookup_join, repeated_lookup
+from tradetape.operators.skew import counted_lookup, repeated_lookup
 from tradetape.workspace import observed, row_count, write_step
 
 # A step that raises modularity by less than this ends its phase. Modularity is at most 1.
@@ -34,7 +34,7 @@ def bipartite_communities(
         degree = edges.groupBy(side).count().where(F.col("count") >= least)
         degree = write_step(degree.toDF(side, f"{side}_degree"))
         nodes[side] = row_count(degree)
-        edges = write_step(lookup_join(edges, degree, side, table_rows=nodes[side]))
+        edges = write_step(counted_lookup(edges, degree, side, nodes[side]))
 
     offers = edges.withColumns({"label": F.col("item"), "volume": F.col("item_degree")})
     with (
@@ -55,7 +55,7 @@ def bipartite_communities(
     if merge:
         for side, adopted, end in (("item", items, "source"), ("group", groups, "target")):
             ends = adopted.select(side, F.col("label").alias(end))
-            edges = lookup_join(edges, ends, side, table_rows=nodes[side])
+            edges = counted_lookup(edges, ends, side, nodes[side])
         both_ways = "stack(2, source, target, target, source) AS (source, target)"
         labels += _merge_communities(edges.selectExpr(both_ways, "1 AS weight"), min_gain)
     return follow_merges(labels).toDF("item", "community")
@@ -74,7 +74,7 @@ def _adopt(offers: DataFrame, side: str, all_edges: int) -> DataFrame:
 def _with_volume(labels: DataFrame, side: str) -> DataFrame:
     """Each node's label, and the number of edges that carry that label."""
     volumes = labels.groupBy("label").agg(F.sum(f"{side}_degree").alias("volume"))
-    measured = lookup_join(labels, volumes, "label", table_rows=row_count(labels))
+    measured = counted_lookup(labels, volumes, "label", row_count(labels))
     return measured.drop(f"{side}_degree", "shortfall")
 
 
@@ -105,7 +105,7 @@ def _merge_communities(links: DataFrame, min_gain: float) -> list[DataFrame]:
             return merges if modularity > before else merges[:-1]
         for end in ("source", "target"):
             volume = volumes.toDF(end, f"{end}_volume")
-            measured = lookup_join(measured, volume, end, table_rows=row_count(volumes))
+            measured = counted_lookup(measured, volume, end, row_count(volumes))
 
         by_chance = own["volume"] * (other["volume"] / total)
         gain = F.col("weight") - by_chance
