@@ -1,7 +1,9 @@
 """Chains equal a quadratic search, every exact repeat is covered, and no clean word is cut."""
 
 import random
+import time
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from tests.llm.corpora import (
     words,
 )
 from tradetape.llm import queries, repeated_passages
+from tradetape.llm.batches import whole_groups
 from tradetape.llm.chaining import Aligner, chain_scores, chains, fragments, may_align, minimizers
 from tradetape.llm.repeated_passages import (
     PassageSearch,
@@ -225,6 +228,58 @@ def test_every_repeated_seed_is_anchored_to_its_first_place(spark, partitions):
     assert sorted(anchors) == sorted(expected)
 
 
+def test_no_shuffle_holds_all_seeds_and_none_is_left_out(spark, monkeypatch):
+    dice = random.Random(0)
+    passage = words(dice, 60)
+    texts = [words(dice, 2_000) + passage for _ in range(3)]
+    shuffled, pack = [], repeated_passages._packed_seeds
+
+    def watched(*arguments):
+        packed = pack(*arguments)
+        shuffled.append(sum(len(row.seed) // 8 for row in packed.collect()))
+        return packed
+
+    monkeypatch.setattr(repeated_passages, "WORDS_PER_BUCKET", 200)
+    monkeypatch.setattr(repeated_passages, "_packed_seeds", watched)
+    passages = sorted(find_repeated_passages(documents(spark, texts)).collect())
+    assert passages == [(key, 2_000, 2_060, 0, 2_000, 2_060, 0) for key in (1, 2)]
+    seeds, runs_of_the_source = 3 * 2_057, 11
+    assert max(shuffled) < 0.4 * seeds
+    assert sum(shuffled) == seeds + runs_of_the_source
+
+
+def test_shuffle_files_do_not_outlive_their_step(spark, monkeypatch):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = list(map(Path, disks.localDirsString()))
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def watched(rows, **metrics):
+        before, stored = shuffle_files(), write_step(rows, **metrics)
+        if "seed" in rows.columns and row_count(stored):
+            deadline = time.monotonic() + 10
+            while shuffle_files() - before and time.monotonic() < deadline:
+                time.sleep(0.05)
+            assert not shuffle_files() - before
+        return stored
+
+    monkeypatch.setattr(repeated_passages, "write_step", watched)
+    texts = documents(spark, [words(random.Random(0), 60)] * 2)
+    assert find_repeated_passages(texts).collect() == [(1, 0, 60, 0, 0, 60, 0)]
+    assert not any("fileCleanup" in setting for setting in spark.conf.getAll)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 20])
+def test_groups_are_neither_divided_nor_piled_up(size):
+    rows = pa.record_batch({"key": [1, 1, 2, 3, 3, 3, 3, 3, 4, 5, 6, 6]})
+    batches = [rows[start : start + size] for start in range(0, len(rows), size)]
+    parts = [part["key"].to_pylist() for part in whole_groups(iter(batches), "key")]
+    assert [key for part in parts for key in part] == rows["key"].to_pylist()
+    assert all(one[-1] != following[0] for one, following in pairwise(parts))
+    assert all(len(set(part)) <= size for part in parts)
+
+
 @pytest.mark.parametrize("identity, seeds", [(70, (3, 1)), (80, (4, 1)), (95, (8, 8))])
 def test_seeds_follow_from_the_identity(identity, seeds):
     search = PassageSearch(identity_percent=identity)
