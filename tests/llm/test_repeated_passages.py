@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import (
@@ -26,7 +27,7 @@ from tradetape.llm.repeated_passages import (
     cut_repeated_passages,
     find_repeated_passages,
 )
-from tradetape.workspace import row_count, write_step
+from tradetape.workspace import row_count, shared_folder, write_step
 
 
 def edit_distance(first: list, second: list) -> int:
@@ -314,6 +315,47 @@ def test_inexact_passages_whose_seeds_were_first_seen_elsewhere(spark):
     assert sorted(find_repeated_passages(documents(spark, texts)).collect()) == expected
 
 
+def test_stored_rows_do_not_pile_up_from_pass_to_pass(spark, monkeypatch):
+    dice = random.Random(0)
+    line = words(dice, 20)
+    parts, expected = [line] * 20, []
+    # Each of these copies is found one pass later than the one before it.
+    for scraps in (1, 2, 3):
+        passage = words(dice, 60)
+        parts += [passage[:30], passage[31:]] * scraps
+        parts += [passage, [*passage[:30], "changed", *passage[31:]]]
+        expected.append((len(parts) - 1, 40, 100, len(parts) - 2, 40, 100, 1))
+    texts = documents(spark, [words(dice, 40) + part + words(dice, 40) for part in parts])
+    folder = Path(shared_folder(spark))
+    others, stored, fetch = set(folder.glob("step-*")), [], repeated_passages._fetch_words
+
+    def watched(texts, stretches):
+        steps = set(folder.glob("step-*")) - others
+        files = [file for step in steps for file in step.glob("*.parquet")]
+        stored.append(sum(pq.read_metadata(file).num_rows for file in files))
+        return fetch(texts, stretches)
+
+    monkeypatch.setattr(repeated_passages, "_fetch_words", watched)
+    assert sorted(find_repeated_passages(texts).collect()) == expected
+    _, first_pass, *later_passes = stored
+    assert len(later_passes) == 3 and max(later_passes) <= first_pass
+
+
+def test_each_pass_takes_the_first_source_left_and_the_first_doubtful_one(spark, monkeypatch):
+    dice = random.Random(0)
+    left = {(seed, key, dice.random() < seed / 30) for seed in range(30) for key in range(-3, 7)}
+    schema = "seed long, source_doc_id long, is_inside boolean"
+    monkeypatch.setattr(repeated_passages, "PASSES_AHEAD", 3)
+    passes = repeated_passages._sources_by_pass(spark.createDataFrame(list(left), schema))
+    while left:
+        kinds = [left, [row for row in left if row[2]]]
+        firsts = [{row[0]: row for row in sorted(rows, reverse=True)} for rows in kinds]
+        taken = {row for by_seed in firsts for row in by_seed.values()}
+        assert sorted(next(passes).collect()) == sorted(row[:2] for row in taken)
+        left -= taken
+    assert next(passes).collect() == []
+
+
 def test_cutting_leaves_first_occurrences_and_all_other_rows_alone(spark):
     passage = " ".join(words(random.Random(0), 60))
     first, later = f"Before. {passage}", f"É 🐋\n{passage.replace(' ', '  ')}\n\nAfter.\n"
