@@ -20,7 +20,7 @@ from tests.llm.corpora import (
     words,
 )
 from tradetape.llm import queries, repeated_passages
-from tradetape.llm.batches import whole_groups
+from tradetape.llm.batches import hash_runs, whole_groups
 from tradetape.llm.chaining import Aligner, chain_scores, chains, fragments, may_align, minimizers
 from tradetape.llm.repeated_passages import (
     PassageSearch,
@@ -215,6 +215,37 @@ def test_seeds_that_occur_once_are_never_stored(spark, monkeypatch):
     assert max(map(row_count, stored)) <= 3 * 60
 
 
+def test_a_copy_is_not_stored_seed_by_seed(spark, monkeypatch):
+    stored = []
+
+    def watched(rows, **metrics):
+        stored.append(write_step(rows, **metrics))
+        return stored[-1]
+
+    monkeypatch.setattr(repeated_passages, "write_step", watched)
+    monkeypatch.setattr("tradetape.workspace.write_step", watched)
+    texts = documents(spark, [words(random.Random(0), 5_000)] * 3)
+    passages = sorted(find_repeated_passages(texts).collect())
+    assert passages == [(key, 0, 5_000, 0, 0, 5_000, 0) for key in (1, 2)]
+    assert max(map(row_count, stored)) < 1_000
+
+
+@pytest.mark.parametrize("width", [1, 3, 4, 50])
+def test_runs_have_equal_hashes_just_if_they_have_equal_words(width):
+    dice = random.Random(0)
+    alike = ["x" * size + end for size in range(70) for end in ("x", "y", "\x00", "é")]
+    texts = [*ODD_TEXTS[1:], " ".join(alike), "\t\n".join(alike[20:]), "x", "x"]
+    texts += [" ".join(dice.choices("ab", k=size)) for size in range(60)]
+    split = [text.encode().split() for text in texts]
+    runs = [[tuple(own[at : at + width]) for at in range(len(own) - width + 1)] for own in split]
+    offsets, hashes = hash_runs(pa.array(["left out", *texts])[1:], width)
+    assert np.diff(offsets).tolist() == list(map(len, runs))
+    spelled = [run for own in runs for run in own]
+    for kept in (hashes, hashes.astype(np.uint32)):
+        assert len(set(zip(spelled, kept))) == len(set(spelled)) == len(set(kept))
+    assert hash_runs(pa.array([""]), width)[0].tolist() == [0, 0]
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_every_repeated_seed_is_anchored_to_its_first_place(spark, partitions):
     dice, places = random.Random(0), {}
