@@ -21,7 +21,16 @@ from tests.llm.corpora import (
 )
 from tradetape.llm import queries, repeated_passages
 from tradetape.llm.batches import hash_runs, whole_groups
-from tradetape.llm.chaining import Aligner, chain_scores, chains, fragments, may_align, minimizers
+from tradetape.llm.chaining import (
+    Aligner,
+    Pools,
+    chain_scores,
+    chains,
+    dense_enough,
+    fragments,
+    may_align,
+    minimizers,
+)
 from tradetape.llm.repeated_passages import (
     PassageSearch,
     cut_repeated_passages,
@@ -372,6 +381,79 @@ def test_stored_rows_do_not_pile_up_from_pass_to_pass(spark, monkeypatch):
     assert len(later_passes) == 3 and max(later_passes) <= first_pass
 
 
+def hidden_copies(dice: random.Random, parts: list, passes: int) -> tuple[list, list]:
+    """Texts around the parts and around one copy that each pass finds, and those passages."""
+    parts, expected = list(parts), []
+    for scraps in range(1, passes + 1):
+        passage = words(dice, 60)
+        parts += [passage[:30], passage[31:]] * scraps
+        parts += [passage, [*passage[:30], "changed", *passage[31:]]]
+        expected.append((len(parts) - 1, 40, 100, len(parts) - 2, 40, 100, 1))
+    return [words(dice, 40) + part + words(dice, 600) for part in parts], expected
+
+
+def test_a_common_line_is_not_paired_anew_in_every_pass(spark, monkeypatch):
+    dice, holders = random.Random(0), 200
+    texts, expected = hidden_copies(dice, [words(dice, 20)] * holders, passes=8)
+    pairs, steps = set(), []
+
+    def watched(rows, **metrics):
+        steps.append(write_step(rows, **metrics))
+        if {"doc_id", "source_doc_id"} <= {name for name, kind in rows.dtypes if kind == "bigint"}:
+            of_line = steps[-1].where(f"doc_id < {holders}")
+            pairs.update(of_line.select("doc_id", "source_doc_id").collect())
+        return steps[-1]
+
+    monkeypatch.setattr(repeated_passages, "write_step", watched)
+    monkeypatch.setattr("tradetape.workspace.write_step", watched)
+    assert sorted(find_repeated_passages(documents(spark, texts)).collect()) == expected
+    assert len(pairs) <= holders
+    assert len(steps) < 35
+
+
+def test_passes_go_on_from_one_line_up_to_the_next(spark, monkeypatch, nothing_is_small):
+    dice = random.Random(0)
+    texts, expected = hidden_copies(dice, [words(dice, 20)] * 200, passes=3)
+    monkeypatch.setattr(repeated_passages, "PASSES_AHEAD", 2)
+    assert sorted(find_repeated_passages(documents(spark, texts)).collect()) == expected
+
+
+@pytest.mark.parametrize("min_words, identity", [(3, 70), (10, 70), (20, 80), (50, 80)])
+def test_the_surroundings_of_seeds_rule_out_nothing_that_the_aligner_finds(min_words, identity):
+    dice, search = random.Random(0), PassageSearch(min_words, identity)
+    width, aligned = search.seed_words, 0
+    gaps = [*[width] * 12, 1, 2, width + 1, 4 * width]
+    for _ in range(150):
+        source = dice.randbytes(dice.randint(min_words, 8 * min_words))
+        text, place = bytearray(source), 0
+        while (place := place + dice.choice(gaps)) < len(text):
+            text[place] ^= 1
+        places = {source[at : at + width]: at for at in range(len(source) - width + 1)}
+        seeds = enumerate(bytes(text[at : at + width]) for at in range(len(text)))
+        anchors = [(at, places[seed]) for at, seed in seeds if seed in places]
+        aligner, pool = Aligner(text, source, *search.costs), np.zeros(1, int)
+        for chain in chains(fragments(anchors, width), search.gap_cost):
+            runs = aligner.exact_runs((one.start, one.source_start) for one in chain)
+            for passage in aligner.passages(runs, min_words):
+                starts = np.array(anchors)[:, 0]
+                held = (passage.start <= starts) & (starts + width <= passage.end)
+                ones, limits = np.ones_like(starts), (width, min_words, search.edit_cost)
+                assert dense_enough(ones, starts, ones, *limits)[held].all()
+                inside = starts[held]
+                before = np.minimum(inside, search.margin)
+                ends = inside + width + search.margin
+                spots = pa.array(bytes(text[a:b]) for a, b in zip(inside - before, ends))
+                two, three = (
+                    Pools(pa.array([source]), pool, 1, size).may_extend(
+                        spots, 0 * inside, (before, before), min_words, search.costs
+                    )
+                    for size in (2, 3)
+                )
+                assert (two & three).any()
+                aligned += 1
+    assert aligned > 20
+
+
 def test_each_pass_takes_the_first_source_left_and_the_first_doubtful_one(spark, monkeypatch):
     dice = random.Random(0)
     left = {(seed, key, dice.random() < seed / 30) for seed in range(30) for key in range(-3, 7)}
