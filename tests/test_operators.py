@@ -81,6 +81,12 @@ def test_salted_lookup_equals_a_join(spark, skewed, everything_is_hot, how):
     assert_same_frames(hot.join(skewed, table, how), skewed.join(table, "key", how))
 
 
+def test_known_sizes_tell_the_hot_keys(spark, everything_is_hot):
+    sizes = spark.createDataFrame([("hot", 500), ("hot", 400), ("a", 1)], "key string, size int")
+    hot = HotKeys.of_sizes(sizes, "key", F.col("size"), total=901)
+    assert [row.key for row in hot.salts.collect()] == ["hot"]
+
+
 def test_tiled_join_equals_a_join(skewed, everything_is_hot):
     left, right = skewed.select("key", "id").limit(80), skewed.select("key", "value")
     assert_same_frames(tiled_join(left, right, ["key"]), left.join(right, "key"))

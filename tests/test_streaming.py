@@ -14,6 +14,7 @@ from tests.builders import (
     WALLET,
     WATCHED,
     alert,
+    frame,
     land,
     ledger_frame,
     message,
@@ -21,6 +22,7 @@ from tests.builders import (
     with_ids,
 )
 from tests.compare import assert_matches_sql
+from tests.reads import rows_read
 from tests.stops import stop_after_writes
 from tradetape.errors import SettingsError
 from tradetape.schemas import LEDGER, MESSAGES
@@ -157,6 +159,53 @@ def test_a_late_trade_joins_two_sessions(spark, tmp_path):
     assert session == ("A", START, START.replace(hour=1), 3, 2, 1)
 
 
+@pytest.mark.parametrize("wallets", ["A", "ABCD"], ids=["broadcast", "salted"])
+def test_a_batch_reads_stored_sessions_and_visits_once(spark, tmp_path, everything_is_hot, wallets):
+    update = updater(spark, LiveSessions(spark, tmp_path))
+    busy = [trade("A", f"T{n}", "BUY", 1, n) for n in range(20)]
+    update(*busy, *[trade(wallet, "X", "BUY", 1) for wallet in "BCD"])
+    later = [trade(wallet, "T0", "SELL", 2, n * MINUTE) for wallet in wallets for n in (1, 2, 3)]
+    with rows_read(spark, KeyedTable, "changes") as sessions:
+        with rows_read(spark, DayLog, "read") as visits:
+            found = update(*later)
+    assert found[0] == ("A", START, START.replace(minute=3), 23, 20, -14)
+    # Reading the table at the end goes over the four old rows and the new ones.
+    assert (sessions.value, visits.value) == (4 + 4 + len(wallets), 23)
+
+
+def test_only_sessions_with_a_new_trade_are_written_again(spark, tmp_path):
+    update = updater(spark, LiveSessions(spark, tmp_path))
+    update(*[trade("A", "X", "BUY", 1, hour * 60 * MINUTE) for hour in range(5)])
+    found = update(trade("A", "Y", "BUY", 1, MINUTE), trade("A", "Y", "BUY", 1, 241 * MINUTE))
+    assert [session.trades for session in found] == [2, 1, 1, 1, 2]
+    assert VersionedTable(spark, tmp_path / "sessions").read_added(2).count() == 2
+
+
+def test_a_session_over_midnight_leaves_other_wallets_next_day_alone(spark, tmp_path):
+    update, noon = updater(spark, LiveSessions(spark, tmp_path)), DAY / 2
+    overnight = [trade("B", "X", "BUY", 1, DAY + n * 20 * MINUTE) for n in range(-3, 2)]
+    before = update(*[trade("A", "X", "BUY", 1, noon + n * DAY) for n in (0, 1, 4)], *overnight)
+    later = [trade("A", "X", "BUY", 1, noon + n * DAY + 1) for n in (0, 4)]
+    after = update(*later, trade("B", "X", "BUY", 1, DAY - 70 * MINUTE))
+    assert after[1] == before[1]
+    assert [session.trades for session in after] == [2, 1, 2, 6]
+
+
+def test_sessions_of_rows_with_null_keys_and_repeated_ids(spark, tmp_path, everything_is_hot):
+    table, nullable = LiveSessions(spark, tmp_path), LEDGER.toNullable()
+    row = trade("A", "X", "BUY", 1, id="twice")
+    odd = [row | {name: None} for name in ("wallet_address", "contract_address", "timestamp")]
+    others = [trade(wallet, "X", "SELL", 1, id=None) for wallet in "BCD"]
+    for number, rows in enumerate([[row, row, *odd], [], [row, *odd, *others]]):
+        table.update(frame(spark, rows, nullable), Batch("test", number))
+    assert set(table.read().collect()) == {
+        ("A", START, START, 5, 1, -5),
+        ("A", None, None, 1, 1, -1),
+        (None, START, START, 1, 1, -1),
+        *[(wallet, START, START, 1, 1, 1) for wallet in "BCD"],
+    }
+
+
 def test_a_flip_across_the_end_of_a_week_is_found_whichever_row_comes_first(spark, tmp_path):
     update, monday = updater(spark, LiveQuickFlips(spark, tmp_path)), 5 * DAY
     buys = [trade(wallet, "X", "BUY", 1, monday - 100) for wallet in "AB"]

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tradetape.functions.times import MINUTE, duration
 from tradetape.functions.trades import POSITION, sol_flow, sol_total
 from tradetape.operators.ordered import MAX, OrderedGroups, before, so_far
-from tradetape.operators.skew import lookup_join
+from tradetape.operators.skew import HotKeys, lookup_join
 from tradetape.sources.keyed import KeyedTable
 from tradetape.sources.versioned import Batch, Version
 from tradetape.streaming.batches import MergedTable
 from tradetape.streaming.day_log import DayLog, days_among, days_from
-from tradetape.workspace import materialize, row_count
+from tradetape.workspace import materialize, observed, row_count
 
 SESSION = ["wallet_address", "session_start"]
 
@@ -63,6 +63,7 @@ class LiveSessions(MergedTable):
         if base.number:
             pieces = self._with_stored_pieces(pieces, base)
 
+        is_new_trade = F.col("trades").isNotNull() & F.col("stored_start").isNull()
         # One row for each token of a merged session, and one for each stored session in it.
         parts = materialize(
             self._with_session_start(pieces)
@@ -73,6 +74,7 @@ class LiveSessions(MergedTable):
                 F.sum("trades").alias("trades"),
                 F.sum("net_sol").alias("net_sol"),
                 (F.count("id") == F.count("*")).alias("is_new_visit"),
+                F.bool_or(is_new_trade).alias("has_new_trade"),
             )
         )
         self._visits.append(parts.where("is_new_visit"), batch)
@@ -83,14 +85,17 @@ class LiveSessions(MergedTable):
             F.count("contract_address").alias("contracts"),
             sol_total(F.col("net_sol")).alias("net_sol"),
             F.lit(False).alias(KeyedTable.REMOVED),
+            F.bool_or("has_new_trade").alias("has_new_trade"),
         )
+        # The others stay as they are stored. Of some, only the visits were read.
+        changed = merged.where("has_new_trade")
         absorbed = parts.where(F.col("stored_start") != F.col("session_start")).select(
             "wallet_address",
             F.col("stored_start").alias("session_start"),
             F.col("end").alias("session_end"),
             F.lit(True).alias(KeyedTable.REMOVED),
         )
-        changes = merged.unionByName(absorbed, allowMissingColumns=True)
+        changes = changed.unionByName(absorbed, allowMissingColumns=True)
         days = {"first_day": F.col("session_start"), "last_day": F.col("session_end")}
         dated = changes.withColumns({name: time.cast("date") for name, time in days.items()})
         self._sessions.upsert(dated.sortWithinPartitions("last_day"), batch, base)
@@ -98,11 +103,15 @@ class LiveSessions(MergedTable):
     def _with_stored_pieces(self, trades: DataFrame, base: Version) -> DataFrame:
         """Add the stored sessions that the trades may extend or join, and the visits in those."""
         earliest, latest = F.col("earliest"), F.col("latest")
-        trades, start = materialize(trades), F.col("start")
+        trades = materialize(trades, wallets=F.approx_count_distinct("wallet_address"))
+        wallets, start = observed(trades)["wallets"], F.col("start")
         in_reach = days_among(trades, days_from(start - self._gap, start + self._gap))
+        changes = self._sessions.changes(base).where(_spans_any(in_reach))
+        # Sessions lie more than a gap apart, so however busy a wallet is, it has few in a day.
+        none_hot = HotKeys(["wallet_address"], salts=None)
         # A session only ever grows, so wherever an old row of it is near, its newer ones are too.
         nearby = (
-            _beside_spans(self._sessions.changes(base).where(_spans_any(in_reach)), trades)
+            _beside_spans(changes, trades, wallets, none_hot)
             .where(F.col("session_end") + self._gap >= earliest)
             .where(F.col("session_start") - self._gap <= latest)
         )
@@ -110,15 +119,19 @@ class LiveSessions(MergedTable):
             self._sessions.resolve(nearby)
             .withColumn("stored_start", F.col("session_start"))
             .withColumnsRenamed({"session_start": "start", "session_end": "end"})
-            .drop("contracts", "first_day", "last_day")
+            .drop("first_day", "last_day"),
+            visits=F.coalesce(F.sum("contracts"), F.lit(0)),
         )
         spanned = days_among(sessions, days_from(start, F.col("end")))
+        # A session has about one visit per token. Spark splits what else is skewed in this join.
+        total = observed(sessions)["visits"]
+        hot = HotKeys.of_sizes(sessions, "wallet_address", F.col("contracts"), total)
         visits = (
-            _beside_spans(self._visits.read(spanned), sessions)
+            _beside_spans(self._visits.read(spanned), sessions, wallets, hot)
             .where(F.col("start").between(earliest, latest))
             .select(*POSITION, "start", F.col("start").alias("end"))
         )
-        stored = sessions.unionByName(visits, allowMissingColumns=True)
+        stored = sessions.drop("contracts").unionByName(visits, allowMissingColumns=True)
         return trades.unionByName(stored, allowMissingColumns=True)
 
     def _with_session_start(self, pieces: DataFrame) -> DataFrame:
@@ -141,9 +154,13 @@ def _spans_any(days: Sequence[date]) -> Column:
     return F.expr(" OR ".join(conditions) or "false")
 
 
-def _beside_spans(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The stored rows of the wallets among ``pieces``, beside each wallet's time span in them."""
+def _beside_spans(stored: DataFrame, pieces: DataFrame, wallets: int, hot: HotKeys) -> DataFrame:
+    """The stored rows of the wallets among ``pieces``, beside each wallet's time span in them.
+
+    :param wallets: about how many wallets the batch has. Like ``hot``, it only chooses the plan.
+    """
     spans = pieces.groupBy("wallet_address").agg(
         F.min("start").alias("earliest"), F.max("end").alias("latest")
     )
-    return lookup_join(stored, spans, "wallet_address", table_rows=row_count(pieces))
+    table_rows = min(wallets, row_count(pieces))
+    return lookup_join(stored, spans, "wallet_address", table_rows=table_rows, hot=hot)
