@@ -1,7 +1,7 @@
-"""Count the rows that a job really reads from a table."""
+"""Count the rows that a job really reads from a table or from its own checkpoints."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from unittest.mock import patch
 
 from pyspark import Accumulator
@@ -20,3 +20,8 @@ def rows_read(spark: SparkSession, table: type, method: str) -> Iterator[Accumul
 
     with patch.object(table, method, counted):
         yield count
+
+
+def checkpoint_rows_read(spark: SparkSession) -> AbstractContextManager[Accumulator]:
+    """Count each row of a new checkpoint, as often as Spark goes over it."""
+    return rows_read(spark, type(spark.range(0)), "checkpoint")

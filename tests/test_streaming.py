@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
 from tests.builders import (
@@ -22,7 +23,7 @@ from tests.builders import (
     with_ids,
 )
 from tests.compare import assert_matches_sql
-from tests.reads import rows_read
+from tests.reads import checkpoint_rows_read, rows_read
 from tests.stops import stop_after_writes
 from tradetape.errors import SettingsError
 from tradetape.schemas import LEDGER, MESSAGES
@@ -32,7 +33,7 @@ from tradetape.sources.messages import Channel, stream_messages
 from tradetape.sources.versioned import Batch, VersionedTable
 from tradetape.sql_specs import sql_spec
 from tradetape.streaming import flips
-from tradetape.streaming.day_log import DayLog
+from tradetape.streaming.day_log import DayLog, days_among, days_covered, days_from
 from tradetape.streaming.flips import LiveQuickFlips
 from tradetape.streaming.listener import alert_on_buys, listen, log_outcomes
 from tradetape.streaming.positions import LiveOpenPositions
@@ -40,6 +41,7 @@ from tradetape.streaming.sessions import LiveSessions
 from tradetape.streaming.totals import LiveBuyClusters, LiveScorecard, LiveTokenVolume
 from tradetape.streaming.trailing import LiveTrailingReport
 from tradetape.upkeep.compaction import compact
+from tradetape.workspace import materialize
 
 MINUTE, DAY = 60, 24 * 3600
 
@@ -173,6 +175,33 @@ def test_a_batch_reads_stored_sessions_and_visits_once(spark, tmp_path, everythi
     assert (sessions.value, visits.value) == (4 + 4 + len(wallets), 23)
 
 
+def test_a_batch_of_sessions_makes_no_pass_just_to_find_its_days(spark, tmp_path):
+    update = updater(spark, LiveSessions(spark, tmp_path))
+    update(trade("A", "X", "BUY", 1))
+    with checkpoint_rows_read(spark) as count:
+        (session,) = update(trade("A", "X", "SELL", 3, MINUTE))
+    assert session == ("A", START, START.replace(minute=1), 2, 1, 2)
+    # The trade and the stored session twice, the three pieces once, and the two parts three times.
+    assert count.value <= 2 * 2 + 3 + 2 * 3
+
+
+@pytest.mark.parametrize(
+    "spans, days",
+    [
+        ([], []),
+        ([(None, None)], []),
+        ([(9, 9), (1, 3), (1, 3), (3, 4), (None, None), (6, None)], [1, 2, 3, 4, 9]),
+    ],
+    ids=["empty", "only nulls", "repeats and nulls"],
+)
+def test_days_noted_while_rows_are_stored_are_those_that_a_scan_finds(spark, spans, days):
+    times = [[day and datetime(2024, 1, day, 23, 59) for day in span] for span in spans]
+    rows = spark.createDataFrame(times, "start timestamp_ntz, end timestamp_ntz")
+    ends, expected = (F.col("start"), F.col("end")), [date(2024, 1, day) for day in days]
+    assert days_among(materialize(rows, days=days_covered(*ends))) == expected
+    assert days_among(rows, days_from(*ends)) == expected
+
+
 def test_only_sessions_with_a_new_trade_are_written_again(spark, tmp_path):
     update = updater(spark, LiveSessions(spark, tmp_path))
     update(*[trade("A", "X", "BUY", 1, hour * 60 * MINUTE) for hour in range(5)])

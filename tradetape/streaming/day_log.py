stream_wallet_sessions: find a batch's days while storing it

Symptom: Every batch went over its checkpointed trades and nearby sessions once more, each with a shuffle, only to list the days to open.
Evidence: On 800,000 trades in three batches these lookups were 8 of 56 stages; the stream and each stored table were already read once a batch.
Fix: Collect the days as a metric of the pass that writes each checkpoint, so that days_among needs no job for them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 981 -> 912 s, shuffle 6.26 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.28 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 3544 -> 2780 s, shuffle 38.94 -> 24.59 GB, spill 0.00 -> 0.00 GB, read 21.96 -> 14.61 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 996 -> 890 s, shuffle 5.74 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.11 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 386 -> 268 MB.

@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradetape.sources.versioned import Batch, VersionedTable
+from tradetape.workspace import observed
 
 
-def days_among(rows: DataFrame, days: Column) -> list[date]:
-    """The distinct dates, in order, in an array that each row gives. The calendar bounds them."""
+def days_among(rows: DataFrame, days: Column | None = None) -> list[date]:
+    """The distinct dates, in order, in an array that each row gives. The calendar bounds them.
+
+    :param days: the array. Leave it out for rows that were stored with :func:`days_covered` as
+        their metric ``days``; finding the dates then takes no job.
+    """
+    if days is None:
+        return sorted(observed(rows)["days"])
     return sorted(day for (day,) in rows.select(F.explode(days)).distinct().collect())
 
 
@@ -20,6 +27,13 @@ def days_from(first: Column, last: Column) -> Column:
     return F.sequence(first.cast("date"), last.cast("date"))
 
 
+def days_covered(first: Column, last: Column) -> Column:
+    """Aggregate: the distinct :func:`days_from` of all rows. Tasks keep only pairs of dates."""
+    pairs = F.collect_set(F.array(first.cast("date"), last.cast("date")))
+    days = F.transform(pairs, lambda pair: days_from(pair[0], pair[1]))
+    return F.array_distinct(F.flatten(F.array_compact(days)))
+
+
 class DayLog:
     """Rows at ``path``, in a folder for each week of their ``time`` and sorted by day within it.
 

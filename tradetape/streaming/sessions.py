@@ -14,7 +14,7 @@ from tradetape.operators.skew import HotKeys, lookup_join
 from tradetape.sources.keyed import KeyedTable
 from tradetape.sources.versioned import Batch, Version
 from tradetape.streaming.batches import MergedTable
-from tradetape.streaming.day_log import DayLog, days_among, days_from
+from tradetape.streaming.day_log import DayLog, days_among, days_covered
 from tradetape.workspace import materialize, observed, row_count
 
 SESSION = ["wallet_address", "session_start"]
@@ -102,10 +102,13 @@ class LiveSessions(MergedTable):
 
     def _with_stored_pieces(self, trades: DataFrame, base: Version) -> DataFrame:
         """Add the stored sessions that the trades may extend or join, and the visits in those."""
-        earliest, latest = F.col("earliest"), F.col("latest")
-        trades = materialize(trades, wallets=F.approx_count_distinct("wallet_address"))
-        wallets, start = observed(trades)["wallets"], F.col("start")
-        in_reach = days_among(trades, days_from(start - self._gap, start + self._gap))
+        start, earliest, latest = F.col("start"), F.col("earliest"), F.col("latest")
+        trades = materialize(
+            trades,
+            wallets=F.approx_count_distinct("wallet_address"),
+            days=days_covered(start - self._gap, start + self._gap),
+        )
+        wallets, in_reach = observed(trades)["wallets"], days_among(trades)
         changes = self._sessions.changes(base).where(_spans_any(in_reach))
         # Sessions lie more than a gap apart, so however busy a wallet is, it has few in a day.
         none_hot = HotKeys(["wallet_address"], salts=None)
@@ -121,8 +124,9 @@ class LiveSessions(MergedTable):
             .withColumnsRenamed({"session_start": "start", "session_end": "end"})
             .drop("first_day", "last_day"),
             visits=F.coalesce(F.sum("contracts"), F.lit(0)),
+            days=days_covered(start, F.col("end")),
         )
-        spanned = days_among(sessions, days_from(start, F.col("end")))
+        spanned = days_among(sessions)
         # A session has about one visit per token. Spark splits what else is skewed in this join.
         total = observed(sessions)["visits"]
         hot = HotKeys.of_sizes(sessions, "wallet_address", F.col("contracts"), total)
