@@ -265,7 +265,7 @@ def follower(spark, table, folder):
     """Like :func:`updater`, for a table that keeps streaming state."""
 
     def update(*trades: dict) -> list:
-        land(folder / "feed", with_ids(list(trades)), LEDGER)
+        land(folder / "feed", with_ids(list(trades)), LEDGER.toNullable())
         stream = spark.readStream.schema(LEDGER).parquet(f"{folder}/feed")
         table.follow(stream, f"{folder}/checkpoint", until_idle=True).awaitTermination()
         return sorted(table.read().collect())
@@ -332,6 +332,43 @@ def test_late_trades_correct_a_position(spark, tmp_path):
     assert update(trade("A", "X", "BUY", 9, 2 * DAY)) == []
 
 
+def test_positions_that_the_state_settles_take_one_pass_beside_the_log(spark, tmp_path):
+    update = follower(spark, LiveOpenPositions(spark, tmp_path / "table"), tmp_path)
+    sells = [trade(wallet, "X", "SELL", 2, 1, sold_percent=100) for wallet in "ABC"]
+    update(trade("A", "X", "BUY", 1), trade("B", "X", "BUY", 1), sells[0])
+    assert VersionedTable(spark, tmp_path / "table/positions").read().count() == 1
+    with checkpoint_rows_read(spark) as count:
+        found = update(trade("C", "X", "BUY", 1), trade("D", "X", "BUY", 1), *sells[1:])
+    assert found == [("D", "X", START, START, 1, 1, 0)]
+    # Three states and two buys.
+    assert count.value == 2 * (3 + 2)
+
+
+def test_a_reopened_position_reads_no_full_sell_back(spark, tmp_path):
+    update = follower(spark, LiveOpenPositions(spark, tmp_path / "table"), tmp_path)
+    with rows_read(spark, DayLog, "read") as logged:
+        update(trade("A", "X", "SELL", 5, sold_percent=100), trade("A", "X", "BUY", 1, 1))
+        (held,) = update(trade("A", "X", "BUY", 2, 2), trade("A", "X", "SELL", 4, 3))
+    assert (held.trades, held.sol_in, held.sol_out) == (3, 3, 4)
+    assert logged.value == 1 + 3
+
+
+def test_positions_of_rows_with_nulls_and_repeated_ids(spark, tmp_path, everything_is_hot):
+    table = LiveOpenPositions(spark, tmp_path / "table")
+    update, row = follower(spark, table, tmp_path), trade("A", "X", "BUY", 1, 1, id="twice")
+    assert update() == []
+    odd = [row | {"sold_percent": 100, name: None} for name in ("action", "timestamp", "id")]
+    sells = [trade(wallet, "X", "SELL", 5, sold_percent=100) for wallet in "ABC"]
+    others = [trade(wallet, "X", "BUY", 1, 1) for wallet in "BC"]
+    no_token = row | {"wallet_address": "D", "contract_address": None}
+    found = update(*sells, row, row, *odd, *others, no_token)
+    assert [held.trades for held in found] == [3, 1, 1, 1]
+    with stop_after_writes(1), stopped_stream():
+        update(row, *odd, no_token | {"action": "SELL", "sold_percent": 100, "message_id": 1})
+    at = row["timestamp"]
+    assert update() == [("A", "X", at, at, 5, 3, 0), *[(w, "X", at, at, 1, 1, 0) for w in "BC"]]
+
+
 def test_trades_age_out_when_another_wallet_moves_time_on(spark, tmp_path):
     update = updater(spark, LiveTrailingReport(spark, tmp_path))
     assert update(trade("A", "X", "SELL", 4))[0][2:5] == (4, 4, 4)

@@ -59,7 +59,9 @@ class LiveOpenPositions(LiveTable):
             F.collect_set(trade_date()).alias("days"),
             *_totals(),
         )
-        both = states.unionByName(trades.select(LOGGED), allowMissingColumns=True)
+        # Only trades after the last full sell are ever added up, and a full sell is never one.
+        logged = trades.where(~is_full_sell().eqNullSafe(True)).select(LOGGED)
+        both = states.unionByName(logged, allowMissingColumns=True)
         return for_each_batch(both, self._store, checkpoint, until_idle, "update")
 
     def _store(self, rows: DataFrame, batch: Batch) -> None:
@@ -68,13 +70,12 @@ class LiveOpenPositions(LiveTable):
         rows = materialize(rows, reopened=F.count_if(is_reopened))
         self._log.append(rows.where(is_trade), batch)
 
-        bought = rows.where(F.col("last_buy").isNotNull())
-        arrived = rows.where(is_trade).groupBy(POSITION).agg(F.count("*").alias("trades"))
-        # A position whose trades are all in this batch was never in the table.
-        closed = bought.where("last_buy < closed").join(arrived, arrived.columns, "left_anti")
-        changes = closed.select(*POSITION, *TOTALS, F.lit(True).alias(KeyedTable.REMOVED)).union(
-            bought.where("closed IS NULL").select(*POSITION, *TOTALS, F.lit(False))
-        )
+        settled = rows.where("last_buy IS NOT NULL AND (closed IS NULL OR last_buy < closed)")
+        if not self._positions.current().number:
+            # A new table has no closed position to take out.
+            settled = settled.where("closed IS NULL")
+        is_closed = F.col("closed").isNotNull()
+        changes = settled.select(*POSITION, *TOTALS, is_closed.alias(KeyedTable.REMOVED))
         if count := observed(rows)["reopened"]:
             reopened = rows.where(is_reopened)
             since = F.filter("days", lambda day: day >= F.col("closed.timestamp").cast("date"))
