@@ -1,16 +1,20 @@
 """Compaction, repairs and the wallet directory lose and repeat nothing, even when stopped."""
 
 from collections import Counter
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.builders import START, WATCHED, alert, ledger_frame, message, message_frame, trade
+from tests.builders import START, WATCHED, alert, frame, ledger_frame, message, message_frame, trade
 from tests.compare import assert_same_frames
+from tests.reads import rows_read
 from tests.stops import Stop, stop_after_writes, stop_before_publishing
 from tradetape.errors import StorageError
 from tradetape.reports.tokens import trades_with_true_cap
+from tradetape.schemas import LEDGER
 from tradetape.session import TASK_ROWS
 from tradetape.sources import tables
 from tradetape.sources.ledger import Ledger
@@ -68,6 +72,62 @@ def test_compaction_that_would_change_a_value_replaces_nothing(fragmented):
     assert fragmented.current() == before
 
 
+@pytest.mark.parametrize(
+    "damaged",
+    [
+        lambda rows, files: rows.where("action = 'BUY'"),
+        lambda rows, files: rows.withColumn("copy", F.expr("explode(array(1, 2))")).drop("copy"),
+        lambda rows, files: rows.withColumn("trade_date", F.date_add("trade_date", 1)),
+    ],
+    ids=["lost", "repeated", "misfiled"],
+)
+def test_compaction_that_would_change_the_rows_of_a_day_replaces_nothing(fragmented, damaged):
+    before = fragmented.current()
+    with patch.object(compaction, "spread_over_files", damaged), pytest.raises(StorageError):
+        compaction.compact(fragmented)
+    assert fragmented.current() == before
+
+
+def test_compaction_reads_the_values_of_the_old_files_once(spark, fragmented):
+    with rows_read(spark, Ledger, "read") as count:
+        days = compaction.compact(fragmented)
+    assert count.value == fragmented.read().where(F.col("trade_date").isin(days)).count() > 0
+
+
+def test_rows_that_a_repeated_task_observed_twice_do_not_fail_a_compaction(fragmented):
+    get = Observation.get.fget
+    twice = property(lambda seen: {name: 2 * value for name, value in get(seen).items()})
+    with patch.object(Observation, "get", twice):
+        assert compaction.compact(fragmented)
+
+
+def test_files_are_counted_without_being_opened(spark, tmp_path):
+    ledger = Ledger(spark, tmp_path)
+    for wallet in "AB":
+        ledger.load(ledger_frame(spark, [trade(wallet, "X", "BUY", 1)]))
+    # The damage is made up for the test: opening one of these files fails.
+    for file in tmp_path.rglob("*.parquet"):
+        file.write_bytes(b"no Parquet")
+    assert compaction.files_per_day(ledger) == {START.date(): 2}
+    cleared = replace(ledger.current(), folders=["version=1/kind=added/trade_date=2020-01-01"])
+    with pytest.raises(StorageError, match="gone"):
+        compaction.files_per_day(ledger, cleared)
+
+
+def test_compaction_of_an_empty_ledger_and_of_nulls_and_repeated_ids(spark, tmp_path):
+    ledger, row = Ledger(spark, tmp_path), trade("A", "X", "BUY", 1, id="twice", message_id=1)
+    assert compaction.compact(ledger) == []
+    assert compaction.day_summary(ledger, ledger.current()).collect() == []
+    odd = [row | {name: None} for name in ("id", "message_id", "wallet_address", "amount_sol")]
+    for rows in ([row, row, *odd], [], [row, *odd]):
+        ledger.load(frame(spark, rows, LEDGER.toNullable()))
+    before = ledger.current()
+    assert compaction.compact(ledger) == [START.date()]
+    assert Counter(ledger.read().collect()) == Counter(ledger.read(before).collect())
+    (day,) = compaction.day_summary(ledger, before).collect()
+    assert day == (START.date(), 11, 1, 9, 9, START, START, 2, 1)
+
+
 def test_a_repair_that_is_stopped_halfway_is_finished_by_a_rerun(spark, tmp_path):
     stored = [
         trade("A", "X", "BUY", 1, message_id=1, market_cap=1.5, id="wrong"),

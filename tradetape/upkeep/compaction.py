@@ -5,11 +5,12 @@ from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tradetape.errors import StorageError
 from tradetape.functions.trades import sol_total
+from tradetape.sources.files import Files
 from tradetape.sources.ledger import MIN_FILE_ROWS, Ledger, spread_over_files
 from tradetape.sources.versioned import VERSION, Version, partition_of, version_of
 
@@ -39,20 +40,30 @@ def compact(ledger: Ledger) -> list[date]:
     if not chosen:
         return []
     rows = ledger.read(replace(base, folders=[part.folder for part in chosen]))
+    as_read = Observation()
+    copied = _with_hashes(rows).observe(as_read, *_fingerprint()).drop("_hash")
 
     def check(rewritten: DataFrame) -> None:
-        if _fingerprints(rewritten) != _fingerprints(rows):
+        found = _fingerprints(rewritten)
+        totals = {name: sum(day[name] for day in found.values()) for name in ("rows", "checksum")}
+        # A task that ran twice may be observed twice, so only the old files can prove a change.
+        if totals != as_read.get and found != _fingerprints(rows):
             raise StorageError(f"Compacting {ledger.path} would change rows; nothing was replaced")
 
     day_rows = {day: sum(part.rows for part in parts) for day, parts in by_day.items() if parts}
-    ledger.rewrite([part.folder for part in chosen], spread_over_files(rows, day_rows), check)
+    ledger.rewrite([part.folder for part in chosen], spread_over_files(copied, day_rows), check)
     return sorted(day_rows)
 
 
 def files_per_day(ledger: Ledger, at: Version | None = None) -> Counter[date]:
     """The number of data files in each day of a version of the ledger, by default the newest."""
-    by_day = _parts_by_day(ledger, at or ledger.current())
-    return Counter({day: sum(part.files for part in parts) for day, parts in by_day.items()})
+    files, counts = Files(ledger.spark, ledger.path), Counter()
+    for folder in (at or ledger.current()).folders:
+        names = [n for n in files.names(f"{ledger.path}/{folder}") if not n.startswith(("_", "."))]
+        if not names:
+            raise StorageError(f"The files of {ledger.path}/{folder} are gone")
+        counts[date.fromisoformat(partition_of(folder))] += len(names)
+    return counts
 
 
 def day_summary(ledger: Ledger, earlier: Version) -> DataFrame:
@@ -98,9 +109,18 @@ def _worth_merging(parts: list[_Part]) -> list[_Part]:
     return parts if sum(part.files for part in parts) > 1 else []
 
 
-def _fingerprints(rows: DataFrame) -> dict[date, tuple]:
+def _fingerprints(rows: DataFrame) -> dict[date, Row]:
     """Each day's row count and a checksum of all its values that does not depend on their order."""
+    days = _with_hashes(rows).groupBy("trade_date").agg(*_fingerprint())
+    return {day.trade_date: day for day in days.collect()}
+
+
+def _with_hashes(rows: DataFrame) -> DataFrame:
     # A hash passes over nulls, so it also has to be told where they are.
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    days = rows.groupBy("trade_date").agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)")))
-    return {day: (count, checksum) for day, count, checksum in days.collect()}
+    return rows.withColumn("_hash", row_hash.cast("decimal(28,0)"))
+
+
+def _fingerprint() -> list[Column]:
+    """Aggregates: the number of hashed ``rows`` and their ``checksum``."""
+    return [F.count("*").alias("rows"), F.sum("_hash").alias("checksum")]
