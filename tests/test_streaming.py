@@ -24,7 +24,7 @@ from tests.builders import (
 )
 from tests.compare import assert_matches_sql
 from tests.reads import checkpoint_rows_read, rows_read
-from tests.stops import stop_after_writes
+from tests.stops import Stop, stop_after_writes
 from tradetape.errors import SettingsError
 from tradetape.schemas import LEDGER, MESSAGES
 from tradetape.sources.keyed import KeyedTable
@@ -172,7 +172,46 @@ def test_a_batch_reads_stored_sessions_and_visits_once(spark, tmp_path, everythi
             found = update(*later)
     assert found[0] == ("A", START, START.replace(minute=3), 23, 20, -14)
     # Reading the table at the end goes over the four old rows and the new ones.
-    assert (sessions.value, visits.value) == (4 + 4 + len(wallets), 23)
+    assert (sessions.value, visits.value) == (4 + 4 + len(wallets), 19)
+
+
+def test_sessions_of_one_token_read_no_visits(spark, tmp_path):
+    update = updater(spark, LiveSessions(spark, tmp_path))
+    update(trade("A", "X", "BUY", 1), trade("B", "X", "BUY", 1))
+    with rows_read(spark, DayLog, "read") as visits:
+        found = update(trade("A", "X", "BUY", 1, MINUTE), trade("B", "Y", "BUY", 1, MINUTE))
+    assert [session.contracts for session in found] == [1, 2]
+    assert visits.value == 0
+
+
+def test_a_token_that_is_no_longer_first_counts_once(spark, tmp_path, everything_is_hot):
+    table = LiveSessions(spark, tmp_path)
+
+    def update(number: int, *buys: tuple) -> None:
+        rows = [trade("A", "X", "BUY", 1, n * MINUTE, contract_address=token) for token, n in buys]
+        table.update(frame(spark, with_ids(rows), LEDGER.toNullable()), Batch("test", number))
+
+    update(0, ("X", 10), ("Y", 60), (None, 110), ("W", 110))
+    joining = [("Z", 0), ("Z", 35), ("Z", 85)]
+    with stop_after_writes(1), pytest.raises(Stop):
+        update(1, *joining)
+    update(1, *joining)
+    update(2, ("V", 0), ("Y", 5))
+    assert table.read().select("trades", "contracts").collect() == [(9, 5)]
+
+
+def test_sessions_stored_without_their_first_token_go_on(spark, tmp_path):
+    times, day = {"session_start": "timestamp", "session_end": "timestamp"}, "date(timestamp)"
+    totals = {"trades": "1L", "contracts": "1L", "net_sol": "CAST(-1 AS decimal(38,6))"}
+    columns = times | totals | {"first_day": day, "last_day": day, "removed": "false"}
+    buy = ledger_frame(spark, [trade("A", "X", "BUY", 1)]).withColumn("start", F.col("timestamp"))
+    session = buy.selectExpr("wallet_address", *[f"{v} AS {n}" for n, v in columns.items()])
+    VersionedTable(spark, tmp_path / "sessions").append(session)
+    visits = "wallet_address string, contract_address string, start timestamp_ntz"
+    DayLog(spark, tmp_path / "visits", visits, "start").append(buy, Batch("earlier"))
+    table = LiveSessions(spark, tmp_path)
+    assert table.read().collect() == [("A", START, START, 1, 1, -1)]
+    assert updater(spark, table)(trade("A", "Y", "BUY", 1)) == [("A", START, START, 2, 2, -2)]
 
 
 def test_a_batch_of_sessions_makes_no_pass_just_to_find_its_days(spark, tmp_path):
@@ -181,8 +220,18 @@ def test_a_batch_of_sessions_makes_no_pass_just_to_find_its_days(spark, tmp_path
     with checkpoint_rows_read(spark) as count:
         (session,) = update(trade("A", "X", "SELL", 3, MINUTE))
     assert session == ("A", START, START.replace(minute=1), 2, 1, 2)
-    # The trade and the stored session twice, the three pieces once, and the two parts three times.
-    assert count.value <= 2 * 2 + 3 + 2 * 3
+    # The trade and the stored session twice, the two pieces once, and the one part three times.
+    assert count.value <= 2 * 2 + 2 + 3
+
+
+def test_sessions_that_no_trade_touches_are_not_added_up_again(spark, tmp_path):
+    update = updater(spark, LiveSessions(spark, tmp_path))
+    update(*[trade("A", "X", "BUY", 1, hour * 60 * MINUTE) for hour in range(5)])
+    with checkpoint_rows_read(spark) as count:
+        found = update(trade("A", "X", "BUY", 1, 30 * MINUTE - 1), trade("A", "X", "BUY", 1, DAY))
+    assert [session.trades for session in found] == [2, 1, 1, 1, 1, 1]
+    # Two trades and five sessions twice, the seven pieces once, and only two parts three times.
+    assert count.value <= 7 * 2 + 7 + 2 * 3
 
 
 @pytest.mark.parametrize(

stream_wallet_sessions: bring each stored session into a batch once

Symptom: Every batch read a stored session twice, as its own row and as a visit to its first token, and added it up again even if no trade touched it.
Evidence: On 800,000 trades in three batches, 584,413 of the 3,433,506 rows read were visits; only 47,310 of those are needed once a session names its first token.
Fix: Keep the first token in the session's row and log visits only for the others. A session that is then one untouched row is dropped before adding up, and ties are broken by a hash of the id. Tables stored earlier go on working.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 981 -> 912 s, shuffle 6.26 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.28 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 3544 -> 2780 s, shuffle 38.94 -> 24.59 GB, spill 0.00 -> 0.00 GB, read 21.96 -> 14.61 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 996 -> 890 s, shuffle 5.74 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.11 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 386 -> 268 MB.

@@ -131,6 +131,12 @@ class OrderedGroups:
         carried = local.join(F.broadcast(self._carried(scans)), piece == F.col("_piece"), "left")
         return replace(self, sliced=carried.withColumns(merged).select(local.columns))
 
+    def peek(self, name: str, value: Column) -> OrderedGroups:
+        """Add ``value`` of the next row. It is null at the end of a group, or of a slice of it."""
+        partition = self.keys if self.is_split is None else [*self.keys, _SLICE]
+        window = Window.partitionBy(*partition).orderBy(*self.order)
+        return replace(self, sliced=self.sliced.withColumn(name, F.lead(value).over(window)))
+
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """For each slice of a split group, what the group's other slices add to each scan."""
         place = F.struct(*self.order)

@@ -22,28 +22,38 @@ SESSION = ["wallet_address", "session_start"]
 # Parquet skips files by a date but not by a zone-less time, so a session also carries its days.
 _SESSIONS = """
     wallet_address string, session_start timestamp_ntz, session_end timestamp_ntz, trades bigint,
-    contracts bigint, net_sol decimal(38,6), first_day date, last_day date
+    contracts bigint, net_sol decimal(38,6), first_contract string, first_day date, last_day date
 """
 _VISITS = "wallet_address string, contract_address string, start timestamp_ntz"
 
 
+class _SessionTable(KeyedTable):
+    """Also reads sessions stored without ``first_contract``. All their tokens have a visit."""
+
+    def changes(self, at: Version | None = None) -> DataFrame:
+        rows = super().changes(at)
+        if "first_contract" in rows.columns:
+            return rows
+        return rows.withColumn("first_contract", F.lit(None).cast("string"))
+
+
 class LiveSessions(MergedTable):
     """Sessions, which end when a wallet pauses for more than ``gap_minutes``, stored at ``path``.
 
     Spark's session windows cannot take in arbitrarily late rows without putting out every session
     again. Here a batch's trades are merged, as intervals, with just the stored sessions near them.
-    To count distinct tokens without the old trades, one visit per session and token is kept; it is
-    found by its time, so it needs no change when sessions join.
+    To count distinct tokens without the old trades, a session names its first token, and one visit
+    is kept for each other. A visit is found by its time, so it needs no change when sessions join.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 30):
-        self._sessions = KeyedTable(spark, f"{path}/sessions", SESSION, _SESSIONS, "last_day")
+        self._sessions = _SessionTable(spark, f"{path}/sessions", SESSION, _SESSIONS, "last_day")
         self._visits = DayLog(spark, f"{path}/visits", _VISITS, "start")
         self._gap = duration(gap_minutes * MINUTE)
 
     def read(self) -> DataFrame:
         """The sessions as of the last finished batch, those that may still go on included."""
-        return self._sessions.read().drop("first_day", "last_day")
+        return self._sessions.read().drop("first_contract", "first_day", "last_day")
 
     def update(self, trades: DataFrame, batch: Batch) -> None:
         """Take in one batch. Visits are written first, since meeting them again changes nothing."""
@@ -53,7 +63,8 @@ class LiveSessions(MergedTable):
         pieces = trades.select(
             "wallet_address",
             "contract_address",
-            "id",
+            # Only breaks ties, for which a number is enough.
+            F.when(F.col("id").isNotNull(), F.xxhash64("id")).alias("id"),
             F.col("timestamp").alias("start"),
             F.col("timestamp").alias("end"),
             F.lit(1).alias("trades"),
@@ -64,34 +75,43 @@ class LiveSessions(MergedTable):
             pieces = self._with_stored_pieces(pieces, base)
 
         is_new_trade = F.col("trades").isNotNull() & F.col("stored_start").isNull()
-        # One row for each token of a merged session, and one for each stored session in it.
+        lacks_visit = (F.count("id") == F.count("*")) | (F.count("stored_start") > 0)
+        is_absorbed = F.col("stored_start") != F.col("session_start")
+        old_start = F.explode_outer(F.when(is_absorbed, F.array(F.lit(None), "stored_start")))
+        # One row for each token of a merged session, and one for each stored session it absorbs.
         parts = materialize(
             self._with_session_start(pieces)
-            .groupBy(*SESSION, "contract_address", "stored_start")
+            .where(is_new_trade | F.expr("is_alone IS NOT TRUE"))
+            .withColumn("old_start", old_start)
+            .groupBy(*SESSION, "contract_address", "old_start")
             .agg(
                 F.min("start").alias("start"),
                 F.max("end").alias("end"),
                 F.sum("trades").alias("trades"),
                 F.sum("net_sol").alias("net_sol"),
-                (F.count("id") == F.count("*")).alias("is_new_visit"),
+                lacks_visit.alias("lacks_visit"),
+                F.bool_or("is_first").alias("is_first"),
                 F.bool_or(is_new_trade).alias("has_new_trade"),
             )
         )
-        self._visits.append(parts.where("is_new_visit"), batch)
+        tokens = parts.where("old_start IS NULL")
+        self._visits.append(tokens.where("lacks_visit AND NOT is_first"), batch)
 
-        merged = parts.groupBy(SESSION).agg(
+        first_contract = F.when(F.col("lacks_visit") & F.col("is_first"), F.col("contract_address"))
+        merged = tokens.groupBy(SESSION).agg(
             F.max("end").alias("session_end"),
             F.sum("trades").alias("trades"),
             F.count("contract_address").alias("contracts"),
             sol_total(F.col("net_sol")).alias("net_sol"),
+            F.min(first_contract).alias("first_contract"),
             F.lit(False).alias(KeyedTable.REMOVED),
             F.bool_or("has_new_trade").alias("has_new_trade"),
         )
         # The others stay as they are stored. Of some, only the visits were read.
         changed = merged.where("has_new_trade")
-        absorbed = parts.where(F.col("stored_start") != F.col("session_start")).select(
+        absorbed = parts.where("old_start IS NOT NULL").select(
             "wallet_address",
-            F.col("stored_start").alias("session_start"),
+            F.col("old_start").alias("session_start"),
             F.col("end").alias("session_end"),
             F.lit(True).alias(KeyedTable.REMOVED),
         )
@@ -118,18 +138,20 @@ class LiveSessions(MergedTable):
             .where(F.col("session_end") + self._gap >= earliest)
             .where(F.col("session_start") - self._gap <= latest)
         )
+        logged = F.col("contracts") - F.col("contract_address").isNotNull().cast("int")
         sessions = materialize(
             self._sessions.resolve(nearby)
             .withColumn("stored_start", F.col("session_start"))
             .withColumnsRenamed({"session_start": "start", "session_end": "end"})
+            .withColumnRenamed("first_contract", "contract_address")
             .drop("first_day", "last_day"),
-            visits=F.coalesce(F.sum("contracts"), F.lit(0)),
+            visits=F.coalesce(F.sum(logged), F.lit(0)),
             days=days_covered(start, F.col("end")),
         )
         spanned = days_among(sessions)
-        # A session has about one visit per token. Spark splits what else is skewed in this join.
+        # A logged token has about one visit. Spark splits what else is skewed in this join.
         total = observed(sessions)["visits"]
-        hot = HotKeys.of_sizes(sessions, "wallet_address", F.col("contracts"), total)
+        hot = HotKeys.of_sizes(sessions, "wallet_address", logged, total)
         visits = (
             _beside_spans(self._visits.read(spanned), sessions, wallets, hot)
             .where(F.col("start").between(earliest, latest))
@@ -139,13 +161,19 @@ class LiveSessions(MergedTable):
         return trades.unionByName(stored, allowMissingColumns=True)
 
     def _with_session_start(self, pieces: DataFrame) -> DataFrame:
-        """Merge intervals: one starts a session if all before it ended more than a gap earlier."""
+        """Merge intervals: one starts a session if all before it ended more than a gap earlier.
+
+        That one ``is_first``. It also ``is_alone`` if the next is known to start another session.
+        """
         continues = F.col("start") <= F.col("reached") + self._gap
+        is_first = ~continues.eqNullSafe(True)
+        is_alone = is_first & (F.col("next_start") > F.col("end") + self._gap)
         return (
             OrderedGroups.of_result(pieces, ["wallet_address"], ["start", "contract_address", "id"])
+            .peek("next_start", F.col("start"))
             .scan(reached=before(MAX, F.col("end")))
             .scan(session_start=so_far(MAX, F.when(continues, None).otherwise(F.col("start"))))
-            .rows
+            .rows.withColumns({"is_first": is_first, "is_alone": is_alone})
         )
 
 
