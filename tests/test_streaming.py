@@ -399,7 +399,21 @@ def test_a_reopened_position_reads_no_full_sell_back(spark, tmp_path):
         update(trade("A", "X", "SELL", 5, sold_percent=100), trade("A", "X", "BUY", 1, 1))
         (held,) = update(trade("A", "X", "BUY", 2, 2), trade("A", "X", "SELL", 4, 3))
     assert (held.trades, held.sol_in, held.sol_out) == (3, 3, 4)
-    assert logged.value == 1 + 3
+    # Only the first buy: a batch does not read its own trades back either.
+    assert logged.value == 1
+
+
+def test_a_position_reopened_over_several_days_counts_each_trade_once(spark, tmp_path):
+    update = follower(spark, LiveOpenPositions(spark, tmp_path / "table"), tmp_path)
+    buys = [trade("A", "X", "BUY", 1, day * DAY, id="twice") for day in (0, 2, 3, 3)]
+    odd = [buys[-1] | {name: None} for name in ("timestamp", "id")]
+    with rows_read(spark, DayLog, "read") as logged:
+        (held,) = update(trade("A", "X", "SELL", 5, DAY, sold_percent=100), *buys, *odd)
+    assert (held.trades, held.sol_in, logged.value) == (3, 3, 0)
+    with stop_after_writes(1), stopped_stream():
+        update(trade("A", "X", "BUY", 2, 4 * DAY), *odd)
+    (held,) = update()
+    assert (held.trades, held.sol_in) == (4, 5)
 
 
 def test_positions_of_rows_with_nulls_and_repeated_ids(spark, tmp_path, everything_is_hot):

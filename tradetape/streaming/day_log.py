@@ -51,6 +51,10 @@ class DayLog:
         """Whether no row has been logged."""
         return not self._table.current().folders
 
+    def holds(self, batch: Batch) -> bool:
+        """Whether the rows of a batch have been logged."""
+        return self._table.current().stored_in(batch) is not None
+
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Log the rows of a batch, unless it is logged already."""
         day = F.col(self._time).cast("date")

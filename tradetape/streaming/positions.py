@@ -1,5 +1,7 @@
 """A live table of the tokens that each wallet still holds."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,8 +69,16 @@ class LiveOpenPositions(LiveTable):
     def _store(self, rows: DataFrame, batch: Batch) -> None:
         """Log the trades of a batch, and then publish the states that they changed."""
         is_trade, is_reopened = F.col("id").isNotNull(), F.col("last_buy") > F.col("closed")
-        rows = materialize(rows, reopened=F.count_if(is_reopened))
-        self._log.append(rows.where(is_trade), batch)
+        since = F.filter("days", lambda day: day >= F.col("closed.timestamp").cast("date"))
+        # A reopened position gives a row for each day to read, of which the first stands for it.
+        each_day = F.posexplode_outer(F.when(is_reopened, since)).alias("day_number", "day")
+        is_lookup = is_reopened & (F.coalesce("day_number", F.lit(0)) == 0)
+        rows = materialize(
+            rows.select("*", each_day).drop("days"),
+            reopened=F.count_if(is_lookup),
+            days=F.collect_set("day"),
+        )
+        trades = rows.where(is_trade).select(LOGGED)
 
         settled = rows.where("last_buy IS NOT NULL AND (closed IS NULL OR last_buy < closed)")
         if not self._positions.current().number:
@@ -77,17 +87,24 @@ class LiveOpenPositions(LiveTable):
         is_closed = F.col("closed").isNotNull()
         changes = settled.select(*POSITION, *TOTALS, is_closed.alias(KeyedTable.REMOVED))
         if count := observed(rows)["reopened"]:
-            reopened = rows.where(is_reopened)
-            since = F.filter("days", lambda day: day >= F.col("closed.timestamp").cast("date"))
-            log = self._log.read(days_among(reopened, since))
+            reopened = rows.where(is_lookup).select(*POSITION, "closed")
+            known = self._trades_on(days_among(rows), trades, batch)
             current = (
-                lookup_join(log, reopened.select(*POSITION, "closed"), POSITION, table_rows=count)
+                lookup_join(known, reopened, POSITION, table_rows=count)
                 .where(F.struct(*TRADE_ORDER) > F.col("closed"))
                 .groupBy(POSITION)
             )
             changes = changes.union(current.agg(*_totals(), F.lit(False)))
+        self._log.append(trades, batch)
         self._positions.upsert(changes, batch)
 
+    def _trades_on(self, days: list[date], new: DataFrame, batch: Batch) -> DataFrame:
+        """The trades of some days. The ``new`` ones come from the log only in a replayed batch."""
+        logged = self._log.read(days)
+        if self._log.holds(batch):
+            return logged
+        return logged.unionByName(new.where(trade_date().isin(days)))
+
 
 def _totals() -> list[Column]:
     return [
